@@ -1,0 +1,49 @@
+"""Small questions to the session's Hadoop file systems, so that every path Spark can write works here too."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if the path is missing or is a file."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.isDirectory(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name directly inside the folder matches the glob ``pattern``."""
+    filesystem, location = _locate(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return filesystem.isDirectory(location) and len(filesystem.listStatus(location, matching)) > 0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if need be."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

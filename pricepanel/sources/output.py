@@ -1,0 +1,48 @@
+"""What all writers and the readers of their output have in common."""
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from pricepanel.session import session_defaults
+from pricepanel.sources import filesystem
+
+# On local and mounted disks Hadoop puts a checksum file beside every output file. That triples the time to write
+# a folder per ticker, and makes a CSV unreadable once somebody has edited it. HDFS and object stores ignore this.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_PLAIN_COMMIT = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that behaves the same whatever the session's defaults are, and marks finished output."""
+    return rows.write.options(**_NO_CHECKSUM_FILES, **_PLAIN_COMMIT)
+
+
+def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: str | bool) -> int:
+    """Write ``rows`` in place of the earlier output at ``path`` and return how many there were.
+
+    Spark empties a folder that it overwrites, so a folder that holds anything but Spark's own output is refused.
+    """
+    names = filesystem.child_names(rows.sparkSession, path)
+    foreign = [name for name in names if not name.startswith(_SPARK_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds files that are not earlier output, such as {foreign[0]}")
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    writer(counted).mode("overwrite").format(file_format).options(**options).save(path)
+    return written.get["rows"]
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of the earlier output at ``path``, and give the stored table."""
+    replace_output(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """While active, Spark lists a table's folders with one task per core rather than one task per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

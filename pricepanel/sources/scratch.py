@@ -1,0 +1,52 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import re
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from pricepanel.sources.output import writer
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pricepanel-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave it unset, and then gets a temporary folder of its own.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return Path(_local_folder().name).as_uri()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_folder(spark)}/pricepanel-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that back.
+
+    This cuts the lineage, survives the loss of executors, and tells the planner the table's real size.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, purpose: str, **tallies: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like :func:`materialize`, and total each of ``tallies`` in the same pass. A condition counts 1 where it holds."""
+    observed = Observation()
+    totals = (F.zeroifnull(F.sum(tally.cast("bigint"))).alias(name) for name, tally in tallies.items())
+    return materialize(rows.observe(observed, *totals), purpose), observed.get

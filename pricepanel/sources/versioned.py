@@ -1,0 +1,115 @@
+"""Parquet tables that change atomically, for jobs that may be stopped at any moment.
+
+Every change is an ordinary Spark write into a new ``version=<n>`` folder, and counts once Spark has put its
+``_SUCCESS`` marker there. Nothing is changed in place, so a reader sees the table before a change or after it,
+and a change that is repeated under the same number is applied once. Each table has one writer at a time.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pricepanel.operators.evaluation import cached
+from pricepanel.sources import filesystem
+from pricepanel.sources.output import batched_listing, writer
+
+_VERSION, _PARTITION = "version=", "part"
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The numbered folders under ``path``."""
+
+    spark: SparkSession
+    path: str
+
+    def folder(self, version: int) -> str:
+        """Where a version is, or would be, stored."""
+        return f"{self.path}/{_VERSION}{version:010d}"
+
+    def is_committed(self, version: int) -> bool:
+        """Whether a version was written to its end."""
+        return filesystem.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+
+    def committed(self) -> list[int]:
+        """The finished versions, oldest first."""
+        names = filesystem.child_names(self.spark, self.path)
+        started = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+        return [version for version in started if self.is_committed(version)]
+
+    def next_version(self) -> int:
+        """The number after that of the last finished version."""
+        return max(self.committed(), default=-1) + 1
+
+
+@dataclass(frozen=True)
+class _ParquetVersions(Versions):
+    schema: StructType
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        with batched_listing(self.spark):
+            stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
+        # The limit shows the planner that there is nothing to join or merge with.
+        return stored if folders else stored.limit(0)
+
+
+@dataclass(frozen=True)
+class AppendTable(_ParquetVersions):
+    """A table that grows by whole batches: its rows are those of all versions."""
+
+    def read(self, versions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given versions, by default of all."""
+        return self._scan([self.folder(version) for version in (self.committed() if versions is None else versions)])
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows``, unless an earlier attempt has already added this version."""
+        if not self.is_committed(version):
+            writer(rows.select(*self.schema.names)).mode("overwrite").parquet(self.folder(version))
+
+
+@dataclass(frozen=True, eq=False)
+class MergeTable(_ParquetVersions):
+    """A table whose rows get revised. A version holds the partitions that it changed, and the newest copy counts.
+
+    ``partition`` gives each row's partition as an integer, and must have few values, such as months or hash buckets.
+    """
+
+    partition: Column
+
+    def _copies(self) -> dict[int, list[str]]:
+        copies: dict[int, list[str]] = {}
+        for version in self.committed():
+            for name in filesystem.child_names(self.spark, self.folder(version)):
+                column, _, value = name.partition("=")
+                if column == _PARTITION:
+                    copies.setdefault(int(value), []).append(f"{self.folder(version)}/{name}")
+        return copies
+
+    def superseded_folders(self) -> list[str]:
+        """The old copies of partitions, which a retention job may delete once no reader is using them."""
+        return [folder for folders in self._copies().values() for folder in folders[:-1]]
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions into which ``rows`` fall."""
+        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the given partitions, by default of all. Later changes do not affect the result."""
+        copies = self._copies()
+        return self._scan([copies[value][-1] for value in copies if partitions is None or value in partitions])
+
+    def replace_partitions(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the content of their partitions, unless an earlier attempt has finished this version."""
+        if not self.is_committed(version):
+            # Rebalancing splits a large partition over several tasks and gives a small one a single file.
+            placed = rows.select(*self.schema.names, self.partition.alias(_PARTITION)).hint("rebalance", _PARTITION)
+            writer(placed).mode("overwrite").partitionBy(_PARTITION).parquet(self.folder(version))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> set[int]:
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``, and name them."""
+        with cached(changes):
+            if touched := self.partitions_of(changes):
+                self.replace_partitions(combine(self.read(touched), changes), version)
+        return touched
