@@ -34,7 +34,8 @@ _MATCH_COLUMNS = "ticker string, peer string, similarity double"
 def _sort_into_cells(vectors: DataFrame, cells: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The vectors with their ``cell``, and each cell's centre and size. A few steps of k-means are good enough."""
     points = vectors.withColumn("features", array_to_vector("vector"))
-    index = KMeans(predictionCol="cell", k=cells, initMode="random", maxIter=4, seed=0).fit(points)
+    # MLlib's block solver fails if it starts from fewer distinct points than there are cells.
+    index = KMeans(predictionCol="cell", k=cells, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
     centres = np.array(index.clusterCenters())
     return index.transform(points).drop("features"), centres, np.array(index.summary.clusterSizes[: len(centres)])
 

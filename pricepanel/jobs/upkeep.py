@@ -8,7 +8,7 @@ from pricepanel.jobs.stages import parse_downloads, replace_tickers
 from pricepanel.operators.feed import latest_records, merge_winners, usable_records
 from pricepanel.operators.manifest import build_manifest, manifest_changes
 from pricepanel.operators.returns import daily_returns, series_tails
-from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, RETURNS, STRING, TIMESTAMP, schema
+from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, MANIFEST, RETURNS, STRING, TIMESTAMP, schema
 from pricepanel.sources.csv_tables import scan_manifest, write_manifest
 from pricepanel.sources.output import replace_output
 from pricepanel.sources.scratch import materialize
@@ -32,10 +32,10 @@ class ManifestHistory:
         self._versions = Versions(spark, root)
 
     def current(self) -> DataFrame:
-        """The newest manifest that was written to its end."""
+        """The newest manifest that was written to its end, or an empty one if there is none yet."""
         committed = self._versions.committed()
         if not committed:
-            raise FileNotFoundError(f"No manifest has been stored in {self._versions.path}")
+            return self._versions.spark.createDataFrame([], MANIFEST)
         return scan_manifest(self._versions.spark, self._versions.folder(committed[-1]))
 
     def update(self, files: DataFrame, stored: DataFrame | None = None) -> DataFrame:

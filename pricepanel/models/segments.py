@@ -60,7 +60,7 @@ class Segments(Saveable):
         points = traits.select(array_to_vector(F.array(*_standardized(means, scales))).alias("features"))
         attempts = []
         for seed in range(_MAX_STARTS):
-            model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
+            model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
             unused = min(count, tickers) - sum(map(bool, model.summary.clusterSizes))
             unexplained = model.summary.trainingCost / total_spread
             attempts.append((unused, unexplained, sorted(centre.tolist() for centre in model.clusterCenters())))

@@ -1,21 +1,33 @@
 """The long panel and the returns panel, stored as Parquet."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.dates import convert_trade_date
+from pricepanel.functions.dates import convert_trade_date, epoch_ms_to_date
 from pricepanel.operators.panel import sort_panel, with_all_bar_columns
 from pricepanel.schemas import BAR_COLUMNS, RETURN_COLUMNS
 from pricepanel.sources.output import replace_output
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    # pandas writes nanosecond timestamps, which Spark reads only as numbers and only if the session allows it.
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return spark.read.parquet(path).withColumn("trade_date", epoch_ms_to_date(F.expr("trade_date div 1000000")))
+
+
 def scan_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a long or returns panel.
 
     Panels written by other tools are brought to the declared types: ``trade_date`` may be a timestamp without zone,
     value columns may be absent, and unknown columns such as a pandas index are dropped.
     """
-    stored = spark.read.parquet(path)
+    stored = _read_parquet(spark, path)
     returns = [name for name in RETURN_COLUMNS if name in stored.columns]
     return with_all_bar_columns(stored).select(*BAR_COLUMNS, *returns)
 

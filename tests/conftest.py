@@ -1,7 +1,7 @@
 """The shared Spark session and data folders."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,3 +35,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two exchanges in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the end of the test."""
+    originals: dict[str, str] = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)

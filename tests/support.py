@@ -105,3 +105,27 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_same_rows(actual, expected)
+
+
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """Write text files below a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content, encoding="utf-8")
+    return str(folder)
+
+
+def csv_lines_in(folder: Path | str) -> list[str]:
+    """The lines of Spark's CSV output in file order, with the header only once."""
+    parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]
+    assert len({lines[0] for lines in parts}) == 1
+    return parts[0][:1] + [line for lines in parts for line in lines[1:]]
+
+
+class SimulatedStop(Exception):
+    """Raised by a test at the point where it pretends that the job was killed."""
+
+
+def stop(*arguments: object, **options: object) -> None:
+    """A stand-in for any function, which stops the job instead."""
+    raise SimulatedStop
