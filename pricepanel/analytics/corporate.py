@@ -110,7 +110,8 @@ def share_class_spread(
         return listings.filter(F.col("share_class") == share_class).select("ticker", "issuer_id")
 
     def closes_of(shares: DataFrame) -> DataFrame:
-        return day_closes(panel).join(shares, "ticker")
+        # Where the list is small enough to broadcast, Spark applies the semi join before the aggregation.
+        return day_closes(panel).join(shares, "ticker", "left_semi").join(shares, "ticker")
 
     days_to_next = F.datediff(F.lead("trade_date").over(in_date_order()), "trade_date")
     voting = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import month_number
 from pricepanel.operators.ordered_groups import MAX_UNSLICED_ROWS, OrderedGroups, rows_before
-from pricepanel.operators.series import month_closes, whole_series
+from pricepanel.operators.series import month_closes, priced_bars, whole_series
 from pricepanel.sources.scratch import materialize
 
 # A trait counts as a combination of the others if they explain all but this share of its variance.
@@ -35,10 +35,10 @@ def momentum_quintiles(panel: DataFrame, max_unsliced_rows: int = MAX_UNSLICED_R
 
     Membership does not depend on the month's own prices: a member without one is counted but not ``priced``.
     """
-    closes = month_closes(panel)
+    last_date = priced_bars(panel).agg(F.max("trade_date")).scalar()
     participants = materialize(
-        _formation_months(closes)
-        .filter(F.col("month") <= closes.agg(F.max("month")).scalar())
+        _formation_months(month_closes(panel))
+        .filter(F.col("month") <= last_date)
         .select(
             "month",
             "ticker",

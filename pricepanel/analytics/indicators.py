@@ -1,21 +1,25 @@
 """Technical indicators: one row per day close, each computed from the ticker's history up to that day."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.series import (
     TRADING_DAYS_PER_YEAR,
     day_closes,
-    per_ticker,
+    in_date_order,
     per_ticker_batches,
+    so_far,
     whole_series,
     with_day_returns,
 )
 from pricepanel.schemas import BAR_KEY
 
+_COARSE_STEPS = 2**20
+
 
 def _smooth(days: pd.DataFrame, ema_days: int, rsi_days: int) -> dict[str, pd.Series]:
     series = pd.factorize(days["ticker"])[0]
@@ -42,35 +46,68 @@ def smoothed_closes(panel: DataFrame, ema_days: int = 20, rsi_days: int = 14) ->
     return per_ticker_batches(day_closes(panel), partial(_smooth, ema_days=ema_days, rsi_days=rsi_days), added)
 
 
-def rolling_volatility(panel: DataFrame, average_days: int = 20, volatility_days: tuple[int, ...] = (20, 60)) -> DataFrame:
-    """The moving average close and the annualized volatility of log returns, each null until its window is full."""
+def _with_running_sums(series: DataFrame, **values: Column) -> DataFrame:
+    """Add each value's running sum in two parts, from which :func:`_moving_sum` gets any window in constant time.
+
+    The coarse parts are multiples of a power of two and add up without error, and the fine parts stay tiny. So a
+    wild value costs no precision once it has left the window.
+    """
+    parts = {}
+    for name, value in values.items():
+        coarse = F.rint(value * _COARSE_STEPS) / _COARSE_STEPS
+        parts |= {f"{name}_coarse": coarse, f"{name}_fine": value - coarse}
+    return series.withColumns({name: F.sum(F.zeroifnull(part)).over(so_far()) for name, part in parts.items()})
+
 
-    def moving_columns(days: WindowSpec) -> dict[str, Column]:
-        def once_full(aggregate: Column, length: int, first_day: int) -> Column:
-            return F.when(F.row_number().over(days) >= first_day, aggregate.over(days.rowsBetween(1 - length, 0)))
+def _moving_sum(name: str, length: int) -> Column:
+    """The sum over the latest ``length`` rows; null unless the series has a row before those."""
+    coarse, fine = (F.col(part) - F.lag(part, length).over(in_date_order()) for part in (f"{name}_coarse", f"{name}_fine"))
+    return coarse + fine
 
-        columns = {f"average_{average_days}": once_full(F.avg("close"), average_days, average_days)}
-        for length in volatility_days:
-            daily = once_full(F.stddev_samp("log_return"), length, length + 1)
-            columns[f"volatility_{length}"] = daily * TRADING_DAYS_PER_YEAR**0.5
-        return columns
 
-    returns = with_day_returns(day_closes(panel)).select(*BAR_KEY, "close", "log_return")
-    return per_ticker(returns, moving_columns).drop("close", "log_return")
+def _annualized_deviation(total: Column, squares: Column, count: int) -> Column:
+    spread = squares - total * total / count
+    is_rounding_error = spread < 1e-14 * squares
+    return F.sqrt(F.when(is_rounding_error, 0.0).otherwise(spread) * (TRADING_DAYS_PER_YEAR / (count - 1)))
+
+
+def rolling_volatility(panel: DataFrame, average_days: int = 20, volatility_days: Sequence[int] = (20, 60)) -> DataFrame:
+    """The moving average close and the annualized volatility of log returns, each null until its window is full."""
+    change, days = F.col("log_return"), in_date_order()
+    average = F.when(F.row_number().over(days) >= average_days, F.avg("close").over(days.rowsBetween(1 - average_days, 0)))
+    running = _with_running_sums(with_day_returns(day_closes(panel)), total=change, squares=change * change)
+    moving = running.withColumns({f"{name}_{n}": _moving_sum(name, n) for name in ("total", "squares") for n in volatility_days})
+    volatilities = (
+        _annualized_deviation(F.col(f"total_{n}"), F.col(f"squares_{n}"), n).alias(f"volatility_{n}")
+        for n in volatility_days
+    )
+    return moving.select(*BAR_KEY, average.alias(f"average_{average_days}"), *volatilities)
 
 
 def trailing_highs_lows(panel: DataFrame, calendar_days: int = 364) -> DataFrame:
-    """Compare each day close with the highest and lowest of the ``calendar_days`` before it."""
-    prior = whole_series().orderBy(F.unix_date("trade_date")).rangeBetween(-calendar_days, -1)
-    close = F.col("close")
-    ranges = day_closes(panel).withColumns(
-        {
-            "prior_high": F.max(close).over(prior),
-            "prior_low": F.min(close).over(prior),
-            "prior_days": F.count("*").over(prior),
-        }
+    """Compare each day close with the highest and lowest of the ``calendar_days`` before it.
+
+    Spark re-aggregates a sliding window row by row. Scanning a slice of the ticker's array of closes is much cheaper.
+    """
+    too_old = whole_series().orderBy(F.unix_date("trade_date")).rangeBetween(Window.unboundedPreceding, -calendar_days - 1)
+    close, expired = F.col("day.close"), F.col("day.expired")
+    ranges = (
+        day_closes(panel)
+        .withColumn("expired", F.count("*").over(too_old).cast("int"))
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "close", "expired"))).alias("days"))
+        .withColumn("closes", F.col("days.close"))
+        .select("ticker", "closes", F.posexplode_outer("days").alias("earlier", "day"))
+        .withColumn("prior", F.slice("closes", expired + 1, F.col("earlier") - expired))
+        .withColumns({"prior_high": F.array_max("prior"), "prior_low": F.array_min("prior")})
     )
-    has_history = F.col("prior_days") > 0
-    return ranges.withColumns(
-        {"new_high": has_history & (close > F.col("prior_high")), "new_low": has_history & (close < F.col("prior_low"))}
+    return ranges.select(
+        "ticker",
+        "day.trade_date",
+        close,
+        "prior_high",
+        "prior_low",
+        F.size("prior").cast("bigint").alias("prior_days"),
+        F.coalesce(close > F.col("prior_high"), F.lit(False)).alias("new_high"),
+        F.coalesce(close < F.col("prior_low"), F.lit(False)).alias("new_low"),
     )

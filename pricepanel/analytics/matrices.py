@@ -47,10 +47,13 @@ def unit_matrix(series: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
 
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The (rows, columns) of each row's ``count`` highest scores that are not NaN. Ties go to the first column."""
-    columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    rows = np.broadcast_to(np.arange(len(scores))[:, None], columns.shape)
-    scored = ~np.isnan(scores[rows, columns])
-    return rows[scored], columns[scored]
+    remaining, rows = np.where(np.isnan(scores), -np.inf, scores), np.arange(len(scores))
+    picks = [np.empty((2, 0), dtype=int)]
+    for _ in range(min(count, scores.shape[1])):
+        columns = remaining.argmax(axis=1)
+        picks.append(np.stack([rows, columns])[:, remaining[rows, columns] > -np.inf])
+        remaining[rows, columns] = -np.inf
+    return tuple(np.concatenate(picks, axis=1))
 
 
 def _unit_vectors(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,5 +33,5 @@ def csv_fields(line: Column) -> Column:
 
 
 def data_line_count(content: Column) -> Column:
-    """The number of non-blank lines after the header."""
-    return F.greatest(F.size(csv_lines(content)) - 1, F.lit(0))
+    """The number of non-blank lines after the first line."""
+    return F.size(csv_lines(F.regexp_replace(content, r"\A[^\n]*+", "")))

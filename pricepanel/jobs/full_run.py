@@ -1,7 +1,7 @@
 """All stages in sequence under one output folder, resumable after a stop."""
 
-import json
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,7 @@ class OutputLayout:
     progress: str
 
     @classmethod
-    def under(cls, root: str) -> "OutputLayout":
+    def under(cls, root: str) -> Self:
         """The usual layout below one folder."""
         return cls(
             manifest=f"{root}/manifest.csv",
@@ -67,13 +67,10 @@ class FullRun:
 
         A run that was stopped is taken up at its first unfinished stage, unless ``resume`` is false.
         """
-        finished = [entry["stage"] for entry in self._progress()]
-        first = len(finished) if resume and len(finished) < len(STAGES) else 0
-        if "select" in finished and self._progress()[STAGES.index("select")]["rules"] != repr(self.rules):
-            first = min(first, STAGES.index("select"))
-        for stage in STAGES[first:]:
-            result = self.run_stage(stage, files)
-        return StageResult(result.table, self.counts())
+        *leading, last = STAGES[self._reusable_stages() if resume else 0 :]
+        for stage in leading:
+            self.run_stage(stage, files)
+        return StageResult(self.run_stage(last).table, self.counts())
 
     def run_stage(self, stage: str, files: DataFrame | None = None) -> StageResult:
         """Run one stage from the stored output of those before it. Only ``ingest`` needs ``files``."""
@@ -103,17 +100,21 @@ class FullRun:
             return stages.assemble(prices, selection, paths.panel, paths.missing)
         return stages.compute_returns(scan_panel(spark, paths.panel), paths.returns)
 
+    def _reusable_stages(self) -> int:
+        """How many stages an unfinished run has left that still hold. A selection by other rules does not."""
+        finished = self._progress()
+        if len(finished) == len(STAGES):
+            return 0
+        for position, entry in enumerate(finished):
+            if entry["stage"] == "select" and entry["rules"] != repr(self.rules):
+                return position
+        return len(finished)
+
     def _progress(self) -> list[dict]:
-        """The finished stages in order. A progress file that was itself cut off vouches for nothing."""
-        if not filesystem.exists(self.spark, self.paths.progress):
-            return []
-        try:
-            return json.loads(filesystem.read_text(self.spark, self.paths.progress))
-        except json.JSONDecodeError:
-            return []
+        return filesystem.read_json(self.spark, self.paths.progress) or []
 
     def _save_progress(self, finished: list[dict]) -> None:
-        filesystem.write_text(self.spark, self.paths.progress, json.dumps(finished, indent=2))
+        filesystem.write_json(self.spark, self.paths.progress, finished)
 
 
 def returns_from_downloads(files: DataFrame, rules: HistoryRules = HistoryRules()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.evaluation import cached
 from pricepanel.operators.manifest import build_manifest, join_manifest_payloads, summarize_files
-from pricepanel.operators.panel import keep_selected_prices, require_nonempty
+from pricepanel.operators.panel import require_nonempty
 from pricepanel.operators.price_files import PriceFiles
 from pricepanel.operators.records import accepted_records, gives_bar, is_object, read_records, without_json
 from pricepanel.operators.returns import daily_returns
@@ -104,7 +104,7 @@ def assemble(prices: PriceFiles, selection: DataFrame, panel_path: str, missing_
     if replace_output(tickers.filter(~has_file).select("ticker"), missing_path, "csv", **CSV_DIALECT):
         logger.warning("%d selected tickers have no price file; they are listed in %s", counts["missing"], missing_path)
     # Sorting reads its input twice, once to sample it, and parsing CSV is the expensive part.
-    with cached(keep_selected_prices(prices.bars, found)) as panel:
+    with cached(prices.bars_of(found)) as panel:
         rows = write_panel(panel, panel_path)
     return _report("assemble", scan_panel(selection.sparkSession, panel_path), **counts, panel=rows)
 

@@ -1,5 +1,7 @@
 """Keeping stored outputs current without rebuilding them. Every job here may be stopped and simply run again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from pricepanel.operators.manifest import build_manifest, manifest_changes
 from pricepanel.operators.returns import daily_returns, series_tails
 from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, MANIFEST, RETURNS, STRING, TIMESTAMP, schema
 from pricepanel.sources.csv_tables import scan_manifest, write_manifest
+from pricepanel.sources.folders import Folder
 from pricepanel.sources.output import replace_output
 from pricepanel.sources.scratch import materialize
 from pricepanel.sources.ticker_store import scan_ticker_store
@@ -33,13 +36,13 @@ class ManifestHistory:
 
     def current(self) -> DataFrame:
         """The newest manifest that was written to its end, or an empty one if there is none yet."""
-        committed = self._versions.committed()
-        if not committed:
-            return self._versions.spark.createDataFrame([], MANIFEST)
-        return scan_manifest(self._versions.spark, self._versions.folder(committed[-1]))
+        spark, latest = self._versions.spark, self._versions.latest()
+        if latest is None:
+            return spark.createDataFrame([], MANIFEST)
+        return scan_manifest(spark, self._versions.folder(latest))
 
     def update(self, files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Store the manifest of ``files``, parsing only those that are new or whose size has changed.
+        """Store the manifest of a table of downloads, parsing only those that are new or whose size has changed.
 
         Args:
             files: the downloads as they are now.
@@ -48,12 +51,21 @@ class ManifestHistory:
         Returns:
             One row per path in either, with its ``change``: new, changed, same or gone. Gone files are not stored.
         """
-        changes = manifest_changes(files, self.current() if stored is None else stored)
+        return self._update(files, lambda pending: pending, self.current() if stored is None else stored)
+
+    def update_from_folder(self, location: str) -> DataFrame:
+        """Like :meth:`update`, for a download folder. Unchanged files are not even opened."""
+        folder = Folder.at(location)
+        return self._update(folder.list_files(self._versions.spark), folder.read, self.current())
+
+    def _update(self, files: DataFrame, with_content: Callable[[DataFrame], DataFrame], stored: DataFrame) -> DataFrame:
+        changes = manifest_changes(files, stored)
         needs_parsing = F.col("change").isin("new", "changed")
         # Stored by itself, the list has a known size, and a short one is joined without moving any file content.
         pending = materialize(changes.filter(needs_parsing).select("relative_path", "change"), "pending-files")
-        profiled = build_manifest(files.join(pending, "relative_path", "left_semi")).join(pending, "relative_path")
-        report = materialize(changes.filter(~needs_parsing).unionByName(profiled), "manifest-changes")
+        profiled = build_manifest(with_content(files.join(pending, "relative_path", "left_semi")))
+        report = changes.filter(~needs_parsing).unionByName(profiled.join(pending, "relative_path"))
+        report = materialize(report, "manifest-changes")
         write_manifest(report.filter(F.col("change") != "gone"), self._versions.folder(self._versions.next_version()))
         return report
 
@@ -107,21 +119,22 @@ class StoredReturns:
             bars: the new bars, each dated after its ticker's stored ones.
             load: the load's number, which must rise from load to load.
         """
-        finished = self._returns.committed()
-        if load not in finished:
-            carried = self._tails.read(finished[-1:])
-            if finished:
-                self._check_follows(bars, load, carried, finished[-1])
-            series = bars.unionByName(carried.withColumn("is_carried", F.lit(True)), allowMissingColumns=True)
+        if not self._returns.is_committed(load):
+            carried = self._tails_before(bars, load).withColumn("is_carried", F.lit(True))
+            series = bars.unionByName(carried, allowMissingColumns=True)
             replace_output(series_tails(series), self._tails.folder(load))
             self._returns.append(daily_returns(series).filter(F.isnull("is_carried")), load)
         return self._returns.read([load])
 
-    @staticmethod
-    def _check_follows(bars: DataFrame, load: int, carried: DataFrame, last_load: int) -> None:
+    def _tails_before(self, bars: DataFrame, load: int) -> DataFrame:
+        """The last stored bars of each ticker, once it is certain that the load really follows them."""
+        last_load = self._returns.latest()
+        if last_load is None:
+            return self._tails.read([])
         if load < last_load:
             raise ValueError(f"Load {load} cannot follow load {last_load}")
+        tails = self._tails.read([last_load])
         starts = bars.groupBy("ticker").agg(F.min("trade_date").alias("first_new"))
-        overlap = starts.join(carried, "ticker").filter(F.col("first_new") <= F.col("trade_date")).first()
-        if overlap:
-            raise ValueError(f"{overlap.ticker} has a new bar of {overlap.first_new}, but later or equal stored ones")
+        if overlap := starts.join(tails, "ticker").filter(F.col("first_new") <= F.col("trade_date")).first():
+            raise ValueError(f"The new bar of {overlap.ticker} on {overlap.first_new} is not after its stored ones")
+        return tails

@@ -32,7 +32,7 @@ class HeldOutReport(Saveable):
 
 def _squashed(change: Column, typical: float) -> Column:
     """A log price change between -1 and 1, so that a slipped decimal point cannot dominate; 0 if unknown."""
-    return F.zeroifnull(F.tanh(change / typical))
+    return F.tanh(F.zeroifnull(change) / typical)
 
 
 def move_features(panel: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def train_and_score(panel: DataFrame, cutoff: date, model_dir: str) -> DataFrame
     moves, past = materialize_counting(move_features(panel), "moves", ups=is_past & went_up, downs=is_past & ~went_up)
     model = LinearScore(0.0, {})
     if past["ups"] and past["downs"]:
-        model = LinearScore.fit(LogisticRegression(regParam=0.01, maxIter=25), moves.filter(is_past), FEATURES, went_up)
+        model = LinearScore.fit(LogisticRegression(regParam=0.01, tol=1e-4), moves.filter(is_past), FEATURES, went_up)
     model.save(spark, f"{model_dir}/model.json")
 
     scored = score_moves(moves.filter(~is_past), model)

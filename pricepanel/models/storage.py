@@ -1,6 +1,5 @@
 """Saving models. Each is a handful of numbers, so it is kept as readable JSON and applied as a column expression."""
 
-import json
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -15,9 +14,12 @@ class Saveable:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fields to a JSON file."""
-        filesystem.write_text(spark, path, json.dumps(asdict(self), indent=2))
+        filesystem.write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
-        return cls(**json.loads(filesystem.read_text(spark, path)))
+        fields = filesystem.read_json(spark, path)
+        if fields is None:
+            raise FileNotFoundError(f"No complete {cls.__name__} has been saved at {path}")
+        return cls(**fields)

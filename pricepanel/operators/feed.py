@@ -48,9 +48,8 @@ def merge_winners(panel: DataFrame, winners: DataFrame) -> DataFrame:
     ``change``: inserted, updated or kept.
     """
     fetch = F.struct(*FETCH_ORDER)
-    stored_days = (
-        panel.join(winners, list(BAR_KEY), "left_semi").groupBy(*BAR_KEY).agg(F.max(fetch).alias("stored_fetch"))
-    )
+    # Spark moves the semi join before the aggregation if the winners are few enough to broadcast.
+    stored_days = panel.groupBy(*BAR_KEY).agg(F.max(fetch).alias("stored_fetch")).join(winners, [*BAR_KEY], "left_semi")
     is_new = F.isnull("stored_fetch")
     incoming = (
         winners.join(stored_days, list(BAR_KEY), "left")

@@ -17,7 +17,7 @@ from pricepanel.session import shuffle_partitions
 from pricepanel.sources.scratch import materialize
 
 # One task sorts a group of this size faster than the cluster can slice it.
-MAX_UNSLICED_ROWS = 500_000
+MAX_UNSLICED_ROWS = 250_000
 
 _SLICE, _ORIGIN = "_slice", "_origin"
 
@@ -106,10 +106,12 @@ class OrderedGroups:
         """Find and slice the heavy groups. This runs a job over the key columns, so ``rows`` should be cheap to scan."""
         group = F.xxhash64(*keys)
         heavy = _heavy_groups(rows, group, max_unsliced_rows)
+        # Shuffling here keeps the sort keys and other expressions that a window adds out of the shuffled rows.
         if not heavy:
-            return cls(keys, order, rows)
+            return cls(keys, order, rows.repartition(*keys))
         is_heavy = group.isin(heavy)
-        return cls(keys, order, rows.filter(~is_heavy), _cut_into_slices(rows.filter(is_heavy), [*keys, *order]))
+        sliced = _cut_into_slices(rows.filter(is_heavy), [*keys, *order])
+        return cls(keys, order, rows.filter(~is_heavy).repartition(*keys), sliced)
 
     def with_columns(self, **calculations: Calculation) -> Self:
         """Add one column for each calculation."""

@@ -1,5 +1,6 @@
 """Per-ticker CSV files, given as a table of ``file_name`` and ``content``, whose column layouts differ."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.csv_text import csv_fields, csv_lines, data_line_count, first_line
 from pricepanel.functions.dates import parse_iso_date
 from pricepanel.functions.paths import is_price_file, ticker_from_filename
+from pricepanel.operators.panel import keep_selected_prices
 from pricepanel.operators.records import coerce_values
 from pricepanel.schemas import BAR_COLUMNS
 
@@ -15,10 +17,10 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class PriceFiles(NamedTuple):
-    """The tickers that have a price file, even an empty one, and the bars in those files."""
+    """The ``tickers`` that have a price file, even an empty one, and a way to read the bars of only some of them."""
 
     tickers: DataFrame
-    bars: DataFrame
+    bars_of: Callable[[DataFrame], DataFrame]
 
 
 def stamp_ticker(bar_files: DataFrame) -> DataFrame:
@@ -47,8 +49,9 @@ def parse_price_files(bar_files: DataFrame) -> DataFrame:
 
 
 def price_files_from_text(bar_files: DataFrame) -> PriceFiles:
-    """The tickers and bars of a table of CSV files."""
-    return PriceFiles(stamp_ticker(bar_files).select("ticker"), parse_price_files(bar_files))
+    """Offer a table of CSV files for assembly."""
+    files = stamp_ticker(bar_files)
+    return PriceFiles(files.select("ticker"), lambda wanted: parse_price_files(keep_selected_prices(files, wanted)))
 
 
 def missing_selected_tickers(tickers: DataFrame, bar_files: DataFrame) -> DataFrame:

@@ -41,11 +41,18 @@ def earlier_days() -> WindowSpec:
     return in_date_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def priced_bars(panel: DataFrame) -> DataFrame:
+    """The bars that have a ticker, a date and a positive finite close.
+
+    Spark would add the first two tests only to branches that end in a join, and could then not share their scans.
+    """
+    return panel.filter(F.isnotnull("ticker") & F.isnotnull("trade_date") & is_positive_finite(F.col("close")))
+
+
 def day_closes(panel: DataFrame, **more: Column) -> DataFrame:
     """Each ticker's highest positive finite ``close`` per date, and any ``more`` aggregates over the same bars."""
-    priced = panel.filter(is_positive_finite(F.col("close")))
-    aggregates = {"close": F.max("close"), **more}
-    return priced.groupBy("ticker", "trade_date").agg(*(column.alias(name) for name, column in aggregates.items()))
+    aggregates = (column.alias(name) for name, column in {"close": F.max("close"), **more}.items())
+    return priced_bars(panel).groupBy("ticker", "trade_date").agg(*aggregates)
 
 
 def per_ticker(series: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
@@ -118,9 +125,8 @@ def return_vectors(panel: DataFrame) -> DataFrame:
 
 def month_closes(panel: DataFrame) -> DataFrame:
     """Each ticker's last day close in each calendar ``month`` that has one."""
-    priced = panel.filter(is_positive_finite(F.col("close")))
     last_close = F.max(F.struct("trade_date", "close"))["close"].alias("close")
-    return priced.groupBy("ticker", month_start("trade_date").alias("month")).agg(last_close)
+    return priced_bars(panel).groupBy("ticker", month_start("trade_date").alias("month")).agg(last_close)
 
 
 def with_close_before(days: DataFrame, closes: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

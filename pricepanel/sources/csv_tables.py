@@ -16,7 +16,13 @@ from pricepanel.sources import filesystem
 from pricepanel.sources.output import replace_output
 
 # RFC 4180, with spaces kept as they are.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def _scan_text_fields(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -24,7 +30,7 @@ def _scan_text_fields(spark: SparkSession, path: str, declared: StructType) -> D
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No such CSV file: {path}")
     as_text = schema(**dict.fromkeys(declared.names, STRING))
-    return spark.read.schema(as_text).options(**CSV_DIALECT, enforceSchema=False, multiLine=True).csv(path)
+    return spark.read.schema(as_text).options(**CSV_DIALECT, enforceSchema=False).csv(path)
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,25 @@
 """Small questions to the session's Hadoop file systems, so that every path Spark can write works here too."""
 
+import json
+import uuid
+from contextlib import closing
+from typing import Any
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, and with its scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = _locate(spark, path)
@@ -15,11 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the path is missing or is a file."""
+    """The sorted names directly inside a folder; none if the path is missing or is a file."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # The paths cross over from the JVM as one string, since every call there takes a fraction of a millisecond.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -29,21 +44,29 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return filesystem.isDirectory(location) and len(filesystem.listStatus(location, matching)) > 0
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new random name, which Hadoop removes again when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; None if the file is missing or a stop has cut it off."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folder if need be."""
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, creating its folder if need be."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(json.dumps(value, indent=2).encode())

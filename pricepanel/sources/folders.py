@@ -2,105 +2,133 @@
 
 Spark's file sources leave out empty files and names that start with ``_`` or ``.``, and either fail on an unreadable
 file or drop it silently. A manifest has to account for all of them, so the executors walk and read the tree through
-Arrow's file systems (local or mounted disks, HDFS, S3, GCS and Azure).
+Arrow's file systems instead.
 """
 
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import chain
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.paths import is_download, is_price_file, relative_path
+from pricepanel.functions.paths import is_download, relative_path
+from pricepanel.schemas import BINARY_FILE_COLUMNS
 from pricepanel.session import shuffle_partitions
+from pricepanel.sources.filesystem import qualified
 from pricepanel.sources.scratch import materialize
 
 # Folders down to this depth are handed to different tasks; each task walks whatever lies deeper by itself.
 SHARED_DEPTH = 3
 
+_BATCH_BYTES = 16 * 2**20
 _ENTRY_COLUMNS = "path string, is_folder boolean, filesize_bytes bigint, modified_us bigint"
 
 
-class _Root(NamedTuple):
-    filesystem: fs.FileSystem
-    path: str
-
-
-def _open_root(folder: str) -> _Root:
-    if re.match(r"\w+:/", folder):
-        filesystem, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
-    else:
-        filesystem, path = fs.LocalFileSystem(), os.path.abspath(folder)
-    if filesystem.get_file_info(path).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"No such folder: {folder}")
-    return _Root(filesystem, path.rstrip("/"))
-
+@dataclass(frozen=True)
+class Folder:
+    """A folder that all executors can reach. Listing and reading are separate, so that only wanted files are opened."""
 
-def _open_folders(root: _Root, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by what it holds."""
+    filesystem: fs.FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, location: str) -> Self:
+        """The folder at a local or mounted path, or at a URI that Arrow knows, such as ``hdfs://`` or ``s3://``."""
+        if re.match(r"\w+:/", location):
+            filesystem, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+        else:
+            filesystem, root = fs.LocalFileSystem(), os.path.abspath(location)
+        if filesystem.get_file_info(root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"No such folder: {location}")
+        return cls(filesystem, root.rstrip("/"))
+
+    def list_files(self, spark: SparkSession, recursive: bool = True) -> DataFrame:
+        """Each file's ``relative_path``, ``filesize_bytes`` and ``modified_at``.
+
+        The list is stored once, so that retried tasks see the same files even if the folder changes meanwhile.
+        """
+        tasks = shuffle_partitions(spark)
+        entries = spark.createDataFrame([(self.root, True, None, None)], _ENTRY_COLUMNS)
+        for depth in range(SHARED_DEPTH + 1 if recursive else 1):
+            open_folders = partial(_open_folders, self.filesystem, depth == SHARED_DEPTH)
+            entries = entries.repartition(tasks if depth else 1, "path").mapInArrow(open_folders, _ENTRY_COLUMNS)
+        files = entries.filter(~F.col("is_folder")).select(
+            relative_path(F.col("path"), self.root).alias("relative_path"),
+            "filesize_bytes",
+            F.timestamp_micros("modified_us").alias("modified_at"),
+        )
+        return materialize(files, "listing")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add to listed files their bytes as ``content``, which is null for a file that cannot be read."""
+        filesystem = self.filesystem
+
+        @F.arrow_udf("binary")
+        def read_files(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _read_files(filesystem, paths)
+
+        # A list of names is tiny beside the files that it names, so its size must not decide the number of tasks.
+        spread = files.repartition(shuffle_partitions(files.sparkSession), "relative_path")
+        return spread.withColumn("content", read_files(F.concat(F.lit(f"{self.root}/"), "relative_path")))
+
+
+def _open_folders(filesystem: fs.FileSystem, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files through, and replace each folder by what it holds: directly, or at any depth."""
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder)
         for folder in batch["path"].filter(is_folder).to_pylist():
-            found = root.filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
             entries = [
                 (entry.path, entry.type == fs.FileType.Directory, entry.size, (entry.mtime_ns or 0) // 1000)
-                for entry in found
+                for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=deep))
             ]
             if entries:
                 yield pa.record_batch(list(zip(*entries)), schema=batch.schema)
 
 
-def _list_files(spark: SparkSession, root: _Root, recursive: bool) -> DataFrame:
-    """The files below ``root``, stored once so that retried tasks see the same folder."""
-    tasks = shuffle_partitions(spark)
-    entries = spark.createDataFrame([(root.path, True, None, None)], _ENTRY_COLUMNS)
-    for to_the_bottom in [False] * SHARED_DEPTH + [True] if recursive else [False]:
-        opened = entries.mapInArrow(partial(_open_folders, root, to_the_bottom), _ENTRY_COLUMNS)
-        entries = opened.repartition(tasks, "path")
-    return materialize(entries.filter(~F.col("is_folder")), "listing").repartition(tasks, "path")
-
-
-def _read_file(root: _Root, path: str) -> bytes | None:
+def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
     try:
-        with root.filesystem.open_input_stream(path, compression=None) as stream:
+        with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
     except OSError:
         return None
 
 
-def scan_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """``relative_path``, ``filesize_bytes``, ``modified_at`` and ``content`` (null if unreadable) of every file.
+def _read_files(filesystem: fs.FileSystem, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The content at each path, in batches that are bounded by bytes rather than by the number of files."""
+    contents, size = [], 0
+    for path in chain.from_iterable(batch.to_pylist() for batch in batches):
+        contents.append(_read_file(filesystem, path))
+        size += len(contents[-1] or b"")
+        if size > _BATCH_BYTES:
+            yield pa.array(contents, pa.binary())
+            contents, size = [], 0
+    if contents:
+        yield pa.array(contents, pa.binary())
 
-    Filters and semi joins on the other columns are applied first, so files that they remove are never opened.
-    """
-    root = _open_root(folder)
-
-    @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        return pa.array([_read_file(root, path) for path in paths.to_pylist()], pa.binary())
-
-    return _list_files(spark, root, recursive).select(
-        relative_path(F.col("path"), root.path).alias("relative_path"),
-        "filesize_bytes",
-        F.timestamp_micros("modified_us").alias("modified_at"),
-        read_files("path").alias("content"),
-    )
 
+def scan_raw_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``.json`` and ``.txt`` downloads anywhere below a folder, shaped like the ``raw_files`` table."""
+    folder = Folder.at(location)
+    return folder.read(folder.list_files(spark).filter(is_download(F.col("relative_path"))))
 
-def scan_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` and ``.txt`` downloads anywhere below ``folder``, shaped like the ``raw_files`` table."""
-    return scan_folder(spark, folder).filter(is_download(F.col("relative_path")))
 
+def stream_raw_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files below a folder as they land, shaped like the ``raw_files`` table. Each must be moved there complete.
 
-def scan_bar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``<ticker>.csv`` files directly in ``folder``, shaped like the ``bar_files`` table."""
-    files = scan_folder(spark, folder, recursive=False).filter(is_price_file(F.col("relative_path")))
-    unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "relative_path"))
-    content = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
-    return files.select(F.col("relative_path").alias("file_name"), content.alias("content"))
+    This is Spark's own file stream, so unlike :func:`scan_raw_files` it passes over zero-byte and hidden files.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS).option("recursiveFileLookup", True)
+    return reader.load(location).select(
+        relative_path(F.col("path"), qualified(spark, location)).alias("relative_path"),
+        F.col("length").alias("filesize_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )

@@ -9,8 +9,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.sources import filesystem
 from pricepanel.sources.output import writer
 
+_working_folders: dict[tuple[str, str], str] = {}
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,16 +34,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
+    """A new, unused path in the shared folder, for output that stays there after the application."""
     return f"{shared_folder(spark)}/pricepanel-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _working_folder(spark: SparkSession) -> str:
+    """This application's own folder for intermediate tables, which goes away with it."""
+    key = spark.sparkContext.applicationId, shared_folder(spark)
+    if key not in _working_folders:
+        _working_folders[key] = filesystem.create_temporary_folder(spark, shared_folder(spark), "pricepanel-work")
+    return _working_folders[key]
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+    """Compute ``rows`` once into an intermediate table in the shared folder, and read that back.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the table's real size.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    path = f"{_working_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex[:12]}"
     writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

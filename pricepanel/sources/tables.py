@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.manifest import with_parsed_dates
 from pricepanel.schemas import INPUT_TABLES
+from pricepanel.sources import filesystem
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +39,8 @@ def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
     """Read an input table as a stream of its Parquet files, about ``max_batch_bytes`` of them per micro-batch."""
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"No table {name} in {data_dir}")
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A stream takes a single file only if a pattern matches it, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

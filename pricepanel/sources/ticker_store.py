@@ -1,14 +1,18 @@
-"""The per-ticker CSV store: a ``symbol=<ticker>`` folder of date-sorted, nine-column files for each ticker."""
+"""Bars as CSV per ticker.
+
+The library writes a store with a ``symbol=<ticker>`` folder of date-sorted, nine-column files for each ticker. It also
+reads flat folders of ``<ticker>.csv`` files from elsewhere.
+"""
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators.panel import sort_within_ticker
-from pricepanel.operators.price_files import PriceFiles, price_files_from_text
+from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker
+from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, STRING, schema
 from pricepanel.sources import filesystem
 from pricepanel.sources.csv_tables import CSV_DIALECT
-from pricepanel.sources.folders import scan_bar_files
+from pricepanel.sources.folders import Folder
 from pricepanel.sources.output import batched_listing, writer
 
 # Spark leaves a partition column out of the files, so the folders are named by a copy of the ticker.
@@ -20,41 +24,52 @@ def _replacing_folders(rows: DataFrame) -> DataFrameWriter:
     return dynamic.partitionBy(FOLDER_COLUMN).options(**CSV_DIALECT)
 
 
-def write_prices_by_ticker(bars: DataFrame, folder: str) -> None:
+def write_prices_by_ticker(bars: DataFrame, store_dir: str) -> None:
     """Replace the stored bars of the tickers in ``bars``, and leave all other tickers alone.
 
     A very long series is written by several tasks, as part files whose names sort in date order.
     """
     ordered = sort_within_ticker(bars.select(*BAR_COLUMNS))
-    _replacing_folders(ordered.withColumn(FOLDER_COLUMN, F.col("ticker"))).csv(folder)
+    _replacing_folders(ordered.withColumn(FOLDER_COLUMN, F.col("ticker"))).csv(store_dir)
 
 
-def write_empty_tickers(tickers: DataFrame, folder: str) -> None:
+def write_empty_tickers(tickers: DataFrame, store_dir: str) -> None:
     """Replace the stored bars of each of the distinct ``tickers`` by a file that holds only the header."""
-    headers = tickers.select(*(F.lit(name).alias(name) for name in BAR_COLUMNS), tickers["ticker"].alias(FOLDER_COLUMN))
-    _replacing_folders(headers).option("header", False).csv(folder)
+    headers = tickers.select(*map(F.lit, BAR_COLUMNS), "ticker").toDF(*BAR_COLUMNS, FOLDER_COLUMN)
+    _replacing_folders(headers).option("header", False).csv(store_dir)
 
 
 def _ticker_of_folder() -> Column:
     return F.coalesce(FOLDER_COLUMN, F.lit("")).alias("ticker")
 
 
-def scan_ticker_store(spark: SparkSession, folder: str) -> DataFrame:
+def scan_ticker_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored bars. The ticker is the folder's name, read as text, so that ``00000022`` keeps its zeros."""
     reader = spark.read.schema(schema(BARS, **{FOLDER_COLUMN: STRING})).options(**CSV_DIALECT, enforceSchema=False)
     with batched_listing(spark):
-        return reader.csv(folder).select(_ticker_of_folder(), *BAR_COLUMNS[1:])
+        return reader.csv(store_dir).select(_ticker_of_folder(), *BAR_COLUMNS[1:])
 
 
-def stored_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    """The tickers that have a file in the store, even one without bars. No file is opened."""
-    reader = spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, {FOLDER_COLUMN} string")
+def _store_files(spark: SparkSession, store_dir: str) -> PriceFiles:
+    listing = spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, {FOLDER_COLUMN} string")
     with batched_listing(spark):
-        return reader.load(folder).select(_ticker_of_folder()).distinct()
+        tickers = listing.load(store_dir).select(_ticker_of_folder()).distinct()
+    return PriceFiles(tickers, lambda wanted: keep_selected_prices(scan_ticker_store(spark, store_dir), wanted))
+
+
+def _flat_files(spark: SparkSession, location: str) -> PriceFiles:
+    folder = Folder.at(location)
+    listed = stamp_ticker(folder.list_files(spark, recursive=False).withColumn("file_name", F.col("relative_path")))
+    unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "file_name"))
+    text = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
+
+    def bars_of(wanted: DataFrame) -> DataFrame:
+        return parse_price_files(folder.read(keep_selected_prices(listed, wanted)).withColumn("content", text))
+
+    return PriceFiles(listed.select("ticker"), bars_of)
 
 
-def scan_price_csvs(spark: SparkSession, folder: str) -> PriceFiles:
-    """Read a flat folder of ``<ticker>.csv`` files in any column layout, or a store written by this module."""
-    if filesystem.has_child(spark, folder, f"{FOLDER_COLUMN}=*"):
-        return PriceFiles(stored_tickers(spark, folder), scan_ticker_store(spark, folder))
-    return price_files_from_text(scan_bar_files(spark, folder))
+def scan_price_csvs(spark: SparkSession, location: str) -> PriceFiles:
+    """Open a store written by this module, or else a flat folder of ``<ticker>.csv`` files in any column layout."""
+    is_store = filesystem.has_child(spark, location, f"{FOLDER_COLUMN}=*")
+    return (_store_files if is_store else _flat_files)(spark, location)

@@ -5,7 +5,7 @@ Every change is an ordinary Spark write into a new ``version=<n>`` folder, and c
 and a change that is repeated under the same number is applied once. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pricepanel.operators.evaluation import cached
 from pricepanel.sources import filesystem
 from pricepanel.sources.output import batched_listing, writer
 
-_VERSION, _PARTITION = "version=", "part"
+_VERSION, _PARTITION, _NOTE = "version=", "part", "_partitions.json"
 
 
 @dataclass(frozen=True)
@@ -33,15 +33,19 @@ class Versions:
         """Whether a version was written to its end."""
         return filesystem.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
 
-    def committed(self) -> list[int]:
-        """The finished versions, oldest first."""
+    def newest_first(self) -> Iterator[int]:
+        """The finished versions. Each is looked at only when it is asked for."""
         names = filesystem.child_names(self.spark, self.path)
-        started = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
-        return [version for version in started if self.is_committed(version)]
+        started = (int(name.removeprefix(_VERSION)) for name in reversed(names) if name.startswith(_VERSION))
+        return filter(self.is_committed, started)
+
+    def latest(self) -> int | None:
+        """The last finished version, if there is one."""
+        return next(self.newest_first(), None)
 
     def next_version(self) -> int:
         """The number after that of the last finished version."""
-        return max(self.committed(), default=-1) + 1
+        return next(self.newest_first(), -1) + 1
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class AppendTable(_ParquetVersions):
 
     def read(self, versions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all."""
-        return self._scan([self.folder(version) for version in (self.committed() if versions is None else versions)])
+        return self._scan([self.folder(version) for version in (self.newest_first() if versions is None else versions)])
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, unless an earlier attempt has already added this version."""
@@ -78,18 +82,24 @@ class MergeTable(_ParquetVersions):
 
     partition: Column
 
-    def _copies(self) -> dict[int, list[str]]:
-        copies: dict[int, list[str]] = {}
-        for version in self.committed():
-            for name in filesystem.child_names(self.spark, self.folder(version)):
-                column, _, value = name.partition("=")
-                if column == _PARTITION:
-                    copies.setdefault(int(value), []).append(f"{self.folder(version)}/{name}")
-        return copies
+    def _partitions_in(self, version: int) -> list[str]:
+        names = filesystem.child_names(self.spark, self.folder(version))
+        return [name for name in names if name.startswith(f"{_PARTITION}=")]
+
+    def _newest_copies(self) -> dict[str, int]:
+        """The version that holds each partition. Every write leaves a note of this, which spares listing older ones."""
+        newest: dict[str, int] = {}
+        for version in self.newest_first():
+            if noted := filesystem.read_json(self.spark, f"{self.folder(version)}/{_NOTE}"):
+                return noted | newest
+            newest = dict.fromkeys(self._partitions_in(version), version) | newest
+        return newest
 
     def superseded_folders(self) -> list[str]:
         """The old copies of partitions, which a retention job may delete once no reader is using them."""
-        return [folder for folders in self._copies().values() for folder in folders[:-1]]
+        newest = self._newest_copies()
+        copies = ((version, name) for version in self.newest_first() for name in self._partitions_in(version))
+        return [f"{self.folder(version)}/{name}" for version, name in copies if version < newest.get(name, version)]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
@@ -97,8 +107,9 @@ class MergeTable(_ParquetVersions):
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default of all. Later changes do not affect the result."""
-        copies = self._copies()
-        return self._scan([copies[value][-1] for value in copies if partitions is None or value in partitions])
+        newest = self._newest_copies()
+        wanted = newest if partitions is None else newest.keys() & {f"{_PARTITION}={value}" for value in partitions}
+        return self._scan([f"{self.folder(newest[name])}/{name}" for name in sorted(wanted)])
 
     def replace_partitions(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the content of their partitions, unless an earlier attempt has finished this version."""
@@ -106,6 +117,7 @@ class MergeTable(_ParquetVersions):
             # Rebalancing splits a large partition over several tasks and gives a small one a single file.
             placed = rows.select(*self.schema.names, self.partition.alias(_PARTITION)).hint("rebalance", _PARTITION)
             writer(placed).mode("overwrite").partitionBy(_PARTITION).parquet(self.folder(version))
+            filesystem.write_json(self.spark, f"{self.folder(version)}/{_NOTE}", self._newest_copies())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> set[int]:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``, and name them."""

@@ -12,8 +12,9 @@ from tests import awkward_market
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that any dependence on the time zone shows."""
-    session = build_session(cores=4, settings={"spark.sql.session.timeZone": "America/Los_Angeles"})
+    """A session far from UTC, so that any dependence on the time zone shows, and in which a cross join is an error."""
+    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.crossJoin.enabled": "false"}
+    session = build_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

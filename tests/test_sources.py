@@ -71,12 +71,12 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
 
 
 def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path):
-    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é", "_x", "#x", "null", "A", "a", "k=v", "[*]", ""]
+    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é", "_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
     values = {"open": 1e-7, "high": math.inf, "low": -0.5, "turnover": 1.2345678901234567e22, "share_volume": 2**62}
     bars = table(spark, "price_bars", [bar | values for ticker in tickers for bar in closes(ticker, [0.1 + 0.2, None])])
     ticker_store.write_prices_by_ticker(bars, str(tmp_path))
     stored = ticker_store.scan_price_csvs(spark, str(tmp_path))
-    assert_same_rows(stored.bars, bars, tolerance=0)
+    assert_same_rows(stored.bars_of(stored.tickers), bars, tolerance=0)
     assert_same_rows(stored.tickers, zip(tickers))
 
 
@@ -96,7 +96,8 @@ def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
         "old/E.csv": "close\n1",
     }
     prices = ticker_store.scan_price_csvs(spark, write_files(tmp_path, contents))
-    assert_same_rows(prices.bars, table(spark, "price_bars", closes("A", [1.5]) + closes("B", [2.0], 1)))
+    expected = table(spark, "price_bars", closes("A", [1.5]) + closes("B", [2.0], 1))
+    assert_same_rows(prices.bars_of(prices.tickers), expected)
     assert_same_rows(prices.tickers, zip("ABC"))
 
 

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricepanel.plans import ingest_sql, streams_sql
+from pricepanel.sources.folders import stream_raw_files
 from pricepanel.sources.tables import load_panel, stream_table
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
 from pricepanel.streaming.ingest import CleanFeed, RawIngest
 from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts
-from tests.support import NOON, SimulatedStop, arrow_table, assert_matches_sql, assert_same_rows, day, stamp
+from tests.support import NOON, SimulatedStop, arrow_table, assert_matches_sql, assert_same_rows, day, stamp, write_files
 
 
 class Inbox:
@@ -119,3 +120,11 @@ def test_a_lateness_limit_bounds_the_state(spark, tmp_path):
     query.awaitTermination()
     assert_same_rows(job.result().select("record_id"), zip([1, 2, 3]))
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_downloads_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
+    landing, job = tmp_path / "landing zone", RawIngest(spark, str(tmp_path / "job"))
+    for contents in ({"a/A %20.json": '[0, {"d": 1, "v": 2}]'}, {"B.txt": "oops", "C.csv": '[{"d": 1, "v": 2}]'}):
+        job.catch_up(stream_raw_files(spark, write_files(landing, contents)))
+    assert_same_rows(job.result().select("relative_path", "position", "ticker"), [("a/A %20.json", 1, "A %20")])
+    assert_same_rows(job.manifest.read().select("ticker", "status"), [("A %20", "has_data"), ("B", "invalid_json")])

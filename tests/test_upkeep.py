@@ -1,6 +1,5 @@
 """Jobs that update stored tables: they touch only what changed, and survive stops and repeats."""
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans import ingest_sql, returns_sql
 from pricepanel.sources.tables import load_manifest, load_panel, load_table
 from pricepanel.sources.ticker_store import write_prices_by_ticker
-from tests.support import NOON, assert_matches_sql, assert_same_rows, closes, day, download, stamp, table
+from tests.support import NOON, assert_matches_sql, assert_same_rows, closes, day, stamp, table, write_files
 
 
 def data_files(folder: Path, pattern: str = "**/part-*") -> dict[Path, int]:
@@ -41,12 +40,9 @@ def test_an_updated_manifest_finds_every_file_the_same(spark, awkward_dir, tmp_p
 
 
 def test_unchanged_files_are_not_parsed_and_a_stop_keeps_the_old_manifest(spark, tmp_path):
-    def files(**contents):
-        return table(spark, "raw_files", (download(f"{name}.json", json.dumps(rows)) for name, rows in contents.items()))
-
-    history = upkeep.ManifestHistory(spark, str(tmp_path))
-    history.update(files(A=[1, 2], B=[1]))
-    report = history.update(files(A=[1234], B=[1, 2, 3]))
+    history, downloads = upkeep.ManifestHistory(spark, str(tmp_path)), tmp_path / "downloads"
+    history.update_from_folder(write_files(downloads, {"A.json": "[1,2]", "B.json": "[1]"}))
+    report = history.update_from_folder(write_files(downloads, {"A.json": "[123]", "B.json": "[1,2,3]"}))
     assert_same_rows(report.select("ticker", "change", "rows"), [("A", "same", 2), ("B", "changed", 3)])
     undo_last_commit(tmp_path)
     assert_same_rows(history.current().select("ticker", "rows"), [("A", 2), ("B", 1)])
