@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from pricepanel.analytics.market import with_market_return
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.operators.graphs import follow_links
-from pricepanel.operators.series import day_closes, day_returns, in_date_order, so_far, whole_series
+from pricepanel.operators.series import as_sorted_array, day_closes, day_returns, in_date_order, so_far, whole_series
 
 
-def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
-    """Split-adjusted day closes, gross returns that include dividends, and the wealth that they compound to.
+def _closes_with_actions(panel: DataFrame, actions: DataFrame) -> DataFrame:
+    """Day closes with the ``split`` and ``dividend`` that take effect on each, and adjusted for all later splits.
 
     An action announced twice counts once. One whose ex-date has no day close takes effect on the ticker's next.
     """
@@ -26,7 +26,8 @@ def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
         .distinct()
     )
     # Going back in time, a close is followed by the actions that take effect on it, and preceded by all later ones.
-    backwards = whole_series().orderBy(F.desc("trade_date"), F.isnull("close")).rowsBetween(Window.unboundedPreceding, 0)
+    newest_first = whole_series().orderBy(F.desc("trade_date"), F.isnull("close"))
+    backwards = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close_date = F.when(F.isnotnull("close"), F.col("trade_date"))
     timeline = (
         day_closes(panel)
@@ -35,7 +36,7 @@ def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
             {"effective": F.min(close_date).over(backwards), "later_splits": F.product("split").over(backwards)}
         )
     )
-    days = (
+    return (
         timeline.filter(F.isnotnull("effective"))
         .groupBy("ticker", F.col("effective").alias("trade_date"))
         .agg(
@@ -45,19 +46,52 @@ def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum("dividend")).alias("dividend"),
         )
     )
+
+
+def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
+    """Split-adjusted day closes, gross returns that include dividends, and the wealth that they compound to."""
     gross_return = F.col("split") * (F.col("close") + F.col("dividend")) / F.lag("close").over(in_date_order())
-    wealth = F.coalesce(F.product("gross_return").over(so_far()), F.lit(1.0))
-    return days.withColumn("gross_return", gross_return).withColumn("wealth", wealth).drop("split", "dividend")
+    return (
+        _closes_with_actions(panel, actions)
+        .withColumn("gross_return", gross_return)
+        .withColumn("wealth", F.coalesce(F.product("gross_return").over(so_far()), F.lit(1.0)))
+        .drop("split", "dividend")
+    )
+
+
+def check_splits(panel: DataFrame, actions: DataFrame, min_factor: float = 1.4) -> DataFrame:
+    """Compare the ``announced`` splits with the ``observed`` factor by which the price fell, before adjusting by them.
+
+    A split is ``confirmed`` if adjusting for it makes the day's move smaller, and else ``contradicted``. A day without
+    one is ``unannounced`` if the two closes before it and the two from it on are ``min_factor`` apart, either way.
+    """
+    close, announced, observed = F.col("close"), F.col("announced"), F.col("observed")
+    earlier, previous, following = (F.lag(close, days).over(in_date_order()) for days in (2, 1, -1))
+    steps = [before / after for before in (earlier, previous) for after in (close, following)]
+    is_lasting_step = (F.least(*steps) >= min_factor) | (F.greatest(*steps) <= 1 / min_factor)
+    days = _closes_with_actions(panel, actions).select(
+        "ticker",
+        "trade_date",
+        F.col("split").alias("announced"),
+        (previous / close).alias("observed"),
+        (earlier.isNotNull() & following.isNotNull() & is_lasting_step).alias("is_step"),
+    )
+    verdict = (
+        F.when(announced == 1, F.when(F.col("is_step"), "unannounced"))
+        .when(F.abs(F.log(observed / announced)) < F.abs(F.log(observed)), "confirmed")
+        .when(observed.isNotNull(), "contradicted")
+    )
+    return days.withColumn("verdict", verdict).dropna(subset="verdict").drop("is_step")
 
 
 def event_study(panel: DataFrame, actions: DataFrame, reach: int = 5, max_delay_days: int = 7) -> DataFrame:
-    """The mean market-adjusted log return around each kind of action, from ``reach`` returns before it to as many after.
+    """The mean market-adjusted log return around each kind of action, up to ``reach`` returns before and after.
 
     Day 0 is the ticker's first return on the ex-date or within ``max_delay_days`` after it.
     """
     returns = day_returns(panel)
     events = actions.filter(F.isnotnull("ex_date")).select("ticker", "ex_date", "kind").distinct()
-    series = returns.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("trade_date", "log_return"))).alias("days"))
+    series = returns.groupBy("ticker").agg(as_sorted_array("log_return").alias("days"))
     anchored = (
         events.join(series, "ticker")
         .withColumn("day_zero", F.size(F.filter("days.trade_date", lambda date: date < F.col("ex_date"))))
@@ -79,7 +113,7 @@ def event_study(panel: DataFrame, actions: DataFrame, reach: int = 5, max_delay_
 def renamed_series(panel: DataFrame, listings: DataFrame) -> DataFrame:
     """Join the day closes along each chain of renames into one series under the chain's ``final_ticker``.
 
-    Where histories overlap, the ticker nearest to the end of the chain wins. A ticker whose chain loops stays by itself.
+    Where histories overlap, the ticker nearest to the end of the chain wins. One whose chain loops stays by itself.
     """
     links = listings.filter(F.isnotnull("renamed_to")).select(
         F.col("ticker").alias("node"), F.col("renamed_to").alias("target")
@@ -124,7 +158,8 @@ def share_class_spread(
     ratios = (
         closes_of(listed("X"))
         .join(voting, ["issuer_id", "trade_date"])
-        .select("ticker", "voting_ticker", "trade_date", "voting_date", F.try_divide("close", "voting_close").alias("ratio"))
+        .withColumn("ratio", F.col("close") / F.col("voting_close"))
+        .select("ticker", "voting_ticker", "trade_date", "voting_date", "ratio")
     )
     recent = Window.partitionBy("ticker", "voting_ticker").orderBy("trade_date").rowsBetween(1 - average_days, 0)
     return ratios.withColumn("average_ratio", F.avg("ratio").over(recent))

@@ -18,7 +18,7 @@ _ROUNDING = 1e-13
 
 
 def _formation_months(closes: DataFrame) -> DataFrame:
-    """Per ticker and ``month``: the closes 13, 2 and 1 months earlier, which all exist, and its own ``outcome_close``."""
+    """Each ticker and ``month`` with closes 13, 2 and 1 months earlier, and its own ``outcome_close`` if any."""
     by_number = whole_series().orderBy("number")
     offsets = {"close_13": -12, "close_2": -1, "outcome_close": 1}
     neighbours = closes.withColumn("number", month_number("month")).select(
@@ -87,9 +87,10 @@ def _eliminate(system: Column, step: int, min_pivot: Column) -> Column:
     pivot_row, pivot = system[step], system[step][step]
 
     def reduce_row(row: Column, index: Column) -> Column:
-        return F.zip_with(
-            row, pivot_row, lambda own, other: F.when(index == step, own / pivot).otherwise(own - row[step] * other / pivot)
-        )
+        def reduce_entry(own: Column, other: Column) -> Column:
+            return F.when(index == step, own / pivot).otherwise(own - row[step] * other / pivot)
+
+        return F.zip_with(row, pivot_row, reduce_entry)
 
     return F.when(pivot > min_pivot, F.transform(system, reduce_row))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.series import (
     TRADING_DAYS_PER_YEAR,
+    as_sorted_array,
     day_closes,
     in_date_order,
     per_ticker_batches,
@@ -18,7 +19,7 @@ from pricepanel.operators.series import (
 )
 from pricepanel.schemas import BAR_KEY
 
-_COARSE_STEPS = 2**20
+_COARSE_STEP = 2.0**-20
 
 
 def _smooth(days: pd.DataFrame, ema_days: int, rsi_days: int) -> dict[str, pd.Series]:
@@ -46,23 +47,23 @@ def smoothed_closes(panel: DataFrame, ema_days: int = 20, rsi_days: int = 14) ->
     return per_ticker_batches(day_closes(panel), partial(_smooth, ema_days=ema_days, rsi_days=rsi_days), added)
 
 
-def _with_running_sums(series: DataFrame, **values: Column) -> DataFrame:
-    """Add each value's running sum in two parts, from which :func:`_moving_sum` gets any window in constant time.
+def _running_sum(value: Column) -> Column:
+    """A running sum in two parts, from which :func:`_moving_sum` gets any window in constant time.
 
     The coarse parts are multiples of a power of two and add up without error, and the fine parts stay tiny. So a
     wild value costs no precision once it has left the window.
     """
-    parts = {}
-    for name, value in values.items():
-        coarse = F.rint(value * _COARSE_STEPS) / _COARSE_STEPS
-        parts |= {f"{name}_coarse": coarse, f"{name}_fine": value - coarse}
-    return series.withColumns({name: F.sum(F.zeroifnull(part)).over(so_far()) for name, part in parts.items()})
+    coarse = F.rint(value / _COARSE_STEP) * _COARSE_STEP
+    return F.struct(F.sum(coarse).over(so_far()).alias("coarse"), F.sum(value - coarse).over(so_far()).alias("fine"))
 
 
-def _moving_sum(name: str, length: int) -> Column:
+def _moving_sum(running: Column, length: int) -> Column:
     """The sum over the latest ``length`` rows; null unless the series has a row before those."""
-    coarse, fine = (F.col(part) - F.lag(part, length).over(in_date_order()) for part in (f"{name}_coarse", f"{name}_fine"))
-    return coarse + fine
+
+    def growth(part: Column) -> Column:
+        return part - F.lag(part, length).over(in_date_order())
+
+    return growth(running["coarse"]) + growth(running["fine"])
 
 
 def _annualized_deviation(total: Column, squares: Column, count: int) -> Column:
@@ -71,17 +72,25 @@ def _annualized_deviation(total: Column, squares: Column, count: int) -> Column:
     return F.sqrt(F.when(is_rounding_error, 0.0).otherwise(spread) * (TRADING_DAYS_PER_YEAR / (count - 1)))
 
 
-def rolling_volatility(panel: DataFrame, average_days: int = 20, volatility_days: Sequence[int] = (20, 60)) -> DataFrame:
-    """The moving average close and the annualized volatility of log returns, each null until its window is full."""
-    change, days = F.col("log_return"), in_date_order()
-    average = F.when(F.row_number().over(days) >= average_days, F.avg("close").over(days.rowsBetween(1 - average_days, 0)))
-    running = _with_running_sums(with_day_returns(day_closes(panel)), total=change, squares=change * change)
-    moving = running.withColumns({f"{name}_{n}": _moving_sum(name, n) for name in ("total", "squares") for n in volatility_days})
-    volatilities = (
-        _annualized_deviation(F.col(f"total_{n}"), F.col(f"squares_{n}"), n).alias(f"volatility_{n}")
-        for n in volatility_days
+def rolling_volatility(panel: DataFrame, average_days: int = 20, windows: Sequence[int] = (20, 60)) -> DataFrame:
+    """The moving average close, and the annualized volatility of log returns over each of ``windows``.
+
+    Windows count the ticker's own day closes, and a value is null until its window is full.
+    """
+    change = F.zeroifnull("log_return")
+    running = with_day_returns(day_closes(panel)).withColumns(
+        {"total": _running_sum(change), "squares": _running_sum(change * change)}
     )
-    return moving.select(*BAR_KEY, average.alias(f"average_{average_days}"), *volatilities)
+
+    is_full = F.row_number().over(in_date_order()) >= average_days
+    average = f"average_{average_days}"
+    moving = {average: F.when(is_full, F.avg("close").over(in_date_order().rowsBetween(1 - average_days, 0)))}
+    volatilities = []
+    for days in windows:
+        total, squares = f"total_{days}", f"squares_{days}"
+        moving |= {total: _moving_sum(F.col("total"), days), squares: _moving_sum(F.col("squares"), days)}
+        volatilities.append(_annualized_deviation(F.col(total), F.col(squares), days).alias(f"volatility_{days}"))
+    return running.withColumns(moving).select(*BAR_KEY, average, *volatilities)
 
 
 def trailing_highs_lows(panel: DataFrame, calendar_days: int = 364) -> DataFrame:
@@ -89,13 +98,14 @@ def trailing_highs_lows(panel: DataFrame, calendar_days: int = 364) -> DataFrame
 
     Spark re-aggregates a sliding window row by row. Scanning a slice of the ticker's array of closes is much cheaper.
     """
-    too_old = whole_series().orderBy(F.unix_date("trade_date")).rangeBetween(Window.unboundedPreceding, -calendar_days - 1)
+    by_day = whole_series().orderBy(F.unix_date("trade_date"))
+    too_old = by_day.rangeBetween(Window.unboundedPreceding, -calendar_days - 1)
     close, expired = F.col("day.close"), F.col("day.expired")
     ranges = (
         day_closes(panel)
         .withColumn("expired", F.count("*").over(too_old).cast("int"))
         .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "close", "expired"))).alias("days"))
+        .agg(as_sorted_array("close", "expired").alias("days"))
         .withColumn("closes", F.col("days.close"))
         .select("ticker", "closes", F.posexplode_outer("days").alias("earlier", "day"))
         .withColumn("prior", F.slice("closes", expired + 1, F.col("earlier") - expired))

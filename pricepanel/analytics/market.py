@@ -34,7 +34,7 @@ def equal_weight_index(panel: DataFrame) -> DataFrame:
 
 
 def sector_weighted_returns(panel: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each sector's daily simple return, weighted by market value at the previous close, and its share of that value."""
+    """Each sector's daily simple return, weighted by market value at the previous close, and its share of that."""
     members = listings.filter(F.col("shares_issued") > 0).fillna({"sector": "unknown"})
     value = F.col("prev_close") * F.col("shares_issued")
     sectors = (
@@ -108,9 +108,8 @@ def capped_index_weights(panel: DataFrame, cap: float = 0.05) -> DataFrame:
     )
     largest_first = Window.partitionBy("month").orderBy(F.desc("turnover"), "ticker")
     most_capped = math.ceil(1 / cap)
-    leaders = members.select("month", "ticker", (F.row_number().over(largest_first)).alias("rank")).filter(
-        F.col("rank") <= most_capped
-    )
+    ranked = members.select("month", "ticker", F.row_number().over(largest_first).alias("rank"))
+    leaders = ranked.filter(F.col("rank") <= most_capped)
     # Everybody else shares one last rank. Summing upwards from there keeps a giant from swamping the small totals.
     ranks = (
         members.join(F.broadcast(leaders), ["month", "ticker"], "left")
@@ -119,11 +118,11 @@ def capped_index_weights(panel: DataFrame, cap: float = 0.05) -> DataFrame:
     )
     month = Window.partitionBy("month")
     uncapped_turnover = F.sum("turnover").over(month.orderBy(F.desc("rank")))
-    scales = (
+    one_row_per_month = (
         ranks.withColumn("cap", F.greatest(F.lit(cap), 2 / F.sum("members").over(month)))
         .withColumn("scale", (1 - (F.col("rank") - 1) * F.col("cap")) / uncapped_turnover)
         .groupBy("month", "cap")
         .agg(F.max("scale").alias("scale"))
     )
     weight = F.least("cap", F.col("scale") * F.col("turnover")).alias("weight")
-    return members.join(F.broadcast(scales), "month").select("month", "ticker", "turnover", weight)
+    return members.join(F.broadcast(one_row_per_month), "month").select("month", "ticker", "turnover", weight)

@@ -64,7 +64,7 @@ def _unit_vectors(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
 
 @dataclass(frozen=True)
 class MarketSeries:
-    """The stored return ``series`` of the ``tickers`` that are long and lively enough to compare, and their ``calendar``."""
+    """Stored return ``series``, the number of their ``tickers``, and the ``calendar`` of all their days."""
 
     series: DataFrame
     tickers: int

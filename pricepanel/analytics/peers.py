@@ -69,7 +69,11 @@ def _correlate_tile(tile: pa.Table, min_days: int) -> Iterator[_Correlations]:
 
 
 def _reduce_tiles(
-    series: DataFrame, listings: DataFrame, block_tickers: int, reduce_tile: Callable[[pa.Table], pa.Table], columns: str
+    series: DataFrame,
+    listings: DataFrame,
+    block_tickers: int,
+    reduce_tile: Callable[[pa.Table], pa.Table],
+    columns: str,
 ) -> DataFrame:
     """Apply ``reduce_tile`` to the series of every block, and of every pair of blocks, of each industry."""
     members = listings.filter(F.isnotnull("industry_id")).select("ticker", "industry_id")
@@ -131,7 +135,11 @@ def _links_in_tile(tile: pa.Table, threshold: float, min_days: int) -> pa.Table:
 
 
 def correlation_groups(
-    panel: DataFrame, listings: DataFrame, threshold: float = 0.6, min_days: int = 60, block_tickers: int = BLOCK_TICKERS
+    panel: DataFrame,
+    listings: DataFrame,
+    threshold: float = 0.6,
+    min_days: int = 60,
+    block_tickers: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Group the tickers of an industry that chains of correlations of at least ``threshold`` connect.
 
@@ -149,7 +157,7 @@ def correlation_groups(
         ),
         "links",
     )
-    merged = connected_components(linked.filter("is_split").select(F.col("ticker").alias("a"), F.col("leader").alias("b")))
+    merged = connected_components(linked.filter("is_split").select("ticker", "leader").toDF("a", "b"))
     tickers = (
         linked.select("ticker", "leader", "links")
         .union(merged.select("node", "component", F.lit(0)))

@@ -55,7 +55,8 @@ def _graph_in_memory(links: DataFrame, days: np.ndarray) -> _LinkGraph:
 def _graph_on_cluster(links: DataFrame, days: np.ndarray) -> _LinkGraph:
     def pull(levels: np.ndarray) -> np.ndarray:
         one_row_per_date = F.broadcast(links.sparkSession.createDataFrame(pa.table({"day": days, "level": levels})))
-        levelled = links.join(one_row_per_date.toDF("a", "level_a"), "a").join(one_row_per_date.toDF("b", "level_b"), "b")
+        starts, ends = one_row_per_date.toDF("a", "level_a"), one_row_per_date.toDF("b", "level_b")
+        levelled = links.join(starts, "a").join(ends, "b")
         flow = F.col("weight") * (F.col("level_b") - F.col("level_a"))
         return _sum_per_day(levelled, net=(-flow, flow))["net"].to_numpy()
 

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import month_start
 from pricepanel.operators.series import day_returns
-from pricepanel.schemas import BIGINT, BINARY, DATE, schema
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-ACTIVITY_SKETCHES = schema(month=DATE, bars=BIGINT, tickers=BINARY)
 # A theta sketch of 2^14 hashes is exact up to that many tickers, and has a standard error of 0.8 % beyond.
 _SKETCH_BITS = 14
 
@@ -48,8 +46,8 @@ def active_tickers_between(sketches: DataFrame, first_month: date, last_month: d
 
 def active_tickers_by_period(sketches: DataFrame) -> DataFrame:
     """The bars and the estimated distinct tickers of each month, each year and ``all``."""
-    labelled = sketches.withColumns({"year": F.date_format("month", "yyyy"), "month": F.date_format("month", "yyyy-MM")})
-    periods = labelled.rollup("year", "month").agg(*_combined_activity())
+    labels = {"year": F.date_format("month", "yyyy"), "month": F.date_format("month", "yyyy-MM")}
+    periods = sketches.withColumns(labels).rollup("year", "month").agg(*_combined_activity())
     return periods.select(F.coalesce("month", "year", F.lit("all")).alias("period"), "bars", "active_tickers")
 
 

@@ -62,9 +62,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Counts:
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of a stored panel, or of one ticker in it."""
     panel = scan_panel(spark, options.panel)
-    first_rows = preview_rows(panel.filter(panel["ticker"] == options.ticker) if options.ticker else panel, options.rows)
-    has_returns = set(RETURN_COLUMNS) <= set(panel.columns)
-    (ticker_returns(first_rows, options.ticker) if options.ticker and has_returns else first_rows).show(options.rows)
+    if options.ticker:
+        panel = panel.filter(panel["ticker"] == options.ticker)
+    first_rows = preview_rows(panel, options.rows)
+    if options.ticker and set(RETURN_COLUMNS) <= set(panel.columns):
+        first_rows = ticker_returns(first_rows, options.ticker)
+    first_rows.show(options.rows)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Counts | None:
@@ -96,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_select, "manifest", "selection", with_rules=True)
 
     assemble = command(_assemble, "prices", "selection", "panel")
-    assemble.add_argument("--missing", help="where to list selected tickers without a file; by default beside the panel")
+    assemble.add_argument("--missing", help="where to list the tickers without a file; by default beside the panel")
 
     returns = command(_returns, "panel", "returns")
     returns.add_argument("--no-fill", action="store_true", help="do not carry closes over null ones")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The JSON values that stand for "nothing here", as ``to_json`` spells them.
 BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+_QUOTED_INTEGER = r'^"(?: |\\[tnr])*+([+-]?\d++)(?: |\\[tnr])*+"$'
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -64,7 +65,7 @@ def is_filled(json_text: Column) -> Column:
 
 def json_integer(json_text: Column) -> Column:
     """A JSON number, truncated, or a JSON string that holds an integer. Anything else is null."""
-    quoted_digits = F.nullif(F.regexp_extract(json_text, r'^"(?: |\\[tnr])*+([+-]?\d++)(?: |\\[tnr])*+"$', 1), F.lit(""))
+    quoted_digits = F.nullif(F.regexp_extract(json_text, _QUOTED_INTEGER, 1), F.lit(""))
     number = json_text.try_cast("double").try_cast("bigint")
     return F.when(json_text.rlike(r"^-?\d"), number).otherwise(quoted_digits.try_cast("bigint"))
 

@@ -1,13 +1,12 @@
-"""How unusual each bar is, judged by its prices, range and volumes together.
+"""How unusual each bar is, going by its prices, range and volumes together.
 
-A bar is described by log ratios that mean the same for every ticker. Normal bars are modelled as a multivariate normal
-distribution of those, fitted on ever cleaner subsets so that the faults do not hide themselves. A bar's score is its
-Mahalanobis distance, plus a penalty for missing or non-positive values that grows with how rare they are.
+A bar is described by signals, mostly log ratios, that mean the same for every ticker. Normal bars are modelled as a
+multivariate normal distribution of those, fitted on ever cleaner subsets so that the faults do not hide themselves.
+A bar's score is its Mahalanobis distance, plus a penalty for each missing signal that grows with how rare that is.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -20,44 +19,65 @@ from pricepanel.operators.series import day_closes, in_date_order, whole_series
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
 from pricepanel.sources.scratch import materialize
 
-SIGNALS = ("price_jump", "day_range", "close_in_range", "open_to_close", "price_paid", "volume", "trade_size")
+SIGNALS = (
+    "price_jump",
+    "day_range",
+    "close_in_range",
+    "open_in_range",
+    "price_paid",
+    "volume",
+    "trade_size",
+    "impossible_values",
+)
 
 # Bars beyond this distance are left out of the next fit, and those beyond the second are worth a person's look.
 _TRIM_SCORE = 6.0
 REVIEW_SCORE = 15.0
 _FITS = 3
 # No signal is taken to be steadier than this, so that one price tick never looks like a fault.
-_MIN_DEVIATION = 0.005
-
-
-def _log(name: str) -> Column:
-    return F.log(positive_or_null(F.col(name)))
+_MIN_DEVIATION = 0.01
 
 
 def bar_signals(panel: DataFrame) -> DataFrame:
-    """Every bar with its :data:`SIGNALS`, each null where a value behind it is missing or not positive."""
-    close, shares, trades = F.log("close"), _log("share_volume"), _log("trade_volume")
+    """Every bar with its :data:`SIGNALS`. A ratio is null where a value behind it is missing or not positive."""
+    log = {name: F.log(positive_or_null(F.col(name))) for name in VALUE_COLUMNS}
+    close, shares, trade_size = log["close"], log["share_volume"], log["share_volume"] - log["trade_volume"]
     before, after = (F.coalesce(F.lag(close, days).over(in_date_order()), close) for days in (1, -1))
     context = day_closes(panel, share_volume=F.max("share_volume"), trade_volume=F.max("trade_volume")).select(
         *BAR_KEY,
         # The median of three days follows a split, but not a single slipped decimal point.
         F.greatest(F.least(before, after), F.least(close, F.greatest(before, after))).alias("usual_close"),
         F.avg(shares).over(whole_series()).alias("usual_shares"),
-        F.avg(shares - trades).over(whole_series()).alias("usual_trade_size"),
+        F.avg(trade_size).over(whole_series()).alias("usual_trade_size"),
     )
-    log = {name: _log(name) for name in VALUE_COLUMNS}
+    middle = (log["high"] + log["low"]) / 2
+    is_impossible = (F.least(*VALUE_COLUMNS) < 0) | (F.col("close") == 0) | (F.col("high") < F.col("low"))
     signals = {
-        "price_jump": log["close"] - F.col("usual_close"),
+        "price_jump": close - F.col("usual_close"),
         "day_range": log["high"] - log["low"],
-        "close_in_range": log["close"] - (log["high"] + log["low"]) / 2,
-        "open_to_close": log["close"] - log["open"],
-        "price_paid": log["turnover"] - shares - log["close"],
+        "close_in_range": close - middle,
+        "open_in_range": log["open"] - middle,
+        "price_paid": log["turnover"] - shares - middle,
         "volume": shares - F.col("usual_shares"),
-        "trade_size": shares - trades - F.col("usual_trade_size"),
+        "trade_size": trade_size - F.col("usual_trade_size"),
+        "impossible_values": F.when(is_impossible, 1.0).otherwise(0.0),
     }
     return panel.join(context, list(BAR_KEY), "left").withColumns(signals).select(*BAR_COLUMNS, *SIGNALS)
 
 
+def _means_and_covariance(signals: DataFrame) -> tuple[list[float], list[list[float]]] | None:
+    """The moments of the bars that have all signals, from one aggregate; None if there are no such bars."""
+    size, values = len(SIGNALS), [F.col(name) for name in SIGNALS]
+    rows, columns = np.triu_indices(size)
+    mean_products = (F.avg(values[row] * values[column]) for row, column in zip(rows, columns))
+    means, products = signals.dropna(subset=SIGNALS).agg(F.array(*map(F.avg, values)), F.array(*mean_products)).first()
+    if None in means:
+        return None
+    second_moments = np.zeros((size, size))
+    second_moments[rows, columns] = second_moments[columns, rows] = products
+    return means, (second_moments - np.outer(means, means) + _MIN_DEVIATION**2 * np.eye(size)).tolist()
+
+
 @dataclass(frozen=True)
 class NormalBars(Saveable):
     """The signals' ``means`` and ``covariance`` among normal bars, and the share of all bars that lack each."""
@@ -68,51 +88,39 @@ class NormalBars(Saveable):
 
     @classmethod
     def fit(cls, signals: DataFrame) -> Self:
-        """Learn from rows of :func:`bar_signals`. Each fit is one aggregate over them."""
-        pairs = list(combinations_with_replacement(range(len(SIGNALS)), 2))
-        values = [F.col(name) for name in SIGNALS]
-        shares = signals.agg(*(F.zeroifnull(F.avg(value.isNull().cast("int"))) for value in values)).first()
-        moments = [*map(F.avg, values), *(F.avg(values[i] * values[j]) for i, j in pairs)]
-
-        model = cls([0.0] * len(SIGNALS), np.eye(len(SIGNALS)).tolist(), list(shares))
+        """Learn from rows of :func:`bar_signals`."""
+        missing_shares = list(signals.agg(*(F.zeroifnull(F.avg(_is_missing(name))) for name in SIGNALS)).first())
+        model = cls([0.0] * len(SIGNALS), np.eye(len(SIGNALS)).tolist(), missing_shares)
         for _ in range(_FITS):
-            normal = signals.dropna(subset=SIGNALS).filter(model._squared_distance() < _TRIM_SCORE**2)
-            found = np.array(normal.agg(*moments).first(), dtype=float)
-            if np.isnan(found).any():
-                break
-            means, products = found[: len(SIGNALS)], np.zeros((len(SIGNALS), len(SIGNALS)))
-            rows, columns = zip(*pairs)
-            products[rows, columns] = products[columns, rows] = found[len(SIGNALS) :]
-            covariance = products - np.outer(means, means) + _MIN_DEVIATION**2 * np.eye(len(SIGNALS))
-            model = cls(means.tolist(), covariance.tolist(), model.missing_shares)
+            if moments := _means_and_covariance(signals.filter(model._squared_distance() < _TRIM_SCORE**2)):
+                model = cls(*moments, missing_shares)
         return model
 
-    def _deviations(self) -> list[str]:
-        return [f"coalesce({name} - {mean!r}D, 0D)" for name, mean in zip(SIGNALS, self.means)]
-
-    def _squared_distance(self) -> Column:
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
-        whitened = (
-            " + ".join(f"{weight!r}D * {deviation}" for weight, deviation in zip(row[: place + 1], self._deviations()))
-            for place, row in enumerate(whitening)
-        )
-        return F.expr(" + ".join(f"pow({term}, 2)" for term in whitened))
-
     def score(self, signals: DataFrame) -> DataFrame:
         """Each bar with its ``anomaly_score``, the ``main_signal`` behind it, and whether it ``needs_review``."""
-        penalties, suspects = [], []
+        total, suspects = self._squared_distance(), []
         for place, (name, deviation) in enumerate(zip(SIGNALS, self._deviations())):
-            penalty = F.isnull(name).cast("double") * -2 * math.log(max(self.missing_shares[place], 1e-9))
-            alone = F.expr(deviation) ** 2 / self.covariance[place][place] + penalty
-            penalties.append(penalty)
-            suspects.append(F.struct(alone.alias("weight"), F.lit(name).alias("name")))
-        scored = signals.select(
-            *BAR_COLUMNS,
-            F.sqrt(sum(penalties, self._squared_distance())).alias("anomaly_score"),
-            F.greatest(*suspects)["name"].alias("main_signal"),
-        )
+            penalty = _is_missing(name) * (-2 * math.log(max(self.missing_shares[place], 1e-9)))
+            on_its_own = deviation * deviation / self.covariance[place][place] + penalty
+            suspects.append(F.struct(on_its_own.alias("weight"), F.lit(name).alias("name")))
+            total += penalty
+        main_signal = F.greatest(*suspects)["name"].alias("main_signal")
+        scored = signals.select(*BAR_COLUMNS, F.sqrt(total).alias("anomaly_score"), main_signal)
         return scored.withColumn("needs_review", F.col("anomaly_score") > REVIEW_SCORE)
 
+    def _deviations(self) -> list[Column]:
+        return [F.zeroifnull(F.col(name) - mean) for name, mean in zip(SIGNALS, self.means)]
+
+    def _squared_distance(self) -> Column:
+        deviations = self._deviations()
+        whitening = np.tril(np.linalg.inv(np.linalg.cholesky(self.covariance))).tolist()
+        whitened = (sum(weight * value for weight, value in zip(row, deviations) if weight) for row in whitening)
+        return sum(value**2 for value in whitened)
+
+
+def _is_missing(signal: str) -> Column:
+    return F.isnull(signal).cast("double")
+
 
 def fit_and_score(panel: DataFrame, model_dir: str) -> DataFrame:
     """Score every bar of the panel by a model of its own normal bars, which is written to ``model.json``."""

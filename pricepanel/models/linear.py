@@ -28,7 +28,7 @@ class LinearScore(Saveable):
         cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: Column
     ) -> Self:
         """Train ``estimator`` on ``rows`` and keep its coefficients."""
-        examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+        examples = rows.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
         fitted = estimator.fit(examples)
         weights = fitted.coefficients.toArray().round(_DIGITS).tolist()
         return cls(round(fitted.intercept, _DIGITS), dict(zip(features, weights)))

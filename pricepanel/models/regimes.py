@@ -1,4 +1,4 @@
-"""Calm and turbulent market regimes: a two-state hidden Markov model (Hamilton, 1989).
+"""Calm and turbulent market regimes: a two-state hidden Markov model of the market return (Hamilton, 1989).
 
 Spark reduces all tickers' returns to one row per date. The model is fitted to those rows, whose number does not grow
 with the market.
@@ -14,22 +14,34 @@ from pricepanel.operators.series import day_returns
 # Returns are clipped to this, so that one wrong price cannot make a turbulent day.
 MAX_RETURN = 0.1
 
-_MAX_STEPS = 200
+# Regimes last. These imagined day-to-day steps keep a single wild day from counting as a regime of its own.
+_PRIOR_STEPS = np.array([[100.0, 1.0], [1.0, 100.0]])
+_MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
 
 def market_days(panel: DataFrame) -> DataFrame:
-    """Per date: the ``tickers`` with a return, their mean ``market_return``, and their ``mean_move`` in either direction."""
+    """Per date: the ``tickers`` with a return, their mean ``market_return``, and their ``mean_move`` up or down."""
     clipped = F.greatest(F.least("log_return", F.lit(MAX_RETURN)), F.lit(-MAX_RETURN))
-    return (
-        day_returns(panel)
-        .groupBy("trade_date")
-        .agg(F.count("*").alias("tickers"), F.avg(clipped).alias("market_return"), F.avg(F.abs(clipped)).alias("mean_move"))
+    by_date = day_returns(panel).groupBy("trade_date")
+    return by_date.agg(
+        F.count("*").alias("tickers"), F.avg(clipped).alias("market_return"), F.avg(F.abs(clipped)).alias("mean_move")
     )
 
 
+def _evidence(returns: np.ndarray, trust: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How well each date fits the normal distribution of each state's present dates, and the states' variances."""
+    weights = states * trust[:, None] + 1e-12
+    weights /= weights.sum(axis=0)
+    squares = (returns[:, None] - returns @ weights) ** 2
+    # The floor keeps a state from collapsing onto a few identical dates.
+    variances = (weights * squares).sum(axis=0) + 1e-3 * returns.var()
+    fit = -0.5 * (squares / variances + np.log(variances)) * trust[:, None]
+    return np.exp(fit - fit.max(axis=1, keepdims=True)), variances
+
+
 def _forward_backward(evidence: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each date's state probabilities given all dates, and the expected number of each transition."""
+    """Each date's state probabilities given all dates, and the transition probabilities that they imply."""
     forward, backward = evidence.copy(), np.ones_like(evidence)
     for day in range(1, len(evidence)):
         forward[day] *= forward[day - 1] @ transition / forward[day - 1].sum()
@@ -37,30 +49,28 @@ def _forward_backward(evidence: np.ndarray, transition: np.ndarray) -> tuple[np.
         ahead = evidence[day] * backward[day]
         backward[day - 1] = transition @ ahead / ahead.sum()
     states = forward * backward
-    switches = forward[:-1, :, None] * transition * (evidence * backward)[1:, None, :]
-    return states / states.sum(axis=1, keepdims=True), (switches / switches.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    steps = forward[:-1, :, None] * transition * (evidence * backward)[1:, None, :]
+    switches = (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0) + _PRIOR_STEPS
+    return states / states.sum(axis=1, keepdims=True), switches / switches.sum(axis=1, keepdims=True)
+
 
+def _turbulence(days: pa.Table) -> np.ndarray:
+    """Fit the model by Baum-Welch, and give each date's probability of the state with the larger variance."""
+    tickers, returns = days["tickers"].to_numpy(), days["market_return"].to_numpy()
+    if len(np.unique(returns)) < 2:
+        return np.zeros(len(returns))
+    trust = np.minimum(tickers / np.median(tickers), 1) ** 2
 
-def _turbulence(signals: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Baum-Welch with Gaussian signals; gives the probability of the state in which the last signal is higher."""
-    is_lively = signals[:, -1] > np.quantile(signals[:, -1], 0.75)
-    if not is_lively.any():
-        return np.zeros(len(signals))
+    is_lively = np.abs(returns) > np.average(np.abs(returns), weights=trust)
     states = np.where(is_lively[:, None], [0.1, 0.9], [0.9, 0.1])
-    transition = np.array([[0.95, 0.05], [0.05, 0.95]])
-    min_variance = 1e-3 * signals.var(axis=0) + 1e-18
-    for _ in range(_MAX_STEPS):
-        weights = states * trust[:, None] + 1e-12
-        weights /= weights.sum(axis=0)
-        means = weights.T @ signals
-        squares = (signals[:, None, :] - means) ** 2
-        variances = (weights[:, :, None] * squares).sum(axis=0) + min_variance
-        fit = -0.5 * (squares / variances + np.log(variances)).sum(axis=2) * trust[:, None]
-        states_before, (states, switches) = states, _forward_backward(np.exp(fit - fit.max(axis=1)[:, None]), transition)
-        transition = (switches + 1) / (switches + 1).sum(axis=1, keepdims=True)
-        if np.abs(states - states_before).max() < _TOLERANCE:
+    transition = _PRIOR_STEPS / _PRIOR_STEPS.sum(axis=1, keepdims=True)
+    for _ in range(_MAX_ITERATIONS):
+        before = states
+        evidence, variances = _evidence(returns, trust, states)
+        states, transition = _forward_backward(evidence, transition)
+        if np.abs(states - before).max() < _TOLERANCE:
             break
-    return states[:, means[:, -1].argmax()]
+    return states[:, variances.argmax()]
 
 
 def market_regimes(panel: DataFrame) -> DataFrame:
@@ -70,8 +80,5 @@ def market_regimes(panel: DataFrame) -> DataFrame:
     misdated bars, is trusted less and mostly takes its neighbours' regime.
     """
     days = market_days(panel).toArrow().sort_by("trade_date")
-    tickers = days["tickers"].to_numpy()
-    signals = np.column_stack([days["market_return"].to_numpy(), days["mean_move"].to_numpy()])
-    turbulence = _turbulence(signals, np.minimum(tickers / np.median(tickers), 1) ** 2) if len(days) else np.zeros(0)
-    labelled = panel.sparkSession.createDataFrame(days.append_column("turbulent_probability", pa.array(turbulence)))
+    labelled = panel.sparkSession.createDataFrame(days.append_column("turbulent_probability", [_turbulence(days)]))
     return labelled.withColumn("regime", F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm"))

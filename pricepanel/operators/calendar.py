@@ -4,7 +4,7 @@ Sessions are numbered from 1. After that, "the sessions between two dates" is a
 paired with the whole calendar. The calendar has one row per date, so it is always small enough to broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import span_days
@@ -74,3 +74,22 @@ def calendar_filled_closes(panel: DataFrame, trading_days: DataFrame) -> DataFra
     age_days = span_days(F.col("source_date"), F.col("trade_date")).alias("age_days")
     dated = _with_session_date(served, sessions, "session", "trade_date")
     return dated.select("ticker", "trade_date", "close", "source_date", age_days)
+
+
+def closed_day_bars(panel: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """The ``bars`` that each ticker has on days when the exchange was closed, and the ``last_session`` before.
+
+    Where ``session_is_free``, the ticker has no bar on that session, so these are probably its bars, dated late.
+    """
+
+    def latest_session(in_order: WindowSpec) -> Column:
+        return F.max(F.when(F.col("is_open"), F.col("trade_date"))).over(in_order)
+
+    calendar = trading_days.withColumn("last_session", latest_session(Window.orderBy("trade_date")))
+    days = (
+        panel.groupBy("ticker", "trade_date")
+        .agg(F.count("*").alias("bars"))
+        .join(F.broadcast(calendar), "trade_date")
+        .withColumn("session_is_free", ~latest_session(in_date_order()).eqNullSafe(F.col("last_session")))
+    )
+    return days.filter(~F.col("is_open")).select("ticker", "trade_date", "bars", "last_session", "session_is_free")

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.dates import epoch_ms_to_date
+from pricepanel.functions.dates import DAY_MS, epoch_ms_to_date
 from pricepanel.functions.numbers import positive_or_null
-from pricepanel.operators.ordered_groups import MAX_UNSLICED_ROWS, OrderedGroups, following, last_known, rows_before
+from pricepanel.operators.ordered_groups import (
+    MAX_UNSLICED_ROWS,
+    OrderedGroups,
+    following,
+    highest_before,
+    last_known,
+    rows_before,
+)
 from pricepanel.operators.series import earlier_days
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
 
@@ -115,3 +122,15 @@ def bars_known_at(history: DataFrame, moment: Column) -> DataFrame:
     """The bars of a :func:`revision_history` as they stood at ``moment``."""
     is_current = (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment))
     return history.filter(is_current).select(*BAR_COLUMNS)
+
+
+def lateness_histogram(feed: DataFrame, max_unsliced_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+    """How many records arrived how many days, rounded up, behind the latest fetch time that was delivered before them.
+
+    Ids rise with first delivery, so they give the arrival order. This shows what a stream's lateness limit would lose.
+    """
+    arrivals = feed.select(F.lit(0).alias("feed"), "record_id", F.unix_millis("fetched_at").alias("fetched_ms"))
+    whole_feed = OrderedGroups.of(arrivals.distinct(), ["feed"], [F.col("record_id")], max_unsliced_rows)
+    days_late = F.greatest(F.ceil((F.col("latest_ms") - F.col("fetched_ms")) / DAY_MS), F.lit(0)).alias("days_late")
+    compared = whole_feed.with_columns(latest_ms=highest_before(F.col("fetched_ms"))).rows()
+    return compared.groupBy(days_late).agg(F.count("*").alias("records"))

@@ -53,6 +53,16 @@ def last_known(value: Column) -> Calculation:
     )
 
 
+def highest_before(value: Column) -> Calculation:
+    """The highest ``value`` among the group's earlier rows."""
+    return Calculation(
+        over=lambda column, window: F.max(column).over(_earlier_rows(window)),
+        value=value,
+        summarize=lambda key: F.max(value),
+        combine=F.greatest,
+    )
+
+
 def following(value: Column) -> Calculation:
     """The next row's ``value``, which must never be null; null on the group's last row."""
     return Calculation(
@@ -103,7 +113,7 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], max_unsliced_rows: int = MAX_UNSLICED_ROWS
     ) -> Self:
-        """Find and slice the heavy groups. This runs a job over the key columns, so ``rows`` should be cheap to scan."""
+        """Find and slice the heavy groups. This counts the keys at once, so ``rows`` should be cheap to scan."""
         group = F.xxhash64(*keys)
         heavy = _heavy_groups(rows, group, max_unsliced_rows)
         # Shuffling here keeps the sort keys and other expressions that a window adds out of the shuffled rows.

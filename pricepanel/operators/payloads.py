@@ -3,7 +3,7 @@
 Each step adds columns to a table with one row per file, so no step shuffles, and a bad file affects only its own row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.json_values import as_list, first_list_member, parse_whole
@@ -22,6 +22,11 @@ def list_downloads(files: DataFrame) -> DataFrame:
     return files.filter(is_download(path)).withColumn("ticker", ticker_from_filename(file_name(path)))
 
 
+def newest_path() -> Column:
+    """Aggregate: the path of the file that was modified last. Ties go to the smallest path."""
+    return F.min(F.struct(-F.unix_micros("modified_at"), "relative_path"))["relative_path"]
+
+
 def read_payload_text(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its decoded and stripped ``text``, which is null for an unreadable file."""
     return files.withColumn("text", decode_payload(F.col("content"))).drop("content")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.numbers import positive_or_null
 from pricepanel.operators.panel import tie_order
 from pricepanel.operators.series import day_closes, day_returns, in_date_order, so_far, whole_series
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
@@ -94,3 +95,12 @@ def return_outliers(panel: DataFrame, min_returns: int = 50, max_score: float =
         .withColumn("score", F.try_divide(deviation, MAD_TO_SIGMA * F.median(F.abs(deviation)).over(series)))
     )
     return spread.filter(F.abs("score") > max_score).select(*BAR_KEY, "close", "prev_close", "log_return", "score")
+
+
+def slipped_decimals(panel: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The bars whose close is outside their own range but falls inside once its decimal point is moved."""
+    low, high, close, repaired = map(F.col, ("low", "high", "close", "repaired_close"))
+    places = F.round(F.log10(positive_or_null(F.try_divide(close, F.sqrt(low * high)))))
+    candidates = panel.filter((low > 0) & ~close.between(low, high)).withColumn("repaired_close", close / 10**places)
+    slipped = candidates.filter((repaired != close) & repaired.between(low * (1 - tolerance), high * (1 + tolerance)))
+    return slipped.select(*BAR_KEY, low, high, close, repaired)

@@ -7,8 +7,9 @@ from pricepanel.functions.dates import epoch_ms_to_date
 from pricepanel.functions.json_values import is_filled, json_integer, json_type, member_json, member_text
 from pricepanel.functions.numbers import coerce_price, coerce_volume
 from pricepanel.operators.evaluation import with_columns_once
-from pricepanel.operators.payloads import explode_records, read_documents
-from pricepanel.schemas import BAR_COLUMNS, PRICE_COLUMNS, VALUE_COLUMNS, VOLUME_COLUMNS
+from pricepanel.operators.payloads import explode_records, newest_path, read_documents
+from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS, VOLUME_COLUMNS
+from pricepanel.sources.scratch import materialize
 
 # The keys of a raw record: those of its date, in order of preference, and the one behind each bar column.
 DATE_KEYS = ("tradeDate", "d", "date")
@@ -137,3 +138,14 @@ def local_date_bars(files: DataFrame, zone: str) -> DataFrame:
         F.col("trade_date").alias("utc_date"),
         *VALUE_COLUMNS,
     )
+
+
+def newest_download_bars(files: DataFrame) -> DataFrame:
+    """The bars of all downloads, taking each of a ticker's dates only from the newest file that has it.
+
+    Overlapping downloads then extend and correct each other, instead of doubling the days that they share.
+    """
+    parsed = accepted_records(read_records(files)).select(*BAR_COLUMNS, "relative_path", "modified_at")
+    bars = materialize(parsed, "bars")
+    newest = bars.groupBy(*BAR_KEY).agg(newest_path().alias("relative_path"))
+    return bars.join(newest, newest.columns, "left_semi").select(*BAR_COLUMNS, "relative_path")

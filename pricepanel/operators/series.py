@@ -41,6 +41,11 @@ def earlier_days() -> WindowSpec:
     return in_date_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def as_sorted_array(*columns: str) -> Column:
+    """Aggregate over a ticker's rows: an array, in date order, of structs of ``trade_date`` and ``columns``."""
+    return F.sort_array(F.collect_list(F.struct("trade_date", *columns)))
+
+
 def priced_bars(panel: DataFrame) -> DataFrame:
     """The bars that have a ticker, a date and a positive finite close.
 

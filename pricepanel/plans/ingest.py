@@ -56,6 +56,11 @@ def local_date_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.local_date_bars(load_files(spark, data_dir, "raw_files"), EXCHANGE_ZONE)
 
 
+def newest_download_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads' bars without overlap: each of a ticker's dates comes from the newest file that has it."""
+    return records.newest_download_bars(load_files(spark, data_dir, "raw_files"))
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw record that gives no bar, with its place and the reason."""
     return side_tables.quarantine_records(load_files(spark, data_dir, "raw_files"), scratch_path(spark, "quarantine"))

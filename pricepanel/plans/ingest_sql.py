@@ -55,6 +55,11 @@ WITH {DOWNLOADS}
 SELECT ticker, {epoch_date("stamp_ms + 19800000")} AS trade_date, raw_bars.trade_date AS utc_date, {VALUES}
 FROM raw_bars"""
 
+NEWEST_DOWNLOAD_BARS = f"""
+WITH {DOWNLOADS}
+SELECT {BAR}, relative_path FROM raw_bars JOIN raw_files USING (relative_path)
+QUALIFY rank() OVER (PARTITION BY ticker, trade_date ORDER BY modified_at DESC, relative_path) = 1"""
+
 REJECTED_RECORD_REASONS = f"""
 WITH {DOWNLOADS} SELECT relative_path, position, ticker, reason FROM raw_records WHERE reason IS NOT NULL"""
 

@@ -82,7 +82,8 @@ FROM ranked GROUP BY ALL"""
 _PEER_PAIRS = f"""{DAY_SERIES},
 listed AS (SELECT * FROM day_returns JOIN listings USING (ticker)),
 pairs AS MATERIALIZED (
-    SELECT a.ticker, b.ticker AS peer, count(*) AS common_days, round(corr(a.log_return, b.log_return), 12) AS correlation
+    SELECT a.ticker, b.ticker AS peer, count(*) AS common_days,
+           round(corr(a.log_return, b.log_return), 12) AS correlation
     FROM listed AS a JOIN listed AS b USING (industry_id, trade_date) WHERE a.ticker <> b.ticker GROUP BY ALL
     HAVING count(*) >= 60 AND min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return))"""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.analytics import corporate
 from pricepanel.jobs import side_tables
 from pricepanel.operators import calendar, quality
 from pricepanel.sources.scratch import scratch_path
@@ -37,3 +38,18 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the series on the exchange calendar, carrying each ticker's last known close forward."""
     return calendar.calendar_filled_closes(load_panel(spark, data_dir), load_table(spark, data_dir, "trading_days"))
+
+
+def closed_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find bars dated on days when the exchange was closed, and the session to which they may belong."""
+    return calendar.closed_day_bars(load_panel(spark, data_dir), load_table(spark, data_dir, "trading_days"))
+
+
+def slipped_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find closes that are off by a power of ten from their own bar's range, and repair them."""
+    return quality.slipped_decimals(load_panel(spark, data_dir))
+
+
+def split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the announced splits against the prices, and find lasting price steps that nobody announced."""
+    return corporate.check_splits(load_panel(spark, data_dir), load_table(spark, data_dir, "corporate_actions"))

@@ -1,6 +1,6 @@
 """The results of :mod:`pricepanel.plans.quality`, stated in DuckDB SQL."""
 
-from pricepanel.plans.shared_sql import BAR, DAY_SERIES, REVERSE_TIE_ORDER, VALUES
+from pricepanel.plans.shared_sql import BAR, DAY_SERIES, REVERSE_TIE_ORDER, VALUES, usable
 
 ONE_BAR_PER_DAY = f"""
 SELECT {BAR}, count(*) OVER day AS row_count, count(DISTINCT ({VALUES})) OVER day AS versions
@@ -52,3 +52,34 @@ grid AS (SELECT ticker, trade_date FROM lives JOIN trading_days ON trade_date BE
 SELECT grid.ticker, grid.trade_date, close, known.trade_date AS source_date,
        (grid.trade_date - known.trade_date)::INTEGER AS age_days
 FROM grid ASOF JOIN day_closes AS known ON grid.ticker = known.ticker AND grid.trade_date >= known.trade_date"""
+
+CLOSED_DAY_BARS = """
+WITH closed AS (
+    SELECT trade_date,
+           (SELECT max(trade_date) FROM trading_days WHERE is_open AND trade_date < own.trade_date) AS last_session
+    FROM trading_days AS own WHERE NOT is_open),
+traded AS (SELECT DISTINCT ticker, trade_date AS last_session, true AS has_bar FROM price_bars)
+SELECT ticker, trade_date, count(*) AS bars, last_session, last_session NOTNULL AND has_bar ISNULL AS session_is_free
+FROM price_bars JOIN closed USING (trade_date) LEFT JOIN traded USING (ticker, last_session) GROUP BY ALL"""
+
+SLIPPED_DECIMALS = """
+SELECT * FROM (
+    SELECT ticker, trade_date, low, high, close, close / 10 ** unnest(range(-9, 10)) AS repaired_close FROM price_bars
+    WHERE low > 0 AND close NOT BETWEEN low AND high)
+WHERE repaired_close <> close AND repaired_close BETWEEN low * 0.999 AND high * 1.001"""
+
+SPLIT_CHECK = f"""
+WITH {DAY_SERIES},
+splits AS (SELECT DISTINCT ticker, ex_date, amount FROM corporate_actions WHERE kind = 'split' AND {usable("amount")}),
+due AS (
+    SELECT ticker, trade_date, product(amount) AS amount FROM day_returns JOIN splits USING (ticker)
+    WHERE ex_date > prev_date AND ex_date <= trade_date GROUP BY ALL),
+around AS (
+    SELECT *, list(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING) AS near
+    FROM days)
+SELECT ticker, trade_date, coalesce(amount, 1) AS announced, prev_close / close AS observed,
+       CASE WHEN announced = 1 THEN 'unannounced'
+            WHEN abs(ln(observed / announced)) < abs(ln(observed)) THEN 'confirmed' ELSE 'contradicted' END AS verdict
+FROM around LEFT JOIN due USING (ticker, trade_date)
+WHERE announced <> 1 OR len(near) = 4 AND (list_min(near[:2]) / list_max(near[3:]) >= 1.4
+                                           OR list_max(near[:2]) / list_min(near[3:]) <= 1 / 1.4)"""

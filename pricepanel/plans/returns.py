@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricepanel.jobs import side_tables, stages, upkeep
 from pricepanel.operators import feed, returns
 from pricepanel.operators.panel import preview_rows
-from pricepanel.plans.settings import LATEST_LOAD_START, PREVIEW_TICKER
+from pricepanel.plans.settings import AUDIT_MOMENT, LATEST_LOAD_START, PREVIEW_TICKER
 from pricepanel.schemas import BAR_KEY, RETURN_COLUMNS
 from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_panel, load_table
@@ -55,3 +55,14 @@ def restated_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each fetched bar with the interval in which it was valid."""
     return side_tables.store_revision_history(load_table(spark, data_dir, "bar_feed"), scratch_path(spark, "history"))
+
+
+def bars_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's bars as they stood at the end of January 2020, before any later correction."""
+    history = feed.revision_history(load_table(spark, data_dir, "bar_feed"))
+    return feed.bars_known_at(history, F.lit(AUDIT_MOMENT))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feed's records by how many days late they arrived, to choose a lateness limit for the streams."""
+    return feed.lateness_histogram(load_table(spark, data_dir, "bar_feed"))

@@ -50,3 +50,13 @@ starts AS (
 SELECT ticker, trade_date, (row_number() OVER w)::INTEGER AS version, record_id, fetched_at AS valid_from,
        lead(fetched_at) OVER w AS valid_to, {VALUES}
 FROM starts WINDOW w AS (PARTITION BY ticker, trade_date ORDER BY fetched_at, record_id)"""
+
+BARS_KNOWN_AT = f"""
+WITH {FEED}
+SELECT {BAR} FROM usable_records WHERE fetched_at <= TIMESTAMPTZ '2020-02-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, record_id DESC) = 1"""
+
+FEED_LATENESS = f"""
+WITH {FEED},
+delays AS (SELECT epoch_ms(max(fetched_at) OVER (ORDER BY record_id)) - epoch_ms(fetched_at) AS delay FROM deliveries)
+SELECT ceil(delay / 86400000)::BIGINT AS days_late, count(*) AS records FROM delays GROUP BY ALL"""

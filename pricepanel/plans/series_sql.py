@@ -38,8 +38,9 @@ peaks AS (SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS
 troughs AS (
     SELECT ticker, peak, close / peak AS ratio, CASE WHEN ratio < 1 THEN trade_date END AS trough_date FROM peaks
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ratio, trade_date) = 1)
-SELECT ticker, 1 - ratio AS max_drawdown, max(trade_date) FILTER (trade_date < trough_date AND close = peak) AS peak_date,
-       trough_date, min(trade_date) FILTER (trade_date > trough_date AND close >= peak) AS recovery_date
+SELECT ticker, 1 - ratio AS max_drawdown,
+       max(trade_date) FILTER (trade_date < trough_date AND close = peak) AS peak_date, trough_date,
+       min(trade_date) FILTER (trade_date > trough_date AND close >= peak) AS recovery_date
 FROM troughs JOIN day_closes USING (ticker) GROUP BY ALL"""
 
 RETURN_RISK_SUMMARY = f"""
@@ -81,20 +82,23 @@ WITH {DAY_SERIES},
 trading AS (
     SELECT ticker, trade_date, max(turnover) AS value, max(share_volume) AS shares
     FROM price_bars WHERE {usable("close")} GROUP BY ALL)
-SELECT ticker, date_trunc('month', trade_date)::DATE AS month, count(*) AS active_days, sum(value) / sum(shares) AS vwap,
-       median(value) AS median_turnover, 1000000 * avg(abs(log_return) / value) AS illiquidity
+SELECT ticker, date_trunc('month', trade_date)::DATE AS month, count(*) AS active_days,
+       sum(value) / sum(shares) AS vwap, median(value) AS median_turnover,
+       1000000 * avg(abs(log_return) / value) AS illiquidity
 FROM trading JOIN days USING (ticker, trade_date) WHERE {usable("value")} AND shares > 0 GROUP BY ALL"""
 
 ADJUSTED_RETURNS = f"""
 WITH {DAY_SERIES},
 actions AS (SELECT DISTINCT ticker, ex_date, kind, amount FROM corporate_actions WHERE {usable("amount")}),
+paired AS (
+    SELECT *, ex_date > prev_date AND ex_date <= trade_date AS is_due FROM days LEFT JOIN actions USING (ticker)),
 adjusted AS (
     SELECT ticker, trade_date, close,
            close / coalesce(product(amount) FILTER (kind = 'split' AND ex_date > trade_date), 1) AS adjusted_close,
-           coalesce(product(amount) FILTER (kind = 'split' AND ex_date > prev_date AND ex_date <= trade_date), 1)
-           * (close + coalesce(sum(amount) FILTER (kind = 'dividend' AND ex_date > prev_date AND ex_date <= trade_date), 0))
+           coalesce(product(amount) FILTER (kind = 'split' AND is_due), 1)
+           * (close + coalesce(sum(amount) FILTER (kind = 'dividend' AND is_due), 0))
            / prev_close AS gross_return
-    FROM days LEFT JOIN actions USING (ticker) GROUP BY ticker, trade_date, close, prev_close)
+    FROM paired GROUP BY ticker, trade_date, close, prev_close)
 SELECT *, coalesce(product(gross_return) OVER (PARTITION BY ticker ORDER BY trade_date), 1) AS wealth FROM adjusted"""
 
 RENAMED_SERIES = f"""

@@ -1,6 +1,6 @@
 """The house parameters of the ready-made queries."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from itertools import product
 
 from pricepanel.operators.selection import HistoryRules
@@ -17,3 +17,4 @@ MAIN_DOWNLOAD_FOLDER = "downloads"
 PREVIEW_TICKER = "QOVAZ.N0000"
 LATEST_LOAD_START = date(2019, 12, 1)
 HELD_OUT_START = date(2019, 1, 1)
+AUDIT_MOMENT = datetime(2020, 2, 1, tzinfo=UTC)

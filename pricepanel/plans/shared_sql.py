@@ -147,7 +147,8 @@ downloads AS (
     FROM raw_files WHERE regexp_matches(relative_path, '(?i)\.(json|txt)$')),
 attempts AS MATERIALIZED (
     SELECT *, regexp_extract(text, '(?s)\[.*\]') AS embedded,
-           CASE WHEN json_valid(text) THEN 'whole' WHEN json_valid(embedded) THEN 'salvaged' ELSE 'none' END AS parsed_as,
+           CASE WHEN json_valid(text) THEN 'whole' WHEN json_valid(embedded) THEN 'salvaged'
+                ELSE 'none' END AS parsed_as,
            CASE parsed_as WHEN 'whole' THEN text WHEN 'salvaged' THEN embedded END AS parsed
     FROM downloads),
 wrapped_lists AS (
@@ -173,7 +174,8 @@ raw_records AS MATERIALIZED (
                 THEN trunc(try_cast(raw_date ->> '$' AS DOUBLE)) END AS stamp_ms,
            {epoch_date("stamp_ms")} AS trade_date,
            record ->> '$.open' AS raw_open, record ->> '$.high' AS raw_high, record ->> '$.low' AS raw_low,
-           coalesce(record ->> '$.close', CASE WHEN {_filled("record -> '$.v'")} THEN record ->> '$.v' END) AS raw_close,
+           coalesce(record ->> '$.close',
+                    CASE WHEN {_filled("record -> '$.v'")} THEN record ->> '$.v' END) AS raw_close,
            record ->> '$.turnover' AS raw_turnover,
            record ->> '$.shareVolume' AS raw_share_volume, record ->> '$.tradeVolume' AS raw_trade_volume,
            CASE WHEN NOT is_object THEN 'not_object' WHEN NOT {_filled("raw_date")} THEN 'no_date'

@@ -19,8 +19,8 @@ from pricepanel.streaming.base import CountingFeedJob
 class LiveUniverse(CountingFeedJob):
     """Keep each ticker's record count and date range, and the time at which it reached ``min_rows`` records.
 
-    A late record can move that time back, so each row keeps the ticker's ``min_rows`` earliest fetch times. The table is
-    divided into ``buckets`` by ticker; neither number may change once the job has run.
+    A late record can move that time back, so each row keeps the ticker's ``min_rows`` earliest fetch times. The table
+    is divided into ``buckets`` by ticker; neither number may change once the job has run.
     """
 
     _SCHEMA = schema(
@@ -91,7 +91,11 @@ class FetchBursts(CountingFeedJob):
     _SCHEMA = schema(ticker=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, records=BIGINT)
 
     def __init__(
-        self, spark: SparkSession, root: str, silence: timedelta = timedelta(minutes=30), max_lateness: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        silence: timedelta = timedelta(minutes=30),
+        max_lateness: str | None = None,
     ) -> None:
         super().__init__(spark, root, max_lateness)
         self.silence_us = silence // timedelta(microseconds=1)

@@ -73,7 +73,9 @@ class HourlyCandles(CountingFeedJob):
     A candle remembers when its first and last snapshot were taken, so a late one can revise it at any time.
     """
 
-    _SCHEMA = schema(ticker=STRING, hour_start=TIMESTAMP, records=BIGINT, first=_TICK, high=DOUBLE, low=DOUBLE, last=_TICK)
+    _SCHEMA = schema(
+        ticker=STRING, hour_start=TIMESTAMP, records=BIGINT, first=_TICK, high=DOUBLE, low=DOUBLE, last=_TICK
+    )
 
     def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None) -> None:
         super().__init__(spark, root, max_lateness)
@@ -106,7 +108,9 @@ class PriceAlerts(StreamJob):
         record_id=BIGINT, ticker=STRING, trade_date=DATE, close=DOUBLE, base_date=DATE, base_close=DOUBLE, ratio=DOUBLE
     )
 
-    def __init__(self, spark: SparkSession, root: str, panel: DataFrame, band: tuple[float, float] = (0.8, 1.2)) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, panel: DataFrame, band: tuple[float, float] = (0.8, 1.2)
+    ) -> None:
         super().__init__(spark, root)
         self.band = band
         self.closes = materialize(day_closes(panel), "day-closes")

@@ -1,8 +1,9 @@
-"""A small exchange in which nearly everything is an edge case. All of it, corrupt text too, is made up for the tests."""
+"""A small exchange in which nearly everything is an edge case. All of it, corrupt text too, is made up for tests."""
 
 import json
 import math
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ WILD_CLOSES = [None, 10.0, 11.0, None, math.nan, 22.0, 0.0, 0.0, 5.0, -5.0, -10.
 def _bar(ticker: str, on: date, close: float | None, **values: float | None) -> dict:
     price = close if close and 0 < close < math.inf else 1.0
     usual = {"open": price, "high": price * 1.01, "low": price * 0.99, "turnover": price * 500}
-    return {"ticker": ticker, "trade_date": on, "close": close, **usual, "share_volume": 500, "trade_volume": 5} | values
+    volumes = {"share_volume": 500, "trade_volume": 5}
+    return {"ticker": ticker, "trade_date": on, "close": close} | usual | volumes | values
 
 
 def _price_bars(random: np.random.Generator) -> list[dict]:
@@ -39,7 +41,7 @@ def _price_bars(random: np.random.Generator) -> list[dict]:
     bars += [_bar("LONE", DAYS[6], 1.5), _bar("UNPRICED", SESSIONS[3], None), _bar("UNPRICED", SESSIONS[40], -2.0)]
     bars += [_bar("OUTSIDE", on, 4.0 + n) for n, on in enumerate([DAYS[0], DAYS[300], DAYS[307], DAYS[-1]])]
     for on in (SESSIONS[0], SESSIONS[-30]):
-        bars += [_bar(HOT, on, close, open=opening) for close in (None, 49.0, 51.0) for opening in (None, 1.0, 1.0, 2.0)]
+        bars += [_bar(HOT, on, close, open=first) for close in (None, 49.0, 51.0) for first in (None, 1.0, 1.0, 2.0)]
     faults = [{"high": 0.5}, {"low": None}, {"open": -1.0}, {"turnover": None}, {"share_volume": 0}, {"close": 5000.0}]
     faults += [{"share_volume": None, "trade_volume": None}, {"share_volume": 2**40}, {"turnover": math.inf}]
     for place, fault in zip(range(17, len(bars), 83), faults * 6):
@@ -54,12 +56,21 @@ def _raw_files() -> list[dict]:
     ]
     t = stamp(SESSIONS[5])
     odd_records = [
-        *(3, "halted", None, True, [history[0]], {}, {"d": t, "v": 7}, {"tradeDate": 0, "date": str(t), "close": "7.5"}),
-        *({"tradeDate": "2018-01-01", "d": t, "close": 7}, {"date": 0, "close": 7}, {"date": "0", "close": 7}),
-        *({"tradeDate": t, "close": 0, "v": 7}, {"tradeDate": t, "close": None, "v": "0"}, {"tradeDate": t, "v": 0}),
-        *({"tradeDate": t + 0.75, "close": "n/a", "open": "12d", "turnover": "1,250.50"}, {"d": t * 1000, "v": 1}),
-        *({"d": t, "close": True, "shareVolume": 1.5, "tradeVolume": "3.0"}, {"TradeDate": t, "Close": 1}),
-        *({"tradeDate": [], "d": False, "date": -1, "close": {"a": 1}}, {"date": 253402300799999, "close": -1}),
+        *(3, "halted", None, True, [history[0]], {}),
+        {"d": t, "v": 7},
+        {"tradeDate": 0, "date": str(t), "close": "7.5"},
+        {"tradeDate": "2018-01-01", "d": t, "close": 7},
+        {"date": 0, "close": 7},
+        {"date": "0", "close": 7},
+        {"tradeDate": t, "close": 0, "v": 7},
+        {"tradeDate": t, "close": None, "v": "0"},
+        {"tradeDate": t, "v": 0},
+        {"tradeDate": t + 0.75, "close": "n/a", "open": "12d", "turnover": "1,250.50"},
+        {"d": t * 1000, "v": 1},
+        {"d": t, "close": True, "shareVolume": 1.5, "tradeVolume": "3.0"},
+        {"TradeDate": t, "Close": 1},
+        {"tradeDate": [], "d": False, "date": -1, "close": {"a": 1}},
+        {"date": 253402300799999, "close": -1},
     ]
     short = json.dumps(history[:3])
     contents = {
@@ -156,8 +167,9 @@ def feed_records() -> list[dict]:
     for on, close in [(SESSIONS[0], 0.0), (SESSIONS[200], 1.0), (SESSIONS[200], 2.0), (DAYS[300], 9.0), (DAYS[0], 1.0)]:
         fetch(HOT, stamp(on), late, close)
     fetch("FROZEN", stamp(SESSIONS[2]), late, 7.0)
-    for trade_ms, close in [(None, 1.0), (0, 1.0), (stamp(LAST_DAY) * 1000, 1.0), (-(2**63), 1.0), (stamp(LAST_DAY), None)]:
-        fetch("UNUSABLE", trade_ms, late, close)
+    for trade_ms in (None, 0, stamp(LAST_DAY) * 1000, -(2**63)):
+        fetch("UNUSABLE", trade_ms, late, 1.0)
+    fetch("UNUSABLE", stamp(LAST_DAY), late, None)
     return records + records[::7] + records[::21]
 
 
@@ -185,9 +197,11 @@ def _corporate_actions() -> list[dict]:
     actions += [("dividend", DAYS[300], 0.5), ("dividend", DAYS[301], 0.5), ("dividend", None, 1.0)]
     actions += [("split", FIRST_DAY - timedelta(3), 5.0), ("split", LAST_DAY + timedelta(9), 1.5)]
     actions += [("split", SESSIONS[90], 0.0), ("Split", SESSIONS[91], 2.0), ("meeting", SESSIONS[-2], None)]
-    tickers = ("T00.N0000", "thin.N0000", "LONE", "UNLISTED")
-    rows = [{"ticker": t, "kind": kind, "ex_date": on, "amount": amount} for t in tickers for kind, on, amount in actions]
-    return [row | {"action_id": n} for n, row in enumerate(rows)]
+    announced = product(("T00.N0000", "thin.N0000", "LONE", "UNLISTED"), actions)
+    return [
+        {"action_id": n, "ticker": ticker, "kind": kind, "ex_date": on, "amount": amount}
+        for n, (ticker, (kind, on, amount)) in enumerate(announced)
+    ]
 
 
 def write(folder: Path) -> str:

@@ -56,6 +56,15 @@ def closes(ticker: str, prices: Sequence[float | None], first_day: int = 0) -> l
     return [{"ticker": ticker, "trade_date": day(first_day + i), "close": price} for i, price in enumerate(prices)]
 
 
+def fetches(*records: tuple[int, int, int, float]) -> list[dict]:
+    """Rows of ``bar_feed`` for ticker A, from ``(id, minutes after noon, session day, close)``."""
+    return [
+        {"record_id": number, "fetched_at": NOON + timedelta(minutes=minutes), "ticker": "A"}
+        | {"trade_ms": stamp(day(session)), "close": close}
+        for number, minutes, session, close in records
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -103,7 +112,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-11) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

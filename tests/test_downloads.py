@@ -93,7 +93,8 @@ def test_each_kind_of_file_gets_its_status_and_bars(spark):
 
 def test_each_kind_of_record_is_typed_or_rejected(spark):
     content = "[" + ",".join(text.replace("T", str(NEW_YEAR_MS)) for text, _ in RECORDS) + "]"
-    parsed = records.without_json(records.read_records(numbered_downloads(spark, [content]))).orderBy("position").collect()
+    files = numbered_downloads(spark, [content])
+    parsed = records.without_json(records.read_records(files)).orderBy("position").collect()
     outcomes = [row.reason or (row.close, row.share_volume, row.trade_volume) for row in parsed]
     assert list(zip((text for text, _ in RECORDS), outcomes)) == RECORDS
     assert {row.trade_date for row in parsed if row.reason is None} == {NEW_YEAR}
@@ -107,13 +108,15 @@ def test_manifest_dates_include_records_that_give_no_bar(spark):
 def test_local_dates_turn_at_the_exchanges_midnight(spark):
     stamps = [NEW_YEAR_MS + 66_599_999, NEW_YEAR_MS + 66_600_000, -1, 253402300799999]
     files = numbered_downloads(spark, [json.dumps([{"d": ms, "v": 1} for ms in stamps])])
-    expected = [(NEW_YEAR, NEW_YEAR), (date(2024, 1, 2), NEW_YEAR), (date(1970, 1, 1), date(1969, 12, 31)), (None, date.max)]
+    local_dates = [NEW_YEAR, date(2024, 1, 2), date(1970, 1, 1), None]
+    expected = list(zip(local_dates, [NEW_YEAR, NEW_YEAR, date(1969, 12, 31), date.max]))
     for zone in ("+05:30", "Asia/Kolkata"):
         assert_same_rows(records.local_date_bars(files, zone).select("trade_date", "utc_date"), expected)
 
 
 def _mutated(generator: random.Random, text: bytes) -> bytes:
-    splinters = [*(bytes([byte]) for byte in b'[]{}",:\\ \n0e.-'), b"\xff", b"\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"null"]
+    splinters = [bytes([byte]) for byte in b'[]{}",:\\ \n0e.-']
+    splinters += [b"\xff", b"\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"null"]
     for _ in range(generator.randint(0, 3)):
         start = generator.randint(0, len(text))
         text = text[:start] + generator.choice([b"", *splinters]) + text[start + generator.choice([0, 0, 1, 4]) :]
@@ -163,7 +166,8 @@ def test_census_counts_a_repeated_key_once_with_its_last_type(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "column"), [(ingest_steps.project_canonical_bars, "close"), (ingest_steps.resolve_close_field, "raw_close")]
+    ("query", "column"),
+    [(ingest_steps.project_canonical_bars, "close"), (ingest_steps.resolve_close_field, "raw_close")],
 )
 def test_raw_closes_can_be_inspected_before_coercion(spark, awkward_dir, query, column):
     assert {"n/a", "true", "7.5", "0", "10", None} <= {row[column] for row in query(spark, awkward_dir).collect()}

@@ -27,7 +27,8 @@ def assert_maps(spark, function, cases, kind="string"):
 
 def test_iso_dates_need_the_full_form(spark):
     valid = ["2020-02-29", "2020-02-29T23:59:59", "2020-02-29 00:00", "2020-02-29T10:00:00.123+05:30", "2020-02-29T10Z"]
-    invalid = [None, "", "2020", "2020-2-9", "2019-02-29", " 2020-02-29", "2020-02-29\n", "2020-02-29 late", "0000-01-01"]
+    invalid = [None, "", "2020", "2020-2-9", "2019-02-29", "0000-01-01"]
+    invalid += [" 2020-02-29", "2020-02-29\n", "2020-02-29 late"]
     assert_maps(spark, dates.parse_iso_date, dict.fromkeys(valid, date(2020, 2, 29)) | dict.fromkeys(invalid))
 
 
@@ -64,7 +65,7 @@ def test_only_finite_values_pass(spark):
 
 
 def test_only_the_last_extension_is_cut_from_a_ticker(spark):
-    cases = {"a.b/ABC.N0000.json": "ABC.N0000", "00012.TXT": "00012", "a.b/ABC": "ABC", "x/A B%20.json.txt": "A B%20.json"}
+    cases = {"a.b/ABC.N0000.json": "ABC.N0000", "00012.TXT": "00012", "a.b/ABC": "ABC", "A %20.json.txt": "A %20.json"}
     assert_maps(spark, lambda path: paths.ticker_from_filename(paths.file_name(path)), cases)
 
 

@@ -18,7 +18,7 @@ def test_long_chains_end_and_loops_do_not(spark):
 def test_components_agree_with_a_plain_search(spark):
     generator = random.Random(0)
     path = generator.sample(range(60), 60)
-    edges = list(zip(path, path[1:])) + [(generator.randrange(60, 200), generator.randrange(60, 200)) for _ in range(90)]
+    edges = list(zip(path, path[1:])) + [tuple(generator.randrange(60, 200) for _ in "ab") for _ in range(90)]
     groups = {node: {node} for node in range(200)}
     for a, b in edges:
         merged = groups[a] | groups[b]

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, closes, day, day_returns_frame, rows
 
 def distorted_from(panel, first_date: date):
     """The panel with other prices from a date on."""
-    factor = F.when(F.col("trade_date") >= first_date, 1 + F.pmod(F.xxhash64("ticker", "trade_date"), 9) / 50).otherwise(1)
+    noise = F.pmod(F.xxhash64("ticker", "trade_date"), 9) / 50
+    factor = F.when(F.col("trade_date") >= first_date, 1 + noise).otherwise(1)
     return panel.withColumns({name: F.col(name) * factor for name in ("close", "high", "turnover")})
 
 
@@ -163,14 +164,17 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
     for bar in bars:
         close, shares, (up, down, opening) = bar["close"], int(random.lognormal(8, 0.5)), random.uniform(0, 0.02, 3)
         bar |= {"open": close * (0.99 + opening), "high": close * (1 + up), "low": close * (1 - down)}
-        bar |= {"turnover": close * shares, "share_volume": shares, "trade_volume": int(shares / random.uniform(50, 150))}
-    slipped, inverted, overpaid = bars[50], bars[450], bars[850]
+        bar |= {"turnover": close * shares, "share_volume": shares}
+        bar["trade_volume"] = int(shares / random.uniform(50, 150))
+    slipped, wide, overpaid, inverted = bars[50], bars[450], bars[850], bars[1250]
     slipped |= {name: slipped[name] * 10 for name in ("open", "high", "low", "close", "turnover")}
-    inverted |= {"high": inverted["close"] * 0.8, "low": inverted["close"] * 1.25}
+    wide |= {"high": wide["close"] * 1.25, "low": wide["close"] * 0.8}
+    inverted |= {"high": inverted["low"], "low": inverted["high"]}
     overpaid["turnover"] *= 3
 
     scores = anomalies.fit_and_score(table(spark, "price_bars", bars), str(tmp_path))
-    expected = [("T0", day(50), "price_jump"), ("T2", day(50), "day_range"), ("T4", day(50), "price_paid")]
+    causes = {"T0": "price_jump", "T2": "day_range", "T4": "price_paid", "T6": "impossible_values"}
+    expected = [(ticker, day(50), cause) for ticker, cause in causes.items()]
     assert_same_rows(scores.filter("needs_review").select("ticker", "trade_date", "main_signal"), expected)
 
 

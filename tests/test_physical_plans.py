@@ -28,11 +28,11 @@ def unabridged_plans(session_settings):
     session_settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
 
 
-@pytest.mark.parametrize(("operator", "expected_shuffles"), [(records.normalize_prices, 0), (manifest.build_manifest, 1)])
-def test_ingest_stays_in_the_jvm_and_has_each_way_of_parsing_once(spark, awkward_dir, operator, expected_shuffles):
+@pytest.mark.parametrize(("operator", "exchanges"), [(records.normalize_prices, 0), (manifest.build_manifest, 1)])
+def test_ingest_stays_in_the_jvm_and_has_each_way_of_parsing_once(spark, awkward_dir, operator, exchanges):
     plan = plan_of(operator(load_table(spark, awkward_dir, "raw_files")))
     assert plan.count("from_json(") == len(["array", "object", "scalar", "salvage"])
-    assert shuffles(plan) == expected_shuffles and "Python" not in plan
+    assert shuffles(plan) == exchanges and "Python" not in plan
 
 
 def test_returns_take_one_shuffle_and_one_window(spark, awkward_dir):

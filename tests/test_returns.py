@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 from pricepanel.analytics.cross_section import momentum_quintiles
 from pricepanel.operators import returns, series
-from pricepanel.operators.feed import bars_known_at, revision_history
+from pricepanel.operators.feed import bars_known_at, lateness_histogram, revision_history
 from pricepanel.operators.ordered_groups import OrderedGroups, rows_before
 from pricepanel.plans import market_sql, returns_sql
 from pricepanel.sources.tables import load_panel, load_table
-from tests.support import NOON, assert_matches_sql, assert_same_rows, closes, day, rows_of, stamp, table, write_tables
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_same_rows,
+    closes,
+    day,
+    fetches,
+    rows_of,
+    stamp,
+    table,
+    write_tables,
+)
 
 # A close, then its simple return with and without filling, and its log return.
 STEPS = [
@@ -43,8 +54,8 @@ def test_gaps_zeros_and_negative_closes(spark, fill_nulls):
 
 
 def test_log_returns_add_up_to_the_whole_move_and_bars_without_a_ticker_are_left_out(spark):
-    panel = table(spark, "price_bars", closes("A", [4.0, 9.0, 1.0, 8.0]) + closes("a", [1.0, 3.0]) + closes(None, [1.0]))
-    totals = returns.daily_returns(panel).groupBy("ticker").sum("close_log_return")
+    bars = closes("A", [4.0, 9.0, 1.0, 8.0]) + closes("a", [1.0, 3.0]) + closes(None, [1.0])
+    totals = returns.daily_returns(table(spark, "price_bars", bars)).groupBy("ticker").sum("close_log_return")
     assert_same_rows(totals, [("A", math.log(2)), ("a", math.log(3))])
 
 
@@ -57,13 +68,12 @@ def test_tails_are_the_last_bar_with_and_without_a_close(spark):
 def flooded_dir(tmp_path_factory):
     """Two heavy tickers among light ones, with a long stretch of null closes and a mass of exact copies."""
     choose = random.Random(0).choice
-    prices = [None, math.nan, 0.0, -1.0, 1.0, 2.0, 3.5]
+    # A NaN close sorts like a null one, so it gets a value of its own that settles their order.
+    prices = [{"close": close} for close in (None, 0.0, -1.0, 1.0, 2.0, 3.5)] + [{"close": math.nan, "high": 1.0}]
     bars = [
-        {"ticker": ticker, "trade_date": day(choose(range(6))), "close": choose(prices), "open": choose([None, 1.0, 2.0])}
+        {"ticker": ticker, "trade_date": day(choose(range(6))), "open": choose([None, 1.0, 2.0]), **choose(prices)}
         for ticker in ["HOT"] * 500 + ["WARM"] * 900 + list("abcdefgh") * 5
     ]
-    bars = [bar | {"close": None} if bar["open"] is None and bar["close"] != bar["close"] else bar for bar in bars]
-    bars = [bar | {"high": 1.0} if bar["close"] != bar["close"] else bar for bar in bars]
     bars += closes("HOT", [None], 3) * 800 + closes("HOT", [2.0], 4) * 800
     records = [
         {"record_id": n, "fetched_at": NOON.replace(minute=choose(range(9))), "ticker": "HOT" if n % 9 else "cold"}
@@ -78,9 +88,14 @@ def test_slicing_does_not_change_returns(spark, flooded_dir):
     assert_matches_sql(result, returns_sql.DAILY_RETURNS, flooded_dir)
 
 
-def test_slicing_does_not_change_the_revision_history(spark, flooded_dir):
-    result = revision_history(load_table(spark, flooded_dir, "bar_feed").repartition(9), max_unsliced_rows=10)
-    assert_matches_sql(result, returns_sql.BAR_REVISION_HISTORY, flooded_dir)
+@pytest.mark.parametrize(
+    ("operator", "sql"),
+    [(revision_history, returns_sql.BAR_REVISION_HISTORY), (lateness_histogram, returns_sql.FEED_LATENESS)],
+    ids=["history", "lateness"],
+)
+def test_slicing_does_not_change_results_over_the_feed(spark, flooded_dir, operator, sql):
+    result = operator(load_table(spark, flooded_dir, "bar_feed").repartition(9), max_unsliced_rows=10)
+    assert_matches_sql(result, sql, flooded_dir)
 
 
 def test_slicing_does_not_change_the_quintiles(spark, sample_dir, session_settings):
@@ -90,7 +105,7 @@ def test_slicing_does_not_change_the_quintiles(spark, sample_dir, session_settin
 
 
 def test_a_group_of_exact_copies_is_shared_by_all_tasks(spark):
-    copies = spark.range(0, 40_000, numPartitions=16).select(F.lit("HOT").alias("key"), (F.col("id") * 0).alias("value"))
+    copies = spark.range(0, 40_000, numPartitions=16).select(F.lit("HOT"), F.col("id") * 0).toDF("key", "value")
     numbered = OrderedGroups.of(copies, ["key"], [F.col("value")], max_unsliced_rows=1000).with_columns(n=rows_before())
     per_task = numbered.rows().groupBy(F.spark_partition_id()).agg(F.count("n")).collect()
     assert max(count for _, count in per_task) <= 15_000
@@ -98,10 +113,8 @@ def test_a_group_of_exact_copies_is_shared_by_all_tasks(spark):
 
 
 def test_history_answers_what_was_known_when(spark):
-    fetches = [(1, 10, 5.0), (2, 20, 5.0), (3, 30, 6.0), (4, 30, 7.0)]
-    session = {"ticker": "A", "trade_ms": stamp(day(0))}
-    feed = [session | {"record_id": n, "fetched_at": NOON.replace(minute=at), "close": close} for n, at, close in fetches]
-    history = revision_history(table(spark, "bar_feed", feed))
+    feed = table(spark, "bar_feed", fetches((1, 10, 0, 5.0), (2, 20, 0, 5.0), (3, 30, 0, 6.0), (4, 30, 0, 7.0)))
+    history = revision_history(feed)
     known = [rows_of(bars_known_at(history, F.lit(NOON.replace(minute=at))).select("close")) for at in (9, 10, 29, 30)]
     assert known == [[], [(5.0,)], [(5.0,)], [(7.0,)]]
 

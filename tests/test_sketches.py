@@ -18,7 +18,8 @@ def test_quantiles_lie_near_their_ranks(spark, data_dir):
     assert {row.month: row.n for row in estimated} == months.map(len).to_dict()
     for row in estimated:
         for name, share in sketches.QUANTILES.items():
-            lowest, highest = max(math.floor((share - 0.001) * row.n), 1), min(math.ceil((share + 0.001) * row.n), row.n)
+            lowest = max(math.floor((share - 0.001) * row.n), 1)
+            highest = min(math.ceil((share + 0.001) * row.n), row.n)
             assert months[row.month][lowest - 1] - 1e-12 <= row[name] <= months[row.month][highest - 1] + 1e-12
 
 
@@ -47,13 +48,16 @@ def test_any_range_of_months_is_estimated_closely_and_repeats_do_not_matter(spar
 
 
 def test_heavy_tickers_are_exact_while_tickers_are_few(spark, data_dir):
-    exact = "SELECT ticker, count(*) AS n, (sum(n) OVER ())::BIGINT AS total FROM bar_feed GROUP BY 1 QUALIFY n > .0075 * total"
+    exact = """
+        SELECT ticker, count(*) AS n, (sum(n) OVER ())::BIGINT AS total
+        FROM bar_feed GROUP BY ticker QUALIFY n > 0.0075 * total"""
     assert_same_rows(estimates.approx_heavy_tickers(spark, data_dir), run_sql(exact, data_dir))
 
 
 def test_heavy_tickers_stand_out_from_a_long_tail(spark):
     total, share = 1_000_000, F.col("id") % 10_000
     ticker = F.when(share < 3000, "flood").when(share < 3101, "above").when(share < 3150, "below")
-    feed = spark.range(0, total, numPartitions=20).select(F.coalesce(ticker, F.col("id").cast("string")).alias("ticker"))
-    expected = [("above", pytest.approx(10_100, abs=total / 800), total), ("flood", pytest.approx(300_000, abs=total / 800), total)]
+    feed = spark.range(0, total, numPartitions=20).select(ticker.otherwise(F.col("id").cast("string")).alias("ticker"))
+    counts = {"above": 10_100, "flood": 300_000}
+    expected = [(name, pytest.approx(count, abs=total / 800), total) for name, count in counts.items()]
     assert sorted(rows_of(sketches.heavy_tickers(feed))) == expected

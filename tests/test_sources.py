@@ -22,11 +22,12 @@ MANIFEST_HEADER = ",".join(MANIFEST.names)
 
 @pytest.mark.parametrize("as_uri", [False, True])
 def test_folder_scan_lists_every_download_at_any_depth(spark, tmp_path, as_uri):
-    listed = {"A.json": "[1]", "empty.TXT": "", "_a/.b.json": "x", "1/2/3/4/5/deep.Json": "[]", "k=v/é %20 [*].txt": "é"}
+    listed = {"A.json": "[1]", "empty.TXT": "", "_a/.b.json": "x", "1/2/3/4/5/D.Json": "[]", "k=v/é %20 [*].txt": "é"}
     write_files(tmp_path, listed | {"notes.csv": "", "A.json.bak": "[]", "folder.json/inner.md": ""})
     os.utime(tmp_path / "A.json", (0, 86_400))
     files = folders.scan_raw_files(spark, tmp_path.as_uri() if as_uri else f"{tmp_path}/")
-    assert_same_rows(files.drop("modified_at"), [(name, len(text.encode()), text.encode()) for name, text in listed.items()])
+    expected = [(name, len(text.encode()), text.encode()) for name, text in listed.items()]
+    assert_same_rows(files.drop("modified_at"), expected)
     assert rows_of(files.agg(F.min("modified_at"))) == [(datetime(1970, 1, 2, tzinfo=UTC),)]
 
 
@@ -71,7 +72,8 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
 
 
 def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path):
-    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é", "_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
+    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é"]
+    tickers += ["_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
     values = {"open": 1e-7, "high": math.inf, "low": -0.5, "turnover": 1.2345678901234567e22, "share_volume": 2**62}
     bars = table(spark, "price_bars", [bar | values for ticker in tickers for bar in closes(ticker, [0.1 + 0.2, None])])
     ticker_store.write_prices_by_ticker(bars, str(tmp_path))
@@ -102,8 +104,8 @@ def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_a_panel_written_by_pandas_is_read_with_the_declared_types(spark, tmp_path):
-    frame = pd.DataFrame({"ticker": "A", "trade_date": pd.to_datetime([day(0)]), "close": 1.5, "trade_volume": 7.0}, [9])
-    frame.to_parquet(tmp_path / "panel.parquet")
+    columns = {"ticker": "A", "trade_date": pd.to_datetime([day(0)]), "close": 1.5, "trade_volume": 7.0}
+    pd.DataFrame(columns, index=[9]).to_parquet(tmp_path / "panel.parquet")
     expected = table(spark, "price_bars", [closes("A", [1.5])[0] | {"trade_volume": 7}])
     assert_same_rows(panels.scan_panel(spark, str(tmp_path / "panel.parquet")), expected)
 
@@ -139,7 +141,8 @@ def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, tmp
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
     assert scratch.shared_folder(session("local[2]", {})).startswith("file:")

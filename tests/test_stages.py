@@ -54,7 +54,8 @@ def test_ingest_replaces_only_the_downloaded_tickers(spark, paths):
 
 def test_normalize_follows_the_manifest_and_skips_what_is_gone(spark, tmp_path, paths):
     listed = ["RENAMED,A.json,has_data", "B,B.json,error", "GONE,GONE.json,has_data", "SPOILT,SPOILT.json,has_data"]
-    write_files(tmp_path, {"manifest.csv": "\n".join([",".join(MANIFEST.names), *(f"{line},1,,,1" for line in listed)])})
+    lines = [",".join(MANIFEST.names), *(f"{line},1,,,1" for line in listed)]
+    write_files(tmp_path, {"manifest.csv": "\n".join(lines)})
     files = downloads(spark, {"A.json": prices(1), "B.json": prices(2), "SPOILT.json": "{", "UNLISTED.json": prices(3)})
     stages.normalize(files, paths.manifest, paths.store)
     assert_same_rows(scan_ticker_store(spark, paths.store).select("ticker", "close"), [("RENAMED", 1.0)])
@@ -84,7 +85,8 @@ def test_assembly_reports_missing_files_and_fails_only_if_all_are(spark, tmp_pat
         stages.assemble(files, picks("XY"), paths.panel, paths.missing)
     assert not Path(paths.panel).exists()
 
-    assert stages.assemble(files, picks("BXA"), paths.panel, paths.missing).counts == {"selected": 3, "missing": 1, "panel": 3}
+    result = stages.assemble(files, picks("BXA"), paths.panel, paths.missing)
+    assert result.counts == {"selected": 3, "missing": 1, "panel": 3}
     assert csv_lines_in(paths.missing) == ["ticker", "X"]
     assert pq.read_table(paths.panel)["trade_date"].to_pylist() == [day(2), day(0), day(1)]
 
@@ -106,7 +108,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tmp_path, monkeypa
     monkeypatch.setattr(stages, "select", stop)
     result = FullRun(spark, str(tmp_path), THREE_ROWS).run(downloads(spark))
     assert_same_rows(simple_returns(result), LONG_RETURNS)
-    assert result.counts.items() >= {"files": 4, "bars": 5, "candidates": 2, "selected": 1, "panel": 3, "returns": 3}.items()
+    expected = {"files": 4, "bars": 5, "candidates": 2, "selected": 1, "panel": 3, "returns": 3}
+    assert result.counts.items() >= expected.items()
 
 
 def test_a_run_that_selected_nothing_resumes_under_new_rules(spark, tmp_path, paths, monkeypatch):
@@ -131,7 +134,8 @@ def test_a_finished_run_starts_afresh_and_honours_hand_edits_between_stages(spar
 def test_command_line_runs_the_stages_over_a_folder_and_leaves_it_alone(spark, tmp_path, paths, capsys):
     raw = write_files(tmp_path / "raw", DOWNLOADS)
     cli.main(["ingest", raw, paths.manifest, paths.store])
-    cli.main(["select", paths.manifest, paths.selection, "--min-rows=1", "--latest-start=2020-01-01", "--min-span-days=2"])
+    rules = ["--min-rows=1", "--latest-start=2020-01-01", "--min-span-days=2"]
+    cli.main(["select", paths.manifest, paths.selection, *rules])
     cli.main(["assemble", paths.store, paths.selection, paths.panel])
     cli.main(["returns", paths.panel, paths.returns, "--timestamps"])
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"returns": 3}

@@ -16,7 +16,7 @@ from pricepanel.sources.tables import load_panel, stream_table
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
 from pricepanel.streaming.ingest import CleanFeed, RawIngest
 from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts
-from tests.support import NOON, SimulatedStop, arrow_table, assert_matches_sql, assert_same_rows, day, stamp, write_files
+from tests.support import NOON, SimulatedStop, arrow_table, assert_matches_sql, assert_same_rows, fetches, write_files
 
 
 class Inbox:
@@ -32,7 +32,7 @@ class Inbox:
 
 
 def run_with_stops(job, inbox: Inbox, rows: pa.Table) -> None:
-    """Deliver the rows shuffled in three parts. The job is stopped before it stores one, and after it stores another."""
+    """Deliver the rows shuffled in three parts. The job is stopped before storing one, and after storing another."""
     order = random.Random(0).sample(range(rows.num_rows), rows.num_rows)
     store_batch = job.store_batch
 
@@ -83,16 +83,12 @@ def test_raw_ingest_survives_disorder_and_stops(spark, awkward_dir, tmp_path):
 def test_unusable_records_are_quarantined_once_with_the_reason(spark, awkward_dir, tmp_path):
     job = CleanFeed(spark, str(tmp_path))
     job.catch_up(stream_table(spark, awkward_dir, "bar_feed"))
-    assert Counter(row.reason for row in job.quarantine.read().collect()) == {"no_date": 2, "bad_date": 2, "no_close": 1}
+    reasons = Counter(row.reason for row in job.quarantine.read().collect())
+    assert reasons == {"no_date": 2, "bad_date": 2, "no_close": 1}
 
 
-def records(*fetches: tuple[int, int, int, float]) -> pa.Table:
-    """Records of ticker A from ``(id, minutes after noon, day, close)``."""
-    rows = (
-        {"record_id": n, "fetched_at": NOON + timedelta(minutes=at), "ticker": "A", "trade_ms": stamp(day(on)), "close": close}
-        for n, at, on, close in fetches
-    )
-    return arrow_table("bar_feed", rows)
+def records(*fetched: tuple[int, int, int, float]) -> pa.Table:
+    return arrow_table("bar_feed", fetches(*fetched))
 
 
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
@@ -108,7 +104,8 @@ def test_a_late_bar_repairs_the_next_return_even_months_on(spark, tmp_path):
     inbox.deliver(records((1, 0, 0, 1.0), (2, 0, 100, 8.0)))
     job.catch_up(inbox.stream)
     inbox.deliver(records((3, 0, 40, 2.0), (4, -5, 0, 99.0)))
-    assert_same_rows(job.catch_up(inbox.stream).select("close", "close_pct_return"), [(1.0, None), (2.0, 1.0), (8.0, 3.0)])
+    returns = job.catch_up(inbox.stream).select("close", "close_pct_return")
+    assert_same_rows(returns, [(1.0, None), (2.0, 1.0), (8.0, 3.0)])
 
 
 def test_a_lateness_limit_bounds_the_state(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Jobs that update stored tables: they touch only what changed, and survive stops and repeats."""
 
-from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,7 @@ from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans import ingest_sql, returns_sql
 from pricepanel.sources.tables import load_manifest, load_panel, load_table
 from pricepanel.sources.ticker_store import write_prices_by_ticker
-from tests.support import NOON, assert_matches_sql, assert_same_rows, closes, day, stamp, table, write_files
+from tests.support import assert_matches_sql, assert_same_rows, closes, fetches, table, write_files
 
 
 def data_files(folder: Path, pattern: str = "**/part-*") -> dict[Path, int]:
@@ -48,19 +48,11 @@ def test_unchanged_files_are_not_parsed_and_a_stop_keeps_the_old_manifest(spark,
     assert_same_rows(history.current().select("ticker", "rows"), [("A", 2), ("B", 1)])
 
 
-def feed(spark, *records):
-    """Records of ticker A from ``(id, day, minutes after noon, close)``."""
-    rows = (
-        {"record_id": n, "ticker": "A", "trade_ms": stamp(day(on)), "fetched_at": NOON + timedelta(minutes=at), "close": close}
-        for n, on, at, close in records
-    )
-    return table(spark, "bar_feed", rows)
-
-
 def test_feeds_merge_atomically_repeatably_and_in_any_order(spark, tmp_path):
     panel = upkeep.StoredPanel(spark, str(tmp_path))
     panel.create(table(spark, "price_bars", closes("A", [1.0, 2.0]) * 2 + closes("A", [3.0], 40)))
-    newer, older = feed(spark, (2, 1, 9, 20.0), (3, 70, 9, 70.0)), feed(spark, (9, 1, 0, 19.0), (8, 2, 0, 5.0))
+    newer = table(spark, "bar_feed", fetches((2, 9, 1, 20.0), (3, 9, 70, 70.0)))
+    older = table(spark, "bar_feed", fetches((9, 0, 1, 19.0), (8, 0, 2, 5.0)))
     kept = [(1.0, "kept"), (1.0, "kept"), (3.0, "kept")]
 
     assert_same_rows(panel.merge_feed(newer).select("close", "change"), [*kept, (20.0, "updated"), (70.0, "inserted")])
@@ -77,7 +69,7 @@ def test_feeds_merge_atomically_repeatably_and_in_any_order(spark, tmp_path):
 def test_returns_built_load_by_load_equal_those_of_the_whole_panel(spark, awkward_dir, tmp_path):
     panel, stored = load_panel(spark, awkward_dir), upkeep.StoredReturns(spark, str(tmp_path))
     borders = ["1900-01-01", "2018-03-01", "2019-11-30", "2019-12-01", "2019-12-03", "2100-01-01"]
-    loads = [panel.filter(f"trade_date >= '{start}' and trade_date < '{end}'") for start, end in zip(borders, borders[1:])]
+    loads = [panel.filter(f"trade_date >= '{start}' and trade_date < '{end}'") for start, end in pairwise(borders)]
     for number, bars in enumerate(loads):
         earlier_files = data_files(tmp_path / "returns")
         stored.extend(bars, number)
