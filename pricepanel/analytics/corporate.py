@@ -17,13 +17,13 @@ def _closes_with_actions(panel: DataFrame, actions: DataFrame) -> DataFrame:
     kind, amount = F.col("kind"), F.col("amount")
     events = (
         actions.filter(kind.isin("split", "dividend") & F.isnotnull("ex_date") & is_positive_finite(amount))
-        .select(
-            "ticker",
-            F.col("ex_date").alias("trade_date"),
-            F.when(kind == "split", amount).alias("split"),
-            F.when(kind == "dividend", amount).alias("dividend"),
-        )
+        .select("ticker", F.col("ex_date").alias("trade_date"), kind, amount)
         .distinct()
+        .groupBy("ticker", "trade_date")
+        .agg(
+            F.product(F.when(kind == "split", amount)).alias("split"),
+            F.sum(F.when(kind == "dividend", amount)).alias("dividend"),
+        )
     )
     # Going back in time, a close is followed by the actions that take effect on it, and preceded by all later ones.
     newest_first = whole_series().orderBy(F.desc("trade_date"), F.isnull("close"))
@@ -149,7 +149,7 @@ def share_class_spread(
 
     days_to_next = F.datediff(F.lead("trade_date").over(in_date_order()), "trade_date")
     voting = (
-        closes_of(listed("N").join(listed("X"), "issuer_id", "left_semi"))
+        closes_of(listed("N").join(listed("X").select("issuer_id").distinct(), "issuer_id"))
         .withColumn("max_age", F.least(days_to_next - 1, F.lit(max_age_days)))
         .withColumn("age", F.explode(F.sequence(F.lit(0), "max_age")))
         .withColumnsRenamed({"ticker": "voting_ticker", "trade_date": "voting_date", "close": "voting_close"})

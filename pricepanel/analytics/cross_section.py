@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import month_number
 from pricepanel.operators.ordered_groups import MAX_UNSLICED_ROWS, OrderedGroups, rows_before
 from pricepanel.operators.series import month_closes, priced_bars, whole_series
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 # A trait counts as a combination of the others if they explain all but this share of its variance.
 _COLLINEAR = 1e-11

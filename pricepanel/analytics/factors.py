@@ -11,7 +11,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
 from pricepanel.analytics.matrices import MarketSeries, as_lists, stacked, unit_matrix
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 # A date-by-date matrix of this size, about sixteen years of sessions, takes 128 MiB.
 MAX_GRAM_DATES = 4096

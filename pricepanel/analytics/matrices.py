@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.operators.series import return_vectors
-from pricepanel.sources.scratch import materialize_counting
+from pricepanel.storage.scratch import materialize_counting
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

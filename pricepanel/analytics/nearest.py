@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricepanel.analytics.matrices import MarketSeries, as_lists, best_columns, stacked
 from pricepanel.operators.series import whole_series
 from pricepanel.session import shuffle_partitions
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 # These two bound what is sent to every task: one vector per cell and per sampled ticker.
 MAX_CELLS = 4096

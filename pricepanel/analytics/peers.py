@@ -18,7 +18,7 @@ from pricepanel.analytics.matrices import best_columns, flat_values, return_matr
 from pricepanel.operators.graphs import connected_components, smallest_connected
 from pricepanel.operators.series import return_vectors, whole_series
 from pricepanel.session import shuffle_partitions
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 BLOCK_TICKERS = 512
 # Correlations that agree to this many digits are ties; what lies beyond is rounding noise.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.graphs import connected_components, smallest_connected
 from pricepanel.operators.series import day_returns
-from pricepanel.sources.scratch import materialize_counting
+from pricepanel.storage.scratch import materialize_counting
 
 # Up to this many links (64 MB; every pair of dates in eleven years of sessions) are iterated over in memory.
 MAX_LOCAL_LINKS = 4_000_000

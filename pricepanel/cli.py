@@ -18,9 +18,9 @@ from pricepanel.schemas import RETURN_COLUMNS
 from pricepanel.session import build_session
 from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.folders import scan_raw_files
-from pricepanel.sources.output import replace_output
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.ticker_store import scan_price_csvs
+from pricepanel.storage.output import store_table
 
 Counts = dict[str, int]
 
@@ -74,7 +74,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> Counts | None:
     """Run a ready-made query over a folder of input tables, and show or store its result."""
     result = catalog()[options.name](spark, options.tables)
     if options.output:
-        return {"rows": replace_output(result, options.output)}
+        return {"rows": store_table(result, options.output).count()}
     result.show(options.rows, truncate=40)
     return None
 
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=catalog(), metavar="name", help="one of those that the queries command lists")
     query.add_argument("tables")
-    query.add_argument("--output", help="store the result here as Parquet instead of showing it")
+    query.add_argument("--output", help="store the result as Parquet at this new path instead of showing it")
     query.add_argument("--rows", type=int, default=20)
 
     commands.add_parser("queries", help="List the ready-made queries.")

@@ -12,10 +12,10 @@ from pricepanel.operators.panel import assemble_panel
 from pricepanel.operators.records import accepted_records
 from pricepanel.operators.returns import daily_returns
 from pricepanel.operators.selection import HistoryRules, select_universe
-from pricepanel.sources import filesystem
 from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.ticker_store import scan_price_csvs
+from pricepanel.storage import filesystem
 
 STAGES = ("ingest", "select", "assemble", "returns")
 

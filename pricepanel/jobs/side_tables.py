@@ -1,4 +1,7 @@
-"""Tables that are kept beside the panel, so that what cleaning leaves out can still be looked up."""
+"""Tables that are kept beside the panel, so that what cleaning leaves out can still be looked up.
+
+Each is a record of one run, so it is written to a path that does not exist yet.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +9,7 @@ from pricepanel.analytics.sketches import activity_sketches
 from pricepanel.operators.feed import revision_history
 from pricepanel.operators.quality import one_bar_per_day, outvoted_bars
 from pricepanel.operators.records import read_records, rejected_records
-from pricepanel.sources.output import replace_output, store_table
+from pricepanel.storage.output import replace_output, store_table
 
 
 def quarantine_records(files: DataFrame, path: str) -> DataFrame:

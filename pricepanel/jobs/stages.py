@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.evaluation import cached
 from pricepanel.operators.manifest import build_manifest, join_manifest_payloads, summarize_files
 from pricepanel.operators.panel import require_nonempty
 from pricepanel.operators.price_files import PriceFiles
@@ -15,10 +14,10 @@ from pricepanel.operators.returns import daily_returns
 from pricepanel.operators.selection import HistoryRules, select_universe, selected_tickers
 from pricepanel.schemas import BAR_COLUMNS
 from pricepanel.sources.csv_tables import CSV_DIALECT, scan_manifest, scan_selection, write_manifest, write_selection
-from pricepanel.sources.output import replace_output
 from pricepanel.sources.panels import scan_panel, write_panel, write_returns
-from pricepanel.sources.scratch import materialize, materialize_counting
 from pricepanel.sources.ticker_store import write_empty_tickers, write_prices_by_ticker
+from pricepanel.storage.output import replace_output
+from pricepanel.storage.scratch import cached, materialize, materialize_counting
 
 logger = logging.getLogger(__name__)
 

@@ -13,10 +13,9 @@ from pricepanel.operators.returns import daily_returns, series_tails
 from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, MANIFEST, RETURNS, STRING, TIMESTAMP, schema
 from pricepanel.sources.csv_tables import scan_manifest, write_manifest
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.output import replace_output
-from pricepanel.sources.scratch import materialize
 from pricepanel.sources.ticker_store import scan_ticker_store
-from pricepanel.sources.versioned import AppendTable, MergeTable, Versions
+from pricepanel.storage.scratch import materialize
+from pricepanel.storage.versioned import AppendTable, MergeTable, Versions
 
 
 def refresh_store(files: DataFrame, store_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ class ManifestHistory:
         spark, latest = self._versions.spark, self._versions.latest()
         if latest is None:
             return spark.createDataFrame([], MANIFEST)
-        return scan_manifest(spark, self._versions.folder(latest))
+        return scan_manifest(spark, f"{self._versions.path}/{latest.name}")
 
     def update(self, files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Store the manifest of a table of downloads, parsing only those that are new or whose size has changed.
@@ -66,7 +65,8 @@ class ManifestHistory:
         profiled = build_manifest(with_content(files.join(pending, "relative_path", "left_semi")))
         report = changes.filter(~needs_parsing).unionByName(profiled.join(pending, "relative_path"))
         report = materialize(report, "manifest-changes")
-        write_manifest(report.filter(F.col("change") != "gone"), self._versions.folder(self._versions.next_version()))
+        still_there = report.filter(F.col("change") != "gone")
+        write_manifest(still_there, self._versions.new_folder(self._versions.next_number()))
         return report
 
 
@@ -81,7 +81,7 @@ class StoredPanel:
     def create(self, panel: DataFrame) -> None:
         """Store the initial bars. This does nothing if the table already has them."""
         unsourced = {field.name: F.lit(None).cast(field.dataType) for field in self._SCHEMA[len(BARS) :]}
-        self.table.replace_partitions(panel.withColumns(unsourced), version=0)
+        self.table.replace_partitions(panel.withColumns(unsourced), number=0)
 
     def bars(self) -> DataFrame:
         """The current panel."""
@@ -93,7 +93,7 @@ class StoredPanel:
         Returns the new panel, with what this merge did to each bar as ``change``: inserted, updated or kept.
         """
         table = self.table
-        touched = table.merge(latest_records(usable_records(feed)), merge_winners, table.next_version())
+        touched = table.merge(latest_records(usable_records(feed)), merge_winners, table.next_number())
         change = F.when(table.partition.isin(touched), F.col("change")).otherwise("kept")
         return table.read().select(*BAR_COLUMNS, change.alias("change"))
 
@@ -119,22 +119,26 @@ class StoredReturns:
             bars: the new bars, each dated after its ticker's stored ones.
             load: the load's number, which must rise from load to load.
         """
-        if not self._returns.is_committed(load):
-            carried = self._tails_before(bars, load).withColumn("is_carried", F.lit(True))
-            series = bars.unionByName(carried, allowMissingColumns=True)
-            replace_output(series_tails(series), self._tails.folder(load))
-            self._returns.append(daily_returns(series).filter(F.isnull("is_carried")), load)
+        if load >= self._returns.next_number():
+            tails = self._current_tails()
+            _require_later(bars, tails)
+            series = bars.unionByName(tails.withColumn("is_tail", F.lit(True)), allowMissingColumns=True)
+            self._returns.append(daily_returns(series).filter(F.isnull("is_tail")), load)
+            self._current_tails()
+        elif all(version.number != load for version in self._returns.newest_first()):
+            raise ValueError(f"Load {load} cannot follow load {self._returns.latest().number}")
         return self._returns.read([load])
 
-    def _tails_before(self, bars: DataFrame, load: int) -> DataFrame:
-        """The last stored bars of each ticker, once it is certain that the load really follows them."""
-        last_load = self._returns.latest()
-        if last_load is None:
-            return self._tails.read([])
-        if load < last_load:
-            raise ValueError(f"Load {load} cannot follow load {last_load}")
-        tails = self._tails.read([last_load])
-        starts = bars.groupBy("ticker").agg(F.min("trade_date").alias("first_new"))
-        if overlap := starts.join(tails, "ticker").filter(F.col("first_new") <= F.col("trade_date")).first():
-            raise ValueError(f"The new bar of {overlap.ticker} on {overlap.first_new} is not after its stored ones")
-        return tails
+    def _current_tails(self) -> DataFrame:
+        """The last stored bars of each ticker, brought up to the last finished load if they lag behind it."""
+        covered, last_load = self._tails.next_number() - 1, self._returns.next_number() - 1
+        if covered < last_load:
+            added = self._returns.read(range(covered + 1, last_load + 1)).select(*self._tails.schema.names)
+            self._tails.append(series_tails(self._tails.read([covered]).union(added)), last_load)
+        return self._tails.read([last_load])
+
+
+def _require_later(bars: DataFrame, tails: DataFrame) -> None:
+    starts = bars.groupBy("ticker").agg(F.min("trade_date").alias("first_new"))
+    if overlap := starts.join(tails, "ticker").filter(F.col("first_new") <= F.col("trade_date")).first():
+        raise ValueError(f"The new bar of {overlap.ticker} on {overlap.first_new} is not after its stored ones")

@@ -17,7 +17,7 @@ from pricepanel.functions.numbers import positive_or_null
 from pricepanel.models.storage import Saveable
 from pricepanel.operators.series import day_closes, in_date_order, whole_series
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 SIGNALS = (
     "price_jump",

@@ -12,7 +12,7 @@ from pricepanel.functions.returns import log_return
 from pricepanel.models.linear import LinearScore
 from pricepanel.models.storage import Saveable
 from pricepanel.operators.series import day_closes, earlier_days, in_date_order, with_day_returns
-from pricepanel.sources.scratch import materialize_counting
+from pricepanel.storage.scratch import materialize_counting
 
 logger = logging.getLogger(__name__)
 

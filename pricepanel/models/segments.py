@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.models.storage import Saveable
 from pricepanel.operators.series import day_returns
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 TRAITS = ("volatility", "frequency", "flat_share")
 

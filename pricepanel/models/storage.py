@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from pricepanel.sources import filesystem
+from pricepanel.storage import filesystem
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pricepanel.operators.manifest import summarize_files
 from pricepanel.operators.payloads import HAS_DATA
 from pricepanel.operators.records import gives_bar, read_records
 from pricepanel.operators.selection import HistoryRules, passes_rules
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 
 def _total(count: Column | str) -> Column:

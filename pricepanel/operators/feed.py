@@ -129,8 +129,9 @@ def lateness_histogram(feed: DataFrame, max_unsliced_rows: int = MAX_UNSLICED_RO
 
     Ids rise with first delivery, so they give the arrival order. This shows what a stream's lateness limit would lose.
     """
-    arrivals = feed.select(F.lit(0).alias("feed"), "record_id", F.unix_millis("fetched_at").alias("fetched_ms"))
+    arrivals = feed.select(F.lit(0).alias("feed"), "record_id", F.unix_micros("fetched_at").alias("fetched_us"))
     whole_feed = OrderedGroups.of(arrivals.distinct(), ["feed"], [F.col("record_id")], max_unsliced_rows)
-    days_late = F.greatest(F.ceil((F.col("latest_ms") - F.col("fetched_ms")) / DAY_MS), F.lit(0)).alias("days_late")
-    compared = whole_feed.with_columns(latest_ms=highest_before(F.col("fetched_ms"))).rows()
+    compared = whole_feed.with_columns(latest_us=highest_before(F.col("fetched_us"))).rows()
+    delay_us = F.greatest(F.col("latest_us") - F.col("fetched_us"), F.lit(0))
+    days_late = F.ceil(delay_us / (DAY_MS * 1000)).alias("days_late")
     return compared.groupBy(days_late).agg(F.count("*").alias("records"))

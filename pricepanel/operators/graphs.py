@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.sources.scratch import materialize, materialize_counting
+from pricepanel.storage.scratch import materialize, materialize_counting
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.session import shuffle_partitions
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 # One task sorts a group of this size faster than the cluster can slice it.
 MAX_UNSLICED_ROWS = 250_000
@@ -92,12 +92,18 @@ def _heavy_groups(rows: DataFrame, group: Column, max_unsliced_rows: int) -> lis
     return [key for key, size in largest if size > fair_share]
 
 
-def _cut_into_slices(rows: DataFrame, sort_keys: Sequence[Column | str]) -> DataFrame:
-    """Number even stretches of the sorted rows. They are stored, as Spark samples new borders on every evaluation."""
-    # Sorting by the input partition last divides exact copies too, and gives the same result when a task is retried.
+def even_ranges(rows: DataFrame, sort_keys: Sequence[Column | str]) -> DataFrame:
+    """Give every shuffle task an equal stretch of the sorted rows, even if most rows are exact copies.
+
+    Copies are told apart by the input partition that they come from, which stays the same when a task is retried.
+    """
     tagged = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    ranges = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *sort_keys, _ORIGIN)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop(_ORIGIN), "slices")
+    return tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *sort_keys, _ORIGIN).drop(_ORIGIN)
+
+
+def _cut_into_slices(rows: DataFrame, sort_keys: Sequence[Column | str]) -> DataFrame:
+    """Number the even ranges. They are stored, because Spark samples new borders on every evaluation."""
+    return materialize(even_ranges(rows, sort_keys).withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 @dataclass(frozen=True)

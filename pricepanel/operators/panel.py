@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import nan_to_null
+from pricepanel.operators.ordered_groups import even_ranges
 from pricepanel.operators.selection import selected_tickers
 from pricepanel.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS
-from pricepanel.session import shuffle_partitions
 
 # Bars of one ticker and date are ordered by their values, so that no result depends on the order of the input.
 TIE_BREAKERS = ("close", "open", "high", "low", "turnover", "share_volume", "trade_volume")
@@ -64,17 +64,20 @@ def require_nonempty(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _panel_order(panel: DataFrame) -> list[Column]:
+    return [F.col("ticker"), *series_order(panel.columns)]
+
+
 def sort_within_ticker(bars: DataFrame) -> DataFrame:
     """Lay the bars out for one writer per task: whole series in order, and very long ones cut into even stretches."""
-    order = ["ticker", *series_order(bars.columns)]
-    return bars.repartitionByRange(shuffle_partitions(bars.sparkSession), *order).sortWithinPartitions(*order)
+    return even_ranges(bars, _panel_order(bars)).sortWithinPartitions(*_panel_order(bars))
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
-    """Order the panel by ticker, then date, then values."""
-    return panel.orderBy("ticker", *series_order(panel.columns))
+    """Order the panel by ticker, then date, then values. The last key lets tasks share a mass of exact copies."""
+    return panel.orderBy(*_panel_order(panel), F.spark_partition_id())
 
 
 def preview_rows(panel: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows of the sorted panel. Spark plans this as a top-k, without a full sort."""
-    return sort_panel(panel).limit(rows)
+    return panel.orderBy(*_panel_order(panel)).limit(rows)

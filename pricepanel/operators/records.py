@@ -9,7 +9,7 @@ from pricepanel.functions.numbers import coerce_price, coerce_volume
 from pricepanel.operators.evaluation import with_columns_once
 from pricepanel.operators.payloads import explode_records, newest_path, read_documents
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS, VALUE_COLUMNS, VOLUME_COLUMNS
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.scratch import materialize
 
 # The keys of a raw record: those of its date, in order of preference, and the one behind each bar column.
 DATE_KEYS = ("tradeDate", "d", "date")

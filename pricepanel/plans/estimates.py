@@ -6,8 +6,8 @@ from pricepanel.analytics import nearest, sketches
 from pricepanel.jobs import side_tables
 from pricepanel.models import anomalies, garch, next_move, regimes, segments, volatility
 from pricepanel.plans.settings import HELD_OUT_START
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_panel, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

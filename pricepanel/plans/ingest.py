@@ -7,9 +7,9 @@ from pricepanel.jobs.full_run import FullRun, OutputLayout
 from pricepanel.operators import audit, ingest_reports, records
 from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans.settings import EXCHANGE_ZONE, HOUSE_RULES
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_files, load_manifest, load_panel, load_table
 from pricepanel.sources.ticker_store import write_prices_by_ticker
+from pricepanel.storage.scratch import scratch_path
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

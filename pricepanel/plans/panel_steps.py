@@ -9,8 +9,8 @@ from pricepanel.operators.selection import selected_tickers
 from pricepanel.plans.settings import PREVIEW_TICKER
 from pricepanel.schemas import BAR_KEY
 from pricepanel.sources import panels, ticker_store
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_files, load_panel, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:

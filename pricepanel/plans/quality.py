@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.analytics import corporate
 from pricepanel.jobs import side_tables
 from pricepanel.operators import calendar, quality
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_panel, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def one_bar_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pricepanel.operators import feed, returns
 from pricepanel.operators.panel import preview_rows
 from pricepanel.plans.settings import AUDIT_MOMENT, LATEST_LOAD_START, PREVIEW_TICKER
 from pricepanel.schemas import BAR_KEY, RETURN_COLUMNS
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_panel, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,5 +58,5 @@ QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at D
 
 FEED_LATENESS = f"""
 WITH {FEED},
-delays AS (SELECT epoch_ms(max(fetched_at) OVER (ORDER BY record_id)) - epoch_ms(fetched_at) AS delay FROM deliveries)
-SELECT ceil(delay / 86400000)::BIGINT AS days_late, count(*) AS records FROM delays GROUP BY ALL"""
+delays AS (SELECT epoch_us(max(fetched_at) OVER (ORDER BY record_id)) - epoch_us(fetched_at) AS delay FROM deliveries)
+SELECT ceil(delay / 86400000000)::BIGINT AS days_late, count(*) AS records FROM delays GROUP BY ALL"""

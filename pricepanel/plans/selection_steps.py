@@ -7,8 +7,8 @@ from pricepanel.functions import dates, numbers
 from pricepanel.operators import manifest, selection
 from pricepanel.plans.settings import AUDITED_RULES
 from pricepanel.sources import csv_tables
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_manifest, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def _per_file(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_panel, stream_table
+from pricepanel.storage.scratch import scratch_path
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
 from pricepanel.streaming.ingest import CleanFeed, RawIngest
 from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts

@@ -6,8 +6,8 @@ from pricepanel.jobs import stages
 from pricepanel.jobs.full_run import OutputLayout
 from pricepanel.operators import price_files, selection
 from pricepanel.plans.settings import AUDITED_RULES, HOUSE_RULES, SWEPT_RULES
-from pricepanel.sources.scratch import scratch_path
 from pricepanel.sources.tables import load_files, load_manifest, load_panel, load_table
+from pricepanel.storage.scratch import scratch_path
 
 
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:

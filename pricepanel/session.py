@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Price rows are narrow, and a megabyte of them is too much window work to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

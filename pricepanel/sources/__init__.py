@@ -1 +1 @@
-"""Reading and writing: input tables, download folders, CSV files, Parquet panels and versioned tables."""
+"""Readers and writers of price data: input tables, download folders, CSV files and Parquet panels."""

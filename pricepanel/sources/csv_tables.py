@@ -12,8 +12,8 @@ from pricepanel.functions.numbers import required_integer
 from pricepanel.operators.manifest import sort_manifest, with_parsed_dates
 from pricepanel.operators.selection import rank_by_coverage
 from pricepanel.schemas import MANIFEST, SELECTION, STRING, schema
-from pricepanel.sources import filesystem
-from pricepanel.sources.output import replace_output
+from pricepanel.storage import filesystem
+from pricepanel.storage.output import replace_output
 
 # RFC 4180, with spaces kept as they are.
 CSV_DIALECT = {

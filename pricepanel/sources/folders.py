@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pricepanel.functions.paths import is_download, relative_path
 from pricepanel.schemas import BINARY_FILE_COLUMNS
 from pricepanel.session import shuffle_partitions
-from pricepanel.sources.filesystem import qualified
-from pricepanel.sources.scratch import materialize
+from pricepanel.storage.filesystem import qualified
+from pricepanel.storage.scratch import materialize
 
 # Folders down to this depth are handed to different tasks; each task walks whatever lies deeper by itself.
 SHARED_DEPTH = 3

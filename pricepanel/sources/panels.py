@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import convert_trade_date, epoch_ms_to_date
 from pricepanel.operators.panel import sort_panel, with_all_bar_columns
 from pricepanel.schemas import BAR_COLUMNS, RETURN_COLUMNS
-from pricepanel.sources.output import replace_output
+from pricepanel.storage.output import replace_output
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.manifest import with_parsed_dates
 from pricepanel.schemas import INPUT_TABLES
-from pricepanel.sources import filesystem
+from pricepanel.storage import filesystem
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, STRING, schema
-from pricepanel.sources import filesystem
 from pricepanel.sources.csv_tables import CSV_DIALECT
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.output import batched_listing, writer
+from pricepanel.storage import filesystem
+from pricepanel.storage.output import batched_listing, writer
 
 # Spark leaves a partition column out of the files, so the folders are named by a copy of the ticker.
 FOLDER_COLUMN = "symbol"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.session import session_defaults
-from pricepanel.sources import filesystem
+from pricepanel.storage import filesystem
 
 # On local and mounted disks Hadoop puts a checksum file beside every output file. That triples the time to write
 # a folder per ticker, and makes a CSV unreadable once somebody has edited it. HDFS and object stores ignore this.
@@ -37,8 +37,8 @@ def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **o
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of the earlier output at ``path``, and give the stored table."""
-    replace_output(rows, path)
+    """Write ``rows`` as a new Parquet table, and give the stored table. The path must not exist yet."""
+    writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

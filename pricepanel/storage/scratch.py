@@ -1,16 +1,18 @@
-"""Scratch space that every executor can reach and that outlives any one of them."""
+"""Keeping intermediate results in ways that outlive any one executor."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.sources import filesystem
-from pricepanel.sources.output import writer
+from pricepanel.storage import filesystem
+from pricepanel.storage.output import store_table
 
 _working_folders: dict[tuple[str, str], str] = {}
 
@@ -51,9 +53,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and tells the planner the table's real size.
     """
-    path = f"{_working_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store_table(rows, f"{_working_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize_counting(rows: DataFrame, purpose: str, **tallies: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -61,3 +61,13 @@ def materialize_counting(rows: DataFrame, purpose: str, **tallies: Column) -> tu
     observed = Observation()
     totals = (F.zeroifnull(F.sum(tally.cast("bigint"))).alias(name) for name, tally in tallies.items())
     return materialize(rows.observe(observed, *totals), purpose), observed.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block of several actions. Lost partitions are simply recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -8,11 +8,11 @@ from pyspark.sql.types import ArrayType
 
 from pricepanel.functions.dates import utc_day_number
 from pricepanel.functions.text import yes_or_no
-from pricepanel.operators.evaluation import cached
 from pricepanel.operators.feed import session_date
 from pricepanel.operators.series import whole_series
 from pricepanel.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
-from pricepanel.sources.versioned import MergeTable
+from pricepanel.storage.scratch import cached
+from pricepanel.storage.versioned import MergeTable
 from pricepanel.streaming.base import CountingFeedJob
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators.evaluation import cached
 from pricepanel.operators.feed import validate_feed
 from pricepanel.operators.manifest import summarize_files
 from pricepanel.operators.records import accepted_records, read_records, without_json
 from pricepanel.schemas import BAR_FEED, BARS, BIGINT, INT, MANIFEST, STRING, TIMESTAMP, schema
 from pricepanel.sources.tables import spread_files
-from pricepanel.sources.versioned import AppendTable
+from pricepanel.storage.scratch import cached
+from pricepanel.storage.versioned import AppendTable
 from pricepanel.streaming.base import CountingFeedJob, StreamJob
 
 

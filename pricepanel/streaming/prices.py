@@ -9,8 +9,8 @@ from pricepanel.functions.returns import log_return, pct_return
 from pricepanel.operators.feed import FETCH_ORDER, latest_records, usable_records
 from pricepanel.operators.series import day_closes, in_date_order, with_close_before
 from pricepanel.schemas import BAR_KEY, BIGINT, DATE, DOUBLE, RETURN_COLUMNS, STRING, TIMESTAMP, schema
-from pricepanel.sources.scratch import materialize
-from pricepanel.sources.versioned import MergeTable
+from pricepanel.storage.scratch import materialize
+from pricepanel.storage.versioned import MergeTable
 from pricepanel.streaming.base import CountingFeedJob, StreamJob
 
 _TICK = schema(fetched_at=TIMESTAMP, record_id=BIGINT, close=DOUBLE)

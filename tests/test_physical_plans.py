@@ -83,3 +83,8 @@ def test_the_store_is_pruned_to_the_selected_tickers_folders(spark, awkward_dir,
     write_prices_by_ticker(load_panel(spark, awkward_dir), str(tmp_path))
     picked = selected_tickers(load_table(spark, awkward_dir, "ticker_picks"))
     assert "IN dynamicpruning" in plan_of(scan_price_csvs(spark, str(tmp_path)).bars_of(picked))
+
+
+@pytest.mark.parametrize("name", ["top_movers", "capped_index_weights"])
+def test_rankings_over_all_tickers_are_cut_before_the_shuffle(spark, awkward_dir, name):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(catalog()[name](spark, awkward_dir)))

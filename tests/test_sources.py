@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.panel import union_price_sets
 from pricepanel.schemas import BAR_COLUMNS, BIGINT, MANIFEST, schema
-from pricepanel.sources import csv_tables, folders, panels, scratch, ticker_store
-from pricepanel.sources.output import replace_output
-from pricepanel.sources.versioned import AppendTable, MergeTable
+from pricepanel.sources import csv_tables, folders, panels, ticker_store
+from pricepanel.storage import scratch
+from pricepanel.storage.output import replace_output
+from pricepanel.storage.versioned import AppendTable, MergeTable
 from tests.support import assert_same_rows, closes, csv_lines_in, day, rows_of, table, write_files
 
 BAR_HEADER = ",".join(BAR_COLUMNS)
@@ -89,6 +90,14 @@ def test_a_long_series_is_stored_in_date_order_by_several_tasks(spark, tmp_path)
     assert csv_lines_in(tmp_path / "symbol=HOT") == [BAR_HEADER, *(f"HOT,{day(n)},,,,1.0,,," for n in range(900))]
 
 
+def test_a_mass_of_exact_copies_is_written_by_several_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = table(spark, "price_bars", closes("HOT", [1.0]) * 4000).repartition(8)
+    ticker_store.write_prices_by_ticker(copies, str(tmp_path / "store"))
+    panels.write_panel(copies, str(tmp_path / "panel"))
+    assert len(list(tmp_path.glob("store/*/part-*"))) == len(list(tmp_path.glob("panel/part-*"))) == 4
+
+
 def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
     contents = {
         "A.csv": "\N{ZERO WIDTH NO-BREAK SPACE}close,trade_date\n1.5,2020-01-01\n",
@@ -123,20 +132,23 @@ def test_an_append_counts_once_and_only_when_finished(spark, tmp_path):
     assert log.read().isEmpty()
     for version in (0, 0, 1):
         log.append(spark.range(version, version + 1), version)
-    os.remove(f"{log.folder(1)}/_SUCCESS")
+    (tmp_path / log.latest().name / "_SUCCESS").unlink()
     assert_same_rows(log.read(), [(0,)])
-    log.append(spark.range(5, 6), log.next_version())
+    log.append(spark.range(5, 6), log.next_number())
     assert_same_rows(log.read(), [(0,), (5,)])
 
 
 def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, tmp_path):
     tens = MergeTable(spark, str(tmp_path), schema(id=BIGINT), F.floor(F.col("id") / 10))
     tens.replace_partitions(spark.range(-5, 25, 10), 0)
-    before = tens.read()
+    before, first_version = tens.read(), tens.latest()
     assert tens.merge(spark.range(16, 18), lambda stored, new: stored.union(new), 1) == {1}
     assert_same_rows(before, zip([-5, 5, 15]))
     assert_same_rows(tens.read(), zip([-5, 5, 15, 16, 17]))
-    assert tens.superseded_folders() == [f"{tens.folder(0)}/part=1"]
+    assert tens.superseded_folders() == [f"{tmp_path}/{first_version.name}/part=1"]
+
+    (tmp_path / tens.latest().name / "_partitions.json").unlink()
+    assert_same_rows(tens.read([0, 1]), zip([5, 15, 16, 17]))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -20,7 +20,7 @@ def data_files(folder: Path, pattern: str = "**/part-*") -> dict[Path, int]:
 
 def undo_last_commit(folder: Path) -> None:
     """Leave the newest version as a job would that was killed just before it finished."""
-    max(folder.glob("version=*/_SUCCESS")).unlink()
+    max(folder.glob("*/_SUCCESS")).unlink()
 
 
 def test_refreshing_twice_gives_the_same_store_and_spares_other_tickers(spark, awkward_dir, tmp_path):
@@ -74,6 +74,8 @@ def test_returns_built_load_by_load_equal_those_of_the_whole_panel(spark, awkwar
         earlier_files = data_files(tmp_path / "returns")
         stored.extend(bars, number)
         assert data_files(tmp_path / "returns").items() >= earlier_files.items()
+        if number in (2, 4):
+            undo_last_commit(tmp_path / "tails")
 
     undo_last_commit(tmp_path / "returns")
     for number in (4, 4, 1):
