@@ -32,3 +32,12 @@ def relative_path(path: Column, root: str) -> Column:
     """The part of ``path`` below the folder ``root``; null for a path outside of it."""
     prefix = root.rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+
+
+def portable_name(ticker: Column) -> Column:
+    """A folder name for a ticker that every file system and locale accepts.
+
+    An ordinary ticker is its own name. Any other gets a short ASCII likeness, followed by a hash to keep it unique.
+    """
+    likeness = F.regexp_replace(F.substring(ticker, 1, 64), r"[^A-Za-z0-9.-]", "_")
+    return F.when(ticker.rlike(r"^[A-Za-z0-9.-]{1,64}\z"), ticker).otherwise(F.concat_ws("~", likeness, F.md5(ticker)))

@@ -95,15 +95,15 @@ def assemble(prices: PriceFiles, selection: DataFrame, panel_path: str, missing_
     Raises:
         EmptyPanelError: if no selected ticker has a file. Nothing is written then.
     """
-    has_file = F.isnotnull("has_file")
-    located = selected_tickers(selection).join(prices.tickers.withColumn("has_file", F.lit(True)), "ticker", "left")
+    selected, has_file = selected_tickers(selection), F.isnotnull("has_file")
+    located = selected.join(prices.having_file(selected).withColumn("has_file", F.lit(True)), "ticker", "left")
     tickers, counts = materialize_counting(located, "selected-tickers", selected=F.lit(True), missing=~has_file)
     found = require_nonempty(tickers.filter(has_file))
 
     if replace_output(tickers.filter(~has_file).select("ticker"), missing_path, "csv", **CSV_DIALECT):
         logger.warning("%d selected tickers have no price file; they are listed in %s", counts["missing"], missing_path)
     # Sorting reads its input twice, once to sample it, and parsing CSV is the expensive part.
-    with cached(prices.bars_of(found)) as panel:
+    with cached(prices.bars(found)) as panel:
         rows = write_panel(panel, panel_path)
     return _report("assemble", scan_panel(selection.sparkSession, panel_path), **counts, panel=rows)
 

@@ -64,20 +64,17 @@ def require_nonempty(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _panel_order(panel: DataFrame) -> list[Column]:
-    return [F.col("ticker"), *series_order(panel.columns)]
-
-
-def sort_within_ticker(bars: DataFrame) -> DataFrame:
+def sort_within_ticker(bars: DataFrame, ticker_column: str = "ticker") -> DataFrame:
     """Lay the bars out for one writer per task: whole series in order, and very long ones cut into even stretches."""
-    return even_ranges(bars, _panel_order(bars)).sortWithinPartitions(*_panel_order(bars))
+    order = [ticker_column, *series_order(bars.columns)]
+    return even_ranges(bars, order).sortWithinPartitions(*order)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
     """Order the panel by ticker, then date, then values. The last key lets tasks share a mass of exact copies."""
-    return panel.orderBy(*_panel_order(panel), F.spark_partition_id())
+    return panel.orderBy("ticker", *series_order(panel.columns), F.spark_partition_id())
 
 
 def preview_rows(panel: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows of the sorted panel. Spark plans this as a top-k, without a full sort."""
-    return panel.orderBy(*_panel_order(panel)).limit(rows)
+    return panel.orderBy("ticker", *series_order(panel.columns)).limit(rows)

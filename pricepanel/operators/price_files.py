@@ -1,7 +1,6 @@
 """Per-ticker CSV files, given as a table of ``file_name`` and ``content``, whose column layouts differ."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,16 @@ from pricepanel.schemas import BAR_COLUMNS
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-class PriceFiles(NamedTuple):
-    """The ``tickers`` that have a price file, even an empty one, and a way to read the bars of only some of them."""
+class PriceFiles(ABC):
+    """A set of per-ticker price files, from which a panel can be assembled."""
 
-    tickers: DataFrame
-    bars_of: Callable[[DataFrame], DataFrame]
+    @abstractmethod
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        """Those of ``tickers`` that have a file, even one without bars. No file is read."""
+
+    @abstractmethod
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The bars in the files of ``tickers``, by default in all."""
 
 
 def stamp_ticker(bar_files: DataFrame) -> DataFrame:
@@ -48,10 +52,17 @@ def parse_price_files(bar_files: DataFrame) -> DataFrame:
     return coerce_values(fields).withColumn("trade_date", parse_iso_date(F.col("trade_date")))
 
 
-def price_files_from_text(bar_files: DataFrame) -> PriceFiles:
-    """Offer a table of CSV files for assembly."""
-    files = stamp_ticker(bar_files)
-    return PriceFiles(files.select("ticker"), lambda wanted: parse_price_files(keep_selected_prices(files, wanted)))
+class PriceFileTable(PriceFiles):
+    """Price files that are the rows of a table."""
+
+    def __init__(self, bar_files: DataFrame) -> None:
+        self._files = stamp_ticker(bar_files)
+
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        return keep_selected_prices(tickers, self._files)
+
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        return parse_price_files(self._files if tickers is None else keep_selected_prices(self._files, tickers))
 
 
 def missing_selected_tickers(tickers: DataFrame, bar_files: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def write_prices_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the panel as CSV per ticker, and read that back."""
     folder = scratch_path(spark, "store")
     ticker_store.write_prices_by_ticker(load_panel(spark, data_dir), folder)
-    return ticker_store.scan_ticker_store(spark, folder)
+    return ticker_store.TickerStore(spark, folder).bars()
 
 
 def write_panel(spark: SparkSession, data_dir: str) -> DataFrame:

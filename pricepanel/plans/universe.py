@@ -38,7 +38,7 @@ def point_in_time_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the picked tickers' CSV files, whatever their column layouts, into one sorted Parquet panel."""
-    prices = price_files.price_files_from_text(load_files(spark, data_dir, "bar_files"))
+    prices = price_files.PriceFileTable(load_files(spark, data_dir, "bar_files"))
     paths = OutputLayout.under(scratch_path(spark, "assembly"))
     return stages.assemble(prices, load_table(spark, data_dir, "ticker_picks"), paths.panel, paths.missing).table
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import convert_trade_date, epoch_ms_to_date
 from pricepanel.operators.panel import sort_panel, with_all_bar_columns
 from pricepanel.schemas import BAR_COLUMNS, RETURN_COLUMNS
+from pricepanel.storage import filesystem
 from pricepanel.storage.output import replace_output
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No such panel: {path}")
     try:
         return spark.read.parquet(path)
     except AnalysisException as problem:

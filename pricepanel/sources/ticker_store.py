@@ -4,9 +4,10 @@ The library writes a store with a ``symbol=<ticker>`` folder of date-sorted, nin
 reads flat folders of ``<ticker>.csv`` files from elsewhere.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.paths import portable_name
 from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, STRING, schema
@@ -15,10 +16,13 @@ from pricepanel.sources.folders import Folder
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import batched_listing, writer
 
-# Spark leaves a partition column out of the files, so the folders are named by a copy of the ticker.
 FOLDER_COLUMN = "symbol"
 
 
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FOLDER_COLUMN, portable_name(F.col("ticker")))
+
+
 def _replacing_folders(rows: DataFrame) -> DataFrameWriter:
     dynamic = writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return dynamic.partitionBy(FOLDER_COLUMN).options(**CSV_DIALECT)
@@ -29,47 +33,57 @@ def write_prices_by_ticker(bars: DataFrame, store_dir: str) -> None:
 
     A very long series is written by several tasks, as part files whose names sort in date order.
     """
-    ordered = sort_within_ticker(bars.select(*BAR_COLUMNS))
-    _replacing_folders(ordered.withColumn(FOLDER_COLUMN, F.col("ticker"))).csv(store_dir)
+    _replacing_folders(sort_within_ticker(_with_folder(bars.select(*BAR_COLUMNS)), FOLDER_COLUMN)).csv(store_dir)
 
 
 def write_empty_tickers(tickers: DataFrame, store_dir: str) -> None:
     """Replace the stored bars of each of the distinct ``tickers`` by a file that holds only the header."""
-    headers = tickers.select(*map(F.lit, BAR_COLUMNS), "ticker").toDF(*BAR_COLUMNS, FOLDER_COLUMN)
+    headers = _with_folder(tickers).select(*(F.lit(name).alias(name) for name in BAR_COLUMNS), FOLDER_COLUMN)
     _replacing_folders(headers).option("header", False).csv(store_dir)
 
 
-def _ticker_of_folder() -> Column:
-    return F.coalesce(FOLDER_COLUMN, F.lit("")).alias("ticker")
+class TickerStore(PriceFiles):
+    """Read access to a store that :func:`write_prices_by_ticker` has written."""
+
+    def __init__(self, spark: SparkSession, store_dir: str) -> None:
+        self._spark = spark
+        self._store_dir = store_dir
 
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        listing = self._spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, {FOLDER_COLUMN} string")
+        return _with_folder(tickers).join(self._load(listing), FOLDER_COLUMN, "left_semi").drop(FOLDER_COLUMN)
 
-def scan_ticker_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored bars. The ticker is the folder's name, read as text, so that ``00000022`` keeps its zeros."""
-    reader = spark.read.schema(schema(BARS, **{FOLDER_COLUMN: STRING})).options(**CSV_DIALECT, enforceSchema=False)
-    with batched_listing(spark):
-        return reader.csv(store_dir).select(_ticker_of_folder(), *BAR_COLUMNS[1:])
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read.format("csv").schema(schema(BARS, **{FOLDER_COLUMN: STRING}))
+        stored = self._load(reader.options(**CSV_DIALECT, enforceSchema=False))
+        if tickers is not None:
+            stored = stored.join(_with_folder(tickers), FOLDER_COLUMN, "left_semi")
+        return stored.select(*BAR_COLUMNS).fillna({"ticker": ""})
 
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        with batched_listing(self._spark):
+            return reader.load(self._store_dir)
 
-def _store_files(spark: SparkSession, store_dir: str) -> PriceFiles:
-    listing = spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, {FOLDER_COLUMN} string")
-    with batched_listing(spark):
-        tickers = listing.load(store_dir).select(_ticker_of_folder()).distinct()
-    return PriceFiles(tickers, lambda wanted: keep_selected_prices(scan_ticker_store(spark, store_dir), wanted))
 
+class FlatPriceFolder(PriceFiles):
+    """A folder of ``<ticker>.csv`` files, each in its own column layout."""
 
-def _flat_files(spark: SparkSession, location: str) -> PriceFiles:
-    folder = Folder.at(location)
-    listed = stamp_ticker(folder.list_files(spark, recursive=False).withColumn("file_name", F.col("relative_path")))
-    unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "file_name"))
-    text = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._folder = Folder.at(location)
+        listing = self._folder.list_files(spark, recursive=False)
+        self._files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
 
-    def bars_of(wanted: DataFrame) -> DataFrame:
-        return parse_price_files(folder.read(keep_selected_prices(listed, wanted)).withColumn("content", text))
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        return keep_selected_prices(tickers, self._files)
 
-    return PriceFiles(listed.select("ticker"), bars_of)
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        wanted = self._files if tickers is None else keep_selected_prices(self._files, tickers)
+        unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "file_name"))
+        text = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
+        return parse_price_files(self._folder.read(wanted).withColumn("content", text))
 
 
 def scan_price_csvs(spark: SparkSession, location: str) -> PriceFiles:
-    """Open a store written by this module, or else a flat folder of ``<ticker>.csv`` files in any column layout."""
+    """Open a folder of per-ticker CSV files, in whichever of the two layouts it is."""
     is_store = filesystem.has_child(spark, location, f"{FOLDER_COLUMN}=*")
-    return (_store_files if is_store else _flat_files)(spark, location)
+    return (TickerStore if is_store else FlatPriceFolder)(spark, location)

@@ -5,7 +5,7 @@ import uuid
 from contextlib import closing
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -53,9 +53,16 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path
 
 
+def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Leave out the checksum files of local disks, which would make a cut-off or edited file unreadable."""
+    filesystem, location = _locate(spark, path)
+    keeps_checksums = is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return filesystem.getRawFileSystem() if keeps_checksums else filesystem, location
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file; None if the file is missing or a stop has cut it off."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_unchecked(spark, path)
     if not filesystem.exists(location):
         return None
     with closing(filesystem.open(location)) as stream:
@@ -67,6 +74,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file, creating its folder if need be."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_unchecked(spark, path)
     with closing(filesystem.create(location, True)) as stream:
         stream.write(json.dumps(value, indent=2).encode())

@@ -73,14 +73,17 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
 
 
 def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path):
-    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é"]
+    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é", "è", "long" * 100]
     tickers += ["_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
     values = {"open": 1e-7, "high": math.inf, "low": -0.5, "turnover": 1.2345678901234567e22, "share_volume": 2**62}
     bars = table(spark, "price_bars", [bar | values for ticker in tickers for bar in closes(ticker, [0.1 + 0.2, None])])
     ticker_store.write_prices_by_ticker(bars, str(tmp_path))
     stored = ticker_store.scan_price_csvs(spark, str(tmp_path))
-    assert_same_rows(stored.bars_of(stored.tickers), bars, tolerance=0)
-    assert_same_rows(stored.tickers, zip(tickers))
+    asked_for = table(spark, "ticker_picks", ({"ticker": ticker} for ticker in [*tickers, "absent"]))
+    assert_same_rows(stored.bars(asked_for), bars, tolerance=0)
+    assert_same_rows(stored.having_file(asked_for).select("ticker"), zip(tickers))
+    names = [folder.name for folder in tmp_path.glob("symbol=*")]
+    assert len(names) == len(tickers) and all(map(str.isascii, names))
 
 
 def test_a_long_series_is_stored_in_date_order_by_several_tasks(spark, tmp_path):
@@ -108,8 +111,8 @@ def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
     }
     prices = ticker_store.scan_price_csvs(spark, write_files(tmp_path, contents))
     expected = table(spark, "price_bars", closes("A", [1.5]) + closes("B", [2.0], 1))
-    assert_same_rows(prices.bars_of(prices.tickers), expected)
-    assert_same_rows(prices.tickers, zip("ABC"))
+    assert_same_rows(prices.bars(), expected)
+    assert_same_rows(prices.having_file(spark.createDataFrame(zip("ABCDE"), ["ticker"])), zip("ABC"))
 
 
 def test_a_panel_written_by_pandas_is_read_with_the_declared_types(spark, tmp_path):
