@@ -7,6 +7,7 @@ from pricepanel.analytics.market import with_market_return
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.operators.graphs import follow_links
 from pricepanel.operators.series import as_sorted_array, day_closes, day_returns, in_date_order, so_far, whole_series
+from pricepanel.session import shuffle_partitions
 
 
 def _closes_with_actions(panel: DataFrame, actions: DataFrame) -> DataFrame:
@@ -115,9 +116,7 @@ def renamed_series(panel: DataFrame, listings: DataFrame) -> DataFrame:
 
     Where histories overlap, the ticker nearest to the end of the chain wins. One whose chain loops stays by itself.
     """
-    links = listings.filter(F.isnotnull("renamed_to")).select(
-        F.col("ticker").alias("node"), F.col("renamed_to").alias("target")
-    )
+    links = listings.filter(F.isnotnull("renamed_to")).select("ticker", "renamed_to").toDF("node", "target")
     chains = follow_links(links).withColumnRenamed("node", "ticker")
     source = F.struct(F.zeroifnull("hops").cast("int").alias("hops"), "ticker", "close")
     winners = (
@@ -155,9 +154,12 @@ def share_class_spread(
         .withColumnsRenamed({"ticker": "voting_ticker", "trade_date": "voting_date", "close": "voting_close"})
         .withColumn("trade_date", F.date_add("voting_date", "age"))
     )
+    # An issuer with many shares makes this join multiply its rows, so it must not be coalesced by input size.
+    tasks, issuer_day = shuffle_partitions(panel.sparkSession), ["issuer_id", "trade_date"]
     ratios = (
         closes_of(listed("X"))
-        .join(voting, ["issuer_id", "trade_date"])
+        .repartition(tasks, *issuer_day)
+        .join(voting.repartition(tasks, *issuer_day), issuer_day)
         .withColumn("ratio", F.col("close") / F.col("voting_close"))
         .select("ticker", "voting_ticker", "trade_date", "voting_date", "ratio")
     )

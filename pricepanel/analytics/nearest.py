@@ -1,20 +1,21 @@
 """The most similar return series across the whole market, found with an inverted-file index.
 
-K-means sorts the tickers into cells, and each ticker is compared only with the members of the cells that suit it best.
-How many cells that takes depends on how clustered the market is, so it is not guessed: a fixed-size sample is searched
-exactly, and the index probes as many cells as that sample needs for the wanted recall.
+K-means sorts the tickers into cells. Each ticker then visits the cells that suit it best, and is compared only with
+their members. How many visits that takes depends on how clustered the market is, so it is not guessed: a fixed-size
+sample is searched exactly, and every ticker makes as many visits as that sample needs for the wanted recall.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.analytics.matrices import MarketSeries, as_lists, best_columns, stacked
@@ -28,47 +29,48 @@ CALIBRATION_TICKERS = 200
 # A task compares about this many members of a cell with as many visitors; busier cells are split both ways.
 SHARD_TICKERS = 2048
 
-_MATCH_COLUMNS = "ticker string, peer string, similarity double"
+_MATCHES = "ticker string, peer string, similarity double, cell int"
+_SHARD_KEY = ("cell", "member_shard", "visitor_shard")
 
 
-def _sort_into_cells(vectors: DataFrame, cells: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The vectors with their ``cell``, and each cell's centre and size. A few steps of k-means are good enough."""
-    points = vectors.withColumn("features", array_to_vector("vector"))
-    # MLlib's block solver fails if it starts from fewer distinct points than there are cells.
-    index = KMeans(predictionCol="cell", k=cells, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
-    centres = np.array(index.clusterCenters())
-    return index.transform(points).drop("features"), centres, np.array(index.summary.clusterSizes[: len(centres)])
+class _Cells(NamedTuple):
+    """Each cell's centre and number of members."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
 
+    def routes(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """For each vector, the cell numbers from the nearest centre to the farthest."""
+        return np.argsort((self.centres**2).sum(axis=1) - 2 * stacked(vectors) @ self.centres.T, axis=1, kind="stable")
 
-def _cells_by_promise(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector, the cell numbers from the nearest centre to the farthest."""
-    return np.argsort((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1, kind="stable")
 
+def _sort_into_cells(vectors: DataFrame, tickers: int) -> tuple[DataFrame, _Cells]:
+    """The vectors with the ``cell`` of which each is a member. A few steps of k-means are good enough."""
+    wanted = min(max(2, math.isqrt(tickers) // 2), MAX_CELLS)
+    points = vectors.withColumn("features", array_to_vector("vector"))
+    # MLlib's block solver fails if it starts from fewer distinct points than there are cells.
+    model = KMeans(predictionCol="cell", k=wanted, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
+    centres = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(centres)])
+    return model.transform(points).drop("features"), _Cells(centres, sizes)
 
-def _best_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> dict[str, pa.Array]:
+
+def _best_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
     """Each visitor's ``count`` most similar members other than itself, and the cell of each of those."""
-    similarity = stacked(visitors["vector"]) @ stacked(members["vector"]).T
+    similarity = np.empty((len(visitors), len(members)))
+    if similarity.size:
+        np.matmul(stacked(visitors["vector"]), stacked(members["vector"]).T, out=similarity)
     own_place = pc.index_in(visitors["ticker"], members["ticker"]).fill_null(-1).to_numpy()
     similarity[own_place >= 0, own_place[own_place >= 0]] = np.nan
     rows, columns = best_columns(similarity, count)
-    return {
-        "ticker": visitors["ticker"].take(rows),
-        "peer": members["ticker"].take(columns),
-        "similarity": pa.array(similarity[rows, columns]),
-        "cell": members["cell"].take(columns),
-    }
-
-
-def _search_sample(sample: pa.Table, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for members in batches:
-        yield from pa.table(_best_matches(sample, members, count)).to_batches()
-
-
-def _search_shard(shard: pa.Table, count: int) -> pa.Table:
-    members, visitors = shard.filter(shard["is_member"]), shard.filter(pc.invert(shard["is_member"]))
-    if members.num_rows == 0 or visitors.num_rows == 0:
-        members = visitors = shard.slice(0, 1)
-    return pa.table(_best_matches(visitors, members.sort_by("ticker"), count)).drop_columns("cell")
+    return pa.table(
+        {
+            "ticker": visitors["ticker"].take(rows),
+            "peer": members["ticker"].take(columns),
+            "similarity": similarity[rows, columns],
+            "cell": members["cell"].take(columns),
+        }
+    )
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
@@ -76,38 +78,44 @@ def _top(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("rank", rank).filter(F.col("rank") <= count)
 
 
-def _sample_routes(members: DataFrame, centres: np.ndarray, count: int, recall: float) -> np.ndarray:
-    """The cells that each sampled ticker visits, all as many as it takes to find ``recall`` of their true peers."""
+def _search_exactly(sample: pa.Table, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members in batches:
+        yield from _best_matches(sample, members, count).to_batches()
+
+
+def _calibrate(members: DataFrame, cells: _Cells, count: int, recall: float) -> tuple[int, np.ndarray]:
+    """The number of visits that finds ``recall`` of a sample's true peers, and the share of it visiting each cell."""
     sample = members.select("ticker", "vector").orderBy(F.xxhash64("ticker")).limit(CALIBRATION_TICKERS).toArrow()
-    exact = members.mapInArrow(partial(_search_sample, sample, count), f"{_MATCH_COLUMNS}, cell int")
-    true_peers = _top(exact, count).select("ticker", "cell").toArrow()
+    matches = members.mapInArrow(partial(_search_exactly, sample, count), _MATCHES)
+    true_peers = _top(matches, count).select("ticker", "cell").toArrow()
 
-    routes = _cells_by_promise(stacked(sample["vector"]), centres)
-    seeker = pc.index_in(true_peers["ticker"], sample["ticker"]).to_numpy()
-    visits_needed = np.argsort(routes, axis=1)[seeker, true_peers["cell"].to_numpy()] + 1
-    return routes[:, : int(np.quantile(visits_needed, recall, method="higher"))]
+    routes = cells.routes(sample["vector"])
+    seekers = pc.index_in(true_peers["ticker"], sample["ticker"]).to_numpy()
+    visits_needed = np.argsort(routes, axis=1)[seekers, true_peers["cell"].to_numpy()] + 1
+    visits = int(np.quantile(visits_needed, recall, method="higher"))
+    return visits, np.bincount(routes[:, :visits].ravel(), minlength=len(cells.sizes)) / len(sample)
 
 
-def _visited_cells(centres: np.ndarray, sizes: np.ndarray, probes: int, count: int) -> Column:
-    """A ticker's ``probes`` best cells, and more if those hold fewer than ``count`` other tickers."""
+def _send_visitors(vectors: DataFrame, cells: _Cells, visits: int, count: int) -> DataFrame:
+    """Copy each vector to its ``visits`` best cells, and to more if those hold fewer than ``count`` other tickers."""
 
     @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        cells = _cells_by_promise(stacked(vectors), centres)
-        met_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
-        visited = (np.arange(len(centres)) < probes) | (met_before <= count)
-        return as_lists(cells[visited].astype(np.int32), visited.sum(axis=1))
+    def visited_cells(batch: pa.Array) -> pa.Array:
+        routes = cells.routes(batch)
+        met_before = np.cumsum(cells.sizes[routes], axis=1) - cells.sizes[routes]
+        is_visited = (np.arange(len(cells.sizes)) < visits) | (met_before <= count)
+        return as_lists(routes[is_visited].astype(np.int32), is_visited.sum(axis=1))
 
-    return route("vector")
+    return vectors.withColumn("cell", F.explode(visited_cells("vector")))
 
 
-def _in_shards(rows: DataFrame, shards: DataFrame, own: str, other: str) -> DataFrame:
+def _in_shards(rows: DataFrame, shards_per_cell: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one of its cell's ``own`` shards, and copy it to all of the ``other`` side's."""
     return (
-        rows.join(F.broadcast(shards), "cell")
-        .withColumn(own, F.pmod(F.xxhash64("ticker"), F.col(own)))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        .withColumn("is_member", F.lit(own == "member_shard"))
+        rows.join(F.broadcast(shards_per_cell), "cell")
+        .withColumn(f"{own}_shard", F.pmod(F.xxhash64("ticker"), F.col(f"{own}_shards")))
+        .withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
+        .select(*_SHARD_KEY, F.lit(own).alias("role"), "ticker", "vector")
     )
 
 
@@ -124,23 +132,26 @@ def nearest_peers(
         return spark.createDataFrame([], "ticker string, rank int, peer string, similarity double")
     vectors = materialize(market.unit_vectors().withColumn("vector", F.col("vector").cast("array<float>")), "vectors")
 
-    members, centres, sizes = _sort_into_cells(vectors, min(max(2, math.isqrt(market.tickers) // 2), MAX_CELLS))
-    cells = len(centres)
-    routes = _sample_routes(members, centres, count, recall)
-    visitors = vectors.withColumn("cell", F.explode(_visited_cells(centres, sizes, routes.shape[1], count)))
+    members, cells = _sort_into_cells(vectors, market.tickers)
+    visits, popularity = _calibrate(members, cells, count, recall)
+    visitors = _send_visitors(vectors, cells, visits, count)
 
-    expected_visitors = np.bincount(routes.ravel(), minlength=cells) / len(routes) * market.tickers
-    layout = {
-        "cell": np.arange(cells, dtype=np.int32),
-        "member_shard": sizes // shard_tickers + 1,
-        "visitor_shard": expected_visitors.astype(np.int64) // shard_tickers + 1,
+    shard_counts = {
+        "cell": np.arange(len(cells.sizes), dtype=np.int32),
+        "member_shards": cells.sizes // shard_tickers + 1,
+        "visitor_shards": (popularity * market.tickers).astype(np.int64) // shard_tickers + 1,
     }
-    shards = spark.createDataFrame(pa.table(layout))
+    shards_per_cell = spark.createDataFrame(pa.table(shard_counts))
+
+    def search(shard: pa.Table) -> pa.Table:
+        is_member = pc.equal(shard["role"], "member")
+        return _best_matches(shard.filter(pc.invert(is_member)), shard.filter(is_member).sort_by("ticker"), count)
+
     matches = (
-        _in_shards(members, shards, "member_shard", "visitor_shard")
-        .unionByName(_in_shards(visitors, shards, "visitor_shard", "member_shard"))
-        .repartition(shuffle_partitions(spark), *layout)
-        .groupBy(*layout)
-        .applyInArrow(lambda shard: _search_shard(shard, count), _MATCH_COLUMNS)
+        _in_shards(members, shards_per_cell, "member", "visitor")
+        .union(_in_shards(visitors, shards_per_cell, "visitor", "member"))
+        .repartition(shuffle_partitions(spark), *_SHARD_KEY)
+        .groupBy(*_SHARD_KEY)
+        .applyInArrow(search, _MATCHES)
     )
     return _top(matches, count).select("ticker", "rank", "peer", "similarity")

@@ -5,7 +5,6 @@ products, and gives back only a few rows per ticker. A huge industry thus become
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -87,7 +86,7 @@ def _reduce_tiles(
         # Tiles are small but slow, so Spark must not coalesce them by size.
         .repartition(shuffle_partitions(series.sparkSession), *tile_key)
         .groupBy(*tile_key)
-        .applyInArrow(lambda tile: reduce_tile(tile), columns)
+        .applyInArrow(reduce_tile, columns)
     )
 
 
@@ -113,7 +112,7 @@ def correlated_peers(
         return_vectors(panel).filter(F.size("days") >= min_days),
         listings,
         block_tickers,
-        partial(_best_in_tile, count=count, min_days=min_days),
+        lambda tile: _best_in_tile(tile, count, min_days),
         "ticker string, peer string, common_days bigint, correlation double",
     )
     rank = F.row_number().over(whole_series().orderBy(F.desc("correlation"), "peer")).alias("rank")
@@ -152,7 +151,7 @@ def correlation_groups(
             series.filter(F.size("days") >= min_days),
             listings,
             block_tickers,
-            partial(_links_in_tile, threshold=threshold, min_days=min_days),
+            lambda tile: _links_in_tile(tile, threshold, min_days),
             "ticker string, leader string, links bigint, is_split boolean",
         ),
         "links",

@@ -1,29 +1,43 @@
-"""The command line: run the stages over a download folder, look at their output, or run a ready-made query."""
+"""Run the stages over a download folder, keep their output current, or run a ready-made query."""
 
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.jobs import stages
+from pricepanel.jobs import stages, upkeep
 from pricepanel.jobs.full_run import STAGES, FullRun, UnfinishedStageError
 from pricepanel.operators.panel import EmptyPanelError, preview_rows
 from pricepanel.operators.returns import ticker_returns
 from pricepanel.operators.selection import HistoryRules
 from pricepanel.plans.catalog import catalog
-from pricepanel.schemas import RETURN_COLUMNS
+from pricepanel.schemas import BAR_FEED, RETURN_COLUMNS
 from pricepanel.session import build_session
 from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.folders import scan_raw_files
 from pricepanel.sources.panels import scan_panel
+from pricepanel.sources.tables import load_panel, stream_table
 from pricepanel.sources.ticker_store import scan_price_csvs
 from pricepanel.storage.output import store_table
+from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
+from pricepanel.streaming.ingest import CleanFeed, RawIngest
+from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts
 
 Counts = dict[str, int]
 
+_STREAM_JOBS = {
+    "downloads": RawIngest,
+    "feed": CleanFeed,
+    "returns": LiveReturns,
+    "candles": HourlyCandles,
+    "alerts": PriceAlerts,
+    "universe": LiveUniverse,
+    "bursts": FetchBursts,
+}
+
 
 def _rules(options: argparse.Namespace) -> HistoryRules:
     return HistoryRules(options.min_rows, options.latest_start, options.min_span_days)
@@ -59,6 +73,38 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Counts:
     return (run.run_stage(options.only, files) if options.only else run.run(files, resume=not options.restart)).counts
 
 
+def _changes(report: DataFrame) -> Counts:
+    return dict(report.groupBy("change").count().orderBy("change").collect())
+
+
+def _update_manifest(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Add a version to a download folder's manifests, reading only new and changed files."""
+    return _changes(upkeep.ManifestHistory(spark, options.manifests).update_from_folder(options.downloads))
+
+
+def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Merge a Parquet file or folder of feed records into a stored panel."""
+    stored = upkeep.StoredPanel(spark, options.stored_panel)
+    if options.initial:
+        stored.create(scan_panel(spark, options.initial))
+    return _changes(stored.merge_feed(spark.read.schema(BAR_FEED).parquet(options.feed)))
+
+
+def _extend_returns(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Add the returns of newly loaded bars to stored returns."""
+    added = upkeep.StoredReturns(spark, options.stored_returns).extend(scan_panel(spark, options.bars), options.load)
+    return {"returns": added.count()}
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Start or resume a stream over a folder of input tables."""
+    fixed_inputs = [load_panel(spark, options.tables)] if options.job == "alerts" else []
+    job = _STREAM_JOBS[options.job](spark, options.output, *fixed_inputs)
+    source = stream_table(spark, options.tables, "raw_files" if options.job == "downloads" else "bar_feed")
+    job.start(source, options.every).awaitTermination()
+    return {"rows": job.result().count()}
+
+
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of a stored panel, or of one ticker in it."""
     panel = scan_panel(spark, options.panel)
@@ -84,8 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured cluster")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(handler, *positionals: str, with_rules: bool = False) -> argparse.ArgumentParser:
-        added = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+    def command(handler: Callable, *positionals: str, with_rules: bool = False) -> argparse.ArgumentParser:
+        title = handler.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(title, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         for name in positionals:
             added.add_argument(name)
@@ -109,6 +156,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--only", choices=STAGES, help="run one stage from the stored output of those before it")
     run.add_argument("--restart", action="store_true", help="start from the first stage even after a stop")
 
+    command(_update_manifest, "downloads", "manifests")
+
+    merge_feed = command(_merge_feed, "feed", "stored_panel")
+    merge_feed.add_argument("--initial", help="the panel to start from, if none is stored yet")
+
+    extend_returns = command(_extend_returns, "bars", "stored_returns")
+    extend_returns.add_argument("--load", type=int, required=True, help="a rising number, such as 20200131")
+
+    stream = command(_stream)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("tables")
+    stream.add_argument("output")
+    stream.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
+
     preview = command(_preview, "panel")
     preview.add_argument("--ticker")
     preview.add_argument("--rows", type=int, default=10)

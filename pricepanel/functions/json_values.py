@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 _QUOTED_INTEGER = r'^"(?: |\\[tnr])*+([+-]?\d++)(?: |\\[tnr])*+"$'
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -18,7 +18,7 @@ def parse_whole(text: Column, data_type: str) -> Column:
     """
     end_key = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(',"'), end_key, F.lit('":null}}'))
-    parsed = F.from_json(framed, f"frame map<string,{data_type}>, damage string", _STRICT_SYNTAX)
+    parsed = F.from_json(framed, f"frame map<string,{data_type}>, damage string", _PARSER_OPTIONS)
 
     def is_whole(result: Column) -> Column:
         return result["damage"].isNull() & (F.map_keys(result["frame"]) == F.array(F.lit("value"), end_key))
@@ -38,14 +38,15 @@ def first_list_member(members: Column) -> Column:
     """
     entries = F.map_entries(members)
 
-    def last_entry(key: Column) -> Column:
-        return F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)
-
     def holds_list(entry: Column) -> Column:
         return as_list(entry["value"]).isNotNull()
 
+    def keep_first(found: Column, key: Column) -> Column:
+        last_entry = F.slice(F.filter(entries, lambda entry: entry["key"] == key), -1, 1)
+        return F.coalesce(found, F.get(F.filter(last_entry, holds_list), 0))
+
     candidates = F.array_intersect(F.map_keys(members), F.filter(entries, holds_list)["key"])
-    return F.get(F.filter(F.transform(candidates, last_entry), holds_list), 0)
+    return F.aggregate(candidates, F.lit(None).cast("struct<key:string,value:variant>"), keep_first)
 
 
 def member_text(record: Column, key: str) -> Column:

@@ -55,7 +55,7 @@ class ManifestHistory:
 
     def update_from_folder(self, location: str) -> DataFrame:
         """Like :meth:`update`, for a download folder. Unchanged files are not even opened."""
-        folder = Folder.at(location)
+        folder = Folder.at(self._versions.spark, location)
         return self._update(folder.list_files(self._versions.spark), folder.read, self.current())
 
     def _update(self, files: DataFrame, with_content: Callable[[DataFrame], DataFrame], stored: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ file or drop it silently. A manifest has to account for all of them, so the exec
 Arrow's file systems instead.
 """
 
-import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from typing import Self
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +26,7 @@ from pricepanel.storage.scratch import materialize
 # Folders down to this depth are handed to different tasks; each task walks whatever lies deeper by itself.
 SHARED_DEPTH = 3
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 16 * 2**20
 _ENTRY_COLUMNS = "path string, is_folder boolean, filesize_bytes bigint, modified_us bigint"
 
@@ -39,12 +39,10 @@ class Folder:
     root: str
 
     @classmethod
-    def at(cls, location: str) -> Self:
-        """The folder at a local or mounted path, or at a URI that Arrow knows, such as ``hdfs://`` or ``s3://``."""
-        if re.match(r"\w+:/", location):
-            filesystem, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-        else:
-            filesystem, root = fs.LocalFileSystem(), os.path.abspath(location)
+    def at(cls, spark: SparkSession, location: str) -> Self:
+        """The folder that Spark means by ``location``: on a mounted disk, HDFS, S3 or wherever Arrow reaches."""
+        scheme, _, path = qualified(spark, location).partition(":")
+        filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
         if filesystem.get_file_info(root).type != fs.FileType.Directory:
             raise FileNotFoundError(f"No such folder: {location}")
         return cls(filesystem, root.rstrip("/"))
@@ -116,7 +114,7 @@ def _read_files(filesystem: fs.FileSystem, batches: Iterator[pa.Array]) -> Itera
 
 def scan_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``.json`` and ``.txt`` downloads anywhere below a folder, shaped like the ``raw_files`` table."""
-    folder = Folder.at(location)
+    folder = Folder.at(spark, location)
     return folder.read(folder.list_files(spark).filter(is_download(F.col("relative_path"))))
 
 

@@ -69,7 +69,7 @@ class FlatPriceFolder(PriceFiles):
     """A folder of ``<ticker>.csv`` files, each in its own column layout."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._folder = Folder.at(location)
+        self._folder = Folder.at(spark, location)
         listing = self._folder.list_files(spark, recursive=False)
         self._files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
 

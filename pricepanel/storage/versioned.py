@@ -18,7 +18,7 @@ from pricepanel.storage import filesystem
 from pricepanel.storage.output import batched_listing, writer
 from pricepanel.storage.scratch import cached
 
-_FOLDER_NAME = re.compile(r"v(\d{10})-\w+")
+_FOLDER_NAME = re.compile(r"v(\d{19})-\w+")
 _PARTITION = "part"
 _NOTE = "_partitions.json"
 
@@ -39,7 +39,7 @@ class Versions:
 
     def new_folder(self, number: int) -> str:
         """Where to write a version. Every attempt gets its own folder, so it never meets a stopped one's files."""
-        return f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/v{number:019d}-{uuid.uuid4().hex[:8]}"
 
     def newest_first(self) -> Iterator[Version]:
         """The versions that were written to their end. Each is looked at only when it is asked for."""

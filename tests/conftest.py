@@ -13,7 +13,13 @@ from tests import awkward_market
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on the time zone shows, and in which a cross join is an error."""
-    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.crossJoin.enabled": "false"}
+    settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.crossJoin.enabled": "false",
+        # Most queries run on several data sets, and compiling their code takes longer than running it.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "4g",
+    }
     session = build_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

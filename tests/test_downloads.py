@@ -152,6 +152,12 @@ def test_a_long_download_is_read_to_its_end(spark):
     assert_same_rows(totals, [(ticker, 150_000, 150_000.0) for ticker in "012"])
 
 
+def test_a_wrapper_with_very_many_or_very_long_members(spark):
+    wrappers = [{f"day {n}": [n] for n in range(50_000)}, {"note": "x" * 21_000_000, "series": []}]
+    report = ingest_reports.payload_parse_report(numbered_downloads(spark, map(json.dumps, wrappers)))
+    assert_same_rows(report.select("list_key"), zip(["day 0", "series"]))
+
+
 def test_rejected_records_are_quarantined_with_their_json(spark, data_dir):
     rejected = ingest.rejected_records(spark, data_dir)
     assert_matches_sql(rejected.drop("record"), ingest_sql.REJECTED_RECORD_REASONS, data_dir)

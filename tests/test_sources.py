@@ -33,8 +33,9 @@ def test_folder_scan_lists_every_download_at_any_depth(spark, tmp_path, as_uri):
 
 
 def test_a_file_that_cannot_be_read_keeps_its_row_and_size(spark, tmp_path):
-    files = folders.scan_raw_files(spark, write_files(tmp_path, {"A.json": "[1]", "B.json": "[]"}))
-    (tmp_path / "A.json").unlink()
+    root = tmp_path / "new %20 #1"
+    files = folders.scan_raw_files(spark, write_files(root, {"A.json": "[1]", "B.json": "[]"}))
+    (root / "A.json").unlink()
     assert_same_rows(files.drop("modified_at"), [("A.json", 3, None), ("B.json", 2, b"[]")])
 
 

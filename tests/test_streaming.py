@@ -28,7 +28,9 @@ class Inbox:
         self.stream = stream_table(spark, str(folder), name)
 
     def deliver(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        draft = self.files.with_suffix(".draft")
+        pq.write_table(rows, draft)
+        draft.rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
 
 def run_with_stops(job, inbox: Inbox, rows: pa.Table) -> None:
@@ -125,3 +127,15 @@ def test_downloads_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
         job.catch_up(stream_raw_files(spark, write_files(landing, contents)))
     assert_same_rows(job.result().select("relative_path", "position", "ticker"), [("a/A %20.json", 1, "A %20")])
     assert_same_rows(job.manifest.read().select("ticker", "status"), [("A %20", "has_data"), ("B", "invalid_json")])
+
+
+def test_a_running_stream_revises_a_candle(spark, tmp_path):
+    job, inbox = HourlyCandles(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "bar_feed")
+    query = job.start(inbox.stream, every="100 milliseconds")
+    try:
+        for delivery in (records((1, 30, -1, 5.0)), records((1, 30, -1, 5.0), (2, 10, -1, 7.0))):
+            inbox.deliver(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), [("A", NOON, 2, 7.0, 7.0, 5.0, 5.0)])

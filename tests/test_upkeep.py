@@ -1,17 +1,19 @@
 """Jobs that update stored tables: they touch only what changed, and survive stops and repeats."""
 
+import json
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel import cli
 from pricepanel.jobs import side_tables, upkeep
 from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans import ingest_sql, returns_sql
 from pricepanel.sources.tables import load_manifest, load_panel, load_table
 from pricepanel.sources.ticker_store import write_prices_by_ticker
-from tests.support import assert_matches_sql, assert_same_rows, closes, fetches, table, write_files
+from tests.support import assert_matches_sql, assert_same_rows, closes, fetches, table, write_files, write_tables
 
 
 def data_files(folder: Path, pattern: str = "**/part-*") -> dict[Path, int]:
@@ -96,3 +98,15 @@ def test_outvoted_bars_are_kept_but_copies_of_the_winner_are_not(spark, tmp_path
     bars = [bar for close in (5.0, 5.0, 4.0, 4.0, None) for bar in closes("A", [close])] + closes("B", [1.0]) * 2
     side_tables.store_day_bars(table(spark, "price_bars", bars), str(tmp_path / "bars"), str(tmp_path / "outvoted"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "outvoted")).select("close"), zip([4.0, 4.0, None]))
+
+
+def test_command_line_keeps_stored_tables_current(spark, tmp_path, capsys):
+    records = fetches((1, 0, 1, 9.0), (2, 0, 2, 2.0))
+    tables = write_tables(tmp_path, price_bars=closes("A", [1.0, 2.0]), bar_feed=records)
+    panel, feed = f"{tables}/price_bars.parquet", f"{tables}/bar_feed.parquet"
+    cli.main(["update-manifest", write_files(tmp_path / "downloads", {"A.json": "[]"}), f"{tmp_path}/manifests"])
+    cli.main(["merge-feed", feed, f"{tmp_path}/panel", "--initial", panel])
+    cli.main(["extend-returns", panel, f"{tmp_path}/returns", "--load", "20200102"])
+    cli.main(["stream", "alerts", tables, f"{tmp_path}/alerts"])
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert reports == [{"new": 1}, {"inserted": 1, "kept": 1, "updated": 1}, {"returns": 2}, {"rows": 1}]
