@@ -67,9 +67,10 @@ def _graph_on_cluster(links: DataFrame, days: np.ndarray) -> _LinkGraph:
 def _solve_levels(graph: _LinkGraph, net_returns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log levels whose pull equals ``net_returns``, by conjugate gradients scaled by each date's total weight.
 
-    The first date, and every date that is not connected to it, stays at 0.
+    Levels are relative to the first date. While solving, the busiest date is held still instead: a lone early bar
+    would be a poor anchor.
     """
-    is_free = graph.connected & (np.arange(len(weights)) > 0)
+    is_free = graph.connected & (np.arange(len(weights)) != np.argmax(weights * graph.connected))
     levels, residual = np.zeros(len(weights)), net_returns * is_free
     direction = residual / weights
     error = first_error = residual @ direction
@@ -79,7 +80,7 @@ def _solve_levels(graph: _LinkGraph, net_returns: np.ndarray, weights: np.ndarra
         levels, residual = levels + step * direction, residual - step * response
         error, error_before = residual @ (residual / weights), error
         direction = residual / weights + error / error_before * direction
-    return levels
+    return levels - levels[0]
 
 
 def repeat_trade_index(panel: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
@@ -99,9 +100,10 @@ def repeat_trade_index(panel: DataFrame, max_local_links: int = MAX_LOCAL_LINKS)
     dates = _sum_per_day(links, net=(-flow, flow), weight=(weight, weight), returns_ending=(F.lit(0), F.col("returns")))
     days = dates["day"].to_numpy()
     graph = (_graph_in_memory if counts["links"] <= max_local_links else _graph_on_cluster)(links, days)
+    log_levels = _solve_levels(graph, dates["net"].to_numpy(), dates["weight"].to_numpy())
     index = {
         "trade_date": days.astype("datetime64[D]"),
-        "level": 100 * np.exp(_solve_levels(graph, dates["net"].to_numpy(), dates["weight"].to_numpy())),
+        "level": 100 * np.exp(log_levels),
         "returns_ending": dates["returns_ending"],
     }
     return panel.sparkSession.createDataFrame(pa.table(index).filter(graph.connected))

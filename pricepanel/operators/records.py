@@ -25,7 +25,8 @@ VALUE_KEYS = {
 CLOSE_ALIAS = "v"
 KNOWN_KEYS = (*DATE_KEYS, *VALUE_KEYS.values(), CLOSE_ALIAS)
 
-NOT_OBJECT = "not_object"
+# Why a list element gives no bar; the first that applies counts.
+NOT_OBJECT, NO_DATE, BAD_DATE, NO_CLOSE = "not_object", "no_date", "bad_date", "no_close"
 
 
 def resolve_date_field(record: Column) -> Column:
@@ -55,11 +56,11 @@ def validate_records(records: DataFrame) -> DataFrame:
     """
     dated = records.withColumn("stamp_ms", json_integer(F.col("raw_date")))
     trade_date = epoch_ms_to_date(F.col("stamp_ms"))
-    undated = F.when(json_type(F.col("record")) == "object", "no_date").when(F.isnotnull("position"), NOT_OBJECT)
+    undated = F.when(json_type(F.col("record")) == "object", NO_DATE).when(F.isnotnull("position"), NOT_OBJECT)
     reason = (
         F.when(~is_filled(F.col("raw_date")), undated)
-        .when(trade_date.isNull(), "bad_date")
-        .when(F.isnull("close"), "no_close")
+        .when(trade_date.isNull(), BAD_DATE)
+        .when(F.isnull("close"), NO_CLOSE)
     )
     return with_columns_once(dated, trade_date=trade_date, reason=reason)
 
@@ -103,12 +104,12 @@ def is_object() -> Column:
 
 def drop_missing_dates(records: DataFrame) -> DataFrame:
     """Keep the records whose date is present and can be converted."""
-    return records.filter(gives_bar() | (F.col("reason") == "no_close"))
+    return records.filter(F.isnotnull("trade_date") & ~F.col("reason").eqNullSafe(NO_DATE))
 
 
 def drop_missing_closes(records: DataFrame) -> DataFrame:
     """Of the records that have a date, keep those that also have a close, readable or not."""
-    return records.filter(~F.col("reason").eqNullSafe("no_close"))
+    return records.filter(~F.col("reason").eqNullSafe(NO_CLOSE))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

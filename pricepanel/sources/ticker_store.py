@@ -7,8 +7,8 @@ reads flat folders of ``<ticker>.csv`` files from elsewhere.
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.paths import portable_name
-from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker
+from pricepanel.functions.paths import PRICE_FILE_SUFFIX, portable_name
+from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker, union_price_sets
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, STRING, schema
 from pricepanel.sources.csv_tables import CSV_DIALECT
@@ -71,19 +71,39 @@ class FlatPriceFolder(PriceFiles):
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._folder = Folder.at(spark, location)
         listing = self._folder.list_files(spark, recursive=False)
-        self._files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
+        self.files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
 
     def having_file(self, tickers: DataFrame) -> DataFrame:
-        return keep_selected_prices(tickers, self._files)
+        return keep_selected_prices(tickers, self.files)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
-        wanted = self._files if tickers is None else keep_selected_prices(self._files, tickers)
+        wanted = self.files if tickers is None else keep_selected_prices(self.files, tickers)
         unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "file_name"))
         text = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
         return parse_price_files(self._folder.read(wanted).withColumn("content", text))
 
 
+class StoreOverFlatFolder(PriceFiles):
+    """A flat folder into which a store has since been written. A ticker's folder supersedes its old file."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._store = TickerStore(spark, location)
+        self._flat = FlatPriceFolder(spark, location)
+
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        in_either = self._store.having_file(tickers).unionByName(self._flat.having_file(tickers))
+        return keep_selected_prices(tickers, in_either)
+
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        wanted = (self._flat.files if tickers is None else tickers).select("ticker")
+        not_superseded = wanted.subtract(self._store.having_file(wanted))
+        return union_price_sets([self._store.bars(tickers), self._flat.bars(not_superseded)])
+
+
 def scan_price_csvs(spark: SparkSession, location: str) -> PriceFiles:
-    """Open a folder of per-ticker CSV files, in whichever of the two layouts it is."""
-    is_store = filesystem.has_child(spark, location, f"{FOLDER_COLUMN}=*")
-    return (TickerStore if is_store else FlatPriceFolder)(spark, location)
+    """Open a folder of per-ticker CSV files, in whichever layout it is."""
+    if not filesystem.has_child(spark, location, f"{FOLDER_COLUMN}=*"):
+        return FlatPriceFolder(spark, location)
+    if filesystem.has_child(spark, location, f"*{PRICE_FILE_SUFFIX}"):
+        return StoreOverFlatFolder(spark, location)
+    return TickerStore(spark, location)

@@ -86,6 +86,13 @@ def test_repeat_trade_index_links_backwards_and_skips_unconnected_dates(spark, m
     assert_same_rows(result, [(day(0), 100.0, 0), (day(2), 200.0, 0), (day(3), 400.0, 2)])
 
 
+def test_a_lone_ancient_bar_does_not_blur_the_index(spark):
+    prices = [1.1**n for n in range(50)]
+    bars = [bar for n in range(300) for bar in closes(f"T{n}", prices)] + closes("T0", [0.5], first_day=-700_000)
+    index = repeat_trades.repeat_trade_index(table(spark, "price_bars", bars)).toArrow().sort_by("trade_date")
+    np.testing.assert_allclose(index["level"], [100, *(200 * price for price in prices)], rtol=1e-11)
+
+
 @pytest.mark.parametrize(
     ("analysis", "sql"),
     [(peers.correlated_peers, market_sql.CORRELATED_PEERS), (peers.correlation_groups, market_sql.CORRELATION_GROUPS)],

@@ -52,6 +52,7 @@ def test_manifest_csv_is_ordered_and_reads_back(spark, tmp_path):
         ("", "m\n/.json", "empty_file", 0, None, None, 0),
     ]
     path = str(tmp_path / "manifest.csv")
+    write_files(tmp_path, {"manifest.csv": MANIFEST_HEADER})
     csv_tables.write_manifest(spark.createDataFrame(rows[:1], MANIFEST), path)
     assert csv_tables.write_manifest(spark.createDataFrame(rows, MANIFEST), path) == 3
     lines = csv_lines_in(path)
@@ -116,6 +117,15 @@ def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
     assert_same_rows(prices.having_file(spark.createDataFrame(zip("ABCDE"), ["ticker"])), zip("ABC"))
 
 
+def test_a_store_written_into_a_flat_folder_supersedes_only_its_own_tickers(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{ticker}.csv": "trade_date,close\n2020-01-01,1" for ticker in "AB"})
+    ticker_store.write_prices_by_ticker(table(spark, "price_bars", closes("B", [2.0]) + closes("C", [3.0])), folder)
+    prices, asked_for = ticker_store.scan_price_csvs(spark, folder), spark.createDataFrame(zip("ABD"), ["ticker"])
+    assert_same_rows(prices.bars().select("ticker", "close"), zip("ABC", [1.0, 2.0, 3.0]))
+    assert_same_rows(prices.bars(asked_for).select("ticker", "close"), zip("AB", [1.0, 2.0]))
+    assert_same_rows(prices.having_file(asked_for), zip("AB"))
+
+
 def test_a_panel_written_by_pandas_is_read_with_the_declared_types(spark, tmp_path):
     columns = {"ticker": "A", "trade_date": pd.to_datetime([day(0)]), "close": 1.5, "trade_volume": 7.0}
     pd.DataFrame(columns, index=[9]).to_parquet(tmp_path / "panel.parquet")
