@@ -20,7 +20,7 @@ from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.folders import scan_raw_files
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.tables import load_panel, stream_table
-from pricepanel.sources.ticker_store import scan_price_csvs
+from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage.output import store_table
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
 from pricepanel.streaming.ingest import CleanFeed, RawIngest
@@ -55,7 +55,7 @@ def _select(spark: SparkSession, options: argparse.Namespace) -> Counts:
 
 def _assemble(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Combine the selected tickers' CSV files into one Parquet panel."""
-    prices, selection = scan_price_csvs(spark, options.prices), scan_selection(spark, options.selection)
+    prices, selection = PriceFolder(spark, options.prices), scan_selection(spark, options.selection)
     missing_path = options.missing or f"{options.panel.rstrip('/')}.missing.csv"
     return stages.assemble(prices, selection, options.panel, missing_path).counts
 

@@ -15,6 +15,11 @@ def coerce_price(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def format_price(price: Column) -> Column:
+    """A price as text that :func:`coerce_price` reads back exactly, even if it is infinite. NaN becomes null."""
+    return F.replace(nan_to_null(price).cast("string"), F.lit("Infinity"), F.lit("1e999"))
+
+
 def coerce_volume(text: Column) -> Column:
     """Text of a whole number within 64 bits, such as ``120``, ``120.0`` or ``1.2e2``. Anything else is null."""
     exact = text.try_cast("decimal(38,18)")

@@ -14,7 +14,7 @@ from pricepanel.operators.returns import daily_returns
 from pricepanel.operators.selection import HistoryRules, select_universe
 from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.panels import scan_panel
-from pricepanel.sources.ticker_store import scan_price_csvs
+from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage import filesystem
 
 STAGES = ("ingest", "select", "assemble", "returns")
@@ -96,7 +96,7 @@ class FullRun:
         if stage == "select":
             return stages.select(scan_manifest(spark, paths.manifest), paths.selection, self.rules)
         if stage == "assemble":
-            prices, selection = scan_price_csvs(spark, paths.store), scan_selection(spark, paths.selection)
+            prices, selection = PriceFolder(spark, paths.store), scan_selection(spark, paths.selection)
             return stages.assemble(prices, selection, paths.panel, paths.missing)
         return stages.compute_returns(scan_panel(spark, paths.panel), paths.returns)
 

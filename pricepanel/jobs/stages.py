@@ -15,7 +15,7 @@ from pricepanel.operators.selection import HistoryRules, select_universe, select
 from pricepanel.schemas import BAR_COLUMNS
 from pricepanel.sources.csv_tables import CSV_DIALECT, scan_manifest, scan_selection, write_manifest, write_selection
 from pricepanel.sources.panels import scan_panel, write_panel, write_returns
-from pricepanel.sources.ticker_store import write_empty_tickers, write_prices_by_ticker
+from pricepanel.sources.ticker_store import replace_series
 from pricepanel.storage.output import replace_output
 from pricepanel.storage.scratch import cached, materialize, materialize_counting
 
@@ -42,17 +42,10 @@ def parse_downloads(files: DataFrame) -> DataFrame:
 def replace_tickers(records: DataFrame, store_dir: str) -> StageResult:
     """Replace the stored bars of every ticker with an object among ``records``, even if none of them gives a bar.
 
-    The result's table has each replaced ``ticker`` and its number of ``bars``.
+    The result's table lists the replaced tickers.
     """
-    per_ticker = records.filter(is_object()).groupBy("ticker").agg(F.count_if(gives_bar()).alias("bars"))
-    is_empty = F.col("bars") == 0
-    replaced, counts = materialize_counting(
-        per_ticker, "replaced-tickers", tickers=F.lit(True), bars=F.col("bars"), empty_tickers=is_empty
-    )
-    write_prices_by_ticker(accepted_records(records), store_dir)
-    if counts["empty_tickers"]:
-        write_empty_tickers(replaced.filter(is_empty), store_dir)
-    return StageResult(replaced, counts)
+    sizes = records.filter(is_object()).groupBy("ticker").agg(F.count_if(gives_bar()).alias("bars"))
+    return StageResult(*replace_series(accepted_records(records), sizes, store_dir))
 
 
 def _store_listed_bars(records: DataFrame, manifest_path: str, store_dir: str) -> StageResult:

@@ -13,7 +13,7 @@ from pricepanel.operators.returns import daily_returns, series_tails
 from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, MANIFEST, RETURNS, STRING, TIMESTAMP, schema
 from pricepanel.sources.csv_tables import scan_manifest, write_manifest
 from pricepanel.sources.folders import Folder
-from pricepanel.sources.ticker_store import TickerStore
+from pricepanel.sources.ticker_store import scan_price_csvs
 from pricepanel.storage.scratch import materialize
 from pricepanel.storage.versioned import AppendTable, MergeTable, Versions
 
@@ -24,8 +24,7 @@ def refresh_store(files: DataFrame, store_dir: str) -> DataFrame:
     Empty, invalid and unreadable downloads replace nothing. Each bar's ``origin`` is ``new`` or ``kept``.
     """
     replaced = replace_tickers(parse_downloads(files), store_dir).table.select("ticker", F.lit("new").alias("origin"))
-    stored = TickerStore(files.sparkSession, store_dir).bars()
-    return stored.join(replaced, "ticker", "left").fillna({"origin": "kept"})
+    return scan_price_csvs(files.sparkSession, store_dir).join(replaced, "ticker", "left").fillna({"origin": "kept"})
 
 
 class ManifestHistory:

@@ -53,7 +53,7 @@ def require_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_within_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as it is laid out for the per-ticker writer."""
+    """The panel as it is laid out for writing long series in parts."""
     return panel.sort_within_ticker(load_panel(spark, data_dir))
 
 
@@ -103,7 +103,7 @@ def write_prices_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the panel as CSV per ticker, and read that back."""
     folder = scratch_path(spark, "store")
     ticker_store.write_prices_by_ticker(load_panel(spark, data_dir), folder)
-    return ticker_store.TickerStore(spark, folder).bars()
+    return ticker_store.scan_price_csvs(spark, folder)
 
 
 def write_panel(spark: SparkSession, data_dir: str) -> DataFrame:

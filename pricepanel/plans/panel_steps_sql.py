@@ -1,9 +1,23 @@
 """The results of :mod:`pricepanel.plans.panel_steps`, stated in DuckDB SQL."""
 
 from pricepanel.plans.returns_sql import DAILY_RETURNS
-from pricepanel.plans.shared_sql import BAR, DAY_SERIES, DOWNLOADS, PICKED, PRICE_FILES, TIE_ORDER, VALUES, bar_returns
-
-SCAN_PANEL = WRITE_PANEL = WRITE_PRICES_BY_TICKER = f"SELECT {BAR} FROM price_bars"
+from pricepanel.plans.shared_sql import (
+    BAR,
+    DAY_SERIES,
+    DOWNLOADS,
+    PICKED,
+    PRICE_FILES,
+    TIE_ORDER,
+    VALUES,
+    bar_returns,
+    not_nan,
+)
+from pricepanel.schemas import PRICE_COLUMNS
+
+SCAN_PANEL = WRITE_PANEL = f"SELECT {BAR} FROM price_bars"
+
+WRITE_PRICES_BY_TICKER = f"""
+SELECT * REPLACE ({", ".join(f"{not_nan(name)} AS {name}" for name in PRICE_COLUMNS)}) FROM price_bars"""
 
 SORT_PANEL = SORT_WITHIN_TICKER = f"SELECT {BAR} FROM price_bars ORDER BY ticker, trade_date, {TIE_ORDER}"
 

@@ -16,13 +16,8 @@ from pricepanel.storage import filesystem
 from pricepanel.storage.output import replace_output
 
 # RFC 4180, with spaces kept as they are.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+CSV_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {**CSV_QUOTING, "header": "true", "multiLine": "true"}
 
 
 def _scan_text_fields(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

@@ -1,24 +1,27 @@
-"""Reading a folder tree as a table with one row per file.
+"""Folders of many small files, as tables with one row per file.
 
 Spark's file sources leave out empty files and names that start with ``_`` or ``.``, and either fail on an unreadable
-file or drop it silently. A manifest has to account for all of them, so the executors walk and read the tree through
-Arrow's file systems instead.
+file or drop it silently, whereas a manifest has to account for all of them. Its writers cannot name a file, and commit
+their folders one by one on a single machine. So the executors list, read and write these files through Arrow.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.paths import is_download, relative_path
-from pricepanel.schemas import BINARY_FILE_COLUMNS
+from pricepanel.schemas import BIGINT, BINARY_FILE_COLUMNS, BOOLEAN, STRING, schema
 from pricepanel.session import shuffle_partitions
 from pricepanel.storage.filesystem import qualified
 from pricepanel.storage.scratch import materialize
@@ -28,7 +31,7 @@ SHARED_DEPTH = 3
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 16 * 2**20
-_ENTRY_COLUMNS = "path string, is_folder boolean, filesize_bytes bigint, modified_us bigint"
+_ENTRY = schema(path=STRING, is_folder=BOOLEAN, filesize_bytes=BIGINT, modified_us=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,12 @@ class Folder:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Self:
+    def at(cls, spark: SparkSession, location: str, create: bool = False) -> Self:
         """The folder that Spark means by ``location``: on a mounted disk, HDFS, S3 or wherever Arrow reaches."""
         scheme, _, path = qualified(spark, location).partition(":")
         filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
+        if create:
+            filesystem.create_dir(root)
         if filesystem.get_file_info(root).type != fs.FileType.Directory:
             raise FileNotFoundError(f"No such folder: {location}")
         return cls(filesystem, root.rstrip("/"))
@@ -52,11 +57,12 @@ class Folder:
 
         The list is stored once, so that retried tasks see the same files even if the folder changes meanwhile.
         """
-        tasks = shuffle_partitions(spark)
-        entries = spark.createDataFrame([(self.root, True, None, None)], _ENTRY_COLUMNS)
-        for depth in range(SHARED_DEPTH + 1 if recursive else 1):
+        unknown = F.lit(None).cast("bigint")
+        root = spark.range(0, 1, 1, 1).select(F.lit(self.root), F.lit(True), unknown, unknown).toDF(*_ENTRY.names)
+        entries = root.mapInArrow(partial(_open_folders, self.filesystem, False), _ENTRY)
+        for depth in range(1, SHARED_DEPTH + 1) if recursive else ():
             open_folders = partial(_open_folders, self.filesystem, depth == SHARED_DEPTH)
-            entries = entries.repartition(tasks if depth else 1, "path").mapInArrow(open_folders, _ENTRY_COLUMNS)
+            entries = entries.repartition(shuffle_partitions(spark), "path").mapInArrow(open_folders, _ENTRY)
         files = entries.filter(~F.col("is_folder")).select(
             relative_path(F.col("path"), self.root).alias("relative_path"),
             "filesize_bytes",
@@ -76,6 +82,15 @@ class Folder:
         spread = files.repartition(shuffle_partitions(files.sparkSession), "relative_path")
         return spread.withColumn("content", read_files(F.concat(F.lit(f"{self.root}/"), "relative_path")))
 
+    def write(self, rows: DataFrame, name: Column, text: Column, order: Sequence[Column]) -> None:
+        """Write one file for each ``name`` among the rows, holding their ``text`` in ``order``.
+
+        A file takes the place of its predecessor only once it is complete, so stops and retried tasks do no harm.
+        """
+        named = rows.withColumn("_name", name).repartition(shuffle_partitions(rows.sparkSession), "_name")
+        texts = named.sortWithinPartitions("_name", *order).select("_name", text)
+        texts.mapInArrow(partial(_write_files, self.filesystem, self.root), "files bigint").count()
+
 
 def _open_folders(filesystem: fs.FileSystem, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files through, and replace each folder by what it holds: directly, or at any depth."""
@@ -112,6 +127,26 @@ def _read_files(filesystem: fs.FileSystem, batches: Iterator[pa.Array]) -> Itera
         yield pa.array(contents, pa.binary())
 
 
+def _texts_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """Join the texts of consecutive rows with the same name, batch by batch."""
+    for batch in batches:
+        names, texts = batch.columns
+        runs = pc.run_end_encode(names)
+        lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts.cast(pa.string()))
+        yield from zip(runs.values.to_pylist(), pc.binary_join(lists, "").to_pylist())
+
+
+def _write_files(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    draft, files = f"{root}/.{uuid.uuid4().hex}.draft", 0
+    for name, pieces in groupby(_texts_by_name(batches), key=itemgetter(0)):
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for _, text in pieces:
+                stream.write(text.encode())
+        filesystem.move(draft, f"{root}/{name}")
+        files += 1
+    yield pa.record_batch({"files": [files]})
+
+
 def scan_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``.json`` and ``.txt`` downloads anywhere below a folder, shaped like the ``raw_files`` table."""
     folder = Folder.at(spark, location)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pricepanel.session import session_defaults
 from pricepanel.storage import filesystem
 
-# On local and mounted disks Hadoop puts a checksum file beside every output file. That triples the time to write
-# a folder per ticker, and makes a CSV unreadable once somebody has edited it. HDFS and object stores ignore this.
+# On local and mounted disks Hadoop puts a checksum file beside every output file. That slows down writing many
+# small files, and makes a CSV unreadable once somebody has edited it. HDFS and object stores ignore this.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _PLAIN_COMMIT = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -21,7 +21,7 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_NO_CHECKSUM_FILES, **_PLAIN_COMMIT)
 
 
-def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: str | bool) -> int:
+def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
     """Write ``rows`` in place of the earlier output at ``path`` and return how many there were.
 
     Spark empties a folder that it overwrites, so a folder that holds anything but Spark's own output is refused.

@@ -9,7 +9,7 @@ from pricepanel.operators import manifest, price_files, records, returns
 from pricepanel.operators.selection import selected_tickers
 from pricepanel.plans.catalog import catalog
 from pricepanel.sources.tables import load_panel, load_table
-from pricepanel.sources.ticker_store import scan_price_csvs, write_prices_by_ticker
+from pricepanel.sources.ticker_store import PriceFolder, write_prices_by_ticker
 from tests.support import write_files
 
 
@@ -73,16 +73,16 @@ def test_branches_of_a_query_share_one_scan_of_the_panel(spark, awkward_dir, nam
 def test_files_of_unselected_tickers_are_neither_parsed_nor_opened(spark, awkward_dir, tmp_path):
     picked = selected_tickers(load_table(spark, awkward_dir, "ticker_picks"))
     in_table = price_files.PriceFileTable(load_table(spark, awkward_dir, "bar_files"))
-    in_folder = scan_price_csvs(spark, write_files(tmp_path, {"T00.N0000.csv": "close\n1"}))
+    in_folder = PriceFolder(spark, write_files(tmp_path, {"T00.N0000.csv": "close\n1"}))
     for prices, costly_step in [(in_table, "regexp_extract_all"), (in_folder, "ArrowEvalPython")]:
         after_the_join, _, before_it = plan_of(prices.bars(picked)).partition("LeftSemi")
         assert costly_step in after_the_join and costly_step not in before_it
 
 
 def test_the_store_is_pruned_to_the_selected_tickers_folders(spark, awkward_dir, tmp_path):
-    write_prices_by_ticker(load_panel(spark, awkward_dir), str(tmp_path))
+    write_prices_by_ticker(load_panel(spark, awkward_dir), str(tmp_path), max_file_bars=100)
     picked = selected_tickers(load_table(spark, awkward_dir, "ticker_picks"))
-    assert "IN dynamicpruning" in plan_of(scan_price_csvs(spark, str(tmp_path)).bars(picked))
+    assert "IN dynamicpruning" in plan_of(PriceFolder(spark, str(tmp_path)).bars(picked))
 
 
 @pytest.mark.parametrize("name", ["top_movers", "capped_index_weights"])

@@ -15,7 +15,7 @@ from pricepanel.sources import csv_tables, folders, panels, ticker_store
 from pricepanel.storage import scratch
 from pricepanel.storage.output import replace_output
 from pricepanel.storage.versioned import AppendTable, MergeTable
-from tests.support import assert_same_rows, closes, csv_lines_in, day, rows_of, table, write_files
+from tests.support import SimulatedStop, assert_same_rows, closes, csv_lines_in, day, rows_of, stop, table, write_files
 
 BAR_HEADER = ",".join(BAR_COLUMNS)
 MANIFEST_HEADER = ",".join(MANIFEST.names)
@@ -74,33 +74,55 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "A.json").exists()
 
 
-def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path):
-    tickers = ["00000022", "1e3", "a b%20/c", 'q"x,y', " pad ", "é", "è", "long" * 100]
+@pytest.mark.parametrize("max_file_bars", [ticker_store.MAX_FILE_BARS, 1])
+def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path, max_file_bars):
+    tickers = ["00000022", "1e3", "a b%20/c", "../up", 'q"x,y', " pad ", "é", "è", "long" * 100]
     tickers += ["_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
     values = {"open": 1e-7, "high": math.inf, "low": -0.5, "turnover": 1.2345678901234567e22, "share_volume": 2**62}
     bars = table(spark, "price_bars", [bar | values for ticker in tickers for bar in closes(ticker, [0.1 + 0.2, None])])
-    ticker_store.write_prices_by_ticker(bars, str(tmp_path))
-    stored = ticker_store.scan_price_csvs(spark, str(tmp_path))
+    ticker_store.write_prices_by_ticker(bars, str(tmp_path), max_file_bars)
+    stored = ticker_store.PriceFolder(spark, str(tmp_path))
     asked_for = table(spark, "ticker_picks", ({"ticker": ticker} for ticker in [*tickers, "absent"]))
     assert_same_rows(stored.bars(asked_for), bars, tolerance=0)
     assert_same_rows(stored.having_file(asked_for).select("ticker"), zip(tickers))
-    names = [folder.name for folder in tmp_path.glob("symbol=*")]
-    assert len(names) == len(tickers) and all(map(str.isascii, names))
+    assert all(folder.name.isascii() for folder in (tmp_path / "parts").iterdir())
 
 
-def test_a_long_series_is_stored_in_date_order_by_several_tasks(spark, tmp_path):
-    bars = table(spark, "price_bars", reversed(closes("HOT", [1.0] * 900) + closes("cold", [2.0])))
-    ticker_store.write_prices_by_ticker(bars, str(tmp_path))
-    assert len(list((tmp_path / "symbol=HOT").iterdir())) > 1
-    assert csv_lines_in(tmp_path / "symbol=HOT") == [BAR_HEADER, *(f"HOT,{day(n)},,,,1.0,,," for n in range(900))]
+def test_a_short_series_is_one_sorted_file_and_a_long_one_is_shared_by_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    bars = table(spark, "price_bars", reversed(closes("HOT", [1.0] * 900) + closes("cold", [1.0] * 30)))
+    ticker_store.write_prices_by_ticker(bars, str(tmp_path), max_file_bars=30)
+
+    def lines(ticker: str, days: int) -> list[str]:
+        return [BAR_HEADER, *(f"{ticker},{day(n)},,,,1.0,,," for n in range(days))]
+
+    assert (tmp_path / "cold.csv").read_text().splitlines() == lines("cold", 30)
+    assert len(list(tmp_path.glob("parts/symbol=HOT/*"))) > 1
+    assert csv_lines_in(tmp_path / "parts/symbol=HOT") == lines("HOT", 900)
+
+
+def test_a_series_that_grows_and_shrinks_is_always_replaced_whole(spark, tmp_path):
+    store = write_files(tmp_path, {"OTHER.csv": "close\n9"})
+    for prices in ([1.0], [2.0, 3.0, 4.0], [5.0], []):
+        sizes = spark.createDataFrame([("A", len(prices))], ["ticker", "bars"])
+        ticker_store.replace_series(table(spark, "price_bars", closes("A", prices)), sizes, store, max_file_bars=2)
+        assert_same_rows(ticker_store.scan_price_csvs(spark, store).select("close"), zip([*prices, 9.0]))
+
+
+def test_parts_supersede_an_old_file_that_a_stop_has_left_behind(spark, tmp_path, monkeypatch):
+    store = write_files(tmp_path, {"A.csv": "close\n1"})
+    monkeypatch.setattr(ticker_store, "_write_single_files", stop)
+    with pytest.raises(SimulatedStop):
+        ticker_store.write_prices_by_ticker(table(spark, "price_bars", closes("A", [2.0, 3.0])), store, max_file_bars=1)
+    assert_same_rows(ticker_store.scan_price_csvs(spark, store).select("close"), zip([2.0, 3.0]))
 
 
 def test_a_mass_of_exact_copies_is_written_by_several_tasks(spark, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = table(spark, "price_bars", closes("HOT", [1.0]) * 4000).repartition(8)
-    ticker_store.write_prices_by_ticker(copies, str(tmp_path / "store"))
+    ticker_store.write_prices_by_ticker(copies, str(tmp_path / "store"), max_file_bars=1000)
     panels.write_panel(copies, str(tmp_path / "panel"))
-    assert len(list(tmp_path.glob("store/*/part-*"))) == len(list(tmp_path.glob("panel/part-*"))) == 4
+    assert len(list(tmp_path.glob("store/parts/*/part-*"))) == len(list(tmp_path.glob("panel/part-*"))) == 4
 
 
 def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -111,21 +133,12 @@ def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
         "D.csv.bak": "close\n1",
         "old/E.csv": "close\n1",
     }
-    prices = ticker_store.scan_price_csvs(spark, write_files(tmp_path, contents))
+    prices = ticker_store.PriceFolder(spark, write_files(tmp_path, contents))
     expected = table(spark, "price_bars", closes("A", [1.5]) + closes("B", [2.0], 1))
     assert_same_rows(prices.bars(), expected)
     assert_same_rows(prices.having_file(spark.createDataFrame(zip("ABCDE"), ["ticker"])), zip("ABC"))
 
 
-def test_a_store_written_into_a_flat_folder_supersedes_only_its_own_tickers(spark, tmp_path):
-    folder = write_files(tmp_path, {f"{ticker}.csv": "trade_date,close\n2020-01-01,1" for ticker in "AB"})
-    ticker_store.write_prices_by_ticker(table(spark, "price_bars", closes("B", [2.0]) + closes("C", [3.0])), folder)
-    prices, asked_for = ticker_store.scan_price_csvs(spark, folder), spark.createDataFrame(zip("ABD"), ["ticker"])
-    assert_same_rows(prices.bars().select("ticker", "close"), zip("ABC", [1.0, 2.0, 3.0]))
-    assert_same_rows(prices.bars(asked_for).select("ticker", "close"), zip("AB", [1.0, 2.0]))
-    assert_same_rows(prices.having_file(asked_for), zip("AB"))
-
-
 def test_a_panel_written_by_pandas_is_read_with_the_declared_types(spark, tmp_path):
     columns = {"ticker": "A", "trade_date": pd.to_datetime([day(0)]), "close": 1.5, "trade_volume": 7.0}
     pd.DataFrame(columns, index=[9]).to_parquet(tmp_path / "panel.parquet")

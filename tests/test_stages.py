@@ -14,7 +14,7 @@ from pricepanel.operators.panel import EmptyPanelError
 from pricepanel.operators.selection import HistoryRules
 from pricepanel.schemas import BAR_COLUMNS, MANIFEST
 from pricepanel.sources.csv_tables import scan_manifest
-from pricepanel.sources.ticker_store import scan_price_csvs
+from pricepanel.sources.ticker_store import PriceFolder, scan_price_csvs
 from tests.support import SimulatedStop, assert_same_rows, csv_lines_in, day, download, stamp, stop, table, write_files
 
 THREE_ROWS = HistoryRules(min_rows=3)
@@ -46,10 +46,10 @@ def test_ingest_replaces_only_the_downloaded_tickers(spark, paths):
     second = {"NEWER.json": prices(9), "EMPTIED.json": prices(None), "BROKEN.json": "[", "SCALARS.json": "[1]"}
     stages.ingest(downloads(spark, first), paths.manifest, paths.store)
     result = stages.ingest(downloads(spark, second), paths.manifest, paths.store)
-    assert result.counts == {"files": 4, "tickers": 2, "bars": 1, "empty_tickers": 1}
-    stored = scan_price_csvs(spark, paths.store).bars().groupBy("ticker").sum("close")
+    assert result.counts == {"files": 4, "tickers": 2, "bars": 1}
+    stored = scan_price_csvs(spark, paths.store).groupBy("ticker").sum("close")
     assert_same_rows(stored, [("KEPT", 3.0), ("BROKEN", 3.0), ("SCALARS", 3.0), ("NEWER", 9.0)])
-    assert csv_lines_in(f"{paths.store}/symbol=EMPTIED") == [",".join(BAR_COLUMNS)]
+    assert Path(paths.store, "EMPTIED.csv").read_text().splitlines() == [",".join(BAR_COLUMNS)]
 
 
 def test_normalize_follows_the_manifest_and_skips_what_is_gone(spark, tmp_path, paths):
@@ -58,7 +58,7 @@ def test_normalize_follows_the_manifest_and_skips_what_is_gone(spark, tmp_path,
     write_files(tmp_path, {"manifest.csv": "\n".join(lines)})
     files = downloads(spark, {"A.json": prices(1), "B.json": prices(2), "SPOILT.json": "{", "UNLISTED.json": prices(3)})
     stages.normalize(files, paths.manifest, paths.store)
-    assert_same_rows(scan_price_csvs(spark, paths.store).bars().select("ticker", "close"), [("RENAMED", 1.0)])
+    assert_same_rows(scan_price_csvs(spark, paths.store).select("ticker", "close"), [("RENAMED", 1.0)])
 
 
 def test_selection_is_ranked_and_a_junk_count_stops_the_job(spark, tmp_path, paths):
@@ -76,7 +76,7 @@ def test_selection_is_ranked_and_a_junk_count_stops_the_job(spark, tmp_path, pat
 
 def test_assembly_reports_missing_files_and_fails_only_if_all_are(spark, tmp_path, paths):
     contents = {"B.csv": "trade_date,close\n2020-01-02,1\n2020-01-01,2", "A.csv": "trade_date\n2020-01-03"}
-    files = scan_price_csvs(spark, write_files(tmp_path / "flat", contents))
+    files = PriceFolder(spark, write_files(tmp_path / "flat", contents))
 
     def picks(tickers):
         return table(spark, "ticker_picks", ({"ticker": ticker, "include": "yes"} for ticker in tickers))

@@ -27,11 +27,11 @@ def undo_last_commit(folder: Path) -> None:
 
 def test_refreshing_twice_gives_the_same_store_and_spares_other_tickers(spark, awkward_dir, tmp_path):
     write_prices_by_ticker(parse_price_files(load_table(spark, awkward_dir, "bar_files")), str(tmp_path))
-    untouched = data_files(tmp_path, "symbol=T00.N0000/*")
+    untouched = data_files(tmp_path, "T00.N0000.csv")
     for _ in range(2):
         store = upkeep.refresh_store(load_table(spark, awkward_dir, "raw_files"), str(tmp_path))
         assert_matches_sql(store, ingest_sql.REFRESH_TICKER_STORE, awkward_dir)
-    assert untouched and data_files(tmp_path, "symbol=T00.N0000/*") == untouched
+    assert untouched and data_files(tmp_path, "T00.N0000.csv") == untouched
 
 
 def test_an_updated_manifest_finds_every_file_the_same(spark, awkward_dir, tmp_path):
