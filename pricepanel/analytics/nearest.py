@@ -65,8 +65,8 @@ def _best_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, count:
     rows, columns = best_columns(similarity, count)
     return pa.table(
         {
-            "ticker": visitors["ticker"].take(rows),
-            "peer": members["ticker"].take(columns),
+            "ticker": visitors["ticker"].take(rows).cast(pa.string()),
+            "peer": members["ticker"].take(columns).cast(pa.string()),
             "similarity": similarity[rows, columns],
             "cell": members["cell"].take(columns),
         }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions import numbers
+from pricepanel.functions import dates, numbers
 from pricepanel.operators import panel, price_files, records, returns, series
 from pricepanel.operators.selection import selected_tickers
 from pricepanel.plans.settings import PREVIEW_TICKER
@@ -22,6 +22,12 @@ def scan_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.scan_panel(spark, f"{data_dir}/price_bars.parquet")
 
 
+def convert_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long panel with its dates as midnight timestamps without zone."""
+    midnight = dates.convert_trade_date(F.col("trade_date"), "timestamp")
+    return load_panel(spark, data_dir).withColumn("trade_date", midnight)
+
+
 def stamp_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker that each price file is named after."""
     return price_files.stamp_ticker(load_table(spark, data_dir, "bar_files")).select("file_name", "ticker")

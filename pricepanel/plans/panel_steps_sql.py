@@ -21,6 +21,8 @@ SELECT * REPLACE ({", ".join(f"{not_nan(name)} AS {name}" for name in PRICE_COLU
 
 SORT_PANEL = SORT_WITHIN_TICKER = f"SELECT {BAR} FROM price_bars ORDER BY ticker, trade_date, {TIE_ORDER}"
 
+CONVERT_TRADE_DATE = "SELECT * REPLACE (trade_date::TIMESTAMP AS trade_date) FROM price_bars"
+
 STAMP_TICKER = f"WITH {PRICE_FILES} SELECT file_name, ticker FROM price_files"
 
 PROJECT_KNOWN_COLUMNS = f"SELECT ticker, {VALUES} FROM bar_feed"

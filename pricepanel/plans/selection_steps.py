@@ -34,6 +34,11 @@ def default_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_file(spark, data_dir, numbers.default_row_count(F.col("rows")).alias("rows"))
 
 
+def sort_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored manifest in order of path."""
+    return manifest.sort_manifest(load_manifest(spark, data_dir))
+
+
 def filter_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates: the stored manifest's rows that hold data."""
     return manifest.filter_has_data(load_manifest(spark, data_dir))

@@ -12,6 +12,8 @@ FROM stored"""
 
 DEFAULT_ROW_COUNT = "SELECT relative_path, coalesce(rows, 0) AS rows FROM manifest_rows"
 
+SORT_MANIFEST = f"WITH {STORED_MANIFEST} SELECT * FROM stored ORDER BY relative_path"
+
 FILTER_HAS_DATA = f"WITH {STORED_MANIFEST} SELECT * FROM stored WHERE status = 'has_data'"
 
 SPAN_DAYS = f"SELECT relative_path, span_days FROM ({SELECTION_RULE_AUDIT})"
