@@ -3,9 +3,11 @@
 The library works in any session: results depend on neither the time zone nor ANSI mode.
 """
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -44,3 +46,16 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+class _PickledWithCode:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size. This package's classes travel with it, as they do with tasks."""
+    return spark.sparkContext.broadcast(_PickledWithCode(value))

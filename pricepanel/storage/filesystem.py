@@ -44,6 +44,13 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return filesystem.isDirectory(location) and len(filesystem.listStatus(location, matching)) > 0
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet, on the same file system."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new random name, which Hadoop removes again when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
