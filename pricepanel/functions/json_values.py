@@ -1,4 +1,4 @@
-"""Strict JSON parsing, and access to loosely typed records through Spark's VARIANT type."""
+"""Access to loosely typed records through Spark's VARIANT type."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,46 +7,6 @@ from pyspark.sql import functions as F
 BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 _QUOTED_INTEGER = r'^"(?: |\\[tnr])*+([+-]?\d++)(?: |\\[tnr])*+"$'
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "damage"}
-
-
-def parse_whole(text: Column, data_type: str) -> Column:
-    """The text parsed as one JSON value of ``data_type``; null if it is anything more or less than that.
-
-    ``from_json`` stops reading after the first value, so it would accept ``[1] junk``. The text is therefore
-    followed by a key that it cannot contain, its own hash, and is whole only if that key is the very next one read.
-    """
-    end_key = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(',"'), end_key, F.lit('":null}}'))
-    parsed = F.from_json(framed, f"frame map<string,{data_type}>, damage string", _PARSER_OPTIONS)
-
-    def is_whole(result: Column) -> Column:
-        return result["damage"].isNull() & (F.map_keys(result["frame"]) == F.array(F.lit("value"), end_key))
-
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["frame"]["value"]
-
-
-def as_list(value: Column) -> Column:
-    """The elements of a variant that is an array; null for any other variant."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def first_list_member(members: Column) -> Column:
-    """The first ``(key, value)`` of a parsed object whose value is an array, in document order.
-
-    A repeated key stands at the place of its first occurrence and has the value of its last.
-    """
-    entries = F.map_entries(members)
-
-    def holds_list(entry: Column) -> Column:
-        return as_list(entry["value"]).isNotNull()
-
-    def keep_first(found: Column, key: Column) -> Column:
-        last_entry = F.slice(F.filter(entries, lambda entry: entry["key"] == key), -1, 1)
-        return F.coalesce(found, F.get(F.filter(last_entry, holds_list), 0))
-
-    candidates = F.array_intersect(F.map_keys(members), F.filter(entries, holds_list)["key"])
-    return F.aggregate(candidates, F.lit(None).cast("struct<key:string,value:variant>"), keep_first)
 
 
 def member_text(record: Column, key: str) -> Column:

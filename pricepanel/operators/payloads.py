@@ -6,7 +6,14 @@ Each step adds columns to a table with one row per file, so no step shuffles, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.json_values import as_list, first_list_member, parse_whole
+from pricepanel.functions.json_documents import (
+    first_list_member,
+    list_elements,
+    parse_list,
+    parse_member,
+    parse_object,
+    parse_whole,
+)
 from pricepanel.functions.paths import file_name, is_download, ticker_from_filename
 from pricepanel.functions.text import decode_payload
 from pricepanel.operators.evaluation import with_columns_once
@@ -36,22 +43,17 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each whole text as JSON.
 
     Adds ``top_kind`` (array, object or scalar; null if the text is not JSON), an array's ``elements`` and an
-    object's ``members``. Spark would reject a whole file for one repeated key, so the session is told to keep a
-    key's last value instead, as most JSON parsers do.
+    object's ``members``.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("text")
     opening = F.substring(text, 1, 1)
     parsed = payloads.withColumns(
-        {
-            "elements": F.when(opening == "[", parse_whole(text, "array<variant>")),
-            "members": F.when(opening == "{", parse_whole(text, "map<string,variant>")),
-        }
+        {"elements": F.when(opening == "[", parse_list(text)), "members": F.when(opening == "{", parse_object(text))}
     )
     top_kind = (
         F.when(F.isnotnull("elements"), "array")
         .when(F.isnotnull("members"), "object")
-        .when(~opening.isin("[", "{") & parse_whole(text, "variant").isNotNull(), "scalar")
+        .when(~opening.isin("[", "{") & (parse_whole(text, "string").isNotNull() | (text == "null")), "scalar")
     )
     return parsed.withColumn("top_kind", top_kind)
 
@@ -66,7 +68,7 @@ def salvage_embedded_arrays(documents: DataFrame) -> DataFrame:
     embedded = F.when(~is_whole, F.regexp_extract("text", _FIRST_TO_LAST_BRACKET, 1))
     return (
         documents.withColumn("embedded", embedded)
-        .withColumn("salvaged", parse_whole(F.col("embedded"), "array<variant>"))
+        .withColumn("salvaged", parse_list(F.col("embedded")))
         .withColumns(
             {
                 "parsed_as": F.when(is_whole, "whole").when(is_salvaged, "salvaged").otherwise("none"),
@@ -80,11 +82,10 @@ def salvage_embedded_arrays(documents: DataFrame) -> DataFrame:
 
 def unwrap_record_lists(documents: DataFrame) -> DataFrame:
     """Add ``records``: the parsed array, or an object's first direct array value, whose key is ``list_key``."""
+    parsed = F.coalesce("elements", parse_list(F.col("wrapped.rest"), parse_member))
     return (
-        documents.withColumn("wrapped", first_list_member(F.col("members")))
-        .withColumns(
-            {"list_key": F.col("wrapped.key"), "records": F.coalesce("elements", as_list(F.col("wrapped.value")))}
-        )
+        documents.withColumn("wrapped", first_list_member(F.col("text"), F.col("members")))
+        .withColumns({"list_key": F.col("wrapped.key"), "records": list_elements(parsed)})
         .drop("elements", "members", "wrapped")
     )
 
@@ -101,11 +102,10 @@ def classify_payloads(documents: DataFrame) -> DataFrame:
     return with_columns_once(documents, status=status)
 
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """One row per download, with its ticker, status, record list and the way it was parsed."""
+def parse_documents(files: DataFrame) -> DataFrame:
+    """Give each file, whatever its name, its status, its record list and the way it was parsed."""
     return (
-        files.transform(list_downloads)
-        .transform(read_payload_text)
+        files.transform(read_payload_text)
         .transform(parse_payloads)
         .transform(salvage_embedded_arrays)
         .transform(unwrap_record_lists)
@@ -114,6 +114,11 @@ def read_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def read_documents(files: DataFrame) -> DataFrame:
+    """The parsed downloads among ``files``, each with the ticker that it is named after."""
+    return parse_documents(list_downloads(files))
+
+
 def explode_records(documents: DataFrame) -> DataFrame:
     """One row per list element: its ``position`` from 0, and the element itself as the variant ``record``.
 

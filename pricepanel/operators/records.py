@@ -72,24 +72,23 @@ def coerce_values(bars: DataFrame) -> DataFrame:
     return bars.withColumns(prices | volumes)
 
 
+def records_in(documents: DataFrame) -> DataFrame:
+    """Every list element of parsed files, validated and typed, beside the facts about its file."""
+    return coerce_values(validate_records(project_canonical_bars(explode_records(documents))))
+
+
 def read_records(files: DataFrame) -> DataFrame:
-    """Every list element of every download, validated and typed, beside the facts about its file.
+    """The :func:`records_in` all downloads.
 
     The manifest, the bars and the ingest reports are all cut from this table. Spark computes only the columns that
     each of them uses.
     """
-    return (
-        read_documents(files)
-        .transform(explode_records)
-        .transform(project_canonical_bars)
-        .transform(validate_records)
-        .transform(coerce_values)
-    )
+    return records_in(read_documents(files))
 
 
 def without_json(records: DataFrame) -> DataFrame:
-    """The compact part of :func:`read_records` that is worth keeping for both the manifest and the bars."""
-    return records.select("relative_path", "filesize_bytes", "status", "position", "reason", *BAR_COLUMNS)
+    """The compact part of :func:`read_records` that is worth keeping for the manifest, the bars and their reports."""
+    return records.select("relative_path", "filesize_bytes", "status", "parsed_as", "position", "reason", *BAR_COLUMNS)
 
 
 def gives_bar() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricepanel.operators import ingest_reports, payloads, records
 from pricepanel.operators.manifest import build_manifest
 from pricepanel.plans import ingest, ingest_sql, ingest_steps
-from tests.support import assert_matches_sql, assert_same_rows, download, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, download, rows_of, table, write_tables
 
 NEW_YEAR_MS, NEW_YEAR = 1704067200000, date(2024, 1, 1)
 R = f'{{"tradeDate":{NEW_YEAR_MS},"close":10}}'
@@ -152,6 +152,25 @@ def test_a_long_download_is_read_to_its_end(spark):
     assert_same_rows(totals, [(ticker, 150_000, 150_000.0) for ticker in "012"])
 
 
+def test_a_wrapped_list_may_be_larger_than_any_variant(spark):
+    record = json.dumps({"d": NEW_YEAR_MS, "v": 1, "note": "x" * 100_000})
+    content = F.concat(F.lit('{"series":['), F.repeat(F.lit(f"{record},"), "id"), F.lit(f'{record}],"tags":[]}}'))
+    files = spark.range(1399, 1400).select(F.lit("A.json"), F.lit(0), content.cast("binary"))
+    parsed = records.read_records(files.toDF("relative_path", "filesize_bytes", "content"))
+    assert_same_rows(parsed.groupBy("status").sum("close"), [("has_data", 1400.0)])
+
+
+def test_brackets_in_strings_and_repeated_keys_need_no_session_setting(spark):
+    twice = '{"d":1,"v":1,"v":"2.5","x":{"a":1,"a":2},"close":null}'
+    contents = [f'[{twice},"{{}}",null,[{twice}]]', f"<p>[{twice}]</p>", f'{{"s":[{twice}],"t":[1]}}']
+    contents += [r'{"a[":"[1]","\u005b":{"b":[[]]},"c":"\u005B\"[","k \"[":[0],"k \"[":[{"d":1,"v":2.5}]}']
+    settings, files = spark.conf.getAll, numbered_downloads(spark, contents)
+    assert_same_rows(records.normalize_prices(files).select("ticker", "close"), zip("0123", [2.5] * 4))
+    shapes = [(None, 1, 3), (None, 1, 0), ("s", 1, 0), ('k "[', 1, 0)]
+    assert_same_rows(ingest_reports.payload_parse_report(files).select("list_key", "objects", "others"), shapes)
+    assert spark.conf.getAll == settings
+
+
 def test_a_wrapper_with_very_many_or_very_long_members(spark):
     wrappers = [{f"day {n}": [n] for n in range(50_000)}, {"note": "x" * 21_000_000, "series": []}]
     report = ingest_reports.payload_parse_report(numbered_downloads(spark, map(json.dumps, wrappers)))
@@ -177,3 +196,13 @@ def test_census_counts_a_repeated_key_once_with_its_last_type(spark):
 )
 def test_raw_closes_can_be_inspected_before_coercion(spark, awkward_dir, query, column):
     assert {"n/a", "true", "7.5", "0", "10", None} <= {row[column] for row in query(spark, awkward_dir).collect()}
+
+
+def test_every_raw_key_is_projected_to_its_own_column(spark, tmp_path):
+    full = {"open": 1, "high": "2", "low": 3.5, "close": "n/a", "turnover": 5, "shareVolume": 6, "tradeVolume": 7}
+    content = json.dumps([full | {"tradeDate": 8, "v": 9, "other": 10}, {"date": "11", "v": 12}])
+    projected = ingest_steps.project_canonical_bars(
+        spark, write_tables(tmp_path, raw_files=[download("A.json", content)])
+    )
+    expected = [("8", "1", "2", "3.5", "n/a", "5", "6", "7"), ('"11"', None, None, None, "12", None, None, None)]
+    assert_same_rows(projected, [("A.json", place, "A", *values) for place, values in enumerate(expected)])
