@@ -24,10 +24,14 @@ _ROC_DIGITS = 5
 
 @dataclass(frozen=True)
 class HeldOutReport(Saveable):
-    """The held-out ``moves`` and the area under their ROC curve, which is None unless they go both ways."""
+    """The held-out ``moves`` and the area under their ROC curve, which is None unless they go both ways.
+
+    No ``training_moves`` means that there was nothing to learn from.
+    """
 
     moves: int
     area_under_roc: float | None
+    training_moves: int
 
 
 def _squashed(change: Column, typical: float) -> Column:
@@ -69,7 +73,7 @@ def score_moves(moves: DataFrame, model: LinearScore) -> DataFrame:
     return moves.select("ticker", "trade_date", "went_up", (1 / (1 + F.exp(-model.column()))).alias("prob_up"))
 
 
-def evaluate(scored: DataFrame) -> HeldOutReport:
+def evaluate(scored: DataFrame, training_moves: int) -> HeldOutReport:
     """The chance that a random rise was given a higher probability than a random fall."""
     ups, downs = F.col("ups"), F.col("downs")
     levels = scored.groupBy(F.floor(F.col("prob_up") * 10**_ROC_DIGITS).alias("level")).agg(
@@ -77,13 +81,13 @@ def evaluate(scored: DataFrame) -> HeldOutReport:
     )
     ranked = levels.withColumn("downs_beaten", F.sum(downs).over(Window.orderBy("level")) - downs / 2)
     area = F.try_divide(F.sum(ups * F.col("downs_beaten")), F.sum(ups) * F.sum(downs))
-    return HeldOutReport(*ranked.agg(F.zeroifnull(F.sum(ups + downs)).cast("bigint"), area).first())
+    return HeldOutReport(*ranked.agg(F.zeroifnull(F.sum(ups + downs)).cast("bigint"), area).first(), training_moves)
 
 
 def train_and_score(panel: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Train on the moves before ``cutoff`` and score the others. Writes ``model.json`` and ``report.json``.
 
-    Without both rises and falls to learn from, every probability is one half.
+    Without both rises and falls to learn from, every probability is one half, and the report says so.
     """
     spark = panel.sparkSession
     is_past, went_up = F.col("trade_date") < cutoff, F.col("went_up")
@@ -94,7 +98,7 @@ def train_and_score(panel: DataFrame, cutoff: date, model_dir: str) -> DataFrame
     model.save(spark, f"{model_dir}/model.json")
 
     scored = score_moves(moves.filter(~is_past), model)
-    report = evaluate(scored)
+    report = evaluate(scored, sum(past.values()) if model.weights else 0)
     report.save(spark, f"{model_dir}/report.json")
     logger.info("Next-move model in %s: %s", model_dir, report)
     return scored

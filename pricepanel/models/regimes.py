@@ -21,11 +21,17 @@ _TOLERANCE = 1e-6
 
 
 def market_days(panel: DataFrame) -> DataFrame:
-    """Per date: the ``tickers`` with a return, their mean ``market_return``, and their ``mean_move`` up or down."""
+    """Per date: the ``tickers`` with a return, their mean ``market_return``, and two means of the clipped returns.
+
+    ``clipped_return`` is what the model sees, and ``mean_move`` is the size of the moves up or down.
+    """
     clipped = F.greatest(F.least("log_return", F.lit(MAX_RETURN)), F.lit(-MAX_RETURN))
     by_date = day_returns(panel).groupBy("trade_date")
     return by_date.agg(
-        F.count("*").alias("tickers"), F.avg(clipped).alias("market_return"), F.avg(F.abs(clipped)).alias("mean_move")
+        F.count("*").alias("tickers"),
+        F.avg("log_return").alias("market_return"),
+        F.avg(clipped).alias("clipped_return"),
+        F.avg(F.abs(clipped)).alias("mean_move"),
     )
 
 
@@ -56,7 +62,7 @@ def _forward_backward(evidence: np.ndarray, transition: np.ndarray) -> tuple[np.
 
 def _turbulence(days: pa.Table) -> np.ndarray:
     """Fit the model by Baum-Welch, and give each date's probability of the state with the larger variance."""
-    tickers, returns = days["tickers"].to_numpy(), days["market_return"].to_numpy()
+    tickers, returns = days["tickers"].to_numpy(), days["clipped_return"].to_numpy()
     if len(np.unique(returns)) < 2:
         return np.zeros(len(returns))
     trust = np.minimum(tickers / np.median(tickers), 1) ** 2

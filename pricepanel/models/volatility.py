@@ -20,17 +20,20 @@ FEATURES = ("last_level", "usual_level", "last_core", "usual_core")
 
 # A return beyond this is more likely a wrong price or a split, which will not recur; the core volatility clips it.
 _CORE_RETURN = 0.15
-_MIN_TRAINING_MONTHS = 30
-_UNTRAINED = LinearScore(0.0, {"last_core": 0.4, "usual_level": 0.6})
+_REPEAT_LAST_MONTH = LinearScore(0.0, {"last_level": 1.0})
 
 
 @dataclass(frozen=True)
 class HeldOutReport(Saveable):
-    """The mean square of ``ln(forecast / realized)``, for the model and for repeating last month."""
+    """The mean square of ``ln(forecast / realized)``, for the model and for repeating last month.
+
+    No ``training_months`` means that there was nothing to learn from.
+    """
 
     months: int
     model_error: float | None
     repeat_error: float | None
+    training_months: int
 
 
 def month_features(panel: DataFrame, min_returns: int = 10) -> DataFrame:
@@ -71,28 +74,29 @@ def forecast(months: DataFrame, model: LinearScore) -> DataFrame:
     return months.select("ticker", "month", "realized", "previous", F.exp(model.column()).alias("forecast"))
 
 
-def evaluate(forecasts: DataFrame) -> HeldOutReport:
+def evaluate(forecasts: DataFrame, training_months: int) -> HeldOutReport:
     """Compare forecasts, and the previous months, with what was realized."""
     errors = (F.avg(F.log(F.col(guess) / F.col("realized")) ** 2) for guess in ("forecast", "previous"))
-    return HeldOutReport(*forecasts.agg(F.count("realized"), *errors).first())
+    return HeldOutReport(*forecasts.agg(F.count("realized"), *errors).first(), training_months)
 
 
 def train_and_forecast(panel: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Train on the months that end before ``cutoff`` and forecast the others that have a realized volatility.
 
-    Writes ``model.json`` and ``report.json``. With too little history to train on, a fixed blend is used.
+    Writes ``model.json`` and ``report.json``. Without any month to train on, the forecast repeats last month,
+    and the report says so.
     """
     spark = panel.sparkSession
     is_past = F.last_day("month") < cutoff
     months, counts = materialize_counting(month_features(panel).dropna(subset="realized"), "months", past=is_past)
-    model = _UNTRAINED
-    if counts["past"] >= _MIN_TRAINING_MONTHS:
+    model = _REPEAT_LAST_MONTH
+    if counts["past"]:
         ridge = LinearRegression(solver="normal", regParam=0.01)
         model = LinearScore.fit(ridge, months.filter(is_past), FEATURES, F.log("realized"))
     model.save(spark, f"{model_dir}/model.json")
 
     forecasts = forecast(months.filter(~is_past), model)
-    report = evaluate(forecasts)
+    report = evaluate(forecasts, counts["past"])
     report.save(spark, f"{model_dir}/report.json")
     logger.info("Volatility model in %s: %s", model_dir, report)
     return forecasts

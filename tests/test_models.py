@@ -183,3 +183,19 @@ def test_every_bar_gets_a_finite_anomaly_score_and_few_need_review(spark, data_d
     assert_same_rows(scores.select(*panel.columns), panel)
     scored = scores.toPandas()
     assert np.isfinite(scored["anomaly_score"]).all() and 0 < scored["needs_review"].mean() < 0.02
+
+
+@pytest.mark.parametrize("training_months", [0, 1, 10])
+def test_volatility_is_learned_from_however_few_months_there_are(spark, tmp_path, training_months):
+    prices = np.exp(np.cumsum(np.random.default_rng(0).normal(0, np.linspace(0.01, 0.05, 420))))
+    panel = table(spark, "price_bars", closes("A", prices))
+    forecasts = volatility.train_and_forecast(panel, date(2020, 2 + training_months, 1), str(tmp_path)).toPandas()
+    assert volatility.HeldOutReport.load(spark, f"{tmp_path}/report.json").training_months == training_months
+    assert np.allclose(forecasts["forecast"], forecasts["previous"]) == (training_months == 0)
+    weights = LinearScore.load(spark, f"{tmp_path}/model.json").weights
+    assert (weights.get("usual_core", 0) != 0) == (training_months > 1)
+
+
+def test_regimes_publish_the_plain_market_return(spark):
+    (labelled,) = regimes.market_regimes(table(spark, "price_bars", closes("A", [1.0, math.e]))).collect()
+    assert (labelled.market_return, labelled.clipped_return) == (pytest.approx(1), regimes.MAX_RETURN)
