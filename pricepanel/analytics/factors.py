@@ -1,65 +1,15 @@
 """Statistical factors: the few daily series that explain most of what all returns have in common."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
-from pricepanel.analytics.matrices import MarketSeries, as_lists, stacked, unit_matrix
-from pricepanel.storage.scratch import materialize
-
-# A date-by-date matrix of this size, about sixteen years of sessions, takes 128 MiB.
-MAX_GRAM_DATES = 4096
+from pricepanel.analytics.matrices import MarketSeries, unit_matrix
 
-_GRAM_ROWS = "place bigint, products array<double>"
 _FACTORS = "factor int, trade_date date, score double, explained double"
 
 
-def _as_gram_rows(places: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
-    lengths = np.full(len(places), products.shape[1])
-    return pa.record_batch({"place": places, "products": as_lists(products.ravel(), lengths)})
-
-
-def _task_gram(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((len(calendar), len(calendar)))
-    for batch in batches:
-        tickers = unit_matrix(batch, calendar)
-        gram += tickers.T @ tickers
-    yield _as_gram_rows(np.arange(len(calendar)), gram)
-
-
-def _add_gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for place, products in zip(batch["place"].to_pylist(), stacked(batch["products"])):
-            totals[place] = totals.get(place, 0) + products
-    if totals:
-        yield _as_gram_rows(np.array(list(totals)), np.array(list(totals.values())))
-
-
-def _decompose_gram(market: MarketSeries, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the executors add up the date-by-date Gram matrix, whose size does not depend on the tickers."""
-    partial_sums = market.series.mapInArrow(partial(_task_gram, market.calendar), _GRAM_ROWS)
-    gram = partial_sums.repartition("place").mapInArrow(_add_gram_rows, _GRAM_ROWS).toArrow().sort_by("place")
-    strengths, scores = np.linalg.eigh(stacked(gram["products"]))
-    return strengths[::-1][:count], scores.T[::-1][:count]
-
-
-def _decompose_iteratively(market: MarketSeries, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Many passes but no square matrix: MLlib's distributed Lanczos iteration, for very long calendars."""
-    vectors = materialize(market.unit_vectors(), "vectors").select(array_to_vector("vector").alias("vector"))
-    decomposition = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeSVD(count)
-    return decomposition.s.toArray() ** 2, decomposition.V.toArray().T
-
-
-def principal_factors(
-    panel: DataFrame, count: int = 3, min_returns: int = 100, max_gram_dates: int = MAX_GRAM_DATES
-) -> DataFrame:
+def principal_factors(panel: DataFrame, count: int = 3, min_returns: int = 100) -> DataFrame:
     """The leading singular vectors, over dates, of the tickers' centred and normalized log returns.
 
     Each factor has length 1 and its largest entry is positive. ``explained`` is its share of the total variance.
@@ -68,8 +18,8 @@ def principal_factors(
     if market.tickers == 0:
         return panel.sparkSession.createDataFrame([], _FACTORS)
     dates = len(market.calendar)
-    decompose = _decompose_gram if dates <= max_gram_dates else _decompose_iteratively
-    strengths, scores = decompose(market, count)
+    strengths, scores = np.linalg.eigh(market.gram(unit_matrix))
+    strengths, scores = strengths[::-1][:count], scores.T[::-1][:count]
 
     real = np.flatnonzero(strengths > 1e-12 * strengths[0])
     signs = np.sign(scores[real, np.abs(scores[real]).argmax(axis=1)])

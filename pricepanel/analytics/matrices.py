@@ -1,6 +1,6 @@
 """Return series as matrices, with a row per ticker and a column per date, for linear algebra inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pricepanel.operators.series import return_vectors
 from pricepanel.storage.scratch import materialize_counting
 
+RowsOf = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+
+_GRAM_ROWS = "place bigint, products array<double>"
+
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists, one list after the other."""
@@ -62,6 +66,26 @@ def _unit_vectors(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch({"ticker": batch["ticker"], "vector": vectors})
 
 
+def _as_gram_rows(places: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
+    lengths = np.full(len(places), products.shape[1])
+    return pa.record_batch({"place": places, "products": as_lists(products.ravel(), lengths)})
+
+
+def _task_gram(rows_of: RowsOf, calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gram = sum(rows.T @ rows for rows in (rows_of(batch, calendar) for batch in batches))
+    if isinstance(gram, np.ndarray):
+        yield _as_gram_rows(np.arange(len(gram)), gram)
+
+
+def _add_gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for place, products in zip(batch["place"].to_pylist(), stacked(batch["products"])):
+            totals[place] = totals.get(place, 0) + products
+    if totals:
+        yield _as_gram_rows(np.array(list(totals)), np.array(list(totals.values())))
+
+
 @dataclass(frozen=True)
 class MarketSeries:
     """Stored return ``series``, the number of their ``tickers``, and the ``calendar`` of all their days."""
@@ -81,3 +105,12 @@ class MarketSeries:
     def unit_vectors(self) -> DataFrame:
         """Each ``ticker`` with its row of the :func:`unit_matrix` as ``vector``."""
         return self.series.mapInArrow(partial(_unit_vectors, self.calendar), "ticker string, vector array<double>")
+
+    def gram(self, rows_of: RowsOf) -> np.ndarray:
+        """``M.T @ M`` for the matrix whose rows ``rows_of(batch, calendar)`` gives, added up by the executors.
+
+        It has a row and a column per date, so its size does not depend on the tickers.
+        """
+        partial_sums = self.series.mapInArrow(partial(_task_gram, rows_of, self.calendar), _GRAM_ROWS)
+        gram = partial_sums.repartition("place").mapInArrow(_add_gram_rows, _GRAM_ROWS).toArrow()
+        return stacked(gram.sort_by("place")["products"])

@@ -1,157 +1,161 @@
-"""The most similar return series across the whole market, found with an inverted-file index.
+"""The most similar return series across the whole market, by neighbour descent (Dong, Charikar and Li, 2011).
 
-K-means sorts the tickers into cells. Each ticker then visits the cells that suit it best, and is compared only with
-their members. How many visits that takes depends on how clustered the market is, so it is not guessed: a fixed-size
-sample is searched exactly, and every ticker makes as many visits as that sample needs for the wanted recall.
+Tickers first meet in small groups: by chance, and by a date on which they all moved most. From then on, each meets the
+neighbours of its neighbours, until a pass improves almost nothing. A ticker's list grows with the logarithm of the
+market, so the share of all pairs that is compared falls as the market grows.
+
+The search runs on sketches of one byte per date. Only the final candidates get exact cosines.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.analytics.matrices import MarketSeries, as_lists, best_columns, stacked
+from pricepanel.analytics.matrices import MarketSeries, as_lists, stacked
 from pricepanel.operators.series import whole_series
-from pricepanel.session import shuffle_partitions
-from pricepanel.storage.scratch import materialize
-
-# These two bound what is sent to every task: one vector per cell and per sampled ticker.
-MAX_CELLS = 4096
-CALIBRATION_TICKERS = 200
-# A task compares about this many members of a cell with as many visitors; busier cells are split both ways.
-SHARD_TICKERS = 2048
-
-_MATCHES = "ticker string, peer string, similarity double, cell int"
-_SHARD_KEY = ("cell", "member_shard", "visitor_shard")
-
-
-class _Cells(NamedTuple):
-    """Each cell's centre and number of members."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-
-    def routes(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """For each vector, the cell numbers from the nearest centre to the farthest."""
-        return np.argsort((self.centres**2).sum(axis=1) - 2 * stacked(vectors) @ self.centres.T, axis=1, kind="stable")
-
-
-def _sort_into_cells(vectors: DataFrame, tickers: int) -> tuple[DataFrame, _Cells]:
-    """The vectors with the ``cell`` of which each is a member. A few steps of k-means are good enough."""
-    wanted = min(max(2, math.isqrt(tickers) // 2), MAX_CELLS)
-    points = vectors.withColumn("features", array_to_vector("vector"))
-    # MLlib's block solver fails if it starts from fewer distinct points than there are cells.
-    model = KMeans(predictionCol="cell", k=wanted, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    return model.transform(points).drop("features"), _Cells(centres, sizes)
-
-
-def _best_matches(visitors: pa.Table, members: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """Each visitor's ``count`` most similar members other than itself, and the cell of each of those."""
-    similarity = np.empty((len(visitors), len(members)))
-    if similarity.size:
-        np.matmul(stacked(visitors["vector"]), stacked(members["vector"]).T, out=similarity)
-    own_place = pc.index_in(visitors["ticker"], members["ticker"]).fill_null(-1).to_numpy()
-    similarity[own_place >= 0, own_place[own_place >= 0]] = np.nan
-    rows, columns = best_columns(similarity, count)
-    return pa.table(
-        {
-            "ticker": visitors["ticker"].take(rows).cast(pa.string()),
-            "peer": members["ticker"].take(columns).cast(pa.string()),
-            "similarity": similarity[rows, columns],
-            "cell": members["cell"].take(columns),
-        }
+from pricepanel.storage.scratch import materialize, materialize_counting
+
+_FIRST_GROUP_SIZE = 32
+_PEAK_DRAWS, _CHANCE_DRAWS = 4, 2
+_GROUP = ["host", "table"]
+
+
+class PeerSearch(NamedTuple):
+    """The peers that were found, and how many comparisons that took, repeated ones included."""
+
+    peers: DataFrame
+    comparisons: int
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a ``sketch`` of signed bytes, and ``peaks``: signed dates, drawn so that like vectors get like ones."""
+    for batch in batches:
+        vectors = stacked(batch["vector"])
+        sketches = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+        luck = np.random.default_rng(0).exponential(size=(_PEAK_DRAWS, vectors.shape[1])) ** -0.25
+        dates = np.column_stack([(np.abs(vectors) * draw).argmax(axis=1) for draw in luck])
+        peaks = 2 * dates + (np.take_along_axis(vectors, dates, axis=1) > 0)
+        batch = batch.append_column("sketch", pa.array(map(bytes, sketches), pa.binary()))
+        yield batch.append_column("peaks", as_lists(peaks.ravel(), np.full(len(peaks), _PEAK_DRAWS)))
+
+
+def _compare(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each group of ``guests``, compare the new ones with all, and give each one's best above its ``floor``."""
+    for batch in batches:
+        tickers, sketches, floors, is_new = batch["guests"].flatten().flatten()
+        sketches, floors, is_new = (column.to_numpy(zero_copy_only=False) for column in (sketches, floors, is_new))
+        found = []
+        for first, end in pairwise([0, *np.cumsum(batch["guests"].value_lengths())]):
+            vectors = np.frombuffer(b"".join(sketches[first:end]), np.int8).reshape(end - first, -1).astype(float)
+            lengths, new = np.linalg.norm(vectors, axis=1), is_new[first:end]
+            similarity = np.full((end - first, end - first), -np.inf)
+            similarity[new] = vectors[new] @ vectors.T / np.outer(lengths[new], lengths)
+            similarity = np.maximum(similarity, similarity.T)
+            np.fill_diagonal(similarity, -np.inf)
+            best = np.argsort(-similarity, axis=1, kind="stable")[:, :size]
+            rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > floors[first:end, None])
+            found.append((first + rows, first + best[rows, places], similarity[rows, best[rows, places]]))
+        seekers, peers, similarities = map(np.concatenate, zip(*found))
+        yield pa.record_batch(
+            {"ticker": tickers.take(seekers), "peer": tickers.take(peers), "similarity": similarities}
+        )
+
+
+def _first_groups(vectors: DataFrame) -> DataFrame:
+    """Seat the tickers by each peak, and by chance. A crowded peak gets several tables."""
+    by_chance = F.array_repeat(F.lit(-1), _CHANCE_DRAWS)
+    drawn = vectors.select("ticker", F.posexplode(F.concat("peaks", by_chance)).alias("draw", "peak"))
+    # At most two rows per date and draw.
+    crowds = F.broadcast(drawn.groupBy("draw", "peak").count())
+    table = F.pmod(F.xxhash64("draw", "ticker"), F.greatest(F.floor(F.col("count") / _FIRST_GROUP_SIZE), F.lit(1)))
+    return drawn.join(crowds, ["draw", "peak"]).select(
+        F.concat_ws(" ", "draw", "peak").alias("host"), table.alias("table"), "ticker", F.lit(True).alias("is_new")
     )
 
 
+def _neighbour_groups(links: DataFrame, size: int) -> DataFrame:
+    """Seat each ticker's neighbours with those who have it as theirs. A popular ticker gets several tables."""
+    admirers = links.select(F.col("peer").alias("host"), "ticker", "is_new")
+    tables = materialize(admirers.groupBy("host").agg(F.ceil(F.count("*") / size).alias("tables")), "popularity")
+    neighbours = links.select(F.col("ticker").alias("host"), F.col("peer").alias("ticker"), "is_new")
+    at_one = admirers.join(tables, "host").withColumn("table", F.pmod(F.xxhash64("ticker"), "tables"))
+    at_all = neighbours.join(tables, "host").withColumn("table", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)))
+    seats = at_one.unionByName(at_all).repartition(*_GROUP)
+    return seats.groupBy(*_GROUP, "ticker").agg(F.bool_or("is_new").alias("is_new"))
+
+
 def _top(matches: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(whole_series().orderBy(F.desc("similarity"), "peer"))
     return matches.withColumn("rank", rank).filter(F.col("rank") <= count)
 
 
-def _search_exactly(sample: pa.Table, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for members in batches:
-        yield from _best_matches(sample, members, count).to_batches()
-
-
-def _calibrate(members: DataFrame, cells: _Cells, count: int, recall: float) -> tuple[int, np.ndarray]:
-    """The number of visits that finds ``recall`` of a sample's true peers, and the share of it visiting each cell."""
-    sample = members.select("ticker", "vector").orderBy(F.xxhash64("ticker")).limit(CALIBRATION_TICKERS).toArrow()
-    matches = members.mapInArrow(partial(_search_exactly, sample, count), _MATCHES)
-    true_peers = _top(matches, count).select("ticker", "cell").toArrow()
-
-    routes = cells.routes(sample["vector"])
-    seekers = pc.index_in(true_peers["ticker"], sample["ticker"]).to_numpy()
-    visits_needed = np.argsort(routes, axis=1)[seekers, true_peers["cell"].to_numpy()] + 1
-    visits = int(np.quantile(visits_needed, recall, method="higher"))
-    return visits, np.bincount(routes[:, :visits].ravel(), minlength=len(cells.sizes)) / len(sample)
+def _meet(seats: DataFrame, vectors: DataFrame, links: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Each ticker's ``size`` best links after the groups with a new guest have met, and the number of comparisons."""
+    seats = seats.withColumn("newcomers", F.count_if("is_new").over(Window.partitionBy(*_GROUP)))
+    seats, counts = materialize_counting(seats.filter(F.col("newcomers") > 0), "seats", pairs=F.col("newcomers"))
+    floors = links.filter(F.col("rank") == size).select("ticker", F.col("similarity").alias("floor"))
+    guests = vectors.select("ticker", "sketch").join(floors, "ticker", "left").fillna({"floor": -2.0})
+    matches = (
+        seats.join(materialize(guests, "guests"), "ticker")
+        .groupBy(*_GROUP)
+        .agg(F.sort_array(F.collect_list(F.struct("ticker", "sketch", "floor", "is_new"))).alias("guests"))
+        .select("guests")
+        .mapInArrow(partial(_compare, size), "ticker string, peer string, similarity double")
+    )
+    merged = (
+        matches.unionByName(links.drop("is_new"), allowMissingColumns=True)
+        .groupBy("ticker", "peer")
+        .agg(F.max("similarity").alias("similarity"), (F.count("rank") == 0).alias("is_new"))
+    )
+    return _top(merged, size), counts["pairs"]
 
 
-def _send_visitors(vectors: DataFrame, cells: _Cells, visits: int, count: int) -> DataFrame:
-    """Copy each vector to its ``visits`` best cells, and to more if those hold fewer than ``count`` other tickers."""
+def _with_exact_similarity(links: DataFrame, vectors: DataFrame) -> DataFrame:
+    @F.arrow_udf("double")
+    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", stacked(own), stacked(other)))
 
-    @F.arrow_udf("array<int>")
-    def visited_cells(batch: pa.Array) -> pa.Array:
-        routes = cells.routes(batch)
-        met_before = np.cumsum(cells.sizes[routes], axis=1) - cells.sizes[routes]
-        is_visited = (np.arange(len(cells.sizes)) < visits) | (met_before <= count)
-        return as_lists(routes[is_visited].astype(np.int32), is_visited.sum(axis=1))
+    others = vectors.select(F.col("ticker").alias("peer"), F.col("vector").alias("other"))
+    pairs = links.select("ticker", "peer").join(others, "peer").join(vectors, "ticker")
+    return pairs.select("ticker", "peer", cosine("vector", "other").alias("similarity"))
 
-    return vectors.withColumn("cell", F.explode(visited_cells("vector")))
 
+def search_peers(vectors: DataFrame, count: int, tolerance: float = 0.03) -> PeerSearch:
+    """The ``count`` nearest peers of each ``ticker`` by its unit ``vector``.
 
-def _in_shards(rows: DataFrame, shards_per_cell: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row into one of its cell's ``own`` shards, and copy it to all of the ``other`` side's."""
-    return (
-        rows.join(F.broadcast(shards_per_cell), "cell")
-        .withColumn(f"{own}_shard", F.pmod(F.xxhash64("ticker"), F.col(f"{own}_shards")))
-        .withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
-        .select(*_SHARD_KEY, F.lit(own).alias("role"), "ticker", "vector")
+    The search ends when a pass replaces no more than the share ``tolerance`` of them.
+    """
+    spark = vectors.sparkSession
+    singles = vectors.select("ticker", F.col("vector").cast("array<float>"))
+    sketched = singles.mapInArrow(_sketch, "ticker string, vector array<float>, sketch binary, peaks array<bigint>")
+    vectors, market = materialize_counting(sketched, "vectors", tickers=F.lit(True))
+    size = count + max(4, round(2 * math.log2(market["tickers"] + 1)) - 14)
+
+    links = spark.createDataFrame([], "ticker string, peer string, similarity double, is_new boolean, rank int").limit(
+        0
     )
-
-
-def nearest_peers(
-    panel: DataFrame, count: int = 5, recall: float = 0.92, min_returns: int = 100, shard_tickers: int = SHARD_TICKERS
-) -> DataFrame:
+    seats, comparisons = _first_groups(vectors), 0
+    while True:
+        improved, pairs = _meet(seats, vectors, links, size)
+        links, counts = materialize_counting(improved, "links", replaced=F.col("is_new") & (F.col("rank") <= count))
+        comparisons += pairs
+        if counts["replaced"] <= tolerance * count * market["tickers"]:
+            break
+        seats = _neighbour_groups(links, size)
+    peers = _top(_with_exact_similarity(links.filter(F.col("rank") <= count + 3), vectors), count)
+    return PeerSearch(peers.select("ticker", "rank", "peer", "similarity"), comparisons)
+
+
+def nearest_peers(panel: DataFrame, count: int = 5, min_returns: int = 100) -> DataFrame:
     """Each ticker's ``count`` most similar tickers by the cosine of their centred log returns.
 
-    Similarities are exact to single precision, and about the share ``recall`` of the true nearest peers is found.
+    Similarities are exact to single precision, and about nine in ten of the true nearest peers are found.
     """
-    spark = panel.sparkSession
-    market = MarketSeries.of(panel, min_returns)
-    if market.tickers < 2:
-        return spark.createDataFrame([], "ticker string, rank int, peer string, similarity double")
-    vectors = materialize(market.unit_vectors().withColumn("vector", F.col("vector").cast("array<float>")), "vectors")
-
-    members, cells = _sort_into_cells(vectors, market.tickers)
-    visits, popularity = _calibrate(members, cells, count, recall)
-    visitors = _send_visitors(vectors, cells, visits, count)
-
-    shard_counts = {
-        "cell": np.arange(len(cells.sizes), dtype=np.int32),
-        "member_shards": cells.sizes // shard_tickers + 1,
-        "visitor_shards": (popularity * market.tickers).astype(np.int64) // shard_tickers + 1,
-    }
-    shards_per_cell = spark.createDataFrame(pa.table(shard_counts))
-
-    def search(shard: pa.Table) -> pa.Table:
-        is_member = pc.equal(shard["role"], "member")
-        return _best_matches(shard.filter(pc.invert(is_member)), shard.filter(is_member).sort_by("ticker"), count)
-
-    matches = (
-        _in_shards(members, shards_per_cell, "member", "visitor")
-        .union(_in_shards(visitors, shards_per_cell, "visitor", "member"))
-        .repartition(shuffle_partitions(spark), *_SHARD_KEY)
-        .groupBy(*_SHARD_KEY)
-        .applyInArrow(search, _MATCHES)
-    )
-    return _top(matches, count).select("ticker", "rank", "peer", "similarity")
+    return search_peers(MarketSeries.of(panel, min_returns).unit_vectors(), count).peers

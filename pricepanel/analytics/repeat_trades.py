@@ -1,109 +1,65 @@
 """A repeat-sales index, after Bailey, Muth and Nourse (1963), for a market in which many tickers trade rarely.
 
 Each return says how far the market moved between its two dates. The index is the series of levels that fits all of
-these best, with longer intervals trusted less. Spark reduces the returns to one link per pair of dates, and conjugate
-gradients solve the normal equations, which have one unknown per date.
+these best, with longer intervals trusted less. The executors sum the normal equations, which have one unknown per date
+and one term per linked pair of dates. Their size thus depends only on the calendar, and they are solved in one place.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.graphs import connected_components, smallest_connected
+from pricepanel.operators.graphs import smallest_connected
 from pricepanel.operators.series import day_returns
-from pricepanel.storage.scratch import materialize_counting
-
-# Up to this many links (64 MB; every pair of dates in eleven years of sessions) are iterated over in memory.
-MAX_LOCAL_LINKS = 4_000_000
 
 _TOLERANCE = 1e-14
+_STEPS_PER_DATE = 20
 
 
-class _LinkGraph(NamedTuple):
-    """``pull`` applies the graph's weighted Laplacian to levels; ``connected`` marks the first date's component."""
-
-    pull: Callable[[np.ndarray], np.ndarray]
-    connected: np.ndarray
-
-
-def _sum_per_day(links: DataFrame, **values: tuple[Column, Column]) -> pa.Table:
-    """Sums in ``day`` order. Of each pair of values, a link adds the first to its start and the second to its end."""
-    ends = (
-        F.struct(F.col(day).alias("day"), *(pair[side].alias(name) for name, pair in values.items()))
-        for side, day in enumerate("ab")
-    )
-    sums = [F.sum(name).alias(name) for name in values]
-    return links.select(F.inline(F.array(*ends))).groupBy("day").agg(*sums).toArrow().sort_by("day")
-
-
-def _graph_in_memory(links: DataFrame, days: np.ndarray) -> _LinkGraph:
-    table = links.select("a", "b", "weight").toArrow().sort_by([("a", "ascending"), ("b", "ascending")])
-    a, b = (np.searchsorted(days, table[end].to_numpy()) for end in "ab")
-    weight = table["weight"].to_numpy()
-
-    def pull(levels: np.ndarray) -> np.ndarray:
-        flow = weight * (levels[b] - levels[a])
-        return np.bincount(b, flow, len(days)) - np.bincount(a, flow, len(days))
-
-    return _LinkGraph(pull, smallest_connected(len(days), a, b) == 0)
-
-
-def _graph_on_cluster(links: DataFrame, days: np.ndarray) -> _LinkGraph:
-    def pull(levels: np.ndarray) -> np.ndarray:
-        one_row_per_date = F.broadcast(links.sparkSession.createDataFrame(pa.table({"day": days, "level": levels})))
-        starts, ends = one_row_per_date.toDF("a", "level_a"), one_row_per_date.toDF("b", "level_b")
-        levelled = links.join(starts, "a").join(ends, "b")
-        flow = F.col("weight") * (F.col("level_b") - F.col("level_a"))
-        return _sum_per_day(levelled, net=(-flow, flow))["net"].to_numpy()
-
-    reached = connected_components(links).filter(F.col("component") == int(days[0])).toArrow()["node"]
-    return _LinkGraph(pull, np.isin(days, [days[0], *reached.to_numpy()]))
+def _solve_levels(
+    a: np.ndarray, b: np.ndarray, weight: np.ndarray, moves: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The log levels of the ``wanted`` dates, relative to the first, given weighted ``moves`` from ``a`` to ``b``.
 
+    This is conjugate gradients, scaled by each date's total weight. While solving, the busiest date is held still: a
+    lone early bar would be a poor anchor.
+    """
+    dates = len(wanted)
+    scale = np.bincount(a, weight, dates) + np.bincount(b, weight, dates)
+    is_free = wanted & (np.arange(dates) != np.argmax(scale * wanted))
 
-def _solve_levels(graph: _LinkGraph, net_returns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log levels whose pull equals ``net_returns``, by conjugate gradients scaled by each date's total weight.
+    def net(flow: np.ndarray) -> np.ndarray:
+        return (np.bincount(b, flow, dates) - np.bincount(a, flow, dates)) * is_free
 
-    Levels are relative to the first date. While solving, the busiest date is held still instead: a lone early bar
-    would be a poor anchor.
-    """
-    is_free = graph.connected & (np.arange(len(weights)) != np.argmax(weights * graph.connected))
-    levels, residual = np.zeros(len(weights)), net_returns * is_free
-    direction = residual / weights
+    levels, residual = np.zeros(dates), net(moves)
+    direction = residual / scale
     error = first_error = residual @ direction
-    while error > _TOLERANCE**2 * first_error:
-        response = graph.pull(direction) * is_free
+    for _ in range(_STEPS_PER_DATE * dates):
+        if not error > _TOLERANCE**2 * first_error:
+            return levels - levels[0]
+        response = net(weight * (direction[b] - direction[a]))
         step = error / (direction @ response)
         levels, residual = levels + step * direction, residual - step * response
-        error, error_before = residual @ (residual / weights), error
-        direction = residual / weights + error / error_before * direction
-    return levels - levels[0]
+        error, error_before = residual @ (residual / scale), error
+        direction = residual / scale + error / error_before * direction
+    raise ArithmeticError("The index levels did not converge")
 
 
-def repeat_trade_index(panel: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
+def repeat_trade_index(panel: DataFrame) -> DataFrame:
     """The index ``level``, from 100, on every date that chains of returns connect to the earliest one."""
     returns = day_returns(panel).withColumns({"a": F.unix_date("prev_date"), "b": F.unix_date("trade_date")})
-    length = F.col("b") - F.col("a")
-    summed = returns.groupBy("a", "b").agg(
-        F.count("*").alias("returns"),
-        (F.count("*") / length).alias("weight"),
-        (F.sum("log_return") / length).alias("weighted_return"),
-    )
-    links, counts = materialize_counting(summed, "date-links", links=F.lit(True))
-    if counts["links"] == 0:
+    summed = returns.groupBy("a", "b").agg(F.count("*"), F.sum("log_return")).toArrow()
+    if not len(summed):
         return panel.sparkSession.createDataFrame([], "trade_date date, level double, returns_ending bigint")
 
-    flow, weight = F.col("weighted_return"), F.col("weight")
-    dates = _sum_per_day(links, net=(-flow, flow), weight=(weight, weight), returns_ending=(F.lit(0), F.col("returns")))
-    days = dates["day"].to_numpy()
-    graph = (_graph_in_memory if counts["links"] <= max_local_links else _graph_on_cluster)(links, days)
-    log_levels = _solve_levels(graph, dates["net"].to_numpy(), dates["weight"].to_numpy())
+    starts, ends, counts, sums = (column.to_numpy() for column in summed.sort_by("b").sort_by("a").columns)
+    days = np.union1d(starts, ends)
+    a, b = np.searchsorted(days, starts), np.searchsorted(days, ends)
+    connected = smallest_connected(len(days), a, b) == 0
     index = {
         "trade_date": days.astype("datetime64[D]"),
-        "level": 100 * np.exp(log_levels),
-        "returns_ending": dates["returns_ending"],
+        "level": 100 * np.exp(_solve_levels(a, b, counts / (ends - starts), sums / (ends - starts), connected)),
+        "returns_ending": np.bincount(b, counts, len(days)).astype(np.int64),
     }
-    return panel.sparkSession.createDataFrame(pa.table(index).filter(graph.connected))
+    return panel.sparkSession.createDataFrame(pa.table(index).filter(connected))

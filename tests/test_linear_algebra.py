@@ -1,7 +1,8 @@
-"""Regressions, factors, indices and peers, against dense NumPy solutions, on each of their execution paths."""
+"""Regressions, factors, indices and peers, against dense NumPy solutions."""
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pricepanel.analytics import factors, nearest, peers, repeat_trades
@@ -43,8 +44,7 @@ def unit_columns(data_dir: str) -> pd.DataFrame:
     return centred / np.linalg.norm(centred, axis=0)
 
 
-@pytest.mark.parametrize("max_gram_dates", [factors.MAX_GRAM_DATES, 0])
-def test_principal_factors_equal_a_dense_decomposition(spark, data_dir, max_gram_dates):
+def test_principal_factors_equal_a_dense_decomposition(spark, data_dir):
     matrix = unit_columns(data_dir)
     vectors, values, _ = np.linalg.svd(matrix, full_matrices=False)
     expected = [
@@ -52,7 +52,7 @@ def test_principal_factors_equal_a_dense_decomposition(spark, data_dir, max_gram
         for n in range(3)
         for on, score in zip(matrix.index, (vectors[:, n] * np.sign(max(vectors[:, n], key=abs))).tolist())
     ]
-    result = factors.principal_factors(load_panel(spark, data_dir), max_gram_dates=max_gram_dates)
+    result = factors.principal_factors(load_panel(spark, data_dir))
     assert_same_rows(result, expected, tolerance=1e-7)
 
 
@@ -78,11 +78,10 @@ def test_repeat_trade_index_equals_weighted_least_squares(spark, data_dir):
     assert index["returns_ending"].tolist() == np.bincount(b[b >= 0]).tolist()
 
 
-@pytest.mark.parametrize("max_local_links", [repeat_trades.MAX_LOCAL_LINKS, 0])
-def test_repeat_trade_index_links_backwards_and_skips_unconnected_dates(spark, max_local_links):
+def test_repeat_trade_index_links_backwards_and_skips_unconnected_dates(spark):
     bars = closes("A", [1.0]) + closes("A", [4.0], 3) + closes("B", [10.0, 20.0], 2)
     bars += closes("APART", [1.0], 1) + closes("APART", [9.0], 5)
-    result = repeat_trades.repeat_trade_index(table(spark, "price_bars", bars), max_local_links)
+    result = repeat_trades.repeat_trade_index(table(spark, "price_bars", bars))
     assert_same_rows(result, [(day(0), 100.0, 0), (day(2), 200.0, 0), (day(3), 400.0, 2)])
 
 
@@ -122,8 +121,20 @@ def test_nearest_peers_are_mostly_the_true_ones(spark, data_dir):
     assert_good_neighbours(estimates.approx_nearest_peers(spark, data_dir), data_dir)
 
 
-def test_sharding_busy_cells_keeps_the_recall(spark, sample_dir):
-    assert_good_neighbours(nearest.nearest_peers(load_panel(spark, sample_dir), shard_tickers=4), sample_dir)
+def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark):
+    shares = []
+    for tickers in 1000, 10_000:
+        random = np.random.default_rng(tickers)
+        industries = random.normal(size=(tickers // 25, 250))[random.integers(tickers // 25, size=tickers)]
+        series = random.normal(size=(tickers, 250)) + 0.7 * industries + 0.3 * random.normal(size=250)
+        vectors = series / np.linalg.norm(series, axis=1, keepdims=True)
+        named = pa.table({"ticker": map(str, range(tickers)), "vector": list(vectors)})
+        search = nearest.search_peers(spark.createDataFrame(named), count=5)
+        found = search.peers.filter("int(ticker) < 500").toPandas()
+        fifth_best = np.sort(vectors[:500] @ vectors.T)[:, -6]
+        assert (found["similarity"] >= fifth_best[found["ticker"].astype(int)] - 1e-6).sum() >= 0.85 * 5 * 500
+        shares.append(search.comparisons / tickers**2)
+    assert shares[1] < shares[0] / 2.5
 
 
 @pytest.mark.parametrize("tickers", ["A", "AB", "ABC", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
