@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.analytics import corporate, cross_section, factors, market, peers, repeat_trades
+from pricepanel.analytics import backtest, corporate, cross_section, factors, market, min_variance, peers, repeat_trades
+from pricepanel.operators.selection import point_in_time_universe
+from pricepanel.plans.settings import COST_RATE, HOUSE_RULES
 from pricepanel.sources.tables import load_panel, load_table
 
 
@@ -64,3 +66,17 @@ def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def principal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three statistical factors that explain most of the common movement of returns."""
     return factors.principal_factors(load_panel(spark, data_dir))
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value of the tickers selected at each month's end, held in equal parts, after trading costs."""
+    panel = load_panel(spark, data_dir)
+    adjusted = corporate.adjusted_returns(panel, load_table(spark, data_dir, "corporate_actions"))
+    prices = adjusted.select("ticker", "trade_date", adjusted["wealth"].alias("price"))
+    universe = point_in_time_universe(panel, HOUSE_RULES.min_rows)
+    return backtest.backtest(prices, universe.filter(universe["include"] == "yes"), COST_RATE)
+
+
+def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-only weights over the whole market with the lowest variance, under a shrunk covariance."""
+    return min_variance.min_variance_portfolio(load_panel(spark, data_dir))

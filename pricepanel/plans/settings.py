@@ -12,6 +12,7 @@ SWEPT_RULES = [
     for thresholds in product((50, 100, 250), (None, date(2017, 1, 1), date(2018, 1, 1)), (0, 365, 730))
 ]
 
+COST_RATE = 0.005
 EXCHANGE_ZONE = "+05:30"
 MAIN_DOWNLOAD_FOLDER = "downloads"
 PREVIEW_TICKER = "QOVAZ.N0000"

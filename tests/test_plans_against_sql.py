@@ -15,6 +15,8 @@ WITHOUT_SQL = {"pricepanel.plans.estimates"} | {
     "repeat_trade_index",
     "factor_premia",
     "principal_factors",
+    "portfolio_backtest",
+    "min_variance_portfolio",
 }
 WITH_SQL = [query for name, query in catalog().items() if not {name, query.__module__} & WITHOUT_SQL]
 
