@@ -1,5 +1,7 @@
 """What companies do to their own price series: splits, dividends, renames and share classes."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +62,12 @@ def adjusted_returns(panel: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def check_splits(panel: DataFrame, actions: DataFrame, min_factor: float = 1.4) -> DataFrame:
+def check_splits(panel: DataFrame, actions: DataFrame, tolerance: float = 1.25, min_factor: float = 1.4) -> DataFrame:
     """Compare the ``announced`` splits with the ``observed`` factor by which the price fell, before adjusting by them.
 
-    A split is ``confirmed`` if adjusting for it makes the day's move smaller, and else ``contradicted``. A day without
-    one is ``unannounced`` if the two closes before it and the two from it on are ``min_factor`` apart, either way.
+    A split is ``confirmed`` if the two are within a factor of ``tolerance`` and adjusting makes the day's move smaller,
+    and else ``contradicted``. A day without one is ``unannounced`` if the two closes before it and the two from it on
+    are ``min_factor`` apart, either way.
     """
     close, announced, observed = F.col("close"), F.col("announced"), F.col("observed")
     earlier, previous, following = (F.lag(close, days).over(in_date_order()) for days in (2, 1, -1))
@@ -77,9 +80,10 @@ def check_splits(panel: DataFrame, actions: DataFrame, min_factor: float = 1.4)
         (previous / close).alias("observed"),
         (earlier.isNotNull() & following.isNotNull() & is_lasting_step).alias("is_step"),
     )
+    remaining_move = F.abs(F.log(observed / announced))
     verdict = (
         F.when(announced == 1, F.when(F.col("is_step"), "unannounced"))
-        .when(F.abs(F.log(observed / announced)) < F.abs(F.log(observed)), "confirmed")
+        .when((remaining_move <= math.log(tolerance)) & (remaining_move < F.abs(F.log(observed))), "confirmed")
         .when(observed.isNotNull(), "contradicted")
     )
     return days.withColumn("verdict", verdict).dropna(subset="verdict").drop("is_step")

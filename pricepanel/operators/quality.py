@@ -1,6 +1,6 @@
 """Finding the faults of the long panel: repeated days, impossible values, gaps, frozen prices and wild returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import positive_or_null
@@ -97,10 +97,15 @@ def return_outliers(panel: DataFrame, min_returns: int = 50, max_score: float =
     return spread.filter(F.abs("score") > max_score).select(*BAR_KEY, "close", "prev_close", "log_return", "score")
 
 
+def repaired_close(tolerance: float = 0.001) -> Column:
+    """The close with its decimal point moved, if that brings it into the bar's own range from outside; else null."""
+    low, high, close = F.col("low"), F.col("high"), F.col("close")
+    repaired = F.try_divide(close, 10 ** F.round(F.log10(positive_or_null(F.try_divide(close, F.sqrt(low * high))))))
+    fits = (repaired != close) & repaired.between(low * (1 - tolerance), high * (1 + tolerance))
+    return F.when((low > 0) & ~close.between(low, high) & fits, repaired)
+
+
 def slipped_decimals(panel: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """The bars whose close is outside their own range but falls inside once its decimal point is moved."""
-    low, high, close, repaired = map(F.col, ("low", "high", "close", "repaired_close"))
-    places = F.round(F.log10(positive_or_null(F.try_divide(close, F.sqrt(low * high)))))
-    candidates = panel.filter((low > 0) & ~close.between(low, high)).withColumn("repaired_close", close / 10**places)
-    slipped = candidates.filter((repaired != close) & repaired.between(low * (1 - tolerance), high * (1 + tolerance)))
-    return slipped.select(*BAR_KEY, low, high, close, repaired)
+    """The bars that have a :func:`repaired_close`."""
+    repaired = repaired_close(tolerance).alias("repaired_close")
+    return panel.select(*BAR_KEY, "low", "high", "close", repaired).filter(F.isnotnull("repaired_close"))

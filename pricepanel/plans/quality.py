@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.analytics import corporate
-from pricepanel.jobs import side_tables
+from pricepanel.jobs import curation, side_tables
 from pricepanel.operators import calendar, quality
 from pricepanel.sources.tables import load_panel, load_table
 from pricepanel.storage.scratch import scratch_path
@@ -53,3 +53,12 @@ def slipped_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the announced splits against the prices, and find lasting price steps that nobody announced."""
     return corporate.check_splits(load_panel(spark, data_dir), load_table(spark, data_dir, "corporate_actions"))
+
+
+def curated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the merged, repaired and split-adjusted panel with one bar per day, and quarantine all other rows."""
+    inputs = (
+        load_table(spark, data_dir, name) for name in ("price_bars", "bar_feed", "trading_days", "corporate_actions")
+    )
+    folder = scratch_path(spark, "curated")
+    return curation.publish_curated_panel(*inputs, f"{folder}/panel", f"{folder}/quarantine").table

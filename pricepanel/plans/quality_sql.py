@@ -1,6 +1,7 @@
 """The results of :mod:`pricepanel.plans.quality`, stated in DuckDB SQL."""
 
-from pricepanel.plans.shared_sql import BAR, DAY_SERIES, REVERSE_TIE_ORDER, VALUES, usable
+from pricepanel.plans.returns_sql import UPSERT_BAR_FEED
+from pricepanel.plans.shared_sql import BAR, DAY_SERIES, REVERSE_TIE_ORDER, VALUES, not_nan, usable
 
 ONE_BAR_PER_DAY = f"""
 SELECT {BAR}, count(*) OVER day AS row_count, count(DISTINCT ({VALUES})) OVER day AS versions
@@ -79,7 +80,36 @@ around AS (
     FROM days)
 SELECT ticker, trade_date, coalesce(amount, 1) AS announced, prev_close / close AS observed,
        CASE WHEN announced = 1 THEN 'unannounced'
-            WHEN abs(ln(observed / announced)) < abs(ln(observed)) THEN 'confirmed' ELSE 'contradicted' END AS verdict
+            WHEN observed BETWEEN 0.8 * announced AND 1.25 * announced
+                 AND abs(ln(observed / announced)) < abs(ln(observed)) THEN 'confirmed'
+            ELSE 'contradicted' END AS verdict
 FROM around LEFT JOIN due USING (ticker, trade_date)
 WHERE announced <> 1 OR len(near) = 4 AND (list_min(near[:2]) / list_max(near[3:]) >= 1.4
                                            OR list_max(near[:2]) / list_min(near[3:]) <= 1 / 1.4)"""
+
+_WITHOUT_NAN = ", ".join(f"{not_nan(name)} AS {name}" for name in ("open", "high", "low", "close", "turnover"))
+
+CURATED_PANEL = f"""
+WITH merged AS (SELECT * REPLACE ({_WITHOUT_NAN}) FROM ({UPSERT_BAR_FEED})),
+shifted AS (
+    SELECT *, [close / 10 ** places FOR places IN range(-9, 10)
+               IF places <> 0 AND close / 10 ** places BETWEEN low * 0.999 AND high * 1.001] AS fitting
+    FROM merged),
+repaired AS (
+    SELECT * REPLACE (coalesce(if(low > 0 AND close NOT BETWEEN low AND high, fitting[1], NULL), close) AS close)
+    FROM shifted),
+priced AS MATERIALIZED (SELECT {BAR} FROM repaired WHERE {usable("close")}),
+late AS ({CLOSED_DAY_BARS.replace("price_bars", "priced")}),
+moved AS (
+    SELECT ticker, coalesce(last_session, trade_date) AS trade_date, {VALUES}
+    FROM priced LEFT JOIN late USING (ticker, trade_date) WHERE coalesce(session_is_free, true)),
+curated AS MATERIALIZED (SELECT {BAR} FROM ({ONE_BAR_PER_DAY.replace("price_bars", "moved")})),
+checked AS MATERIALIZED ({SPLIT_CHECK.replace("price_bars", "curated")}),
+adjusted AS (
+    SELECT curated.*, verdict AS split_status, close / coalesce((
+        SELECT product(announced) FROM checked AS later
+        WHERE later.ticker = curated.ticker AND later.trade_date > curated.trade_date AND verdict = 'confirmed'
+    ), 1) AS adjusted_close
+    FROM curated LEFT JOIN checked USING (ticker, trade_date))
+SELECT *, ln(adjusted_close / lag(adjusted_close) OVER (PARTITION BY ticker ORDER BY trade_date)) AS log_return
+FROM adjusted"""
