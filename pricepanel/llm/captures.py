@@ -45,8 +45,8 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     with a ``part`` above 0, so no row is unbounded.
 
     No record is lost, and identical ones count once. Records whose response is missing form a capture with a null
-    ``response``; those without a link, or whose links form a loop, each form one of their own. Other columns are ignored,
-    and an empty table gives no rows.
+    ``response``; those without a link, or whose links form a loop, each form one of their own. Other columns are
+    ignored, and an empty table gives no rows.
     """
     records = materialize(records.select(*RECORD.names), "warc-records")
     roots = follow_links(materialize(_parents(records), "warc-links")).select(F.col("node").alias("record_id"), "root")
@@ -95,9 +95,9 @@ def metadata_field(name: str) -> Column:
 def resolve_revisits(captures: DataFrame, label: Column) -> DataFrame:
     """For each capture with a response: its ``label``, ``record_type``, and the size and digest of its full payload.
 
-    A revisit takes ``payload_bytes`` and ``payload_digest`` from the response that it refers to, and ``refers_to`` is that
-    capture's label. All three are null if that response is not among the captures. ``n_requests`` and ``n_metadata`` count
-    the records in the capture's row.
+    A revisit takes ``payload_bytes`` and ``payload_digest`` from the response that it refers to, and ``refers_to`` is
+    that capture's label. All three are null if that response is not among the captures. ``n_requests`` and
+    ``n_metadata`` count the records in the capture's row.
     """
     measures = "payload_bytes", "payload_digest"
     summary = captures.filter(F.col("response").isNotNull()).select(

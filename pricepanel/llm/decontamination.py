@@ -53,7 +53,7 @@ def _numbered(words: Words, vocabulary: pa.Array, end_mark: int) -> Tokens:
 
 
 def suffix_array(ids: np.ndarray) -> np.ndarray:
-    """The positions of all words but barriers, in the order of the suffixes that start there. ``ids`` ends in a barrier.
+    """The positions of all words but barriers, in the order of their suffixes. ``ids`` ends in a barrier.
 
     Each pass doubles the length of the sorted prefixes, and touches only the suffixes that are still tied.
     """

@@ -46,9 +46,9 @@ def _div(dividend: Column, divisor: int) -> Column:
 def source_targets(sizes: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:
     """Add ``source_rank``, ``weight`` and ``target`` to a table of ``source`` and ``source_size``.
 
-    The targets share ``share`` of all sizes by weight. None exceeds ``max_repeats`` times its size; the excess is shared
-    among the others. Capping any leading sources, in the order in which they fill up, leaves the rest a number of words
-    per unit of weight, and the largest of these numbers is where repeated resharing would end.
+    The targets share ``share`` of all sizes by weight. None exceeds ``max_repeats`` times its size; the excess is
+    shared among the others. Capping any leading sources, in the order in which they fill up, leaves the rest a number
+    of words per unit of weight, and the largest of these numbers is where repeated resharing would end.
     """
     everything, cap = Window.partitionBy(), max_repeats * F.col("source_size")
     filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_rank")
@@ -68,9 +68,9 @@ def source_targets(sizes: DataFrame, weight: Column, share: float, max_repeats:
 def apportion(targets: DataFrame, blocks: int, shard_blocks: int) -> DataFrame:
     """Share ``blocks`` by ``target`` with the Sainte-Laguë method, ``shard_blocks`` to a shard.
 
-    Gives the positive quotas: ``shard``, ``source_rank``, ``blocks``, and the source's ``first_block`` among them. Equal
-    quotients go to the lower rank. Rounding moves each source by under one block, so all but the last few blocks of a
-    shard are certain, and only the quotients for those few are ranked.
+    Gives the positive quotas: ``shard``, ``source_rank``, ``blocks``, and the source's ``first_block`` among them.
+    Equal quotients go to the lower rank. Rounding moves each source by under one block, so all but the last few blocks
+    of a shard are certain, and only the quotients for those few are ranked.
     """
     everything, in_shard = Window.partitionBy(), Window.partitionBy("shard")
     parties = targets.filter(F.col("target") > 0).select(
@@ -97,7 +97,9 @@ def apportion(targets: DataFrame, blocks: int, shard_blocks: int) -> DataFrame:
         .agg((F.min("certain") + F.count_if(F.col("place") <= F.col("contested"))).alias("seats"))
     )
     before = F.lag("seats", default=0).over(Window.partitionBy("source_rank").orderBy("shard"))
-    quotas = seats.select("shard", "source_rank", before.alias("first_block"), (F.col("seats") - before).alias("blocks"))
+    quotas = seats.select(
+        "shard", "source_rank", before.alias("first_block"), (F.col("seats") - before).alias("blocks")
+    )
     return quotas.filter(F.col("blocks") > 0)
 
 
@@ -151,7 +153,7 @@ def _pieces(documents: DataFrame, quotas: DataFrame, block_words: int, max_repea
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the ``sources`` with their targets, their ``quotas`` by shard, and the ``pieces`` that fill them."""
+    """A planned mix: the ``sources`` with their targets, their ``quotas`` by shard, and the ``pieces`` in those."""
 
     block_words: int
     sources: DataFrame
@@ -160,7 +162,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For every input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         taken = self.pieces.groupBy("key", "start").agg(F.sum("words").alias("taken"))
         return self.documents.join(taken, ["key", "start"], "left").select(
             "key.doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -169,8 +171,9 @@ class Mix:
     def texts(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: a row of ``docs`` per piece, plus ``shard``, ``repeat``, ``first_word`` and ``words``.
 
-        A document on the edge of a quota is cut between two words, and ``text`` is then that piece. The four new columns
-        replace any of the same names. Rows that agree in id, source and text all get the other columns of the first.
+        A document on the edge of a quota is cut between two words, and ``text`` is then that piece. The four new
+        columns replace any of the same names. Rows that agree in id, source and text all get the other columns of the
+        first.
         """
         text, first, size = F.col("row.text"), F.col("first_word"), F.col("words")
         words = F.regexp_extract_all(text, F.lit(f"[{_SPACE}]*+[^{_SPACE}]++[{_SPACE}]*+"), 0)
@@ -195,11 +198,11 @@ def plan_mix(
     """Plan a mix of ``share`` times the words of ``docs``, which has a ``source`` column.
 
     ``weight`` is an expression over ``source``, ``source_size`` and ``source_rank`` (from 0, by name, null last), such
-    as :func:`named_weights`. A null or negative weight is 0. Words are split at ASCII whitespace, and none is taken more
-    than ``max_repeats`` times. By default a block has 2,048 words, or as many as give every source 500 blocks.
+    as :func:`named_weights`. A null or negative weight is 0. Words are split at ASCII whitespace, and none is taken
+    more than ``max_repeats`` times. By default a block has 2,048 words, or as many as give every source 500 blocks.
 
-    Documents without a source form a source. Null and blank texts have size 0 and are never taken. Every row counts as a
-    document, whether or not its id is repeated or null. Other columns are ignored, and an empty table gives an empty
+    Documents without a source form a source. Null and blank texts have size 0 and are never taken. Every row counts as
+    a document, whether or not its id is repeated or null. Other columns are ignored, and an empty table gives an empty
     mix. The plan depends on the rows and the seed, but not on their order or partitioning.
     """
     size = F.regexp_count(whole_text(), F.lit(f"[^{_SPACE}]+")).cast("long")

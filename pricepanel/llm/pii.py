@@ -1,8 +1,8 @@
 """Finding and redacting personal data by weak supervision, in Spark expressions alone.
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each (:mod:`pricepanel.llm.pii_labelers`).
-Nobody labels anything: expectation-maximisation estimates how reliable each labeler is from how they agree over the whole
-corpus, and a logistic span classifier is trained on the resulting soft labels.
+Nobody labels anything: expectation-maximisation estimates how reliable each labeler is from how they agree over the
+whole corpus, and a logistic span classifier is trained on the resulting soft labels.
 
 Votes and features take few values, so one aggregation reduces any corpus to a table of at most 97,200 counts, on which
 both fits are exact. Texts are only ever scanned, never shuffled.
@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.binding import let
 from pricepanel.llm.documents import with_text
-from pricepanel.llm.expressions import let, merge_spans, pieces_between, running, total
+from pricepanel.llm.expressions import merge_spans, pieces_between, running, total
 from pricepanel.llm.pii_labelers import FINDERS, KINDS, LABELERS
 from pricepanel.llm.training import fit_logistic, sigmoid
 
@@ -68,7 +69,9 @@ def candidates(text: Column) -> Column:
 
     def describe(match: Column) -> Column:
         number, value = match["finder"], match["value"]
-        votes = (F.when(number == n, one.votes(value, match["before"], match["after"])) for n, one in enumerate(FINDERS))
+        votes = (
+            F.when(number == n, one.votes(value, match["before"], match["after"])) for n, one in enumerate(FINDERS)
+        )
         certain = (F.when(number == n, one.certain(value)) for n, one in enumerate(FINDERS) if one.certain)
         length_bits = F.least(F.log2(F.length(value)).cast("int"), F.lit(7))
         digit_quarters = (4 * F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value)).cast("int")
@@ -156,7 +159,7 @@ def redacted(text: Column, spans: Column) -> Column:
     """``text`` with a tag such as ``[EMAIL]`` in place of each span. Spans that overlap get the first one's tag."""
 
     def replace(merged: Column) -> Column:
-        # In UTF-32 a position is found without reading what is before it. The added byte-order mark protects a real one.
+        # UTF-32 has every position at a known place. The added byte-order mark protects a real one.
         pieces = pieces_between(F.encode(text, "UTF-32"), merged, unit_bytes=4)
         decoded = F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), piece), "UTF-32"))
         tags = F.transform(merged, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))

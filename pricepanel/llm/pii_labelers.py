@@ -27,15 +27,17 @@ DIALLING_CODES = "1 7 3[0-4] 39 41 4[3-9] 52 5[4-7] 61 81 86 91"
 TOLL_FREE_CODES = "800 833 844 855 866 877 888"
 KEY_PREFIXES = "AKIA AIza ghp_ glpat- sk_live_ xoxb-"
 PLACEHOLDERS = "changeme example password placeholder redacted your"
-GIVEN_NAMES = """Alice Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily Francisco François Hans James
-    Jane Javier Jean Jennifer John José Juan Julia Jürgen Klaus Laura Linda Manuel Maria María Marie Mary Michael Michel
-    Monika Nathalie Patricia Paul Peter Philippe Pierre Richard Robert Sarah Sophie Susan Thomas Ursula William"""
+GIVEN_NAMES = """Alice Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily Francisco François Hans
+    James Jane Javier Jean Jennifer John José Juan Julia Jürgen Klaus Laura Linda Manuel Maria María Marie Mary Michael
+    Michel Monika Nathalie Patricia Paul Peter Philippe Pierre Richard Robert Sarah Sophie Susan Thomas Ursula
+    William"""
 NOT_NAMES = """A An And As At Bank By Commons Company Das De Der Die El En Et For Foundation General In Inc La Le Les
     License Los Ltd New Of On Public Que Road Street That The This To Und University"""
 STREET_TYPES = "Avenue Ave Boulevard Court Drive Lane Place Road Rd Square Street St Way"
 TITLES = "Dear Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora"
 # Words that announce an impersonal number or code.
 IMPERSONAL_CUES = "build checksum commit invoice isbn order release serial sku version"
+_AFTER_CUE = r"(?:\W{1,3}(?:number|no|is|me|at|on)){0,2}\W{1,4}$"
 
 
 def any_of(words: str) -> str:
@@ -101,7 +103,7 @@ class Finder:
             return text.rlike(pattern).cast("int") if pattern else F.lit(0)
 
         def announced_by(cues: str) -> Column:
-            return found(before, rf"(?iu)(?<!\p{{L}}){any_of(cues)}(?:\W{{1,3}}(?:number|no|is|me|at|on)){{0,2}}\W{{1,4}}$")
+            return found(before, rf"(?iu)(?<!\p{{L}}){any_of(cues)}{_AFTER_CUE}")
 
         return F.array(
             2 * self.well_formed(value).cast("int") - 1 if self.well_formed else F.lit(0),

@@ -51,7 +51,9 @@ class ChatTokenizer:
     template: ChatTemplate
 
     @classmethod
-    def load(cls, path: str, template: ChatTemplate = ChatTemplate(), pattern: str = BYTE_BPE_PATTERN) -> "ChatTokenizer":
+    def load(
+        cls, path: str, template: ChatTemplate = ChatTemplate(), pattern: str = BYTE_BPE_PATTERN
+    ) -> "ChatTokenizer":
         """Read a ``.tiktoken`` file of ranks. Only the submitting machine needs it."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -78,8 +80,8 @@ def split_pairs(turns: DataFrame, part_turns: int = 512) -> DataFrame:
 
     ``turns`` has ``pair_id``, ``side`` (one of ``SIDES``), the number of the ``turn``, ``role`` and ``text``. Turns are
     the same if number, role and text are. Gives ``pair_id``, ``part`` and the arrays ``prompt``, ``chosen`` and
-    ``rejected``. A row covers ``part_turns`` turn numbers; a longer conversation continues in further parts, whose arrays
-    follow on from each other, so that no conversation has to fit one task.
+    ``rejected``. A row covers ``part_turns`` turn numbers; a longer conversation continues in further parts, whose
+    arrays follow on from each other, so that no conversation has to fit one task.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turn = F.struct("turn", role.alias("role"), text.alias("text"))
@@ -116,17 +118,20 @@ def _tokens(turns: Column, tokenizer: Broadcast) -> Column:
 def format_preferences(turns: DataFrame, tokenizer: ChatTokenizer, part_turns: int = 512) -> DataFrame:
     """Render and tokenize the pairs in ``turns``; see :func:`split_pairs` for its columns and for parts.
 
-    Gives ``pair_id``, ``part``, ``prompt_turns``, the texts ``prompt``, ``chosen`` and ``rejected``, their ``*_ids``, and
-    ``chosen_mask`` and ``rejected_mask``. The prompt followed by a completion is exactly that side's conversation, as text
-    and as tokens, and nothing is cut off. A mask is 1 on the assistant's text and on the marker that ends it.
+    Gives ``pair_id``, ``part``, ``prompt_turns``, the texts ``prompt``, ``chosen`` and ``rejected``, their ``*_ids``,
+    and ``chosen_mask`` and ``rejected_mask``. The prompt followed by a completion is exactly that side's conversation,
+    as text and as tokens, and nothing is cut off. A mask is 1 on the assistant's text and on the marker that ends it.
 
     Equal sides give empty completions, and a missing side gives an empty prompt. Null text is empty and a null role is
-    ``unknown``. Turns without a number come first, repeated rows count once, and different turns with one number are all
-    kept, by role and text. Rows without a pair id form one pair. Rows of no known side and other columns are ignored.
+    ``unknown``. Turns without a number come first, repeated rows count once, and different turns with one number are
+    all kept, by role and text. Rows without a pair id form one pair. Rows of no known side and other columns are
+    ignored.
     """
     shared = broadcast_value(turns.sparkSession, tokenizer)
     texts = "prompt", *SIDES
-    pairs = split_pairs(turns, part_turns).withColumns({f"{name}_tokens": _tokens(F.col(name), shared) for name in texts})
+    pairs = split_pairs(turns, part_turns).withColumns(
+        {f"{name}_tokens": _tokens(F.col(name), shared) for name in texts}
+    )
     return pairs.select(
         "pair_id",
         "part",

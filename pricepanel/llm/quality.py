@@ -1,9 +1,9 @@
 """Scoring the quality of documents with random-indexing word vectors and a small network.
 
 Every word has a sparse random index vector, given by its hash. Its word vector is the sum of the index vectors of its
-neighbours over the whole corpus, so words that are used alike point alike. Runs of punctuation are words too. A document
-is the pool of its word vectors, which a network with one hidden layer turns into log-odds; a temperature, fitted on
-examples that the network did not see, turns those into probabilities.
+neighbours over the whole corpus, so words that are used alike point alike. Runs of punctuation are words too. A
+document is the pool of its word vectors, which a network with one hidden layer turns into log-odds; a temperature,
+fitted on examples that the network did not see, turns those into probabilities.
 """
 
 from collections.abc import Iterator
@@ -149,12 +149,15 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.network.logits(pooled(texts, self.vectors.value)) / self.temperature).round(12))
+            logits = self.network.logits(pooled(texts, self.vectors.value))
+            return pa.array(sigmoid(logits / self.temperature).round(12))
 
         return quality(text)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_bytes: int = 2**28) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_bytes: int = 2**28
+) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from those whose ``label`` is 1 (good) or 0.
 
     At most ``max_documents`` and ``max_bytes`` of each class are drawn for the network, and a fifth of their texts is

@@ -1,11 +1,11 @@
 """Removing every long passage that occurs more than once, by a distributed suffix sort.
 
-1. Every text is cut into runs of suffixes (see :mod:`pricepanel.llm.suffix_sort`). A run whose leading bytes have a hash
-   that occurs nowhere else can have no equal neighbour in the suffix array, so its text is never moved.
+1. Every text is cut into runs of suffixes (see :mod:`pricepanel.llm.suffix_sort`). A run whose leading bytes have a
+   hash that occurs nowhere else can have no equal neighbour in the suffix array, so it is not sorted.
 2. Splitters are sampled from the other suffixes, and partition them into ranges by their leading bytes.
 3. Each bucket is sorted by multikey quicksort, and reports the suffixes that equal a neighbour.
-4. Neighbours across a boundary can be equal only by being equal to its splitter. They are compared with it on their way,
-   so a passage with millions of copies fills no bucket.
+4. Neighbours across a boundary can be equal only by being equal to its splitter. They are compared with it on their
+   way, so a passage with millions of copies fills no bucket.
 
 Hashes only rule suffixes out. Every removal rests on a comparison of bytes.
 """
@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from pricepanel.functions.binding import let
 from pricepanel.llm import batches
 from pricepanel.llm.batches import Shard, owner_of
 from pricepanel.llm.documents import document_key, keyed_rows, whole_text
-from pricepanel.llm.expressions import let, merge_spans, pieces_between
-from pricepanel.llm.suffix_sort import Runs, SuffixOrder, joined
+from pricepanel.llm.expressions import merge_spans, pieces_between
+from pricepanel.llm.suffix_sort import Runs, SuffixOrder
 from pricepanel.session import shuffle_partitions
 from pricepanel.storage.scratch import materialize, materialize_counting
 
@@ -33,7 +34,7 @@ _MAX_BUCKETS = 200_000
 
 
 def _located(keys: pa.Array, shard: Shard, runs: Runs, origins: np.ndarray | None = None) -> dict:
-    """The columns of ``runs``, with starts counted within their documents. ``origins`` are those of the shard's texts."""
+    """The columns of ``runs``, with starts within their documents, where the shard's texts lie at ``origins``."""
     text = owner_of(shard.offsets, runs.start)
     start = runs.start - shard.offsets[text] + (0 if origins is None else origins[text])
     return {"key": keys.take(text), "start": start, "count": runs.count, "lead": runs.lead}

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with a KD-tree per shard.
 
 The vectors are dealt into shards, and each shard is split at the median of its widest coordinate until the leaves are
-small. Queries visit the shards in blocks, over a few passes of growing size. After each pass a query knows its k-th best
-score so far and takes it along, so that later shards skip every box that cannot beat it and report only what does.
+small. Queries visit the shards in blocks, over a few passes of growing size. After each pass a query knows its k-th
+best score so far and takes it along, so that later shards skip every box that cannot beat it and report only what does.
 
 Boxes prune well in few dimensions. In many, most leaves are visited, each by one matrix product, and the work is
 proportional to queries times vectors, as for any exact search.
@@ -23,6 +23,7 @@ _NO_SCORE = -(2**63) + 1
 _PASS_GROWTH = 8
 _QUERIES_PER_WALK = 256
 _HITS = "query_id long, vec_id long, score long"
+_RANKED_HITS = "query_id long, rank int, vec_id long, score long"
 
 
 def quantized(vector: Column, scale: float) -> Column:
@@ -40,7 +41,7 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
-    """The vectors as rows, padded with zeros. Components beyond ``dimensions`` would meet only zeros, and are left out."""
+    """The vectors as rows, padded with zeros. Components beyond ``dimensions`` meet only zeros and are dropped."""
     lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), max(lengths.max(), dimensions or 1)), np.int64)
@@ -69,7 +70,7 @@ class Leaders:
         self.scores, self.ids = np.repeat(bar_scores[:, None], k, axis=1), np.repeat(bar_ids[:, None], k, axis=1)
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
-        """Take in the ``allowed`` cells of a matrix with a row for each of ``queries`` and a column for each of ``ids``."""
+        """Take in the ``allowed`` cells of a matrix of ``queries`` by ``ids``."""
         k, last = self.scores.shape[1], self.scores[queries, -1:]
         rows, columns = np.nonzero(allowed & ((scores > last) | (scores == last) & (ids < self.ids[queries, -1:])))
         changed = np.unique(queries[rows])
@@ -151,9 +152,9 @@ class KdIndex:
     def top_k(self, queries: DataFrame, k: int, skip_own: bool = False, block_rows: int = 8192) -> DataFrame:
         """The ``k`` highest inner products of each query, or all if there are fewer; ties go to the smaller id.
 
-        ``queries`` has ``query_id`` and ``vector``, and is cleaned as in :func:`build_index`. With ``skip_own``, a query
-        does not find the vector of its own id. A task holds one shard and ``block_rows`` queries. Gives ``query_id``,
-        ``rank`` from 1, ``vec_id`` and ``score``; no rows if there are no queries or no vectors.
+        ``queries`` has ``query_id`` and ``vector``, and is cleaned as in :func:`build_index`. With ``skip_own``, a
+        query does not find the vector of its own id. A task holds one shard and ``block_rows`` queries. Gives
+        ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; no rows if there are no queries or no vectors.
         """
         if k < 1:
             raise ValueError("k is at least 1")
@@ -172,17 +173,16 @@ class KdIndex:
         queries, counts = materialize_counting(_usable(queries, "query_id"), "queries", size=F.lit(1))
         blocks = max(1, math.ceil(counts["size"] / block_rows))
         queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
-        best, visited = queries.select("query_id", *(F.lit(0).alias(c) for c in ("rank", "vec_id", "score"))).limit(0), 0
+        best, visited = queries.sparkSession.createDataFrame([], _RANKED_HITS).limit(0), 0
         while visited < self.shards:
             # Block b takes the shards in the order b, b + 1, ..., so that every pass is spread over all of them.
             steps = visited, min(self.shards, max(1, visited * _PASS_GROWTH)) - 1
-            bars = (F.coalesce("score", F.lit(_NO_SCORE)).alias("bar_score"), F.col("vec_id").cast("long").alias("bar_id"))
+            bars = F.coalesce("score", F.lit(_NO_SCORE)).alias("bar_score"), F.zeroifnull("vec_id").alias("bar_id")
             visitors = (
                 queries.join(best.filter(F.col("rank") == k), "query_id", "left")
                 .withColumn("step", F.explode(F.sequence(*map(F.lit, steps))))
                 .withColumn("shard", (F.col("block") + F.col("step")) % self.shards)
                 .select("shard", "block", "query_id", "vector", *bars)
-                .fillna({"bar_id": 0})
             )
             hosts = self.rows.withColumn("block", F.explode(self._visiting_blocks(blocks, *steps)))
             meetings = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
@@ -200,9 +200,9 @@ class KdIndex:
 def build_index(vectors: DataFrame, shard_rows: int = 16_384, leaf_size: int = 256) -> KdIndex:
     """Index a table of ``vec_id`` and integer ``vector``; see :func:`quantized` for other numbers.
 
-    A row takes no part if its id or vector is null, if a component is null, or if its squared length does not fit a long.
-    Of several vectors with one id the smallest stays. Shorter vectors are padded with zeros, and other columns are ignored.
-    Shards are dealt by id, so a vector with many copies is spread like any other.
+    A row takes no part if its id or vector is null, if a component is null, or if its squared length does not fit a
+    long. Of several vectors with one id the smallest stays. Shorter vectors are padded with zeros, and other columns
+    are ignored. Shards are dealt by id, so a vector with many copies is spread like any other.
     """
 
     def split(shard: pa.Table) -> pa.Table:

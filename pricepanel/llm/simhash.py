@@ -185,7 +185,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: i
     components = connected_components(link_fingerprints(distinct, counts["size"], max_distance, shard_size))
     joined = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(joined.withColumn("component", F.coalesce("component", "fingerprint")), "members")
-    return _Groups(documents, members, materialize(members.groupBy("component").agg(F.min("key").alias("key")), "firsts"))
+    leaders = materialize(members.groupBy("component").agg(F.min("key").alias("key")), "leaders")
+    return _Groups(documents, members, leaders)
 
 
 def near_duplicate_groups(

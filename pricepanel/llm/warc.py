@@ -1,7 +1,7 @@
 """Writing pages as WARC 1.1 archives, and reading archives as a table of records.
 
-Both directions go through Spark's own file formats, so they reach any store that Spark does, and a lost executor leaves no
-partial archive behind. :mod:`pricepanel.llm.captures` joins the records into one row per capture.
+Both directions go through Spark's own file formats, so they reach any store that Spark does, and a lost executor leaves
+no partial archive behind. :mod:`pricepanel.llm.captures` joins the records into one row per capture.
 """
 
 import gzip
@@ -97,11 +97,12 @@ def _transaction(captured_at: datetime) -> list[Column]:
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 100) -> None:
     """Write ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new ``folder``, with a gzip member per record.
 
-    Each page gets a request, a response with the HTML in UTF-8, and a metadata record with its id. Of pages with the same
-    payload of at least ``min_revisit_bytes``, only the smallest id has a response; the others revisit it.
+    Each page gets a request, a response with the HTML in UTF-8, and a metadata record with its id. Of pages with the
+    same payload of at least ``min_revisit_bytes``, only the smallest id has a response; the others revisit it.
 
-    Null HTML is empty, a missing URL is ``about:blank``, and blanks and control characters in a URL become ``%20``. A page
-    without an id comes last among its copies. Repeated rows give the same records again, and other columns are ignored.
+    Null HTML is empty, a missing URL is ``about:blank``, and blanks and control characters in a URL become ``%20``. A
+    page without an id comes last among its copies. Repeated rows give the same records again, and other columns are
+    ignored.
     """
     html = F.coalesce("html", F.lit(""))
     uri = F.regexp_replace(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")

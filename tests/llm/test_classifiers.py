@@ -31,7 +31,9 @@ def labelled_corpus(spark, unusual, usual_label):
     rng = random.Random(8)
     rows = [(i, (prose if i % 5 else unusual)(rng, rng.randrange(60, 200))) for i in range(400)]
     truth = {i: usual_label if i % 5 else 1 - usual_label for i in range(400)}
-    rows += [(400, None), (401, ""), (402, prose(rng, 150_000)), (403, unusual(rng, 20_000)), rows[305], (None, "no id")]
+    rows += [
+        (400, None), (401, ""), (402, prose(rng, 150_000)), (403, unusual(rng, 20_000)), rows[305], (None, "no id")
+    ]
     known = [*list(truth.items())[:300], (7, truth[7]), (None, 1), (310, None), (311, 7), (999, 1)]
     return documents(spark, rows), labels(spark, known), truth | {402: usual_label, 403: 1 - usual_label}
 
@@ -115,12 +117,15 @@ def test_temperature_undoes_overconfidence():
 
 def test_sample_keeps_both_bounds_and_the_proportions(spark):
     docs = documents(spark, [(i, "x" * (9 if i < 80 else 99)) for i in range(100)])
-    sample = labelled_sample(docs, labels(spark, [(i, int(i >= 80)) for i in range(100)]), max_documents=10, max_bytes=450)
+    sample = labelled_sample(
+        docs, labels(spark, [(i, int(i >= 80)) for i in range(100)]), max_documents=10, max_bytes=450
+    )
     assert sorted(sample.groupBy("label", "weight").count().collect()) == [(0, 8.0, 10), (1, 5.0, 4)]
 
 
 @pytest.mark.parametrize(
-    ("report", "column", "threshold"), [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)]
+    ("report", "column", "threshold"),
+    [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)],
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, report, column, threshold):
     larger = sample_dir.replace("sf0.01", "sf0.1")

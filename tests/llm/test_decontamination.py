@@ -46,7 +46,9 @@ def odd_corpus():
     items += [(8, " ".join(rng.choices("xy", k=40)))]
     first, second = items[0][1].split(), items[1][1].split()
     texts = [" ".join(first[3 : 3 + size]) for size in (9, 10, 11)] + [" ".join(second[:5]), " ".join(second[5:12])]
-    texts += ["--".join(first) + " " + prose(rng, 9) + "\n" + " ".join(second), " ".join(first).upper(), None, "", "..."]
+    texts += [
+        "--".join(first) + " " + prose(rng, 9) + "\n" + " ".join(second), " ".join(first).upper(), None, "", "..."
+    ]
     texts += ["a short odd item.", "short odd", "shortodd item", "la " * 9, "la " * 70, "No_ID_here"]
     texts += [" ".join(rng.choices("xy", k=60)) for _ in range(20)] + [prose(rng, 60) for _ in range(20)]
     return [*enumerate(texts), (1, texts[1]), (None, texts[2])], items

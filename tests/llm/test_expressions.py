@@ -19,7 +19,9 @@ def test_running_sums_of_every_small_length(spark):
 
 def test_spans_merge_when_they_overlap_touch_or_nest(spark):
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    rows = frame(spark, [(0, []), (1, [(9, 10), (1, 5), (2, 3), (5, 6), (7, 8), (7, 8)])], n=pa.int8(), spans=pa.list_(span))
+    rows = frame(
+        spark, [(0, []), (1, [(9, 10), (1, 5), (2, 3), (5, 6), (7, 8), (7, 8)])], n=pa.int8(), spans=pa.list_(span)
+    )
     merged = rows.orderBy("n").select(merge_spans(F.col("spans")).alias("spans"))
     none, some = merged.select("spans", pieces_between(F.lit(b"0123456789"), F.col("spans"))).collect()
     assert tuple(none) == ([], [b"0123456789"])

@@ -47,9 +47,9 @@ def assert_meets_targets(usage, rows):
 
 def odd_corpus():
     rng = random.Random(5)
-    names = ["hot"] * 60 + ["Z", "a", "é", "é", "\U0001f600", "￿", "", None, None] * 3
+    names = ["hot"] * 60 + ["Z", "a", "é", "é", "\U0001f600", "\uffff", "", None, None] * 3
     rows = [(number, prose(rng, rng.randrange(300)), name) for number, name in enumerate(names)]
-    rows += [(200, None, "hot"), (201, " \n", "blank"), (202, "a b\x0bc", "A"), (203, prose(rng, 90_000), "long")]
+    rows += [(200, None, "hot"), (201, " \n", "blank"), (202, "a\xa0b\x0bc", "A"), (203, prose(rng, 90_000), "long")]
     return [*rows, rows[0], (1, "another text", "a"), (None, "no id at all", None)]
 
 
@@ -77,7 +77,9 @@ def test_odd_rows_meet_their_targets_under_any_partitioning(spark, session_setti
 def test_shards_hold_exactly_their_quotas_of_real_text(spark):
     rows = odd_corpus()
     docs = sourced(spark, rows)
-    mix = plan_mix(docs, named_weights({"hot": 6, "long": 13, None: 0.5}), share=0.6, block_words=50, shard_words=10_000)
+    mix = plan_mix(
+        docs, named_weights({"hot": 6, "long": 13, None: 0.5}), share=0.6, block_words=50, shard_words=10_000
+    )
     pieces = mix.texts(docs).collect()
     words, held = {(doc_id, source): (text or "").split() for doc_id, text, source in rows}, Counter()
     for piece in pieces:

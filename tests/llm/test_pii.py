@@ -30,7 +30,7 @@ PLAIN_RULES = {
 }
 REDACTIONS = {
     "Write to ann@example.org or \U0001f600 bo@example.com.": "Write to [EMAIL] or \U0001f600 [EMAIL].",
-    "﻿From 203.0.113.7﻿ paid by 4111 1111 1111 1111": "﻿From [IP]﻿ paid by [CARD]",
+    "\ufeffFrom 203.0.113.7\ufeff paid by 4111 1111 1111 1111": "\ufeffFrom [IP]\ufeff paid by [CARD]",
     "+1 (202) 555-0143, or call (202) 555-0143": "[PHONE], or call [PHONE]",
     "+12025550143@example.org": "[PHONE]",
     "mail ann [at] example [dot] org": "mail [EMAIL]",
@@ -88,7 +88,8 @@ def test_very_long_tokens_and_very_many_spans(spark, classifier):
     filler = prose(random.Random(7), 50_000)
     texts = ["7" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é a@b.org" * 20_000 + " " + filler]
     result = redact_personal_data(documents(spark, list(enumerate(texts))), classifier).select("doc_id", "text")
-    assert [row.text for row in sorted(result.collect())] == [*texts[:2], "[EMAIL]", "é [EMAIL]" * 20_000 + " " + filler]
+    expected = [*texts[:2], "[EMAIL]", "é [EMAIL]" * 20_000 + " " + filler]
+    assert [row.text for row in sorted(result.collect())] == expected
 
 
 def test_reliabilities_are_recovered_without_labels():
@@ -108,7 +109,7 @@ def test_report_on_the_sample_runs_without_python(spark, sample_dir):
     for doc_id, text in read_rows(sample_dir, "documents", "doc_id", "text"):
         base, row = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(text)], found[doc_id]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(kind in span for span in base) for kind in PLAIN_RULES]
+        assert all(row[f"n_{kind}"] == sum(kind in span for span in base) for kind in PLAIN_RULES)
         secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer(r'(?:password=|token = ")(\w+)', text)]
         assert row.spans == ",".join(base + secrets)
         added += len(secrets)

@@ -21,7 +21,9 @@ def tokenizer(tmp_path_factory):
 
 
 def formatted(spark, tokenizer, rows, **options):
-    turns = frame(spark, rows, pair_id=pa.int64(), side=pa.string(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    turns = frame(
+        spark, rows, pair_id=pa.int64(), side=pa.string(), turn=pa.int64(), role=pa.string(), text=pa.string()
+    )
     return format_preferences(with_clashing_columns(turns), tokenizer, **options).orderBy("pair_id", "part").collect()
 
 
@@ -34,7 +36,9 @@ def test_prompt_is_the_longest_common_prefix_and_masks_cover_the_replies(spark,
     rng = random.Random(10)
     pairs = [([ASK, YES, THANKS, NO], [ASK, NO, THANKS, NO]), ([ASK, YES], [ASK, YES]), ([ASK], [ASK, NO]), ([ASK], [])]
     pairs += [([ASK, ("assistant", prose(rng, 30_000))], [ASK, ("assistant", "a" * 200_000 + " " * 200_000)])]
-    pairs += [[rng.choices([ASK, YES, ("user", "No")], [6, 1, 1], k=rng.randrange(1, 9)) for _ in SIDES] for _ in range(80)]
+    pairs += [
+        [rng.choices([ASK, YES, ("user", "No")], [6, 1, 1], k=rng.randrange(1, 9)) for _ in SIDES] for _ in range(80)
+    ]
     rows = [
         (pair_id, side, number, *turn)
         for pair_id, pair in enumerate(pairs)
@@ -58,9 +62,9 @@ def test_prompt_is_the_longest_common_prefix_and_masks_cover_the_replies(spark,
 def test_nulls_repeats_and_shared_turn_numbers(spark, tokenizer):
     rows = [(None, side, None, None, None) for side in SIDES] + [(None, None, 0, *ASK), (None, "other", 0, *ASK)]
     rows += [(None, "chosen", 1, *YES)] * 2 + [(None, "chosen", 1, *NO), (None, "rejected", 1, *THANKS)]
-    assert [(row.pair_id, row.part, row.prompt, row.chosen, row.rejected) for row in formatted(spark, tokenizer, rows)] == [
-        (None, 0, rendered([("unknown", "")]), rendered([NO, YES]), rendered([THANKS]))
-    ]
+    (row,) = formatted(spark, tokenizer, rows)
+    assert (row.pair_id, row.part, row.prompt) == (None, 0, rendered([("unknown", "")]))
+    assert (row.chosen, row.rejected) == (rendered([NO, YES]), rendered([THANKS]))
 
 
 def test_a_text_cannot_forge_a_marker(tokenizer):

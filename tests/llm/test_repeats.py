@@ -71,7 +71,9 @@ def test_nothing_to_sort(spark, rows):
 
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 149), st.sampled_from([0, 1, 255])), max_size=40))
 def test_quicksort_ranks_as_sorting_does(changes):
-    strings = [(group, (bytes(place) + bytes([byte]) + bytes(200))[: 70 + 40 * group]) for group, place, byte in changes]
+    strings = [
+        (group, (bytes(place) + bytes([byte]) + bytes(200))[: 70 + 40 * group]) for group, place, byte in changes
+    ]
     lengths = np.array([len(string) for _, string in strings], np.int64)
     groups = np.array([group for group, _ in strings], np.int64)
     ranks = multikey_quicksort(b"".join(string for _, string in strings), np.cumsum(lengths) - lengths, lengths, groups)

@@ -25,7 +25,9 @@ def searched(spark, rows, asked, k, skip_own=True, **options):
 def plain_search(rows, asked, k, skip_own=True):
     hits = []
     for query_id, query in asked:
-        scores = ((-sum(a * b for a, b in zip(query, vector)), i) for i, vector in rows if i != query_id or not skip_own)
+        scores = (
+            (-sum(a * b for a, b in zip(query, vector)), i) for i, vector in rows if i != query_id or not skip_own
+        )
         hits += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(hits)
 
@@ -33,7 +35,9 @@ def plain_search(rows, asked, k, skip_own=True):
 @pytest.mark.parametrize(("dimensions", "shard_rows"), [(2, 30), (24, 200)])
 def test_ties_and_copies_across_shards_and_blocks(spark, dimensions, shard_rows):
     rng = random.Random(dimensions)
-    rows = [(i, [rng.randint(-3, 3) for _ in range(dimensions)] if i % 3 else [2] * dimensions) for i in range(-99, 400)]
+    rows = [
+        (i, [rng.randint(-3, 3) for _ in range(dimensions)] if i % 3 else [2] * dimensions) for i in range(-99, 400)
+    ]
     rows += [(1000, [0] * dimensions), (1001, []), (1002, [5]), (1003, [1] * (dimensions + 3))]
     asked = rows[::13] + rows[-4:]
     assert searched(spark, rows, asked, 7, shard_rows=shard_rows, leaf_size=4) == plain_search(rows, asked, 7)

@@ -48,7 +48,7 @@ def odd_corpus():
             words[rng.randrange(len(words))] = prose(rng, 1)
             texts.append(" ".join(words))
     texts += [prose(rng, 30) for _ in range(100)] + ["the same short text"] * 150
-    texts += [None, "", " \t\n", "One", "one", "ÉÉ two", "éé two", "a b\x0bc\x1cd", prose(rng, 40_000)]
+    texts += [None, "", " \t\n", "One", "one", "ÉÉ two", "éé two", "a\xa0b\x0bc\x1cd", prose(rng, 40_000)]
     return [*enumerate(texts), (0, texts[0]), (5, "another text under a used id"), (None, texts[1]), (None, "no id")]
 
 
@@ -57,7 +57,9 @@ def test_tree_finds_every_link_among_dense_and_scattered_points(max_distance):
     rng = random.Random(max_distance)
     points = {rng.getrandbits(64) for _ in range(1500)} | {0, 2**64 - 1}
     for centre, copies, flips in [(point, 2, 3) for point in sorted(points)[:500]] + [(12345, 1500, 4)]:
-        points |= {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, flips))) for _ in range(copies)}
+        points |= {
+            centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, flips))) for _ in range(copies)
+        }
     found = dict(spanning_forest(np.array(sorted(points), np.uint64), max_distance).T.tolist())
     assert found == {point: root for point, root in plain_components(points, max_distance).items() if point != root}
 
