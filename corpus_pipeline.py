@@ -5,7 +5,6 @@ return the columns that they were given. The operators' docstrings say what beco
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepanel.llm import decontamination, mixing, pii, simhash, toxicity
 from pricepanel.llm.queries import SOURCE_WEIGHTS, load, training_labels
