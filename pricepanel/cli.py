@@ -14,16 +14,16 @@ from pricepanel.operators.panel import EmptyPanelError, preview_rows
 from pricepanel.operators.returns import ticker_returns
 from pricepanel.operators.selection import HistoryRules
 from pricepanel.plans.catalog import catalog
-from pricepanel.schemas import BAR_FEED, RETURN_COLUMNS
+from pricepanel.schemas import BAR_FEED, INPUT_TABLES, RETURN_COLUMNS
 from pricepanel.session import build_session
-from pricepanel.sources.csv_tables import scan_manifest, scan_selection
-from pricepanel.sources.folders import scan_raw_files
+from pricepanel.sources.csv_tables import MissingColumnError, scan_manifest, scan_selection
+from pricepanel.sources.folders import Folder, scan_raw_files
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.tables import load_panel, stream_table
 from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage.output import store_table
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
-from pricepanel.streaming.ingest import CleanFeed, RawIngest
+from pricepanel.streaming.ingest import CleanFeed, FolderIngest, RawIngest, polls
 from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts
 
 Counts = dict[str, int]
@@ -48,6 +48,27 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Counts:
     return stages.ingest(scan_raw_files(spark, options.downloads), options.manifest, options.store).counts
 
 
+def _normalize(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Store the bars of the files that an edited manifest lists, and report what became of each."""
+    manifest = scan_manifest(spark, options.manifest)
+    return stages.normalize(Folder.at(spark, options.downloads), manifest, options.store, options.report).counts
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Start or resume ingesting the downloads that land in a folder."""
+    job = FolderIngest(spark, options.output, options.downloads)
+    job.start(polls(spark), options.every).awaitTermination()
+    return {"files": job.manifest.read().count(), "bars": job.result().count()}
+
+
+def _audit_selection(spark: SparkSession, options: argparse.Namespace) -> Counts:
+    """Check a hand-kept selection against a Parquet table of listings, and store the findings."""
+    listings = spark.read.schema(INPUT_TABLES["listings"]).parquet(options.listings)
+    audit, counts = stages.audit_selection(scan_selection(spark, options.selection), listings)
+    store_table(audit, options.output)
+    return counts
+
+
 def _select(spark: SparkSession, options: argparse.Namespace) -> Counts:
     """Flag the downloads in a manifest that have enough history."""
     return stages.select(scan_manifest(spark, options.manifest), options.selection, _rules(options)).counts
@@ -143,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_ingest, "downloads", "manifest", "store")
+    command(_normalize, "downloads", "manifest", "store", "report")
     command(_select, "manifest", "selection", with_rules=True)
+    command(_audit_selection, "selection", "listings", "output")
 
     assemble = command(_assemble, "prices", "selection", "panel")
     assemble.add_argument("--missing", help="where to list the tickers without a file; by default beside the panel")
@@ -168,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("tables")
     stream.add_argument("output")
-    stream.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
+    for streaming in stream, command(_watch, "downloads", "output"):
+        streaming.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
 
     preview = command(_preview, "panel")
     preview.add_argument("--ticker")
@@ -195,7 +219,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pricepanel").setLevel(logging.INFO)
     try:
         counts = options.handler(SparkSession.getActiveSession() or build_session(options.cores), options)
-    except (FileNotFoundError, FileExistsError, EmptyPanelError, UnfinishedStageError) as problem:
+    except (FileNotFoundError, FileExistsError, MissingColumnError, EmptyPanelError, UnfinishedStageError) as problem:
         raise SystemExit(f"pricepanel: {problem}") from problem
     if counts is not None:
         print(json.dumps(counts))

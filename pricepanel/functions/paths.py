@@ -18,16 +18,6 @@ def is_price_file(name: Column) -> Column:
     return name.endswith(PRICE_FILE_SUFFIX)
 
 
-def price_file_name(ticker: Column) -> Column:
-    """The name of a ticker's price file."""
-    return F.concat(ticker, F.lit(PRICE_FILE_SUFFIX))
-
-
-def is_file_name(name: Column) -> Column:
-    """Whether a file can have this name, on a local disk as well as on HDFS."""
-    return (F.octet_length(name) <= 255) & ~name.rlike(r"[/\\:\p{Cntrl}]")
-
-
 def file_name(path: Column) -> Column:
     """The path without its folders."""
     return F.substring_index(path, "/", -1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs import stages
 from pricepanel.jobs.stages import StageResult
+from pricepanel.operators.audit import stage_counts
 from pricepanel.operators.manifest import summarize_files
 from pricepanel.operators.panel import assemble_panel
 from pricepanel.operators.records import accepted_records
@@ -16,6 +17,7 @@ from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage import filesystem
+from pricepanel.storage.scratch import materialize
 
 STAGES = ("ingest", "select", "assemble", "returns")
 
@@ -89,6 +91,17 @@ class FullRun:
         """The counts that the finished stages reported."""
         return {name: count for entry in self._progress() for name, count in entry["counts"].items()}
 
+    def audit(self) -> DataFrame:
+        """Count what lies in the outputs of a run that has made its selection. An unfinished stage has no rows."""
+        spark, paths, finished = self.spark, self.paths, {entry["stage"] for entry in self._progress()}
+        if "select" not in finished:
+            raise UnfinishedStageError("Cannot audit a run before select has finished")
+        bars = PriceFolder(spark, paths.store).bars()
+        panel = scan_panel(spark, paths.panel) if "assemble" in finished else bars.limit(0)
+        returns = scan_panel(spark, paths.returns) if "returns" in finished else bars.limit(0)
+        manifest, selection = scan_manifest(spark, paths.manifest), scan_selection(spark, paths.selection)
+        return stage_counts(manifest, bars, selection, panel, returns)
+
     def _execute(self, stage: str, files: DataFrame | None) -> StageResult:
         spark, paths = self.spark, self.paths
         if stage == "ingest":
@@ -121,4 +134,4 @@ def returns_from_downloads(files: DataFrame, rules: HistoryRules = HistoryRules(
     """The returns panel that a :class:`FullRun` ends with, without writing any of its CSV files or panels."""
     records = stages.parse_downloads(files)
     selection = select_universe(summarize_files(records), rules)
-    return daily_returns(assemble_panel(accepted_records(records), selection))
+    return daily_returns(materialize(assemble_panel(accepted_records(records), selection), "panel"))

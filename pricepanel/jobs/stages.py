@@ -6,16 +6,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.manifest import build_manifest, join_manifest_payloads, summarize_files
+from pricepanel.operators.audit import selection_list_audit, skip_report
+from pricepanel.operators.manifest import build_manifest, join_manifest_payloads, listed_files, summarize_files
 from pricepanel.operators.panel import require_nonempty
+from pricepanel.operators.payloads import parse_documents
 from pricepanel.operators.price_files import PriceFiles
-from pricepanel.operators.records import accepted_records, gives_bar, is_object, read_records, without_json
+from pricepanel.operators.records import accepted_records, gives_bar, is_object, read_records, records_in, without_json
 from pricepanel.operators.returns import daily_returns
 from pricepanel.operators.selection import HistoryRules, select_universe, selected_tickers
 from pricepanel.schemas import BAR_COLUMNS
 from pricepanel.sources.csv_tables import CSV_DIALECT, scan_manifest, scan_selection, write_manifest, write_selection
+from pricepanel.sources.folders import Folder
 from pricepanel.sources.panels import scan_panel, write_panel, write_returns
-from pricepanel.sources.ticker_store import replace_series
+from pricepanel.sources.ticker_store import TickerStore
 from pricepanel.storage.output import replace_output
 from pricepanel.storage.scratch import cached, materialize, materialize_counting
 
@@ -45,12 +48,12 @@ def replace_tickers(records: DataFrame, store_dir: str) -> StageResult:
     The result's table lists the replaced tickers.
     """
     sizes = records.filter(is_object()).groupBy("ticker").agg(F.count_if(gives_bar()).alias("bars"))
-    return StageResult(*replace_series(accepted_records(records), sizes, store_dir))
-
-
-def _store_listed_bars(records: DataFrame, manifest_path: str, store_dir: str) -> StageResult:
-    listed = join_manifest_payloads(scan_manifest(records.sparkSession, manifest_path), records)
-    return StageResult(accepted_records(listed).select(*BAR_COLUMNS), replace_tickers(listed, store_dir).counts)
+    is_emptied, store = F.col("bars") == 0, TickerStore(records.sparkSession, store_dir)
+    sizes, counts = materialize_counting(sizes, "replaced", tickers=F.lit(True), bars=F.col("bars"), emptied=is_emptied)
+    store.replace(accepted_records(records))
+    if counts.pop("emptied"):
+        store.clear(sizes.filter(is_emptied))
+    return StageResult(sizes.select("ticker"), counts)
 
 
 def profile(files: DataFrame, manifest_path: str) -> StageResult:
@@ -59,21 +62,37 @@ def profile(files: DataFrame, manifest_path: str) -> StageResult:
     return _report("profile", scan_manifest(files.sparkSession, manifest_path), files=listed)
 
 
-def normalize(files: DataFrame, manifest_path: str, store_dir: str) -> StageResult:
-    """Store the bars of the files that an existing manifest lists as ``has_data``, under the tickers that it gives.
+def normalize(files: DataFrame | Folder, manifest: DataFrame, store_dir: str, report_path: str) -> StageResult:
+    """Store the bars of the files that a manifest lists as ``has_data``, under the tickers that it gives.
 
-    A listed file that has vanished, or no longer parses, is skipped.
+    No other file is opened or parsed. The result's table, which is also written as CSV, has the ``outcome`` of each
+    listed file, and the counts have the files of each outcome.
     """
-    bars, counts = _store_listed_bars(parse_downloads(files), manifest_path, store_dir)
-    return _report("normalize", bars, **counts)
+    spark = manifest.sparkSession
+    if isinstance(files, Folder):
+        listed = files.read(join_manifest_payloads(manifest, files.list_files(spark)))
+    else:
+        listed = join_manifest_payloads(manifest, files)
+    records = materialize(without_json(records_in(parse_documents(listed))), "records")
+    stored = replace_tickers(records, store_dir).counts
+
+    report = materialize(skip_report(manifest, records), "skip-report")
+    replace_output(report.orderBy("relative_path"), report_path, "csv", **CSV_DIALECT)
+    return _report("normalize", report, **stored, **dict(sorted(report.groupBy("outcome").count().collect())))
 
 
 def ingest(files: DataFrame, manifest_path: str, store_dir: str) -> StageResult:
-    """:func:`profile` and then :func:`normalize`, parsing each download once. The result's table is the bars."""
+    """Write the manifest and store the bars of its files, parsing each download once. The result's table is the bars.
+
+    The manifest is read back and compared file by file with what was parsed, which spares joining it to every record.
+    """
     records = parse_downloads(files)
-    listed = write_manifest(summarize_files(records), manifest_path)
-    bars, counts = _store_listed_bars(records, manifest_path, store_dir)
-    return _report("ingest", bars, files=listed, **counts)
+    manifest = materialize(summarize_files(records), "manifest")
+    listed = write_manifest(manifest, manifest_path)
+    if not listed_files(manifest).subtract(listed_files(scan_manifest(files.sparkSession, manifest_path))).isEmpty():
+        raise OSError(f"The manifest at {manifest_path} does not read back as it was written")
+    stored = replace_tickers(records, store_dir).counts
+    return _report("ingest", accepted_records(records).select(*BAR_COLUMNS), files=listed, **stored)
 
 
 def select(manifest: DataFrame, selection_path: str, rules: HistoryRules = HistoryRules()) -> StageResult:
@@ -82,6 +101,17 @@ def select(manifest: DataFrame, selection_path: str, rules: HistoryRules = Histo
     return _report("select", scan_selection(manifest.sparkSession, selection_path), candidates=candidates)
 
 
+def audit_selection(selection: DataFrame, listings: DataFrame) -> StageResult:
+    """Check a hand-kept list before assembly. Counts the tickers with each fault, and the entries with no ticker."""
+    faults = {
+        "conflicting": F.col("conflicting"), "unclear": F.col("unclear_entries") > 0, "unlisted": ~F.col("listed")
+    }
+    audit, counts = materialize_counting(selection_list_audit(selection, listings), "selection-audit", **faults)
+    if nameless := selection.filter(F.isnull("ticker")).count():
+        logger.warning("%d entries of the selection list have no ticker", nameless)
+    return _report("audit", audit, **counts, without_ticker=nameless)
+
+
 def assemble(prices: PriceFiles, selection: DataFrame, panel_path: str, missing_path: str) -> StageResult:
     """Write the bars of the selected tickers as one sorted panel, and list those without a file in a CSV.
 

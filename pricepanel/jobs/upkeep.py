@@ -5,9 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.dates import month_number
 from pricepanel.jobs.stages import parse_downloads, replace_tickers
-from pricepanel.operators.feed import latest_records, merge_winners, usable_records
+from pricepanel.operators.feed import latest_records, merge_winners, usable_records, without_source
 from pricepanel.operators.manifest import build_manifest, manifest_changes
 from pricepanel.operators.returns import daily_returns, series_tails
 from pricepanel.schemas import BAR_COLUMNS, BARS, BIGINT, DATE, DOUBLE, MANIFEST, RETURNS, STRING, TIMESTAMP, schema
@@ -15,7 +14,7 @@ from pricepanel.sources.csv_tables import scan_manifest, write_manifest
 from pricepanel.sources.folders import Folder
 from pricepanel.sources.ticker_store import scan_price_csvs
 from pricepanel.storage.scratch import materialize
-from pricepanel.storage.versioned import AppendTable, MergeTable, Versions
+from pricepanel.storage.versioned import AppendTable, MergeTable, Versions, month_and_bucket, settled_buckets
 
 
 def refresh_store(files: DataFrame, store_dir: str) -> DataFrame:
@@ -71,17 +70,20 @@ class ManifestHistory:
 
 
 class StoredPanel:
-    """The long panel as a table into which feeds are merged. A merge rewrites only the months that it touches."""
+    """The long panel as a table into which feeds are merged.
+
+    Each month is divided into ``buckets`` of tickers, and a merge rewrites only those that it touches. Choose enough
+    for a bucket's month to be a few hundred megabytes. The table remembers the number with which it was made.
+    """
 
     _SCHEMA = schema(BARS, fetched_at=TIMESTAMP, record_id=BIGINT, change=STRING)
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = MergeTable(spark, root, self._SCHEMA, month_number("trade_date"))
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4) -> None:
+        self.table = MergeTable(spark, root, self._SCHEMA, month_and_bucket(settled_buckets(spark, root, buckets)))
 
     def create(self, panel: DataFrame) -> None:
         """Store the initial bars. This does nothing if the table already has them."""
-        unsourced = {field.name: F.lit(None).cast(field.dataType) for field in self._SCHEMA[len(BARS) :]}
-        self.table.replace_partitions(panel.withColumns(unsourced), number=0)
+        self.table.replace_partitions(without_source(panel).withColumn("change", F.lit("kept")), number=0)
 
     def bars(self) -> DataFrame:
         """The current panel."""

@@ -1,43 +1,85 @@
-"""The counts by which a run from raw downloads to returns can be checked."""
+"""Tables by which a run from raw downloads to returns, and the lists that steer it, can be checked."""
+
+import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.manifest import summarize_files
-from pricepanel.operators.payloads import HAS_DATA
-from pricepanel.operators.records import gives_bar, read_records
-from pricepanel.operators.selection import HistoryRules, passes_rules
+from pricepanel.operators.manifest import filter_has_data
+from pricepanel.operators.records import gives_bar, is_object
+from pricepanel.operators.selection import selected_tickers
 from pricepanel.storage.scratch import materialize
 
 
-def _total(count: Column | str) -> Column:
-    return F.zeroifnull(F.sum(count))
+def stage_counts(
+    manifest: DataFrame, bars: DataFrame, selection: DataFrame, panel: DataFrame, returns: DataFrame
+) -> DataFrame:
+    """The rows that each stage really stored, and the bars of each candidate ticker.
+
+    Every count comes from its own table, so a stage that loses rows shows. The totals have the empty string as ticker.
+    """
+    candidates = filter_has_data(manifest)
+    tallies = bars.select("ticker", F.lit(1).alias("n")).union(candidates.select("ticker", F.lit(0)))
+    ticker_bars = materialize(tallies.groupBy("ticker").agg(F.sum("n").alias("n")), "ticker-bars")
+    totals = {
+        "files": manifest.agg(F.count("*")),
+        "candidates": candidates.agg(F.count("*")),
+        "selected": selected_tickers(selection).agg(F.count("*")),
+        "bars": ticker_bars.agg(F.zeroifnull(F.sum("n"))),
+        "panel": panel.agg(F.count("*")),
+        "returns": returns.agg(F.count("*")),
+    }
+    rows = (total.select(F.lit(stage), F.lit(""), "*") for stage, total in totals.items())
+    return reduce(DataFrame.union, rows, ticker_bars.select(F.lit("ticker_bars").alias("stage"), "ticker", "n"))
+
+
+def skip_report(manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """For each ``has_data`` row of a manifest, whether its file's ``records`` gave bars, or else why not."""
+    found = records.groupBy("relative_path", "ticker", "status", "parsed_as").agg(
+        F.count("position").alias("found_rows"),
+        F.count_if(is_object()).alias("objects"),
+        F.count_if(gives_bar()).alias("bars"),
+    )
+    outcome = (
+        F.when(F.isnull("status"), "vanished")
+        .when(F.col("status") == "error", "unreadable")
+        .when(F.col("parsed_as") == "none", "unparsable")
+        .when(F.col("status") == "invalid_json", "no_list")
+        .when(F.col("objects") == 0, "no_rows")
+        .when(F.col("bars") == 0, "all_dropped")
+        .otherwise("written")
+    )
+    listed = filter_has_data(manifest).select("relative_path", "ticker", F.col("rows").alias("listed_rows"))
+    counts = (F.zeroifnull(name).alias(name) for name in ("found_rows", "bars"))
+    return listed.join(found, ["relative_path", "ticker"], "left").select(
+        "relative_path", "ticker", outcome.alias("outcome"), "listed_rows", *counts
+    )
+
+
+def _ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def stage_counts(files: DataFrame, rules: HistoryRules) -> DataFrame:
-    """What each stage of a run over ``files`` yields, and the bars of each candidate ticker, from one parse.
+def selection_list_audit(selection: DataFrame, listings: DataFrame) -> DataFrame:
+    """How each ticker of a hand-kept list is flagged, whether it is listed, and which one may be meant if it is not.
 
-    The totals have the empty string as ticker. Computing returns keeps every row, so they count as the panel does.
+    A flag other than a plain yes or no is unclear. The suggestion differs only in ASCII case and outer spaces.
     """
-    is_candidate = F.col("status") == HAS_DATA
-    per_file = summarize_files(read_records(files), bars=F.count_if(gives_bar()))
-    per_ticker = per_file.groupBy("ticker").agg(
-        F.count("*").alias("files"),
-        F.count_if(is_candidate).alias("candidates"),
-        F.bool_or(is_candidate & passes_rules(rules.as_struct())).alias("selected"),
-        F.sum("bars").alias("bars"),
+    flag, likeness = _ascii_lower("include"), _ascii_lower(F.trim("ticker")).alias("likeness")
+    yes, no = F.count_if(flag == "yes"), F.count_if(flag == "no")
+    entries = (
+        selection.dropna(subset="ticker")
+        .groupBy("ticker")
+        .agg(
+            yes.alias("yes_entries"),
+            no.alias("no_entries"),
+            (F.count("*") - yes - no).alias("unclear_entries"),
+            (yes > 0).alias("selected"),
+            ((yes > 0) & (no > 0)).alias("conflicting"),
+        )
     )
-    tickers = materialize(per_ticker, "ticker-counts")
-
-    selected_bars = _total(F.when(F.col("selected"), F.col("bars")))
-    totals = tickers.agg(
-        F.lit("").alias("ticker"),
-        _total("files").alias("files"),
-        _total("candidates").alias("candidates"),
-        F.count_if("selected").alias("selected"),
-        _total("bars").alias("bars"),
-        selected_bars.alias("panel"),
-        selected_bars.alias("returns"),
-    ).unpivot("ticker", None, "stage", "n")
-    ticker_bars = tickers.filter(F.col("candidates") > 0).select(F.lit("ticker_bars"), "ticker", "bars")
-    return totals.select("stage", "ticker", "n").union(ticker_bars)
+    alike = listings.groupBy(likeness).agg(F.collect_set("ticker").alias("alike"))
+    listed = F.coalesce(F.array_contains("alike", F.col("ticker")), F.lit(False))
+    findings = {"listed": listed, "suggested_ticker": F.when(~listed, F.array_min("alike"))}
+    return entries.select("*", likeness).join(alike, "likeness", "left").withColumns(findings).drop("likeness", "alike")

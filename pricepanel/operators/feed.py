@@ -15,6 +15,7 @@ from pricepanel.operators.ordered_groups import (
 )
 from pricepanel.operators.series import earlier_days
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
+from pricepanel.storage.scratch import materialize
 
 # Of two records for one session, the one that is later in this order wins.
 FETCH_ORDER = ("fetched_at", "record_id")
@@ -47,6 +48,11 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy(*BAR_KEY).agg(latest).select(*BAR_KEY, "latest.*")
 
 
+def without_source(panel: DataFrame) -> DataFrame:
+    """The bars of a panel with a null ``fetched_at`` and ``record_id``, as they never came from the feed."""
+    return panel.withColumns({"fetched_at": F.lit(None).cast("timestamp"), "record_id": F.lit(None).cast("bigint")})
+
+
 def merge_winners(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winning record replace all of the panel's bars of its ticker and date.
 
@@ -54,7 +60,8 @@ def merge_winners(panel: DataFrame, winners: DataFrame) -> DataFrame:
     came from the feed. A bar is not replaced by an older record, so feeds can be merged in any order. Adds
     ``change``: inserted, updated or kept.
     """
-    fetch = F.struct(*FETCH_ORDER)
+    # Spark splits a hot day over several tasks only if the other side of the join does not end in an aggregate.
+    winners, fetch = materialize(winners, "winners"), F.struct(*FETCH_ORDER)
     # Spark moves the semi join before the aggregation if the winners are few enough to broadcast.
     stored_days = panel.groupBy(*BAR_KEY).agg(F.max(fetch).alias("stored_fetch")).join(winners, [*BAR_KEY], "left_semi")
     is_new = F.isnull("stored_fetch")
@@ -118,19 +125,18 @@ def revision_history(feed: DataFrame, max_unsliced_rows: int = MAX_UNSLICED_ROWS
     return versions.select(*BAR_KEY, version, "record_id", valid_from, "valid_to", *VALUE_COLUMNS)
 
 
-def bars_known_at(history: DataFrame, moment: Column) -> DataFrame:
-    """The bars of a :func:`revision_history` as they stood at ``moment``."""
-    is_current = (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment))
-    return history.filter(is_current).select(*BAR_COLUMNS)
+def bars_known_at(feed: DataFrame, moment: Column) -> DataFrame:
+    """The feed's bars as they stood at ``moment``. Later records are left out by the scan."""
+    return latest_records(usable_records(feed.filter(F.col("fetched_at") <= moment))).select(*BAR_COLUMNS)
 
 
-def lateness_histogram(feed: DataFrame, max_unsliced_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+def lateness_histogram(feed: DataFrame) -> DataFrame:
     """How many records arrived how many days, rounded up, behind the latest fetch time that was delivered before them.
 
     Ids rise with first delivery, so they give the arrival order. This shows what a stream's lateness limit would lose.
     """
     arrivals = feed.select(F.lit(0).alias("feed"), "record_id", F.unix_micros("fetched_at").alias("fetched_us"))
-    whole_feed = OrderedGroups.of(arrivals.distinct(), ["feed"], [F.col("record_id")], max_unsliced_rows)
+    whole_feed = OrderedGroups.in_slices(materialize(arrivals.distinct(), "arrivals"), ["feed"], [F.col("record_id")])
     compared = whole_feed.with_columns(latest_us=highest_before(F.col("fetched_us"))).rows()
     delay_us = F.greatest(F.col("latest_us") - F.col("fetched_us"), F.lit(0))
     days_late = F.ceil(delay_us / (DAY_MS * 1000)).alias("days_late")

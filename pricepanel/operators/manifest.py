@@ -49,13 +49,17 @@ def filter_has_data(manifest: DataFrame) -> DataFrame:
     return manifest.filter(F.col("status") == HAS_DATA)
 
 
+def listed_files(manifest: DataFrame) -> DataFrame:
+    """The distinct pairs of ``relative_path`` and ``ticker`` that the manifest lists as ``has_data``."""
+    return filter_has_data(manifest).select("relative_path", "ticker").distinct()
+
+
 def join_manifest_payloads(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
     """The rows of ``payloads`` that come from a ``has_data`` file of the manifest, under the manifest's ticker.
 
     A listed file that has vanished gives no rows.
     """
-    listed = filter_has_data(manifest).select("relative_path", "ticker").distinct()
-    return payloads.drop("ticker").join(listed, "relative_path")
+    return payloads.drop("ticker").join(listed_files(manifest), "relative_path")
 
 
 def manifest_changes(files: DataFrame, stored: DataFrame) -> DataFrame:

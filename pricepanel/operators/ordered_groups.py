@@ -129,6 +129,11 @@ class OrderedGroups:
         sliced = _cut_into_slices(rows.filter(is_heavy), [*keys, *order])
         return cls(keys, order, rows.filter(~is_heavy).repartition(*keys), sliced)
 
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Self:
+        """Slice every group, for rows that are known to form few. ``rows`` should be cheap to scan."""
+        return cls(keys, order, rows.limit(0), _cut_into_slices(rows, [*keys, *order]))
+
     def with_columns(self, **calculations: Calculation) -> Self:
         """Add one column for each calculation."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)

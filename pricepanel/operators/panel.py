@@ -48,7 +48,11 @@ def union_price_sets(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def keep_selected_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of ``bars`` whose ticker is among ``tickers``. Spark broadcasts the list only if it is small."""
+    """The rows of ``bars`` whose ticker is among ``tickers``.
+
+    Spark broadcasts the list only if it is small. Otherwise it splits a hot ticker over several tasks, provided that
+    the list is a stored table, as that of :func:`selected_tickers` is, and does not come straight from an aggregate.
+    """
     return bars.join(tickers, "ticker", "left_semi")
 
 
@@ -64,9 +68,9 @@ def require_nonempty(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def sort_within_ticker(bars: DataFrame, ticker_column: str = "ticker") -> DataFrame:
+def sort_within_ticker(bars: DataFrame, ticker_columns: Iterable[str] = ("ticker",)) -> DataFrame:
     """Lay the bars out for one writer per task: whole series in order, and very long ones cut into even stretches."""
-    order = [ticker_column, *series_order(bars.columns)]
+    order = [*ticker_columns, *series_order(bars.columns)]
     return even_ranges(bars, order).sortWithinPartitions(*order)
 
 

@@ -12,6 +12,7 @@ from pricepanel.functions.numbers import default_row_count
 from pricepanel.functions.text import yes_or_no
 from pricepanel.operators.manifest import filter_has_data
 from pricepanel.schemas import SELECTION
+from pricepanel.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,8 @@ def _is_picked() -> Column:
 
 
 def selected_tickers(selection: DataFrame) -> DataFrame:
-    """The distinct tickers that any row marks ``yes``, in any letter case but without padding."""
-    return selection.filter(_is_picked()).select("ticker").distinct()
+    """A stored list of the distinct tickers that any row marks ``yes``, in any letter case but without padding."""
+    return materialize(selection.filter(_is_picked()).select("ticker").distinct(), "selected")
 
 
 def rule_audit(manifest: DataFrame, rules: HistoryRules) -> DataFrame:

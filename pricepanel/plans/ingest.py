@@ -1,10 +1,13 @@
 """Queries over the raw downloads."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs import full_run, side_tables, stages, upkeep
 from pricepanel.jobs.full_run import FullRun, OutputLayout
-from pricepanel.operators import audit, ingest_reports, records
+from pricepanel.operators import ingest_reports, records, strays
+from pricepanel.operators.panel import EmptyPanelError
 from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans.settings import EXCHANGE_ZONE, HOUSE_RULES
 from pricepanel.sources.tables import load_files, load_manifest, load_panel, load_table
@@ -34,8 +37,23 @@ def returns_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files, candidates, selected tickers and rows at each stage of a full run."""
-    return audit.stage_counts(load_files(spark, data_dir, "raw_files"), HOUSE_RULES)
+    """Make a full run, and count the files, candidates, selected tickers and rows that each stage stored."""
+    run = FullRun(spark, scratch_path(spark, "run"), HOUSE_RULES)
+    with suppress(EmptyPanelError):
+        run.run(load_files(spark, data_dir, "raw_files"))
+    return run.audit()
+
+
+def ingest_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars of the files that the stored manifest lists, and report for each what became of it."""
+    folder, files = scratch_path(spark, "listed"), load_files(spark, data_dir, "raw_files")
+    return stages.normalize(files, load_manifest(spark, data_dir), f"{folder}/bars", f"{folder}/report.csv").table
+
+
+def identify_stray_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each download with an unknown name to the stored ticker whose closes it shares."""
+    files, listings = load_files(spark, data_dir, "raw_files"), load_table(spark, data_dir, "listings")
+    return strays.identify_stray_downloads(files, listings, load_panel(spark, data_dir))
 
 
 def refresh_ticker_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pricepanel.plans.shared_sql import (
     bar_returns,
     epoch_date,
     json_kind,
+    usable,
 )
 
 BUILD_MANIFEST = f"WITH {DOWNLOADS} SELECT * FROM manifest"
@@ -94,3 +95,31 @@ SELECT ticker, start_date, end_date,
        count(*) FILTER (panel IS NULL) AS raw_only_days, count(*) FILTER (raw IS NULL) AS panel_only_days
 FROM fresh FULL JOIN kept USING (ticker, trade_date) JOIN spans USING (ticker)
 WHERE trade_date BETWEEN start_date AND end_date GROUP BY ALL"""
+
+INGEST_SKIP_REPORT = f"""
+WITH any_files AS (SELECT * REPLACE (relative_path || '.json' AS relative_path) FROM raw_files),
+{DOWNLOADS.replace("raw_files", "any_files")},
+found AS (
+    SELECT relative_path[:-6] AS path, status AS now, parsed_as, count(position) AS found_rows,
+           count(*) FILTER (is_object) AS objects, count(position) FILTER (reason IS NULL) AS bars
+    FROM documents LEFT JOIN raw_records USING (relative_path) GROUP BY ALL)
+SELECT relative_path, ticker,
+       CASE WHEN now IS NULL THEN 'vanished' WHEN now = 'error' THEN 'unreadable'
+            WHEN parsed_as = 'none' THEN 'unparsable' WHEN now = 'invalid_json' THEN 'no_list'
+            WHEN objects = 0 THEN 'no_rows' WHEN bars = 0 THEN 'all_dropped' ELSE 'written' END AS outcome,
+       rows AS listed_rows, coalesce(found_rows, 0) AS found_rows, coalesce(bars, 0) AS bars
+FROM manifest_rows LEFT JOIN found ON path = relative_path WHERE status = 'has_data'"""
+
+IDENTIFY_STRAY_DOWNLOADS = f"""
+WITH {DOWNLOADS},
+file_points AS (
+    SELECT DISTINCT relative_path, ticker, trade_date, close FROM raw_bars ANTI JOIN listings USING (ticker)
+    WHERE {usable("close")}),
+strays AS (SELECT relative_path, ticker, count(*) AS points FROM file_points GROUP BY ALL),
+panel_points AS (SELECT DISTINCT ticker AS owner, trade_date, close FROM price_bars),
+overlap AS (
+    SELECT relative_path AS path, owner, count(*) AS shared
+    FROM file_points JOIN panel_points USING (trade_date, close) GROUP BY ALL)
+SELECT strays.*, count(owner) AS candidates, first(owner ORDER BY shared DESC, owner) AS matched_ticker,
+       max(shared) AS shared_points
+FROM strays LEFT JOIN overlap ON path = relative_path AND shared >= 10 AND 2 * shared >= points GROUP BY ALL"""

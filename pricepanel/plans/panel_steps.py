@@ -59,7 +59,7 @@ def require_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_within_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as it is laid out for writing long series in parts."""
+    """The panel as it is laid out for the per-ticker writer."""
     return panel.sort_within_ticker(load_panel(spark, data_dir))
 
 
@@ -96,7 +96,8 @@ def null_if_not_finite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All closes and returns of one ticker."""
-    return returns.ticker_returns(returns.daily_returns(_closes(spark, data_dir)), PREVIEW_TICKER)
+    own_closes = _closes(spark, data_dir).filter(F.col("ticker") == PREVIEW_TICKER)
+    return returns.ticker_returns(returns.daily_returns(own_closes), PREVIEW_TICKER)
 
 
 def per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,7 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's bars as they stood at the end of January 2020, before any later correction."""
-    history = feed.revision_history(load_table(spark, data_dir, "bar_feed"))
-    return feed.bars_known_at(history, F.lit(AUDIT_MOMENT))
+    return feed.bars_known_at(load_table(spark, data_dir, "bar_feed"), F.lit(AUDIT_MOMENT))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def point_in_time_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.point_in_time_universe(load_panel(spark, data_dir), HOUSE_RULES.min_rows)
 
 
+def selection_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the conflicting entries, unclear flags and unknown tickers of the hand-kept list."""
+    picks, listings = (load_table(spark, data_dir, name) for name in ("ticker_picks", "listings"))
+    return stages.audit_selection(picks, listings).table
+
+
 def assemble_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the picked tickers' CSV files, whatever their column layouts, into one sorted Parquet panel."""
     prices = price_files.PriceFileTable(load_files(spark, data_dir, "bar_files"))

@@ -60,3 +60,16 @@ SELECT regexp_split_to_array(content, '\r?\n')[1] AS header, count(*) AS files,
        coalesce(array_to_string([name FOR name IN string_split(header, ',')
                                  IF name NOT IN string_split('{BAR}', ', ')], ','), '') AS extra
 FROM price_files GROUP BY header"""
+
+SELECTION_LIST_AUDIT = """
+WITH entries AS (
+    SELECT ticker, count(*) FILTER (lower(include) = 'yes') AS yes_entries,
+           count(*) FILTER (lower(include) = 'no') AS no_entries, count(*) - yes_entries - no_entries AS unclear_entries
+    FROM ticker_picks WHERE ticker IS NOT NULL GROUP BY ticker),
+judged AS (
+    SELECT *, yes_entries > 0 AS selected, yes_entries > 0 AND no_entries > 0 AS conflicting,
+           ticker IN (SELECT ticker FROM listings) AS listed
+    FROM entries)
+SELECT *, (SELECT min(ticker) FROM listings WHERE NOT listed AND lower(trim(ticker)) = lower(trim(judged.ticker)))
+       AS suggested_ticker
+FROM judged"""

@@ -11,26 +11,47 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.numbers import required_integer
 from pricepanel.operators.manifest import sort_manifest, with_parsed_dates
 from pricepanel.operators.selection import rank_by_coverage
-from pricepanel.schemas import MANIFEST, SELECTION, STRING, schema
+from pricepanel.schemas import MANIFEST, SELECTION
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import replace_output
 
 # RFC 4180, with spaces kept as they are.
-CSV_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_DIALECT = {**CSV_QUOTING, "header": "true", "multiLine": "true"}
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "header": "true",
+    "multiLine": "true",
+}
 
 
-def _scan_text_fields(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """The declared columns as text. A header that names other columns fails the scan rather than shifting them."""
+class MissingColumnError(ValueError):
+    """A CSV file lacks a column without which it means nothing."""
+
+
+def _scan_text_fields(spark: SparkSession, path: str, declared: StructType, *required: str) -> DataFrame:
+    """The declared columns as text, found by name in the header. Absent ones are null, and others are ignored.
+
+    A blank field is null, while ``""`` is the empty text. A part file with another header than the first fails the
+    scan.
+    """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No such CSV file: {path}")
-    as_text = schema(**dict.fromkeys(declared.names, STRING))
-    return spark.read.schema(as_text).options(**CSV_DIALECT, enforceSchema=False).csv(path)
+    # Spark keeps the two kinds of empty field apart only if null has some other spelling as well.
+    fields = spark.read.options(**CSV_DIALECT, enforceSchema=False, nullValue="\uffff").csv(path)
+    fields = fields.toDF(*(name.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}") for name in fields.columns))
+    if missing := [name for name in required if name not in fields.columns]:
+        raise MissingColumnError(f"{path} has no column named {missing[0]}")
+    absent = F.lit(None).cast("string")
+    return fields.select(*(name if name in fields.columns else absent.alias(name) for name in declared.names))
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a manifest. Unreadable dates become null, but a ``rows`` field that is no integer fails the job."""
-    fields = _scan_text_fields(spark, path, MANIFEST)
+    """Read a manifest, which needs only ``ticker``, ``relative_path`` and ``status``.
+
+    Unreadable dates become null, but a ``rows`` field that is no integer fails the job.
+    """
+    fields = _scan_text_fields(spark, path, MANIFEST, "ticker", "relative_path", "status")
     return with_parsed_dates(fields).withColumns(
         {
             "ticker": F.coalesce("ticker", F.lit("")),
@@ -46,8 +67,8 @@ def write_manifest(manifest: DataFrame, path: str) -> int:
 
 
 def scan_selection(spark: SparkSession, path: str) -> DataFrame:
-    """Read a selection list. Only ``ticker`` and ``include`` decide anything, so other junk becomes null."""
-    fields = _scan_text_fields(spark, path, SELECTION)
+    """Read a selection list. Only ``ticker`` and ``include`` are needed, so other junk becomes null."""
+    fields = _scan_text_fields(spark, path, SELECTION, "ticker", "include")
     return with_parsed_dates(fields).withColumn("rows", F.col("rows").try_cast("bigint"))
 
 

@@ -1,27 +1,28 @@
 """Folders of many small files, as tables with one row per file.
 
 Spark's file sources leave out empty files and names that start with ``_`` or ``.``, and either fail on an unreadable
-file or drop it silently, whereas a manifest has to account for all of them. Its writers cannot name a file, and commit
-their folders one by one on a single machine. So the executors list, read and write these files through Arrow.
+file or drop it silently, whereas a manifest has to account for all of them. They also pass the whole listing through
+one machine. So the executors list these files, and read those that are wanted, through Arrow.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
+import errno
+import os
+import time
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, islice
 from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.paths import is_download, relative_path
-from pricepanel.schemas import BIGINT, BINARY_FILE_COLUMNS, BOOLEAN, STRING, schema
+from pricepanel.schemas import BIGINT, BOOLEAN, STRING, schema
 from pricepanel.session import shuffle_partitions
 from pricepanel.storage.filesystem import qualified
 from pricepanel.storage.scratch import materialize
@@ -31,6 +32,10 @@ SHARED_DEPTH = 3
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 16 * 2**20
+_BATCH_ENTRIES = 10_000
+_RETRY_PAUSES = 0.1, 1.0
+# The faults that belong to a file rather than to the moment: it is missing, forbidden, no plain file, or damaged.
+_LASTING_FAULTS = {errno.ENOENT, errno.ENOTDIR, errno.EACCES, errno.EPERM, errno.EISDIR, errno.ELOOP, errno.EBADMSG}
 _ENTRY = schema(path=STRING, is_folder=BOOLEAN, filesize_bytes=BIGINT, modified_us=BIGINT)
 
 
@@ -42,12 +47,10 @@ class Folder:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, create: bool = False) -> Self:
+    def at(cls, spark: SparkSession, location: str) -> Self:
         """The folder that Spark means by ``location``: on a mounted disk, HDFS, S3 or wherever Arrow reaches."""
         scheme, _, path = qualified(spark, location).partition(":")
         filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
-        if create:
-            filesystem.create_dir(root)
         if filesystem.get_file_info(root).type != fs.FileType.Directory:
             raise FileNotFoundError(f"No such folder: {location}")
         return cls(filesystem, root.rstrip("/"))
@@ -71,7 +74,10 @@ class Folder:
         return materialize(files, "listing")
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add to listed files their bytes as ``content``, which is null for a file that cannot be read."""
+        """Add to listed files their bytes as ``content``, which is null for one that is missing, forbidden or damaged.
+
+        Any other fault is retried, and then fails the task, so that a passing outage never marks a good file as bad.
+        """
         filesystem = self.filesystem
 
         @F.arrow_udf("binary")
@@ -82,36 +88,53 @@ class Folder:
         spread = files.repartition(shuffle_partitions(files.sparkSession), "relative_path")
         return spread.withColumn("content", read_files(F.concat(F.lit(f"{self.root}/"), "relative_path")))
 
-    def write(self, rows: DataFrame, name: Column, text: Column, order: Sequence[Column]) -> None:
-        """Write one file for each ``name`` among the rows, holding their ``text`` in ``order``.
 
-        A file takes the place of its predecessor only once it is complete, so stops and retried tasks do no harm.
-        """
-        named = rows.withColumn("_name", name).repartition(shuffle_partitions(rows.sparkSession), "_name")
-        texts = named.sortWithinPartitions("_name", *order).select("_name", text)
-        texts.mapInArrow(partial(_write_files, self.filesystem, self.root), "files bigint").count()
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:
+    """What lies directly in a folder. A disk is listed as a stream; Arrow gives other stores' folders whole."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.path, info.type == fs.FileType.Directory, info.size, (info.mtime_ns or 0) // 1000
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                status = entry.stat(follow_symlinks=entry.is_file())
+                yield entry.path, entry.is_dir(), status.st_size, status.st_mtime_ns // 1000
+
+
+def _walk(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:
+    for path, is_folder, *facts in _entries(filesystem, folder):
+        yield from _walk(filesystem, path) if is_folder else [(path, is_folder, *facts)]
 
 
 def _open_folders(filesystem: fs.FileSystem, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by what it holds: directly, or at any depth."""
+    """Pass files through, and replace each folder by what it holds, directly or at any depth, in bounded batches."""
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder)
-        for folder in batch["path"].filter(is_folder).to_pylist():
-            entries = [
-                (entry.path, entry.type == fs.FileType.Directory, entry.size, (entry.mtime_ns or 0) // 1000)
-                for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=deep))
-            ]
-            if entries:
-                yield pa.record_batch(list(zip(*entries)), schema=batch.schema)
+        folders = batch["path"].filter(is_folder).to_pylist()
+        entries = chain.from_iterable((_walk if deep else _entries)(filesystem, folder) for folder in folders)
+        while some := list(islice(entries, _BATCH_ENTRIES)):
+            yield pa.record_batch(list(zip(*some)), schema=batch.schema)
 
 
-def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
+def _read_once(filesystem: fs.FileSystem, path: str) -> bytes | None:
     try:
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
-    except OSError:
-        return None
+    except OSError as fault:
+        # Object stores report a forbidden file only in words.
+        if isinstance(fault, FileNotFoundError) or fault.errno in _LASTING_FAULTS or "ACCESS_DENIED" in str(fault):
+            return None
+        raise
+
+
+def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
+    for pause in _RETRY_PAUSES:
+        with suppress(OSError):
+            return _read_once(filesystem, path)
+        time.sleep(pause)
+    return _read_once(filesystem, path)
 
 
 def _read_files(filesystem: fs.FileSystem, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,41 +150,7 @@ def _read_files(filesystem: fs.FileSystem, batches: Iterator[pa.Array]) -> Itera
         yield pa.array(contents, pa.binary())
 
 
-def _texts_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """Join the texts of consecutive rows with the same name, batch by batch."""
-    for batch in batches:
-        names, texts = batch.columns
-        runs = pc.run_end_encode(names)
-        lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts.cast(pa.string()))
-        yield from zip(runs.values.to_pylist(), pc.binary_join(lists, "").to_pylist())
-
-
-def _write_files(filesystem: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    draft, files = f"{root}/.{uuid.uuid4().hex}.draft", 0
-    for name, pieces in groupby(_texts_by_name(batches), key=itemgetter(0)):
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            for _, text in pieces:
-                stream.write(text.encode())
-        filesystem.move(draft, f"{root}/{name}")
-        files += 1
-    yield pa.record_batch({"files": [files]})
-
-
 def scan_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``.json`` and ``.txt`` downloads anywhere below a folder, shaped like the ``raw_files`` table."""
     folder = Folder.at(spark, location)
     return folder.read(folder.list_files(spark).filter(is_download(F.col("relative_path"))))
-
-
-def stream_raw_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files below a folder as they land, shaped like the ``raw_files`` table. Each must be moved there complete.
-
-    This is Spark's own file stream, so unlike :func:`scan_raw_files` it passes over zero-byte and hidden files.
-    """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS).option("recursiveFileLookup", True)
-    return reader.load(location).select(
-        relative_path(F.col("path"), qualified(spark, location)).alias("relative_path"),
-        F.col("length").alias("filesize_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )

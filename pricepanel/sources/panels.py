@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 from pricepanel.functions.dates import convert_trade_date, epoch_ms_to_date
 from pricepanel.operators.panel import sort_panel, with_all_bar_columns
 from pricepanel.schemas import BAR_COLUMNS, RETURN_COLUMNS
+from pricepanel.session import session_defaults
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import replace_output
+from pricepanel.storage.scratch import materialize
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    if ("trade_date", "bigint") in stored.dtypes:
+        # pandas writes nanosecond timestamps, which Spark reads only as numbers.
+        return stored.withColumn("trade_date", epoch_ms_to_date(F.expr("trade_date div 1000000")))
+    return stored
+
+
+def _read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Where the session does not allow nanoseconds, the panel is copied with plain dates under a passing setting."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No such panel: {path}")
     try:
-        return spark.read.parquet(path)
+        return _read_parquet(spark, path)
     except AnalysisException as problem:
         if problem.getCondition() != "PARQUET_TYPE_ILLEGAL":
             raise
-    # pandas writes nanosecond timestamps, which Spark reads only as numbers and only if the session allows it.
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return spark.read.parquet(path).withColumn("trade_date", epoch_ms_to_date(F.expr("trade_date div 1000000")))
+    with session_defaults(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        return materialize(_read_parquet(spark, path), "converted-panel")
 
 
 def scan_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +40,7 @@ def scan_panel(spark: SparkSession, path: str) -> DataFrame:
     Panels written by other tools are brought to the declared types: ``trade_date`` may be a timestamp without zone,
     value columns may be absent, and unknown columns such as a pandas index are dropped.
     """
-    stored = _read_parquet(spark, path)
+    stored = _read_any_parquet(spark, path)
     returns = [name for name in RETURN_COLUMNS if name in stored.columns]
     return with_all_bar_columns(stored).select(*BAR_COLUMNS, *returns)
 

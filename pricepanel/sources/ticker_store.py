@@ -1,65 +1,64 @@
-"""The per-ticker store: a folder with a date-sorted, nine-column ``<ticker>.csv`` for each ticker.
+"""The per-ticker store: a folder for each ticker, with nine-column CSV part files whose names sort in date order.
 
-A single file is written and read by a single task. So a series that is too long for that lies in
-``parts/symbol=<ticker>`` instead, as part files whose names sort in date order, and its own file has only the header.
-Tickers that cannot be a file name go there too. A ticker that has such a folder keeps it.
+Ticker ``ABC`` lies in ``series/shard=<two hex digits>/symbol=ABC``. The shards keep every listing short, and a long
+series is simply written by more tasks into more parts. A ticker without bars has one part with only the header.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import format_price
-from pricepanel.functions.paths import is_file_name, portable_name, price_file_name
-from pricepanel.operators.panel import keep_selected_prices, series_order, sort_within_ticker, union_price_sets
+from pricepanel.functions.paths import PRICE_FILE_SUFFIX, portable_name
+from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker, union_price_sets
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, PRICE_COLUMNS, STRING, schema
-from pricepanel.sources.csv_tables import CSV_DIALECT, CSV_QUOTING
+from pricepanel.sources.csv_tables import CSV_DIALECT
 from pricepanel.sources.folders import Folder
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import batched_listing, writer
-from pricepanel.storage.scratch import materialize_counting
-
-# About 20 MB of text.
-MAX_FILE_BARS = 250_000
-
-_FOLDER_COLUMN = "symbol"
-
+from pricepanel.storage.scratch import materialize
 
-def _csv_fields() -> list[Column]:
-    return [format_price(F.col(name)).alias(name) if name in PRICE_COLUMNS else F.col(name) for name in BAR_COLUMNS]
+_FOLDER_KEY = ["shard", "symbol"]
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_FOLDER_COLUMN, portable_name(F.col("ticker")))
+    return rows.withColumns({"shard": F.substring(F.md5("ticker"), 1, 2), "symbol": portable_name(F.col("ticker"))})
 
 
-class _PartedSeries(PriceFiles):
-    """The series of a store that lie in folders of part files."""
+class TickerStore(PriceFiles):
+    """The series that Spark has written below ``store_dir``. Replacing some tickers leaves all others alone."""
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark = spark
-        self._path = f"{store_dir}/parts"
+        self._path = f"{store_dir}/series"
 
     def exists(self) -> bool:
-        return filesystem.has_child(self._spark, self._path, f"{_FOLDER_COLUMN}=*")
+        """Whether any ticker has been stored."""
+        return any(name.startswith("shard=") for name in filesystem.iter_child_names(self._spark, self._path))
 
     def having_file(self, tickers: DataFrame) -> DataFrame:
-        listing = self._spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, {_FOLDER_COLUMN} string")
-        return _with_folder(tickers).join(self._load(listing), _FOLDER_COLUMN, "left_semi").drop(_FOLDER_COLUMN)
+        listing = self._spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, shard string, symbol string")
+        return _with_folder(tickers).join(self._load(listing), _FOLDER_KEY, "left_semi").drop(*_FOLDER_KEY)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.format("csv").schema(schema(BARS, **{_FOLDER_COLUMN: STRING}))
+        reader = self._spark.read.format("csv").schema(schema(BARS, **dict.fromkeys(_FOLDER_KEY, STRING)))
         stored = self._load(reader.options(**CSV_DIALECT, enforceSchema=False))
         if tickers is not None:
-            stored = stored.join(_with_folder(tickers), _FOLDER_COLUMN, "left_semi")
+            # Spark skips the other folders only if the list has a filter, so missing tickers are dropped by one.
+            stored = stored.join(_with_folder(tickers.filter(F.col("ticker") >= "")), _FOLDER_KEY, "left_semi")
         return stored.select(*BAR_COLUMNS).fillna({"ticker": ""})
 
     def replace(self, bars: DataFrame) -> None:
-        ordered = sort_within_ticker(_with_folder(bars), _FOLDER_COLUMN)
-        self._writer(ordered.select(*_csv_fields(), _FOLDER_COLUMN)).csv(self._path)
+        """Make ``bars`` the whole series of their tickers. They are read twice, so they should be cheap to scan."""
+        fields = (format_price(F.col(name)).alias(name) if name in PRICE_COLUMNS else name for name in BAR_COLUMNS)
+        ordered = sort_within_ticker(_with_folder(bars.select(*BAR_COLUMNS)), _FOLDER_KEY)
+        self._writer(ordered.select(*fields, *_FOLDER_KEY)).csv(self._path)
 
     def clear(self, tickers: DataFrame) -> None:
-        headers = _with_folder(tickers).select(*(F.lit(name).alias(name) for name in BAR_COLUMNS), _FOLDER_COLUMN)
+        """Leave distinct ``tickers`` with a series of no bars."""
+        headers = _with_folder(tickers).select(*(F.lit(name).alias(name) for name in BAR_COLUMNS), *_FOLDER_KEY)
         self._writer(headers).option("header", False).csv(self._path)
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
@@ -69,86 +68,52 @@ class _PartedSeries(PriceFiles):
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
         own_folders_only = writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return own_folders_only.partitionBy(_FOLDER_COLUMN).options(**CSV_DIALECT)
+        return own_folders_only.partitionBy(*_FOLDER_KEY).options(**CSV_DIALECT)
 
 
-class PriceFolder(PriceFiles):
-    """A store, or any other folder of ``<ticker>.csv`` files, each in its own column layout."""
+class _FlatFiles(PriceFiles):
+    """The ``<ticker>.csv`` files directly in a folder, each in its own column layout."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._folder = Folder.at(spark, location)
         listing = self._folder.list_files(spark, recursive=False)
-        self._files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
-        parted = _PartedSeries(spark, location)
-        self._parted = parted if parted.exists() else None
+        self.files = stamp_ticker(listing.withColumn("file_name", F.col("relative_path")))
 
     def having_file(self, tickers: DataFrame) -> DataFrame:
-        present = self._files.select("ticker")
-        if self._parted:
-            present = present.union(self._parted.having_file(tickers.select("ticker")))
-        return keep_selected_prices(tickers, present)
+        return keep_selected_prices(tickers, self.files)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
-        files = self._files if tickers is None else keep_selected_prices(self._files, tickers)
-        if self._parted is None:
-            return self._parse(files)
-        not_superseded = files.subtract(self._parted.having_file(files))
-        return union_price_sets([self._parse(not_superseded), self._parted.bars(tickers)])
-
-    def _parse(self, files: DataFrame) -> DataFrame:
+        files = self.files if tickers is None else keep_selected_prices(self.files, tickers)
         unreadable = F.raise_error(F.concat(F.lit("Cannot read the price file "), "file_name"))
         text = F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), unreadable))
         return parse_price_files(self._folder.read(files).withColumn("content", text))
 
 
+class PriceFolder(PriceFiles):
+    """A :class:`TickerStore`, a folder of ``<ticker>.csv`` files from elsewhere, or both. A stored series wins."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        store = TickerStore(spark, location)
+        self._parts: list[PriceFiles] = [store] if store.exists() else []
+        names = filesystem.iter_child_names(spark, location)
+        if not self._parts or any(name.endswith(PRICE_FILE_SUFFIX) for name in names):
+            flat = _FlatFiles(spark, location)
+            if self._parts:
+                flat.files = flat.files.subtract(store.having_file(flat.files))
+            self._parts.append(flat)
+
+    def having_file(self, tickers: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.having_file(tickers) for part in self._parts))
+
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
+        return union_price_sets(part.bars(tickers) for part in self._parts)
+
+
 def scan_price_csvs(spark: SparkSession, location: str) -> DataFrame:
-    """All bars in a folder of per-ticker CSV files. Tickers are text, so ``00000022`` keeps its zeros."""
+    """All bars in a :class:`PriceFolder`. Tickers are text, so ``00000022`` keeps its zeros."""
     return PriceFolder(spark, location).bars()
 
 
-def _write_single_files(bars: DataFrame, tickers: DataFrame, store_dir: str) -> None:
-    """Give each of ``tickers`` a file with the header, followed by its rows of ``bars`` if there are any."""
-    path = price_file_name(F.col("ticker"))
-    line = F.concat(F.to_csv(F.struct(*_csv_fields()), CSV_QUOTING), F.lit("\n"))
-    headers = tickers.filter(is_file_name(path)).select("ticker", F.lit(",".join(BAR_COLUMNS) + "\n").alias("header"))
-    rows = bars.unionByName(headers, allowMissingColumns=True)
-    folder = Folder.at(bars.sparkSession, store_dir, create=True)
-    folder.write(rows, path, F.coalesce("header", line), order=[F.isnull("header"), *series_order()])
-
-
-def replace_series(
-    bars: DataFrame, sizes: DataFrame, store_dir: str, max_file_bars: int = MAX_FILE_BARS
-) -> tuple[DataFrame, dict[str, int]]:
-    """Replace the stored series of some tickers, and leave all others alone.
-
-    Args:
-        bars: the new bars.
-        sizes: each ``ticker`` to replace, with its number of new ``bars``, which may be 0.
-        store_dir: the store, which is created if need be.
-        max_file_bars: the longest series that is kept in a single file.
-
-    Returns:
-        The replaced tickers, and the numbers of ``tickers`` and ``bars``.
-    """
-    bars, parted = bars.select(*BAR_COLUMNS), _PartedSeries(bars.sparkSession, store_dir)
-    needs_parts = (F.col("bars") > max_file_bars) | ~is_file_name(price_file_name(F.col("ticker")))
-    if parted.exists():
-        sizes = sizes.join(parted.having_file(sizes).select("ticker", F.lit(True).alias("has_parts")), "ticker", "left")
-        needs_parts |= F.isnotnull("has_parts")
-    refilled, cleared = needs_parts & (F.col("bars") > 0), needs_parts & (F.col("bars") == 0)
-    sizes, counts = materialize_counting(
-        sizes, "replaced-tickers", tickers=F.lit(True), bars=F.col("bars"), refilled=refilled, cleared=cleared
-    )
-
-    if counts.pop("refilled"):
-        parted.replace(keep_selected_prices(bars, sizes.filter(refilled)))
-        bars = bars.join(sizes.filter(refilled), "ticker", "left_anti")
-    if counts.pop("cleared"):
-        parted.clear(sizes.filter(cleared))
-    _write_single_files(bars, sizes, store_dir)
-    return sizes.select("ticker"), counts
-
-
-def write_prices_by_ticker(bars: DataFrame, store_dir: str, max_file_bars: int = MAX_FILE_BARS) -> None:
-    """Replace the stored series of the tickers in ``bars``, and leave all others alone."""
-    replace_series(bars, bars.groupBy("ticker").agg(F.count("*").alias("bars")), store_dir, max_file_bars)
+def write_prices_by_ticker(bars: DataFrame, store_dir: str) -> None:
+    """Replace the stored series of the tickers in ``bars``, computing those once, and leave all others alone."""
+    TickerStore(bars.sparkSession, store_dir).replace(materialize(bars.select(*BAR_COLUMNS), "bars"))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
@@ -37,11 +38,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether a name directly inside the folder matches the glob ``pattern``."""
+def iter_child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched only as far as they are asked for; none if it is missing."""
     filesystem, location = _locate(spark, folder)
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return filesystem.isDirectory(location) and len(filesystem.listStatus(location, matching)) > 0
+    if filesystem.isDirectory(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

@@ -9,25 +9,44 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricepanel.functions.dates import month_number
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import batched_listing, writer
 from pricepanel.storage.scratch import cached
 
-_FOLDER_NAME = re.compile(r"v(\d{19})-\w+")
+_FOLDER_NAME = re.compile(r"v(?P<number>\d{19})(?:_tier(?P<tier>\d\d)_from(?P<first>\d+))?-\w+")
 _PARTITION = "part"
 _NOTE = "_partitions.json"
 
 
 class Version(NamedTuple):
-    """A finished version and the name of its folder."""
+    """A finished folder. One of a ``tier`` above 0 stands for all versions from ``first`` to ``number``."""
 
     number: int
     name: str
+    first: int
+    tier: int
+
+
+def settled_buckets(spark: SparkSession, root: str, wanted: int) -> int:
+    """The number of ticker buckets of the tables under ``root``, which is ``wanted`` if they are new."""
+    if noted := filesystem.read_json(spark, f"{root}/_buckets.json"):
+        return noted
+    filesystem.write_json(spark, f"{root}/_buckets.json", wanted)
+    return wanted
+
+
+def month_and_bucket(buckets: int, month: Column | None = None) -> Column:
+    """Partitions bars by month and by a hash of the ticker, so that a correction rewrites little besides itself."""
+    month = month_number("trade_date") if month is None else month
+    return month.cast("bigint") * buckets + F.pmod(F.xxhash64("ticker"), F.lit(buckets))
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,16 +56,27 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def new_folder(self, number: int) -> str:
+    def new_folder(self, number: int, span: str = "") -> str:
         """Where to write a version. Every attempt gets its own folder, so it never meets a stopped one's files."""
-        return f"{self.path}/v{number:019d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/v{number:019d}{span}-{uuid.uuid4().hex[:8]}"
 
-    def newest_first(self) -> Iterator[Version]:
-        """The versions that were written to their end. Each is looked at only when it is asked for."""
+    def _folders(self) -> Iterator[Version]:
         for name in reversed(filesystem.child_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield Version(int(match[1]), name)
+            if match := _FOLDER_NAME.fullmatch(name):
+                yield Version(
+                    int(match["number"]), name, int(match["first"] or match["number"]), int(match["tier"] or 0)
+                )
+
+    def _is_finished(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{version.name}/_SUCCESS")
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished folders that no other stands for. Each is looked at only when it is asked for."""
+        covered_from = None
+        for version in self._folders():
+            if (covered_from is None or version.number < covered_from) and self._is_finished(version):
+                covered_from = version.first
+                yield version
 
     def latest(self) -> Version | None:
         """The last finished version, if there is one."""
@@ -75,13 +105,32 @@ class AppendTable(_ParquetVersions):
 
     def read(self, numbers: Collection[int] | None = None) -> DataFrame:
         """The rows of the versions with the given numbers, by default of all."""
-        return self._scan([name for number, name in self.newest_first() if numbers is None or number in numbers])
+        if numbers is None:
+            return self._scan([version.name for version in self.newest_first()])
+        wanted = (version for version in self._folders() if version.tier == 0 and version.number in numbers)
+        return self._scan([version.name for version in wanted if self._is_finished(version)])
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add ``rows`` as a version, unless the table has already reached that number."""
         if number >= self.next_number():
             writer(rows.select(*self.schema.names)).parquet(self.new_folder(number))
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 8) -> None:
+        """While the newest ``fan_in`` folders are of one tier, store ``fold`` of their rows as one of the next tier.
+
+        Called after every append, this keeps both the folders to read and the copies of a row logarithmic in number.
+        """
+        while len(newest := list(islice(self.newest_first(), fan_in))) == fan_in and newest[0].tier == newest[-1].tier:
+            folder = self.new_folder(newest[0].number, f"_tier{newest[0].tier + 1:02d}_from{newest[-1].first}")
+            rows = fold(self._scan([version.name for version in newest])).select(*self.schema.names)
+            writer(rows.hint("rebalance")).parquet(folder)
+
+    def superseded_folders(self) -> list[str]:
+        """The compacted folders, which a retention job may delete once no reader is using them."""
+        current = set(self.newest_first())
+        older = (version for version in self._folders() if version not in current and self._is_finished(version))
+        return [f"{self.path}/{version.name}" for version in older]
+
 
 @dataclass(frozen=True, eq=False)
 class MergeTable(_ParquetVersions):
@@ -98,6 +147,14 @@ class MergeTable(_ParquetVersions):
         wanted = newest if partitions is None else newest.keys() & {f"{_PARTITION}={value}" for value in partitions}
         return self._scan([f"{newest[partition]}/{partition}" for partition in sorted(wanted)])
 
+    def partitions(self) -> set[int]:
+        """The partitions that have rows."""
+        return {int(name.removeprefix(f"{_PARTITION}=")) for name in self._newest_copies()}
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions to which ``rows`` belong."""
+        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+
     def replace_partitions(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the content of their partitions, unless the table has already reached that version number."""
         if number >= self.next_number():
@@ -110,14 +167,15 @@ class MergeTable(_ParquetVersions):
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], number: int) -> set[int]:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``, and name them."""
         with cached(changes):
-            touched = {value for (value,) in changes.select(self.partition).distinct().collect()}
+            touched = self.partitions_of(changes)
             if touched:
                 self.replace_partitions(combine(self.read(touched), changes), number)
         return touched
 
     def superseded_folders(self) -> list[str]:
         """The old copies of partitions, which a retention job may delete once no reader is using them."""
-        copies = [(name, partition) for _, name in self.newest_first() for partition in self._partitions_in(name)]
+        names = [version.name for version in self.newest_first()]
+        copies = [(name, partition) for name in names for partition in self._partitions_in(name)]
         newest = self._newest_copies()
         return [f"{self.path}/{name}/{partition}" for name, partition in copies if name != newest[partition]]
 
@@ -128,7 +186,7 @@ class MergeTable(_ParquetVersions):
     def _newest_copies(self) -> dict[str, str]:
         """The version that holds each partition. Every write leaves a note of this, which spares listing older ones."""
         newest: dict[str, str] = {}
-        for _, name in self.newest_first():
+        for name in (version.name for version in self.newest_first()):
             if noted := filesystem.read_json(self.spark, f"{self.path}/{name}/{_NOTE}"):
                 return noted | newest
             newest = dict.fromkeys(self._partitions_in(name), name) | newest

@@ -12,15 +12,16 @@ from pricepanel.operators.feed import session_date
 from pricepanel.operators.series import whole_series
 from pricepanel.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema
 from pricepanel.storage.scratch import cached
-from pricepanel.storage.versioned import MergeTable
+from pricepanel.storage.versioned import AppendTable, MergeTable
 from pricepanel.streaming.base import CountingFeedJob
 
 
 class LiveUniverse(CountingFeedJob):
     """Keep each ticker's record count and date range, and the time at which it reached ``min_rows`` records.
 
-    A late record can move that time back, so each row keeps the ticker's ``min_rows`` earliest fetch times. The table
-    is divided into ``buckets`` by ticker; neither number may change once the job has run.
+    A late record can move that time back, so each row keeps the ticker's ``min_rows`` earliest fetch times. That number
+    may not change once the job has run. A batch touches tickers all over the table, so its upserts are stored as they
+    are, and merged with the older rows when the table is read or compacted.
     """
 
     _SCHEMA = schema(
@@ -33,12 +34,10 @@ class LiveUniverse(CountingFeedJob):
         earliest=ArrayType(TIMESTAMP),
     )
 
-    def __init__(
-        self, spark: SparkSession, root: str, min_rows: int = 50, buckets: int = 16, max_lateness: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, min_rows: int = 50, max_lateness: str | None = None) -> None:
         super().__init__(spark, root, max_lateness)
         self.min_rows = min_rows
-        self.selection = MergeTable(spark, f"{root}/selection", self._SCHEMA, F.pmod(F.xxhash64("ticker"), buckets))
+        self.selection = AppendTable(spark, f"{root}/selection", self._SCHEMA)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return self.first_deliveries(source.select("record_id", "fetched_at", "ticker", session_date().alias("date")))
@@ -54,25 +53,24 @@ class LiveUniverse(CountingFeedJob):
                 .filter(F.col("place") <= self.min_rows)
                 .select("ticker", F.array("fetched_at").alias("earliest"))
             )
-            self.selection.merge(counts.unionByName(earliest, allowMissingColumns=True), self._combine, batch_id)
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        tickers = (
-            stored.unionByName(changes, allowMissingColumns=True)
-            .groupBy("ticker")
-            .agg(
-                F.sum("rows").alias("rows"),
-                F.min("start_date").alias("start_date"),
-                F.max("end_date").alias("end_date"),
-                F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_rows).alias("earliest"),
-            )
+            self.selection.append(self._combine(counts.unionByName(earliest, allowMissingColumns=True)), batch_id)
+            # The state of the stream needs the whole batch read, even where its upserts were stored before a stop.
+            batch.count()
+        self.selection.compact(self._combine)
+
+    def _combine(self, parts: DataFrame) -> DataFrame:
+        tickers = parts.groupBy("ticker").agg(
+            F.sum("rows").alias("rows"),
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_rows).alias("earliest"),
         )
         return tickers.withColumns(
             {"include": yes_or_no(F.col("rows") >= self.min_rows), "qualified_at": F.get("earliest", self.min_rows - 1)}
         )
 
     def result(self) -> DataFrame:
-        return self.selection.read().drop("earliest")
+        return self._combine(self.selection.read()).drop("earliest")
 
 
 def _extent(groups: GroupedData) -> DataFrame:

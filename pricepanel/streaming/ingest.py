@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.functions.paths import is_download
 from pricepanel.operators.feed import validate_feed
 from pricepanel.operators.manifest import summarize_files
 from pricepanel.operators.records import accepted_records, read_records, without_json
 from pricepanel.schemas import BAR_FEED, BARS, BIGINT, INT, MANIFEST, STRING, TIMESTAMP, schema
+from pricepanel.sources.folders import Folder
 from pricepanel.sources.tables import spread_files
 from pricepanel.storage.scratch import cached
 from pricepanel.storage.versioned import AppendTable
@@ -28,11 +30,43 @@ class RawIngest(StreamJob):
         with cached(without_json(read_records(spread_files(batch)))) as records:
             self.bars.append(accepted_records(records), batch_id)
             self.manifest.append(summarize_files(records), batch_id)
+        self.bars.compact()
+        self.manifest.compact()
 
     def result(self) -> DataFrame:
         return self.bars.read()
 
 
+class FolderIngest(RawIngest):
+    """Ingest the downloads that land below a folder, each of which must be moved there complete.
+
+    Spark's file stream passes over empty files and hidden names, so this job is driven by :func:`polls` and lists the
+    folder itself. A batch first notes its ``arrivals``, so that it takes the same files when it is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, location: str) -> None:
+        super().__init__(spark, root)
+        self.folder = Folder.at(spark, location)
+        self.arrivals = AppendTable(spark, f"{root}/arrivals", schema(relative_path=STRING, filesize_bytes=BIGINT))
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        downloads = self.folder.list_files(self.spark).filter(is_download(F.col("relative_path")))
+        with cached(downloads.join(self.arrivals.read(), "relative_path", "left_anti")) as new:
+            if not new.isEmpty():
+                self.arrivals.append(new, batch_id)
+        if self.manifest.next_number() < self.arrivals.next_number():
+            super().store_batch(self.folder.read(self.arrivals.read([batch_id])), batch_id)
+        self.arrivals.compact()
+
+
+def polls(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger, for a job that looks for its input itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 class CleanFeed(CountingFeedJob):
     """Store each usable feed record once in ``records``, and each unusable one in ``quarantine`` with the reason."""
 
@@ -52,6 +86,8 @@ class CleanFeed(CountingFeedJob):
                 self.records.append(batch.filter(F.isnull("reason")), batch_id)
             if unusable:
                 self.quarantine.append(batch.filter(F.isnotnull("reason")), batch_id)
+        self.records.compact()
+        self.quarantine.compact()
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -1,16 +1,17 @@
 """Streams that follow the prices in the feed: daily returns, hourly candles and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pricepanel.functions.dates import DAY_MS, month_number, utc_day_number
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.functions.returns import log_return, pct_return
 from pricepanel.operators.feed import FETCH_ORDER, latest_records, usable_records
 from pricepanel.operators.series import day_closes, in_date_order, with_close_before
-from pricepanel.schemas import BAR_KEY, BIGINT, DATE, DOUBLE, RETURN_COLUMNS, STRING, TIMESTAMP, schema
-from pricepanel.storage.scratch import materialize
-from pricepanel.storage.versioned import MergeTable
+from pricepanel.schemas import BAR_KEY, BIGINT, DATE, DOUBLE, INT, RETURN_COLUMNS, STRING, TIMESTAMP, schema
+from pricepanel.storage.scratch import cached, materialize
+from pricepanel.storage.versioned import MergeTable, month_and_bucket, settled_buckets
 from pricepanel.streaming.base import CountingFeedJob, StreamJob
 
 _TICK = schema(fetched_at=TIMESTAMP, record_id=BIGINT, close=DOUBLE)
@@ -20,24 +21,58 @@ def _replace_days(stored: DataFrame, revised: DataFrame) -> DataFrame:
     return stored.join(revised, list(BAR_KEY), "left_anti").unionByName(revised)
 
 
+def _unite_months(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return stored.union(added).groupBy("ticker").agg(
+        F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
+    )
+
+
 class LiveReturns(StreamJob):
     """Keep the latest close of each ticker and date, with its returns.
 
-    The latest record wins however often it arrives, so the stored table is all the state that this job needs.
+    The latest record wins however often it arrives, so the stream itself needs no state. The table is divided by
+    month and into ``buckets`` of tickers. A second one lists each ticker's ``months``, so that a batch reads only the
+    months that it touches and their tickers' months before and after, however far away those are.
     """
 
     _SCHEMA = schema(schema(ticker=STRING, trade_date=DATE), _TICK, **dict.fromkeys(RETURN_COLUMNS, DOUBLE))
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4) -> None:
         super().__init__(spark, root)
-        self.returns = MergeTable(spark, f"{root}/returns", self._SCHEMA, month_number("trade_date"))
+        self.buckets = settled_buckets(spark, root, buckets)
+        self.returns = MergeTable(spark, f"{root}/returns", self._SCHEMA, month_and_bucket(self.buckets))
+        by_ticker = month_and_bucket(self.buckets, F.lit(0))
+        self.months = MergeTable(spark, f"{root}/months", schema(ticker=STRING, months=ArrayType(INT)), by_ticker)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return usable_records(source).select(*BAR_KEY, *_TICK.names)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Rewrite the days that the batch wins, and the day after each, whose returns depend on it."""
-        known = self.returns.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        with cached(latest_records(batch)) as winners:
+            self.returns.merge(self._revised(self._nearby_days(winners, batch_id), winners), _replace_days, batch_id)
+
+    def _nearby_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored days of the batch's tickers in its months and the adjacent ones. Also notes new months."""
+        touched = batch.groupBy("ticker").agg(F.collect_set(month_number("trade_date")).alias("touched"))
+        noted = self.months.read(self.months.partitions_of(batch))
+        stored = F.coalesce("months", F.array())
+
+        def with_neighbours(month: Column) -> Column:
+            before, after = F.filter(stored, lambda other: other < month), F.filter(stored, lambda other: other > month)
+            return F.array(F.array_max(before), month, F.array_min(after))
+
+        with cached(touched.join(noted, "ticker", "left")) as tickers:
+            nearby = F.array_intersect(stored, F.flatten(F.transform("touched", with_neighbours)))
+            wanted = tickers.select("ticker", F.explode(nearby).alias("month"))
+            wanted = wanted.select("ticker", month_and_bucket(self.buckets, F.col("month")).alias("part"))
+            days = self.returns.read([part for (part,) in wanted.select("part").distinct().collect()])
+            grown = tickers.filter(F.size(F.array_except("touched", stored)) > 0)
+            self.months.merge(grown.select("ticker", F.col("touched").alias("months")), _unite_months, batch_id)
+        return days.withColumn("part", self.returns.partition).join(wanted, ["ticker", "part"], "left_semi")
+
+    @staticmethod
+    def _revised(known: DataFrame, batch: DataFrame) -> DataFrame:
         candidates = known.select(*batch.columns, F.lit(False).alias("is_new")).union(batch.select("*", F.lit(True)))
         close, previous = F.col("close"), F.col("previous")
         days = latest_records(candidates).withColumns(
@@ -46,12 +81,11 @@ class LiveReturns(StreamJob):
                 "is_revised": F.col("is_new") | F.lag("is_new", default=False).over(in_date_order()),
             }
         )
-        revised = days.filter("is_revised").select(
+        return days.filter("is_revised").select(
             *batch.columns,
             pct_return(close, previous).alias("close_pct_return"),
             log_return(close, previous).alias("close_log_return"),
         )
-        self.returns.merge(revised, _replace_days, batch_id)
 
     def result(self) -> DataFrame:
         return self.returns.read().drop("fetched_at")
@@ -98,10 +132,21 @@ class HourlyCandles(CountingFeedJob):
         return self.candles.read().select("ticker", "hour_start", "records", opening, "high", "low", closing)
 
 
+def _in_months_served(closes: DataFrame) -> DataFrame:
+    """Repeat each day close for every ``month`` of the table from its own to that of its ticker's next close."""
+    own, following = month_number("trade_date"), F.lead(month_number("trade_date")).over(in_date_order())
+    closes = materialize(closes.withColumns({"own": own, "following": following}), "day-closes")
+    months = F.lit(sorted(month for (month,) in closes.select("own").distinct().collect())).cast("array<int>")
+    served = F.filter(months, lambda month: month.between(F.col("own"), F.coalesce("following", month)))
+    within_month = F.col("own") == F.col("following")
+    return closes.withColumn("month", F.explode(F.when(within_month, F.array("own")).otherwise(served)))
+
+
 class PriceAlerts(StreamJob):
     """Store an alert for each record whose close is outside ``band`` times the ticker's last earlier close in a panel.
 
-    Alerts are rare, so repeats are removed among them, and the stream itself needs no state.
+    Alerts are rare, so repeats are removed among them, and the stream itself needs no state. The panel's day closes are
+    stored once by month, each month with every ticker's last close before it, so a batch reads only its own months.
     """
 
     _SCHEMA = schema(
@@ -113,18 +158,25 @@ class PriceAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.band = band
-        self.closes = materialize(day_closes(panel), "day-closes")
         self.alerts = MergeTable(spark, f"{root}/alerts", self._SCHEMA, month_number("trade_date"))
+        closes = schema(ticker=STRING, trade_date=DATE, close=DOUBLE, month=INT)
+        self.closes = MergeTable(spark, f"{root}/closes", closes, F.col("month"))
+        if self.closes.latest() is None:
+            self.closes.replace_partitions(_in_months_served(day_closes(panel)), number=0)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return usable_records(source).filter(~F.isnan("close")).select("record_id", *BAR_KEY, "close")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.select(*BAR_KEY).distinct()
-        bases = with_close_before(days, self.closes.join(days, "ticker", "left_semi"))
-        compared = bases.join(batch, list(BAR_KEY)).withColumn("ratio", F.col("close") / F.col("base_close"))
-        alerts = compared.filter(~F.col("ratio").between(*self.band))
-        self.alerts.merge(alerts, lambda old, new: old.unionByName(new).distinct(), batch_id)
+        stored_months = F.lit(sorted(self.closes.partitions())).cast("array<int>")
+        month = F.array_max(F.filter(stored_months, lambda stored: stored <= month_number("trade_date")))
+        with cached(batch), cached(batch.select(*BAR_KEY).distinct()) as days:
+            wanted = days.select("ticker", month.alias("month"))
+            closes = self.closes.read(self.closes.partitions_of(wanted)).join(wanted, ["ticker", "month"], "left_semi")
+            bases = with_close_before(days, closes)
+            compared = batch.join(bases, list(BAR_KEY)).withColumn("ratio", F.col("close") / F.col("base_close"))
+            alerts = compared.filter(~F.col("ratio").between(*self.band))
+            self.alerts.merge(alerts, lambda old, new: old.unionByName(new).distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -132,6 +132,12 @@ def csv_lines_in(folder: Path | str) -> list[str]:
     return parts[0][:1] + [line for lines in parts for line in lines[1:]]
 
 
+def series_folder(store: Path | str, ticker: str) -> Path:
+    """The folder of one ticker in a per-ticker store."""
+    (folder,) = Path(store).glob(f"series/*/symbol={ticker}")
+    return folder
+
+
 class SimulatedStop(Exception):
     """Raised by a test at the point where it pretends that the job was killed."""
 

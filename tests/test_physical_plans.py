@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricepanel.operators import manifest, price_files, records, returns
-from pricepanel.operators.selection import selected_tickers
+from pricepanel.jobs import full_run, stages
+from pricepanel.operators import feed, manifest, panel, price_files, records, returns
+from pricepanel.operators.selection import HistoryRules, selected_tickers
 from pricepanel.plans.catalog import catalog
 from pricepanel.sources.tables import load_panel, load_table
 from pricepanel.sources.ticker_store import PriceFolder, write_prices_by_ticker
-from tests.support import write_files
+from pricepanel.storage.scratch import materialize
+from tests.support import download, fetches, table, write_files
 
 
 def plan_of(result: DataFrame) -> str:
@@ -31,7 +35,8 @@ def unabridged_plans(session_settings):
 @pytest.mark.parametrize(("operator", "exchanges"), [(records.normalize_prices, 0), (manifest.build_manifest, 1)])
 def test_ingest_stays_in_the_jvm_and_has_each_way_of_parsing_once(spark, awkward_dir, operator, exchanges):
     plan = plan_of(operator(load_table(spark, awkward_dir, "raw_files")))
-    assert plan.count("from_json(") == len(["array", "object", "scalar", "salvage"])
+    lists, others = ["array", "salvaged", "wrapped"], ["object", "scalar", "refused record"]
+    assert plan.count("from_json(") == len(lists) * len(["as variants", "as pieces"]) + len(others)
     assert shuffles(plan) == exchanges and "Python" not in plan
 
 
@@ -80,7 +85,7 @@ def test_files_of_unselected_tickers_are_neither_parsed_nor_opened(spark, awkwar
 
 
 def test_the_store_is_pruned_to_the_selected_tickers_folders(spark, awkward_dir, tmp_path):
-    write_prices_by_ticker(load_panel(spark, awkward_dir), str(tmp_path), max_file_bars=100)
+    write_prices_by_ticker(load_panel(spark, awkward_dir), str(tmp_path))
     picked = selected_tickers(load_table(spark, awkward_dir, "ticker_picks"))
     assert "IN dynamicpruning" in plan_of(PriceFolder(spark, str(tmp_path)).bars(picked))
 
@@ -88,3 +93,79 @@ def test_the_store_is_pruned_to_the_selected_tickers_folders(spark, awkward_dir,
 @pytest.mark.parametrize("name", ["top_movers", "capped_index_weights"])
 def test_rankings_over_all_tickers_are_cut_before_the_shuffle(spark, awkward_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(catalog()[name](spark, awkward_dir)))
+
+
+@pytest.fixture
+def small_skew(session_settings):
+    """A session that broadcasts nothing, and to which a few kilobytes are a skewed partition."""
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+
+
+def with_a_hot_day(spark) -> DataFrame:
+    """A panel in which half of all bars are those of ticker A on one date."""
+    ticker = F.when(F.col("id") % 2 == 0, "A").otherwise((F.col("id") % 999).cast("string")).alias("ticker")
+    bars = spark.range(0, 40_000, 1, 8).select(
+        ticker, F.lit("2020-01-01").alias("trade_date"), F.col("id").alias("close")
+    )
+    return materialize(panel.with_all_bar_columns(bars), "hot-day")
+
+
+def test_the_selection_join_splits_a_hot_ticker(spark, small_skew):
+    picks = table(spark, "ticker_picks", ({"ticker": ticker, "include": "yes"} for ticker in ["A", "A", "1", "3"]))
+    assert "skew=true" in plan_of(panel.keep_selected_prices(with_a_hot_day(spark), selected_tickers(picks)))
+
+
+def test_returns_from_downloads_split_a_hot_ticker(spark, small_skew, monkeypatch):
+    def points(count):
+        return json.dumps([{"d": n * 86_400_000, "v": n} for n in range(1, count)])
+
+    def noting_the_plan(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    plans, hot = [], [download(f"{n}/A.json", points(3000)) for n in range(8)]
+    files = table(spark, "raw_files", hot + [download(f"{n}.json", points(9)) for n in range(99)])
+    monkeypatch.setattr(full_run, "materialize", noting_the_plan)
+    result = full_run.returns_from_downloads(files.repartition(8), HistoryRules(min_rows=1))
+    assert "skew=true" in plans[0] and "Join" not in plan_of(result)
+
+
+def test_a_merge_splits_a_hot_day(spark, small_skew):
+    winners = feed.latest_records(
+        feed.usable_records(table(spark, "bar_feed", fetches((1, 0, 0, 1.0), (2, 0, 1, 1.0))))
+    )
+    plan = plan_of(feed.merge_winners(feed.without_source(with_a_hot_day(spark)), winners))
+    assert re.search(r"skew=true.*LeftAnti", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [("ticker_returns", "EqualTo(ticker,QOVAZ.N0000)"), ("bars_known_at", "LessThanOrEqual(fetched_at")],
+)
+def test_lookups_filter_in_the_scan_and_shuffle_once(spark, awkward_dir, name, pushed):
+    plan = plan_of(catalog()[name](spark, awkward_dir))
+    assert pushed in plan and shuffles(plan) == 1
+
+
+def test_ingest_joins_no_record_to_the_manifest(spark, awkward_dir, tmp_path):
+    bars = stages.ingest(load_table(spark, awkward_dir, "raw_files"), f"{tmp_path}/manifest", f"{tmp_path}/store").table
+    assert "Join" not in plan_of(bars)
+
+
+def test_an_import_computes_its_bars_once(spark, awkward_dir, tmp_path):
+    computed, bars = spark.sparkContext.accumulator(0), load_panel(spark, awkward_dir)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    write_prices_by_ticker(bars.mapInArrow(counting, bars.schema), str(tmp_path))
+    assert computed.value == bars.count()

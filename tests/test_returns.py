@@ -88,14 +88,10 @@ def test_slicing_does_not_change_returns(spark, flooded_dir):
     assert_matches_sql(result, returns_sql.DAILY_RETURNS, flooded_dir)
 
 
-@pytest.mark.parametrize(
-    ("operator", "sql"),
-    [(revision_history, returns_sql.BAR_REVISION_HISTORY), (lateness_histogram, returns_sql.FEED_LATENESS)],
-    ids=["history", "lateness"],
-)
-def test_slicing_does_not_change_results_over_the_feed(spark, flooded_dir, operator, sql):
-    result = operator(load_table(spark, flooded_dir, "bar_feed").repartition(9), max_unsliced_rows=10)
-    assert_matches_sql(result, sql, flooded_dir)
+def test_slicing_does_not_change_results_over_the_feed(spark, flooded_dir):
+    feed = load_table(spark, flooded_dir, "bar_feed").repartition(9)
+    assert_matches_sql(revision_history(feed, max_unsliced_rows=10), returns_sql.BAR_REVISION_HISTORY, flooded_dir)
+    assert_matches_sql(lateness_histogram(feed), returns_sql.FEED_LATENESS, flooded_dir)
 
 
 def test_slicing_does_not_change_the_quintiles(spark, sample_dir, session_settings):
@@ -112,10 +108,9 @@ def test_a_group_of_exact_copies_is_shared_by_all_tasks(spark):
     assert sorted(row.n for row in numbered.rows().collect()) == list(range(40_000))
 
 
-def test_history_answers_what_was_known_when(spark):
+def test_the_feed_answers_what_was_known_when(spark):
     feed = table(spark, "bar_feed", fetches((1, 10, 0, 5.0), (2, 20, 0, 5.0), (3, 30, 0, 6.0), (4, 30, 0, 7.0)))
-    history = revision_history(feed)
-    known = [rows_of(bars_known_at(history, F.lit(NOON.replace(minute=at))).select("close")) for at in (9, 10, 29, 30)]
+    known = [rows_of(bars_known_at(feed, F.lit(NOON.replace(minute=at))).select("close")) for at in (9, 10, 29, 30)]
     assert known == [[], [(5.0,)], [(5.0,)], [(7.0,)]]
 
 

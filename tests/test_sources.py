@@ -1,12 +1,16 @@
 """Readers and writers, through real files."""
 
+import errno
+import io
 import math
 import os
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from pricepanel.operators.panel import union_price_sets
@@ -15,7 +19,7 @@ from pricepanel.sources import csv_tables, folders, panels, ticker_store
 from pricepanel.storage import scratch
 from pricepanel.storage.output import replace_output
 from pricepanel.storage.versioned import AppendTable, MergeTable
-from tests.support import SimulatedStop, assert_same_rows, closes, csv_lines_in, day, rows_of, stop, table, write_files
+from tests.support import assert_same_rows, closes, csv_lines_in, day, rows_of, series_folder, table, write_files
 
 BAR_HEADER = ",".join(BAR_COLUMNS)
 MANIFEST_HEADER = ",".join(MANIFEST.names)
@@ -39,6 +43,33 @@ def test_a_file_that_cannot_be_read_keeps_its_row_and_size(spark, tmp_path):
     assert_same_rows(files.drop("modified_at"), [("A.json", 3, None), ("B.json", 2, b"[]")])
 
 
+def test_a_passing_fault_is_retried_and_never_marks_the_file(spark):
+    def read(*faults):
+        pending = list(faults)
+
+        def open_input_stream(path, compression):
+            if pending:
+                raise OSError(pending.pop(0), "made up")
+            return io.BytesIO(b"[]")
+
+        flaky = folders.Folder(SimpleNamespace(open_input_stream=open_input_stream), "")
+        return flaky.read(spark.createDataFrame([("A.json",)], ["relative_path"]))
+
+    assert read(errno.ETIMEDOUT, errno.EIO).first().content == b"[]"
+    assert read(errno.EACCES).first().content is None
+    with pytest.raises(Exception, match="made up"):
+        read(*[errno.ETIMEDOUT] * 3).first()
+
+
+@pytest.mark.parametrize("filesystem", [fs.LocalFileSystem(), fs.SubTreeFileSystem("/", fs.LocalFileSystem())])
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch, filesystem):
+    monkeypatch.setattr(folders, "_BATCH_ENTRIES", 10)
+    root = write_files(tmp_path, {f"{'deep/' * (n % 2)}{n}.json": "" for n in range(25)})
+    root = root if isinstance(filesystem, fs.LocalFileSystem) else root.lstrip("/")
+    entry = pa.record_batch({"path": [root], "is_folder": [True], "filesize_bytes": [0], "modified_us": [0]})
+    assert [len(batch) for batch in folders._open_folders(filesystem, True, [entry])] == [0, 10, 10, 5]
+
+
 def test_missing_and_empty_folders(spark, tmp_path):
     assert folders.scan_raw_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -61,10 +92,28 @@ def test_manifest_csv_is_ordered_and_reads_back(spark, tmp_path):
     assert_same_rows(csv_tables.scan_manifest(spark, path), rows)
 
 
-def test_a_manifest_with_other_columns_is_not_read_by_position(spark, tmp_path):
-    write_files(tmp_path, {"manifest.csv": ",".join(reversed(MANIFEST.names)) + "\n1,,,1,has_data,A.json,A\n"})
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        csv_tables.scan_manifest(spark, str(tmp_path / "manifest.csv")).collect()
+def test_a_manifest_is_read_by_its_column_names(spark, tmp_path):
+    write_files(tmp_path, {"manifest.csv": "status,note,relative_path,rows,ticker\nhas_data,x,A.json,7,A\n"})
+    manifest = csv_tables.scan_manifest(spark, str(tmp_path / "manifest.csv"))
+    assert manifest.dtypes == spark.createDataFrame([], MANIFEST).dtypes
+    assert_same_rows(manifest, [("A", "A.json", "has_data", 7, None, None, None)])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'ticker,include\n007,yes\n"",no\n,yes\n',
+        '\N{ZERO WIDTH NO-BREAK SPACE}include,my.note,ticker\r\nyes,"a,b",007\r\nno,,""\r\nyes,c,\r\n',
+    ],
+)
+def test_a_selection_needs_two_columns_and_keeps_empty_apart_from_missing(spark, tmp_path, text):
+    selection = csv_tables.scan_selection(spark, f"{write_files(tmp_path, {'list.csv': text})}/list.csv")
+    assert_same_rows(selection.select("ticker", "include"), [("007", "yes"), ("", "no"), (None, "yes")])
+
+
+def test_a_selection_without_flags_stops_the_job(spark, tmp_path):
+    with pytest.raises(csv_tables.MissingColumnError, match="include"):
+        csv_tables.scan_selection(spark, write_files(tmp_path, {"list.csv": "ticker,rows\nA,1\n"}))
 
 
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
@@ -74,55 +123,47 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "A.json").exists()
 
 
-@pytest.mark.parametrize("max_file_bars", [ticker_store.MAX_FILE_BARS, 1])
-def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path, max_file_bars):
+def test_store_keeps_awkward_tickers_and_values_intact(spark, tmp_path):
     tickers = ["00000022", "1e3", "a b%20/c", "../up", 'q"x,y', " pad ", "é", "è", "long" * 100]
     tickers += ["_x", "#x", "null", "A", "a", "k=v", "[*]", "a\nb", ""]
     values = {"open": 1e-7, "high": math.inf, "low": -0.5, "turnover": 1.2345678901234567e22, "share_volume": 2**62}
     bars = table(spark, "price_bars", [bar | values for ticker in tickers for bar in closes(ticker, [0.1 + 0.2, None])])
-    ticker_store.write_prices_by_ticker(bars, str(tmp_path), max_file_bars)
+    ticker_store.write_prices_by_ticker(bars, str(tmp_path))
     stored = ticker_store.PriceFolder(spark, str(tmp_path))
     asked_for = table(spark, "ticker_picks", ({"ticker": ticker} for ticker in [*tickers, "absent"]))
     assert_same_rows(stored.bars(asked_for), bars, tolerance=0)
     assert_same_rows(stored.having_file(asked_for).select("ticker"), zip(tickers))
-    assert all(folder.name.isascii() for folder in (tmp_path / "parts").iterdir())
-
-
-def test_a_short_series_is_one_sorted_file_and_a_long_one_is_shared_by_tasks(spark, tmp_path, session_settings):
-    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    bars = table(spark, "price_bars", reversed(closes("HOT", [1.0] * 900) + closes("cold", [1.0] * 30)))
-    ticker_store.write_prices_by_ticker(bars, str(tmp_path), max_file_bars=30)
-
-    def lines(ticker: str, days: int) -> list[str]:
-        return [BAR_HEADER, *(f"{ticker},{day(n)},,,,1.0,,," for n in range(days))]
-
-    assert (tmp_path / "cold.csv").read_text().splitlines() == lines("cold", 30)
-    assert len(list(tmp_path.glob("parts/symbol=HOT/*"))) > 1
-    assert csv_lines_in(tmp_path / "parts/symbol=HOT") == lines("HOT", 900)
+    assert all(folder.name.isascii() for folder in tmp_path.rglob("*"))
 
 
-def test_a_series_that_grows_and_shrinks_is_always_replaced_whole(spark, tmp_path):
-    store = write_files(tmp_path, {"OTHER.csv": "close\n9"})
-    for prices in ([1.0], [2.0, 3.0, 4.0], [5.0], []):
-        sizes = spark.createDataFrame([("A", len(prices))], ["ticker", "bars"])
-        ticker_store.replace_series(table(spark, "price_bars", closes("A", prices)), sizes, store, max_file_bars=2)
-        assert_same_rows(ticker_store.scan_price_csvs(spark, store).select("close"), zip([*prices, 9.0]))
+def test_short_and_very_long_series_have_the_same_sorted_layout(spark, tmp_path):
+    days = {"HOT": 300_000, "cold": 30}
+    bars = table(spark, "price_bars", (bar for ticker in days for bar in closes(ticker, [1.0] * days[ticker])[::-1]))
+    ticker_store.write_prices_by_ticker(bars, str(tmp_path))
+    for ticker in days:
+        lines = (f"{ticker},{day(n)},,,,1.0,,," for n in range(days[ticker]))
+        assert csv_lines_in(series_folder(tmp_path, ticker)) == [BAR_HEADER, *lines]
+    assert len(list(series_folder(tmp_path, "HOT").iterdir())) > 1
+    assert {path.parent.name for path in tmp_path.rglob("*.csv")} == {"symbol=HOT", "symbol=cold"}
 
 
-def test_parts_supersede_an_old_file_that_a_stop_has_left_behind(spark, tmp_path, monkeypatch):
-    store = write_files(tmp_path, {"A.csv": "close\n1"})
-    monkeypatch.setattr(ticker_store, "_write_single_files", stop)
-    with pytest.raises(SimulatedStop):
-        ticker_store.write_prices_by_ticker(table(spark, "price_bars", closes("A", [2.0, 3.0])), store, max_file_bars=1)
-    assert_same_rows(ticker_store.scan_price_csvs(spark, store).select("close"), zip([2.0, 3.0]))
+def test_a_stored_series_is_replaced_whole_and_supersedes_a_flat_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"OTHER.csv": "close\n9", "A.csv": "close\n8"})
+    for prices in ([1.0], [2.0, 3.0, 4.0], [5.0]):
+        ticker_store.write_prices_by_ticker(table(spark, "price_bars", closes("A", prices)), folder)
+        assert_same_rows(ticker_store.scan_price_csvs(spark, folder).select("close"), zip([*prices, 9.0]))
+    only_a = spark.createDataFrame([("A",)], ["ticker"])
+    ticker_store.TickerStore(spark, folder).clear(only_a)
+    assert_same_rows(ticker_store.scan_price_csvs(spark, folder).select("close"), [(9.0,)])
+    assert_same_rows(ticker_store.PriceFolder(spark, folder).having_file(only_a), only_a)
 
 
 def test_a_mass_of_exact_copies_is_written_by_several_tasks(spark, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = table(spark, "price_bars", closes("HOT", [1.0]) * 4000).repartition(8)
-    ticker_store.write_prices_by_ticker(copies, str(tmp_path / "store"), max_file_bars=1000)
+    ticker_store.write_prices_by_ticker(copies, str(tmp_path / "store"))
     panels.write_panel(copies, str(tmp_path / "panel"))
-    assert len(list(tmp_path.glob("store/parts/*/part-*"))) == len(list(tmp_path.glob("panel/part-*"))) == 4
+    assert len(list(tmp_path.glob("store/**/part-*"))) == len(list(tmp_path.glob("panel/part-*"))) == 4
 
 
 def test_flat_price_files_are_read_by_their_own_headers(spark, tmp_path):
@@ -143,7 +184,10 @@ def test_a_panel_written_by_pandas_is_read_with_the_declared_types(spark, tmp_pa
     columns = {"ticker": "A", "trade_date": pd.to_datetime([day(0)]), "close": 1.5, "trade_volume": 7.0}
     pd.DataFrame(columns, index=[9]).to_parquet(tmp_path / "panel.parquet")
     expected = table(spark, "price_bars", [closes("A", [1.5])[0] | {"trade_volume": 7}])
-    assert_same_rows(panels.scan_panel(spark, str(tmp_path / "panel.parquet")), expected)
+    settings = spark.conf.getAll
+    for _ in range(2):
+        assert_same_rows(panels.scan_panel(spark, str(tmp_path / "panel.parquet")), expected)
+    assert spark.conf.getAll == settings
 
 
 def test_price_sets_are_stacked_by_name(spark):
@@ -165,6 +209,18 @@ def test_an_append_counts_once_and_only_when_finished(spark, tmp_path):
     assert_same_rows(log.read(), [(0,), (5,)])
 
 
+def test_compaction_keeps_every_row_in_few_folders_and_survives_a_stop(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), schema(id=BIGINT))
+    for version in range(11):
+        log.append(spark.range(version, version + 1), version)
+        log.compact(fan_in=3)
+    assert [(version.first, version.number) for version in log.newest_first()] == [(10, 10), (9, 9), (0, 8)]
+    assert len(log.superseded_folders()) == 9 + 3
+    assert_same_rows(log.read(), zip(range(11)))
+    next(tmp_path.glob("*tier02*/_SUCCESS")).unlink()
+    assert_same_rows(log.read(), zip(range(11)))
+
+
 def test_a_merge_rewrites_only_its_partitions_and_spares_open_readers(spark, tmp_path):
     tens = MergeTable(spark, str(tmp_path), schema(id=BIGINT), F.floor(F.col("id") / 10))
     tens.replace_partitions(spark.range(-5, 25, 10), 0)

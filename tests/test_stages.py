@@ -9,13 +9,25 @@ import pytest
 
 from pricepanel import cli
 from pricepanel.jobs import stages
-from pricepanel.jobs.full_run import FullRun, OutputLayout, UnfinishedStageError
+from pricepanel.jobs.full_run import FullRun, OutputLayout, UnfinishedStageError, returns_from_downloads
 from pricepanel.operators.panel import EmptyPanelError
 from pricepanel.operators.selection import HistoryRules
 from pricepanel.schemas import BAR_COLUMNS, MANIFEST
 from pricepanel.sources.csv_tables import scan_manifest
 from pricepanel.sources.ticker_store import PriceFolder, scan_price_csvs
-from tests.support import SimulatedStop, assert_same_rows, csv_lines_in, day, download, stamp, stop, table, write_files
+from tests.support import (
+    SimulatedStop,
+    assert_same_rows,
+    csv_lines_in,
+    day,
+    download,
+    series_folder,
+    stamp,
+    stop,
+    table,
+    write_files,
+    write_tables,
+)
 
 THREE_ROWS = HistoryRules(min_rows=3)
 
@@ -49,16 +61,53 @@ def test_ingest_replaces_only_the_downloaded_tickers(spark, paths):
     assert result.counts == {"files": 4, "tickers": 2, "bars": 1}
     stored = scan_price_csvs(spark, paths.store).groupBy("ticker").sum("close")
     assert_same_rows(stored, [("KEPT", 3.0), ("BROKEN", 3.0), ("SCALARS", 3.0), ("NEWER", 9.0)])
-    assert Path(paths.store, "EMPTIED.csv").read_text().splitlines() == [",".join(BAR_COLUMNS)]
-
-
-def test_normalize_follows_the_manifest_and_skips_what_is_gone(spark, tmp_path, paths):
-    listed = ["RENAMED,A.json,has_data", "B,B.json,error", "GONE,GONE.json,has_data", "SPOILT,SPOILT.json,has_data"]
-    lines = [",".join(MANIFEST.names), *(f"{line},1,,,1" for line in listed)]
-    write_files(tmp_path, {"manifest.csv": "\n".join(lines)})
-    files = downloads(spark, {"A.json": prices(1), "B.json": prices(2), "SPOILT.json": "{", "UNLISTED.json": prices(3)})
-    stages.normalize(files, paths.manifest, paths.store)
-    assert_same_rows(scan_price_csvs(spark, paths.store).select("ticker", "close"), [("RENAMED", 1.0)])
+    assert csv_lines_in(series_folder(paths.store, "EMPTIED")) == [",".join(BAR_COLUMNS)]
+
+
+def test_normalize_follows_the_manifest_and_reports_every_skip(spark, tmp_path, paths, capsys):
+    contents = {"A.dat": prices(1, None), "spoilt": "{", "blank": "", "scalar": "7", "bare": "[1]", "dud": prices(None)}
+    raw = write_files(tmp_path / "raw", contents | {"B.json": prices(2), "UNLISTED.json": prices(3)})
+    listed = [f"has_data,{name.upper()},{name}" for name in [*contents, "gone"]]
+    write_files(tmp_path, {"manifest.csv": "\n".join(["status,ticker,relative_path", "error,B,B.json", *listed])})
+    write_files(Path(paths.store), {"BARE.csv": "close\n5", "DUD.csv": "close\n6"})
+
+    cli.main(["normalize", raw, paths.manifest, paths.store, f"{tmp_path}/report.csv"])
+    assert csv_lines_in(tmp_path / "report.csv")[1:] == [
+        "A.dat,A.DAT,written,,2,1",
+        "bare,BARE,no_rows,,1,0",
+        "blank,BLANK,unparsable,,0,0",
+        "dud,DUD,all_dropped,,1,0",
+        "gone,GONE,vanished,,0,0",
+        "scalar,SCALAR,no_list,,0,0",
+        "spoilt,SPOILT,unparsable,,0,0",
+    ]
+    assert json.loads(capsys.readouterr().out).items() >= {"unparsable": 2, "written": 1, "bars": 1}.items()
+    assert_same_rows(scan_price_csvs(spark, paths.store).select("ticker", "close"), [("A.DAT", 1.0), ("BARE", 5.0)])
+
+
+def test_a_download_without_a_name_reaches_the_returns_either_way(spark, tmp_path):
+    files = downloads(spark, {"x/.json": prices(1, 2, 3), "x/A.json": prices(4, 5, 6)})
+    stored = FullRun(spark, str(tmp_path), THREE_ROWS).run(files).table
+    assert stored.count() == 6
+    assert_same_rows(stored, returns_from_downloads(files, THREE_ROWS))
+
+
+def test_a_stage_that_loses_rows_shows_in_the_audit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "daily_returns", lambda panel, fill_nulls: panel.limit(2))
+    run = FullRun(spark, str(tmp_path), THREE_ROWS)
+    run.run(downloads(spark))
+    totals = {"files": 4, "candidates": 2, "selected": 1, "bars": 5, "panel": 3, "returns": 2}
+    tickers = [("ticker_bars", "LONG", 3), ("ticker_bars", "SHORT", 2)]
+    assert_same_rows(run.audit(), [*tickers, *((stage, "", n) for stage, n in totals.items())])
+
+
+def test_a_hand_kept_list_is_audited_from_its_csv(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, listings=[{"ticker": ticker} for ticker in ("AB", "Ab", "É")])
+    write_files(tmp_path, {"list.csv": "include,ticker\nYES,Ab\nno,Ab\ny, ab \nyes,é\nyes,\n"})
+    cli.main(["audit-selection", f"{tables}/list.csv", f"{tables}/listings.parquet", f"{tables}/audit"])
+    assert json.loads(capsys.readouterr().out) == {"conflicting": 1, "unclear": 1, "unlisted": 2, "without_ticker": 1}
+    expected = [("Ab", 1, 1, 0, True, True, True, None), (" ab ", 0, 0, 1, False, False, False, "AB")]
+    assert_same_rows(spark.read.parquet(f"{tables}/audit"), [*expected, ("é", 1, 0, 0, True, False, False, None)])
 
 
 def test_selection_is_ranked_and_a_junk_count_stops_the_job(spark, tmp_path, paths):

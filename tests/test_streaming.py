@@ -11,12 +11,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricepanel.plans import ingest_sql, streams_sql
-from pricepanel.sources.folders import stream_raw_files
 from pricepanel.sources.tables import load_panel, stream_table
+from pricepanel.storage.versioned import AppendTable, MergeTable
 from pricepanel.streaming.coverage import FetchBursts, LiveUniverse
-from pricepanel.streaming.ingest import CleanFeed, RawIngest
+from pricepanel.streaming.ingest import CleanFeed, FolderIngest, RawIngest, polls
 from pricepanel.streaming.prices import HourlyCandles, LiveReturns, PriceAlerts
-from tests.support import NOON, SimulatedStop, arrow_table, assert_matches_sql, assert_same_rows, fetches, write_files
+from tests.support import (
+    NOON,
+    SimulatedStop,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    closes,
+    day,
+    fetches,
+    stop,
+    table,
+    write_files,
+)
 
 
 class Inbox:
@@ -121,12 +133,71 @@ def test_a_lateness_limit_bounds_the_state(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_downloads_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
-    landing, job = tmp_path / "landing zone", RawIngest(spark, str(tmp_path / "job"))
-    for contents in ({"a/A %20.json": '[0, {"d": 1, "v": 2}]'}, {"B.txt": "oops", "C.csv": '[{"d": 1, "v": 2}]'}):
-        job.catch_up(stream_raw_files(spark, write_files(landing, contents)))
-    assert_same_rows(job.result().select("relative_path", "position", "ticker"), [("a/A %20.json", 1, "A %20")])
-    assert_same_rows(job.manifest.read().select("ticker", "status"), [("A %20", "has_data"), ("B", "invalid_json")])
+def test_every_download_that_lands_in_a_folder_is_ingested_once(spark, tmp_path, monkeypatch):
+    landing, one_bar = tmp_path / "landing zone", '[0, {"d": 1, "v": 2}]'
+    job = FolderIngest(spark, str(tmp_path / "job"), write_files(landing, {"a/A %20.json": one_bar, "E.json": ""}))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        patch.setattr("pricepanel.streaming.ingest.summarize_files", stop)
+        job.catch_up(polls(spark))
+    write_files(landing, {"B.txt": "oops", "C.csv": one_bar, "_D.json": one_bar})
+    for _ in range(2):
+        assert_same_rows(job.catch_up(polls(spark)).select("position", "ticker"), [(1, "A %20"), (1, "_D")])
+    statuses = [("A %20", "has_data"), ("B", "invalid_json"), ("_D", "has_data"), ("E", "empty_file")]
+    assert_same_rows(job.manifest.read().select("ticker", "status"), statuses)
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The table and folder of every version or partition that is scanned from now on."""
+    seen = []
+    for kind in AppendTable, MergeTable:
+
+        def noting(self, folders, scan=kind._scan):
+            seen.extend((Path(self.path).name, folder) for folder in folders)
+            return scan(self, folders)
+
+        monkeypatch.setattr(kind, "_scan", noting)
+    return seen
+
+
+def test_live_returns_neither_read_nor_rewrite_untouched_months(spark, tmp_path, folders_read):
+    job, inbox = LiveReturns(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "bar_feed")
+    history = fetches(*((n, 0, n, 1.0) for n in range(730)))
+    inbox.deliver(arrow_table("bar_feed", (record | {"ticker": ticker} for ticker in "ABCDEFGH" for record in history)))
+    job.catch_up(inbox.stream)
+    inbox.deliver(records((999, 1, 120, 2.0)))
+    folders_read.clear()
+    job.start(inbox.stream).awaitTermination()
+    assert Counter(name for name, _ in set(folders_read)) == {"returns": 3, "months": 1}
+    assert len(list(tmp_path.glob(f"job/returns/{job.returns.latest().name}/part=*"))) == 2
+    moves = job.result().filter("close_pct_return != 0").select("ticker", "trade_date", "close_pct_return")
+    assert_same_rows(moves, [("A", day(120), 1.0), ("A", day(121), -0.5)])
+
+
+def test_the_live_universe_stores_only_the_tickers_of_a_batch(spark, tmp_path, folders_read):
+    job, inbox = LiveUniverse(spark, str(tmp_path / "job"), min_rows=2), Inbox(spark, tmp_path, "bar_feed")
+    others = (
+        record | {"ticker": str(record["record_id"])} for record in fetches(*((n, 0, 0, 1.0) for n in range(500)))
+    )
+    inbox.deliver(arrow_table("bar_feed", [*others, *fetches((998, 5, 0, 1.0))]))
+    job.catch_up(inbox.stream)
+    inbox.deliver(records((999, 0, 3, 1.0)))
+    folders_read.clear()
+    job.start(inbox.stream).awaitTermination()
+    assert not folders_read and job.selection.read([1]).count() == 1
+    job.selection.compact(job._combine, fan_in=2)
+    assert job.selection.read().count() == 501
+    qualified = ("A", 2, day(0), day(3), "yes", NOON + timedelta(minutes=5))
+    assert_same_rows(job.result().filter("include = 'yes'"), [qualified])
+
+
+def test_alerts_read_one_month_of_closes_however_old_the_base(spark, tmp_path, folders_read):
+    panel = table(spark, "price_bars", closes("A", [1.0] * 20) + closes("B", [1.0] * 730))
+    job, inbox = PriceAlerts(spark, str(tmp_path / "job"), panel), Inbox(spark, tmp_path, "bar_feed")
+    inbox.deliver(records((1, 0, 400, 3.0)))
+    job.start(inbox.stream).awaitTermination()
+    assert [name for name, _ in folders_read] == ["closes"]
+    assert_same_rows(job.result().select("base_date", "ratio"), [(day(19), 3.0)])
 
 
 def test_a_running_stream_revises_a_candle(spark, tmp_path):

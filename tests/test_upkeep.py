@@ -13,7 +13,16 @@ from pricepanel.operators.price_files import parse_price_files
 from pricepanel.plans import ingest_sql, returns_sql
 from pricepanel.sources.tables import load_manifest, load_panel, load_table
 from pricepanel.sources.ticker_store import write_prices_by_ticker
-from tests.support import assert_matches_sql, assert_same_rows, closes, fetches, table, write_files, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    closes,
+    fetches,
+    series_folder,
+    table,
+    write_files,
+    write_tables,
+)
 
 
 def data_files(folder: Path, pattern: str = "**/part-*") -> dict[Path, int]:
@@ -27,11 +36,11 @@ def undo_last_commit(folder: Path) -> None:
 
 def test_refreshing_twice_gives_the_same_store_and_spares_other_tickers(spark, awkward_dir, tmp_path):
     write_prices_by_ticker(parse_price_files(load_table(spark, awkward_dir, "bar_files")), str(tmp_path))
-    untouched = data_files(tmp_path, "T00.N0000.csv")
+    untouched = data_files(series_folder(tmp_path, "T00.N0000"))
     for _ in range(2):
         store = upkeep.refresh_store(load_table(spark, awkward_dir, "raw_files"), str(tmp_path))
         assert_matches_sql(store, ingest_sql.REFRESH_TICKER_STORE, awkward_dir)
-    assert untouched and data_files(tmp_path, "T00.N0000.csv") == untouched
+    assert untouched and data_files(series_folder(tmp_path, "T00.N0000")) == untouched
 
 
 def test_an_updated_manifest_finds_every_file_the_same(spark, awkward_dir, tmp_path):
@@ -65,7 +74,17 @@ def test_feeds_merge_atomically_repeatably_and_in_any_order(spark, tmp_path):
         assert_same_rows(panel.merge_feed(newer).select("close"), zip([1.0, 1.0, 3.0, 20.0, 70.0]))
     expected = [*kept, (20.0, "kept"), (70.0, "kept"), (5.0, "inserted")]
     assert_same_rows(panel.merge_feed(older).select("close", "change"), expected)
-    assert len(list(tmp_path.glob(f"*/part={2020 * 12 + 2}"))) == 1
+    (february,) = panel.table.partitions_of(table(spark, "price_bars", closes("A", [3.0], 40)))
+    assert len(list(tmp_path.glob(f"*/part={february}"))) == 1
+
+
+def test_a_correction_rewrites_one_bucket_of_one_month(spark, tmp_path):
+    bars = [bar for ticker in ["A", *map(str, range(79))] for bar in closes(ticker, [1.0] * 60)]
+    upkeep.StoredPanel(spark, str(tmp_path), buckets=8).create(table(spark, "price_bars", bars))
+    panel = upkeep.StoredPanel(spark, str(tmp_path))
+    merged = panel.merge_feed(table(spark, "bar_feed", fetches((1, 0, 5, 2.0))))
+    assert_same_rows(merged.groupBy("change").count(), [("kept", len(bars) - 1), ("updated", 1)])
+    assert spark.read.parquet(str(tmp_path / panel.table.latest().name)).count() < len(bars) / 8
 
 
 def test_returns_built_load_by_load_equal_those_of_the_whole_panel(spark, awkward_dir, tmp_path):
