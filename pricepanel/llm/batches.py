@@ -10,6 +10,11 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of every binary value."""
+    return np.fromiter(map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` are ``values[offsets[i]:offsets[i + 1]]``."""
 
@@ -17,10 +22,9 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word."""
+        """The hash of every word, computed once for each distinct one."""
         encoded = self.values.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+        return hashes_of(encoded.dictionary)[encoded.indices.to_numpy()]
 
 
 class Shard(NamedTuple):

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import batches, queries
 from pricepanel.llm.quality import fit_quality, fit_temperature, train_network, word_vectors
-from pricepanel.llm.toxicity import TEXT_START, WORD_BYTES, Bigrams, drop_toxic, fit_toxicity, train_kneser_ney
+from pricepanel.llm.toxicity import (
+    TEXT_START,
+    WORD_BYTES,
+    Bigrams,
+    drop_toxic,
+    fit_toxicity,
+    train_kneser_ney,
+    word_codes,
+)
 from pricepanel.llm.training import labelled_sample, sigmoid
 from tests.llm.corpora import documents, frame, labels, prose, read_rows
 
@@ -51,6 +59,7 @@ def test_toxic_documents_go_and_all_others_stay(spark):
     scores = scores_of(docs, model)
     assert {i: int(scores[i] >= 0.5) for i in truth} == truth
     assert scores[400] == scores[401] < 0.5
+    assert scores_of(documents(spark, [(1, "ba blorpish do snarkled gu grumbos hi")]), model)[1] > 0.5
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
     assert {row.doc_id for row in kept.collect()} == {i for i in truth if not truth[i]} | {400, 401, None}
@@ -82,7 +91,7 @@ def test_both_language_models_are_distributions_that_share_rare_words(spark):
     models = train_kneser_ney(frame(spark, rows, text=pa.string(), label=pa.int32()))
 
     def hashed(text):
-        return batches.as_shard(pa.array([text.lower()])).words(WORD_BYTES).hashes().view(np.int64)
+        return word_codes(batches.as_shard(pa.array([text.lower()])).words(WORD_BYTES).values)
 
     words = np.unique(hashed(" ".join(text for text, _ in rows) + " unseen"))
     for context in TEXT_START, *hashed("ba blorp rarity unseen"):
