@@ -70,7 +70,7 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     )
 
     def listed(condition: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.collect_list(F.when(condition, F.col("companion")))))
+        return F.sort_array(F.collect_set(F.when(condition, F.col("companion"))))
 
     kind = F.coalesce("companion.record_type", F.lit(""))
     return (

@@ -88,7 +88,7 @@ def split_pairs(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES)
     part = F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
     known = turns.select("pair_id", "side", "turn", "role", "text").filter(F.col("side").isin(*SIDES))
-    both = known.groupBy(F.struct("pair_id").alias("pair"), part).agg(*sides)
+    both = known.dropna(subset="pair_id").groupBy("pair_id", part).agg(*sides)
 
     agreeing = F.zip_with("chosen", "rejected", lambda chosen, rejected: chosen.eqNullSafe(rejected))
     common = F.col("common")
@@ -96,13 +96,13 @@ def split_pairs(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     parts = both.withColumn("common", F.array_position(F.array_append(agreeing, False), False).cast("int") - 1)
     parts = materialize(parts.withColumns({"prompt": F.slice("chosen", 1, common), **rests}), "conversation-parts")
 
-    forks = parts.filter(F.size("chosen") + F.size("rejected") > 0).groupBy("pair").agg(F.min("part").alias("fork"))
-    continued = parts.filter(F.col("part") > 0).join(materialize(forks, "forks"), "pair", "left")
+    forks = parts.filter(F.size("chosen") + F.size("rejected") > 0).groupBy("pair_id").agg(F.min("part").alias("fork"))
+    continued = parts.filter(F.col("part") > 0).join(materialize(forks, "forks"), "pair_id", "left")
     # Once the sides have parted, turns that happen to agree again belong to the completions.
     late = F.when(F.col("part") > F.col("fork"), F.col("prompt")).otherwise(F.array())
     early = F.when(F.col("part") > F.col("fork"), F.array()).otherwise(F.col("prompt"))
     continued = continued.withColumns({"prompt": early, **{side: F.concat(late, side) for side in SIDES}}).drop("fork")
-    return parts.filter(F.col("part") == 0).unionByName(continued).select("pair.pair_id", "part", "prompt", *SIDES)
+    return parts.filter(F.col("part") == 0).unionByName(continued).select("pair_id", "part", "prompt", *SIDES)
 
 
 def _tokens(turns: Column, tokenizer: Broadcast) -> Column:
@@ -124,8 +124,8 @@ def format_preferences(turns: DataFrame, tokenizer: ChatTokenizer, part_turns: i
 
     Equal sides give empty completions, and a missing side gives an empty prompt. Null text is empty and a null role is
     ``unknown``. Turns without a number come first, repeated rows count once, and different turns with one number are
-    all kept, by role and text. Rows without a pair id form one pair. Rows of no known side and other columns are
-    ignored.
+    all kept, by role and text. A row without a pair id or a known side belongs to no pair. Other columns are ignored,
+    and an empty table gives no rows.
     """
     shared = broadcast_value(turns.sparkSession, tokenizer)
     texts = "prompt", *SIDES

@@ -60,10 +60,10 @@ def test_prompt_is_the_longest_common_prefix_and_masks_cover_the_replies(spark,
 
 
 def test_nulls_repeats_and_shared_turn_numbers(spark, tokenizer):
-    rows = [(None, side, None, None, None) for side in SIDES] + [(None, None, 0, *ASK), (None, "other", 0, *ASK)]
-    rows += [(None, "chosen", 1, *YES)] * 2 + [(None, "chosen", 1, *NO), (None, "rejected", 1, *THANKS)]
+    rows = [(7, side, None, None, None) for side in SIDES] + [(7, None, 0, *ASK), (None, "chosen", 0, *ASK)]
+    rows += [(7, "chosen", 1, *YES)] * 2 + [(7, "chosen", 1, *NO), (7, "rejected", 1, *THANKS)]
     (row,) = formatted(spark, tokenizer, rows)
-    assert (row.pair_id, row.part, row.prompt) == (None, 0, rendered([("unknown", "")]))
+    assert (row.pair_id, row.part, row.prompt) == (7, 0, rendered([("unknown", "")]))
     assert (row.chosen, row.rejected) == (rendered([NO, YES]), rendered([THANKS]))
 
 
