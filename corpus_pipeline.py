@@ -4,10 +4,14 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given. The operators' docstrings say what becomes of nulls, repeats and empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.llm import decontamination, mixing, pii, simhash, toxicity
 from pricepanel.llm.queries import SOURCE_WEIGHTS, load, training_labels
+from pricepanel.session import build_session
+from pricepanel.storage.output import store_table
 from pricepanel.storage.scratch import materialize
 
 
@@ -51,3 +55,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured cluster")
+    options = parser.parse_args()
+    store_table(run(build_session(options.cores), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
