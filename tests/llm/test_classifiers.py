@@ -14,6 +14,7 @@ from pricepanel.llm.toxicity import (
     TEXT_START,
     WORD_BYTES,
     Bigrams,
+    Lookup,
     drop_toxic,
     fit_toxicity,
     train_kneser_ney,
@@ -102,6 +103,11 @@ def test_both_language_models_are_distributions_that_share_rare_words(spark):
     assert rare[1] / rare[0] == pytest.approx(1, abs=0.1) and insult[1] / insult[0] > 20
 
 
+def test_colliding_keys_share_their_counts(spark):
+    lookup = Lookup.collect(frame(spark, [(5, 1.0), (5, 2.0), (-6, 4.0)], key=pa.int64(), n=pa.float64()), absent=[9])
+    assert lookup.get(np.array([-6, 7, 5])).tolist() == [[4], [9], [3]]
+
+
 def test_words_in_like_company_get_like_vectors(spark):
     texts = ["the cat sat", "the dog sat", "we ran home", "", None] * 2
     vectors = word_vectors(documents(spark, list(enumerate(texts))))
