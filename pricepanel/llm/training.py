@@ -3,7 +3,8 @@
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import whole_text
@@ -23,17 +24,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
         DataFrame.union, (known.filter(F.col("label") == label).orderBy(*draw).limit(max_documents) for label in (0, 1))
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    same_label = Window.partitionBy("label")
-    fitting = (
+    sizes = (
         texts.join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+        .agg(F.sum(F.octet_length("text") + 1).alias("bytes"), draw[0].alias("draw"))
         .filter(F.col("bytes") <= max_bytes)
-        .withColumn("bytes", F.sum("bytes").over(same_label.orderBy(*draw)))
-        .filter(F.col("bytes") <= max_bytes)
-        .join(F.broadcast(known.groupBy("label").count()), "label")
-        .select("doc_id", "label", (F.col("count") / F.count("*").over(same_label)).alias("weight"))
     )
+    ids = sizes.toArrow().to_pandas().sort_values(["draw", "doc_id"])
+    ids = ids[ids.groupby("label")["bytes"].cumsum() <= max_bytes]
+    labelled = ids["label"].map(dict(known.groupBy("label").count().collect()))
+    ids = ids[["doc_id", "label"]].assign(weight=labelled / ids["label"].map(ids["label"].value_counts()))
+    fitting = docs.sparkSession.createDataFrame(pa.Table.from_pandas(ids, preserve_index=False))
     return materialize(texts.join(F.broadcast(fitting), "doc_id").drop("doc_id"), "labelled-sample")
 
 
