@@ -75,6 +75,11 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """The bytes of each text; 0 for null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
 def as_shard(texts: pa.Array | pa.ChunkedArray) -> Shard:
     """All of ``texts`` as one shard. Null counts as empty."""
     values = [value or b"" for value in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
@@ -83,7 +88,7 @@ def as_shard(texts: pa.Array | pa.ChunkedArray) -> Shard:
 
 def shards(texts: pa.Array, max_bytes: int = 2**21) -> Iterator[tuple[slice, Shard]]:
     """Whole texts in shards of bounded size, each with the rows that it holds."""
-    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes):
+    for rows in bounded_slices(byte_sizes(texts), max_bytes):
         yield rows, as_shard(texts[rows])
 
 
