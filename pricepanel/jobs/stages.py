@@ -84,13 +84,16 @@ def normalize(files: DataFrame | Folder, manifest: DataFrame, store_dir: str, re
 def ingest(files: DataFrame, manifest_path: str, store_dir: str) -> StageResult:
     """Write the manifest and store the bars of its files, parsing each download once. The result's table is the bars.
 
-    The manifest is read back and compared file by file with what was parsed, which spares joining it to every record.
+    The manifest is read back and compared with what was parsed file by file. Only if they differ is it joined to the
+    records.
     """
     records = parse_downloads(files)
     manifest = materialize(summarize_files(records), "manifest")
     listed = write_manifest(manifest, manifest_path)
-    if not listed_files(manifest).subtract(listed_files(scan_manifest(files.sparkSession, manifest_path))).isEmpty():
-        raise OSError(f"The manifest at {manifest_path} does not read back as it was written")
+    as_read = scan_manifest(files.sparkSession, manifest_path)
+    if not listed_files(manifest).subtract(listed_files(as_read)).isEmpty():
+        logger.warning("%s does not read back as it was written, and is followed as it reads", manifest_path)
+        records = materialize(join_manifest_payloads(as_read, records), "listed-records")
     stored = replace_tickers(records, store_dir).counts
     return _report("ingest", accepted_records(records).select(*BAR_COLUMNS), files=listed, **stored)
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.session import shuffle_partitions
@@ -86,10 +86,10 @@ def rows_before() -> Calculation:
 def _heavy_groups(rows: DataFrame, group: Column, max_unsliced_rows: int) -> list[int]:
     """The groups with more rows than an average shuffle task gets. There are fewer of them than there are tasks."""
     tasks = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(group).count().filter(F.col("count") > max_unsliced_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(tasks).collect()
-    fair_share = rows.count() / tasks if largest else 0
-    return [key for key, size in largest if size > fair_share]
+    total = Observation()
+    sizes = rows.groupBy(group).count().observe(total, F.sum("count").alias("rows"))
+    largest = sizes.filter(F.col("count") > max_unsliced_rows).orderBy(F.desc("count")).limit(tasks).collect()
+    return [key for key, size in largest if size > total.get["rows"] / tasks]
 
 
 def even_ranges(rows: DataFrame, sort_keys: Sequence[Column | str]) -> DataFrame:

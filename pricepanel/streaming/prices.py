@@ -22,9 +22,8 @@ def _replace_days(stored: DataFrame, revised: DataFrame) -> DataFrame:
 
 
 def _unite_months(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.union(added).groupBy("ticker").agg(
-        F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
-    )
+    months = F.array_distinct(F.flatten(F.collect_list("months")))
+    return stored.union(added).groupBy("ticker").agg(months.alias("months"))
 
 
 class LiveReturns(StreamJob):
