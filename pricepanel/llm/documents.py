@@ -16,7 +16,9 @@ def whole_text() -> Column:
 def document_key(*also: str) -> Column:
     """Identifies a row by its id, its text and the columns in ``also``. Keys sort by id, missing ids last."""
     digest = F.xxhash64("text", F.col("text").isNull(), *also)
-    return F.struct(F.col("doc_id").isNull().alias("anonymous"), F.col("doc_id"), digest.alias("digest"))
+    fields = {"anonymous": F.col("doc_id").isNull(), "doc_id": F.col("doc_id"), "digest": digest}
+    # A stored key has nullable fields. Unless this one does too, a join casts it and so shuffles the texts once more.
+    return F.struct(*(F.nullif(field, F.lit(None)).alias(name) for name, field in fields.items()))
 
 
 def with_text(row: Column, text: Column, columns: list[str]) -> Column:
