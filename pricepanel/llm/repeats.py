@@ -12,6 +12,7 @@ Hashes only rule suffixes out. Every removal rests on a comparison of bytes.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pricepanel.llm.batches import Shard, owner_of
 from pricepanel.llm.documents import document_key, keyed_rows, whole_text
 from pricepanel.llm.expressions import merge_spans, pieces_between
 from pricepanel.llm.suffix_sort import Runs, SuffixOrder
-from pricepanel.session import shuffle_partitions
+from pricepanel.session import broadcast_value, shuffle_partitions
 from pricepanel.storage.scratch import materialize, materialize_counting
 
 _OVERSAMPLING = 16
@@ -33,6 +34,13 @@ _OVERSAMPLING = 16
 _MAX_BUCKETS = 200_000
 
 
+class _Splitters(NamedTuple):
+    """Ascending sort ``keys`` that cut the suffixes into even ranges, and the places of their ``owners``."""
+
+    keys: np.ndarray
+    owners: pa.Table
+
+
 def _located(keys: pa.Array, shard: Shard, runs: Runs, origins: np.ndarray | None = None) -> dict:
     """The columns of ``runs``, with starts within their documents, where the shard's texts lie at ``origins``."""
     text = owner_of(shard.offsets, runs.start)
@@ -106,10 +114,8 @@ def _with_bytes(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("key", F.inline(let(F.col("text"), excerpts)))
 
 
-def _sample_splitters(
-    texts: DataFrame, runs: DataFrame, share: float, order: SuffixOrder
-) -> tuple[np.ndarray, pa.Table]:
-    """Ascending sort keys that cut the suffixes into even ranges, and the ``key`` and ``start`` of those suffixes."""
+def _sample_splitters(texts: DataFrame, runs: DataFrame, share: float, order: SuffixOrder) -> _Splitters:
+    """Draw one suffix from each of a ``share`` of the runs, sort those, and keep them at even distances."""
 
     @F.arrow_udf("binary")
     def sort_key(excerpts: pa.Array, leads: pa.Array) -> pa.Array:
@@ -124,10 +130,10 @@ def _sample_splitters(
     sample = materialize(suffixes.select("key", "start", sort_key("bytes", "lead").alias("sort_key")), "suffix-sample")
     splitters = sample.orderBy("sort_key").filter(F.monotonically_increasing_id() % _OVERSAMPLING == 0).toArrow()
     keys, firsts = np.unique(np.array(splitters["sort_key"].to_pylist(), order.key_type), return_index=True)
-    return keys, splitters.select(["key", "start"]).take(firsts)
+    return _Splitters(keys, splitters.select(["key", "start"]).take(firsts))
 
 
-def _route(rows: pa.Table, splitters: np.ndarray, owners: pa.Table, order: SuffixOrder) -> Iterator[pa.Table]:
+def _route(rows: pa.Table, splitters: _Splitters, order: SuffixOrder) -> Iterator[pa.Table]:
     """Give each run its ``bucket``, halving those that lie across a boundary.
 
     Suffixes that turn out to be repeated on the way travel on without ``bytes``, spread over all buckets.
@@ -138,14 +144,15 @@ def _route(rows: pa.Table, splitters: np.ndarray, owners: pa.Table, order: Suffi
         return pa.table(_located(rows["key"], shard, some, rows["start"].to_numpy()))
 
     def addressed(table: pa.Table, excerpts: list, buckets: np.ndarray) -> pa.Table:
-        return table.append_column("bytes", pa.array(excerpts, pa.binary())).append_column("bucket", pa.array(buckets))
+        table = table.append_column("bytes", pa.array(excerpts, pa.binary()))
+        return table.append_column("bucket", pa.array(buckets, pa.int32()))
 
     def settled(table: pa.Table) -> pa.Table:
         spread = xxh3_64_intdigest(shard.data[: 2**16]) % 2**32 + np.arange(len(table))
-        return addressed(table, [None] * len(table), spread % (len(splitters) + 1))
+        return addressed(table, [None] * len(table), spread % (len(splitters.keys) + 1))
 
     def bucket_of(keys: np.ndarray, side: str) -> np.ndarray:
-        return np.searchsorted(splitters, keys.view(order.key_type).ravel(), side)
+        return np.searchsorted(splitters.keys, keys.view(order.key_type).ravel(), side)
 
     for span in order.spans():
         runs = runs.cut(span)[0]
@@ -163,20 +170,20 @@ def _route(rows: pa.Table, splitters: np.ndarray, owners: pa.Table, order: Suffi
         yield addressed(located(sent), [shard.data[a:b] for a, b in zip(sent.start, ends)], lowest[clear])
 
     # Each remaining suffix equals a splitter. Unless it is that very suffix, both are repeated.
-    tied, boundary = located(runs), owners.take(lowest[~clear])
+    tied, boundary = located(runs), splitters.owners.take(lowest[~clear])
     places = zip(tied.select(["key", "start"]).to_pylist(), boundary.to_pylist())
     elsewhere = pa.array([here != there for here, there in places], pa.bool_())
     boundary = boundary.append_column("count", tied["count"]).append_column("lead", tied["lead"])
     yield from (settled(table.filter(elsewhere)) for table in (tied, boundary.cast(tied.schema)))
 
 
-def _sorted_out(runs: DataFrame, splitters: tuple[np.ndarray, pa.Table], order: SuffixOrder, schema: str) -> DataFrame:
+def _sorted_out(runs: DataFrame, splitters: _Splitters, order: SuffixOrder, schema: str) -> DataFrame:
     """The repeated suffixes among ``runs``, which carry their bytes."""
-    shared = runs.sparkSession.sparkContext.broadcast(splitters)
+    shared = broadcast_value(runs.sparkSession, splitters)
 
     def route(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            parts = _route(pa.Table.from_batches([batch]), *shared.value, order)
+            parts = _route(pa.Table.from_batches([batch]), shared.value, order)
             yield from pa.concat_tables(parts).combine_chunks().to_batches()
 
     def sort_bucket(bucket: pa.Table) -> pa.Table:
@@ -186,8 +193,8 @@ def _sorted_out(runs: DataFrame, splitters: tuple[np.ndarray, pa.Table], order:
         settled = bucket.filter(bucket["bytes"].is_null()).select(found.column_names)
         return pa.concat_tables([found, settled.cast(found.schema)])
 
-    routed = runs.mapInArrow(route, f"{schema}, bytes binary, bucket long")
-    return routed.groupBy("bucket").applyInArrow(sort_bucket, schema)
+    routed = runs.mapInArrow(route, f"{schema}, bytes binary, bucket int")
+    return routed.repartitionById(len(splitters.keys) + 1, "bucket").groupBy("bucket").applyInArrow(sort_bucket, schema)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_000) -> DataFrame:
