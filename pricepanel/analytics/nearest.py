@@ -4,6 +4,9 @@ Tickers first meet in small groups: by chance, and by a date on which they all m
 neighbours of its neighbours, until a pass improves almost nothing. A ticker's list grows with the logarithm of the
 market, so the share of all pairs that is compared falls as the market grows.
 
+Descent can stall, above all in a market without structure. So it ends with more chance meetings, whose finds tell how
+many better peers are still out there. If those are too many, the lists are lengthened and the descent goes on.
+
 The search runs on sketches of one byte per date. Only the final candidates get exact cosines.
 """
 
@@ -15,16 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.analytics.matrices import MarketSeries, as_lists, stacked
 from pricepanel.operators.series import whole_series
 from pricepanel.storage.scratch import materialize, materialize_counting
 
-_FIRST_GROUP_SIZE = 32
-_PEAK_DRAWS, _CHANCE_DRAWS = 4, 2
+_DRAWN_GROUP_SIZE = 32
+# The descent has settled when a pass replaces no more than this share of the peers.
+_SETTLED = 0.05
+_PEAK_DRAWS, _CHANCE_DRAWS, _AUDIT_DRAWS = 4, 2, 4
 _GROUP = ["host", "table"]
+_LINKS = "ticker string, peer string, similarity double, is_new boolean, rank int"
 
 
 class PeerSearch(NamedTuple):
@@ -68,13 +74,18 @@ def _compare(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def _first_groups(vectors: DataFrame) -> DataFrame:
-    """Seat the tickers by each peak, and by chance. A crowded peak gets several tables."""
-    by_chance = F.array_repeat(F.lit(-1), _CHANCE_DRAWS)
-    drawn = vectors.select("ticker", F.posexplode(F.concat("peaks", by_chance)).alias("draw", "peak"))
+def _by_chance(draws: int, salt: int) -> Column:
+    """Peaks that all tickers share, so that only chance decides who meets."""
+    return F.array_repeat(F.lit(-1 - salt), draws)
+
+
+def _drawn_groups(vectors: DataFrame, peaks: Column) -> DataFrame:
+    """Seat the tickers by each of their ``peaks``. A crowded peak gets several tables."""
+    drawn = vectors.select("ticker", F.posexplode(peaks).alias("draw", "peak"))
     # At most two rows per date and draw.
     crowds = F.broadcast(drawn.groupBy("draw", "peak").count())
-    table = F.pmod(F.xxhash64("draw", "ticker"), F.greatest(F.floor(F.col("count") / _FIRST_GROUP_SIZE), F.lit(1)))
+    tables = F.greatest(F.floor(F.col("count") / _DRAWN_GROUP_SIZE), F.lit(1))
+    table = F.pmod(F.xxhash64("draw", "peak", "ticker"), tables)
     return drawn.join(crowds, ["draw", "peak"]).select(
         F.concat_ws(" ", "draw", "peak").alias("host"), table.alias("table"), "ticker", F.lit(True).alias("is_new")
     )
@@ -127,28 +138,35 @@ def _with_exact_similarity(links: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.select("ticker", "peer", cosine("vector", "other").alias("similarity"))
 
 
-def search_peers(vectors: DataFrame, count: int, tolerance: float = 0.03) -> PeerSearch:
-    """The ``count`` nearest peers of each ``ticker`` by its unit ``vector``.
+def search_peers(vectors: DataFrame, count: int, recall: float = 0.8) -> PeerSearch:
+    """The ``count`` nearest peers of each ``ticker`` by its unit ``vector``, or at least the share ``recall`` of them.
 
-    The search ends when a pass replaces no more than the share ``tolerance`` of them.
+    Every missed peer is a stranger who beats the ticker's last one. The search ends once chance meetings show that
+    there are too few such strangers to miss the ``recall``, which is therefore usually exceeded.
     """
     spark = vectors.sparkSession
     singles = vectors.select("ticker", F.col("vector").cast("array<float>"))
     sketched = singles.mapInArrow(_sketch, "ticker string, vector array<float>, sketch binary, peaks array<bigint>")
     vectors, market = materialize_counting(sketched, "vectors", tickers=F.lit(True))
-    size = count + max(4, round(2 * math.log2(market["tickers"] + 1)) - 14)
+    tickers = market["tickers"]
+    size = count + max(3, tickers.bit_length() - 4)
+    audited_share = 1 - (1 - 1 / max(1, tickers // _DRAWN_GROUP_SIZE)) ** _AUDIT_DRAWS
+    links, comparisons = spark.createDataFrame([], _LINKS).limit(0), 0
 
-    links = spark.createDataFrame([], "ticker string, peer string, similarity double, is_new boolean, rank int").limit(
-        0
-    )
-    seats, comparisons = _first_groups(vectors), 0
-    while True:
+    def share_replaced(seats: DataFrame) -> float:
+        nonlocal links, comparisons
         improved, pairs = _meet(seats, vectors, links, size)
         links, counts = materialize_counting(improved, "links", replaced=F.col("is_new") & (F.col("rank") <= count))
         comparisons += pairs
-        if counts["replaced"] <= tolerance * count * market["tickers"]:
+        return counts["replaced"] / max(1, count * tickers)
+
+    share_replaced(_drawn_groups(vectors, F.concat("peaks", _by_chance(_CHANCE_DRAWS, salt=0))))
+    while audited_share < 1:
+        while share_replaced(_neighbour_groups(links, size)) > _SETTLED:
+            pass
+        if share_replaced(_drawn_groups(vectors, _by_chance(_AUDIT_DRAWS, salt=size))) <= (1 - recall) * audited_share:
             break
-        seats = _neighbour_groups(links, size)
+        links, size = links.withColumn("is_new", F.lit(True)), math.ceil(1.5 * size)
     peers = _top(_with_exact_similarity(links.filter(F.col("rank") <= count + 3), vectors), count)
     return PeerSearch(peers.select("ticker", "rank", "peer", "similarity"), comparisons)
 
@@ -156,6 +174,6 @@ def search_peers(vectors: DataFrame, count: int, tolerance: float = 0.03) -> Pee
 def nearest_peers(panel: DataFrame, count: int = 5, min_returns: int = 100) -> DataFrame:
     """Each ticker's ``count`` most similar tickers by the cosine of their centred log returns.
 
-    Similarities are exact to single precision, and about nine in ten of the true nearest peers are found.
+    Similarities are exact to single precision, and at least four in five of the true nearest peers are found.
     """
     return search_peers(MarketSeries.of(panel, min_returns).unit_vectors(), count).peers

@@ -137,6 +137,15 @@ def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark):
     assert shares[1] < shares[0] / 2.5
 
 
+def test_a_market_without_structure_is_searched_further(spark):
+    series = np.random.default_rng(0).normal(size=(1200, 250))
+    vectors = series / np.linalg.norm(series, axis=1, keepdims=True)
+    named = pa.table({"ticker": map(str, range(len(vectors))), "vector": list(vectors)})
+    found = nearest.search_peers(spark.createDataFrame(named), count=5).peers.toPandas()
+    fifth_best = np.sort(vectors @ vectors.T)[:, -6]
+    assert (found["similarity"] >= fifth_best[found["ticker"].astype(int)] - 1e-6).mean() >= 0.8
+
+
 @pytest.mark.parametrize("tickers", ["A", "AB", "ABC", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
 def test_nearest_peers_of_identical_or_very_few_tickers(spark, tickers):
     bars = [bar for ticker in tickers for bar in closes(ticker, [1.0, 2.0, 1.5, 4.0])]
