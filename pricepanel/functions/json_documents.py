@@ -107,24 +107,22 @@ def list_elements(parsed: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """A JSON object, ready for :func:`first_list_member`; null if the text is none.
+    """The ``key`` of a JSON object's first direct array value, and its ``start`` in the text; null for any other text.
 
-    An escaped opening bracket is set aside, so that the pieces have just the brackets that the text has.
+    Both fields are null without such a value. A repeated key stands at the place of its first occurrence and has the
+    value of its last. The start is found by counting the opening brackets before it, so escaped ones are set aside.
     """
-    return parse_whole(_marked(F.regexp_replace(text, r"\\u005[bB]", r"\\ufffe")), "map<string,string>")
 
+    def first_list(members: Column) -> Column:
+        def located(member: Column) -> Column:
+            earlier = F.slice(F.map_entries(members), 1, member["last"])
+            before = F.regexp_count(F.concat_ws("", earlier["key"], earlier["value"], member["key"]), F.lit(r"\["))
+            start = F.length(F.call_function("substring_index", text, F.lit("["), before + 1)) + 1
+            key = F.translate(_string_in(member["key"]), "\ufffe", "[")
+            return F.struct(key.alias("key"), F.when(member.isNotNull(), start).alias("start"))
 
-def first_list_member(text: Column, members: Column) -> Column:
-    """The ``key`` of an object's first direct array value, and the ``rest`` of the object's ``text`` from there on.
+        lists = F.filter(_latest_members(members), lambda member: member["value"].startswith("["))
+        return F.when(members.isNotNull(), let(F.get(lists, 0), located))
 
-    A repeated key stands at the place of its first occurrence and has the value of its last.
-    """
-
-    def located(member: Column) -> Column:
-        earlier = F.slice(F.map_entries(members), 1, member["last"])
-        bracket = F.regexp_count(F.concat_ws("", earlier["key"], earlier["value"], member["key"]), F.lit(r"\[")) + 1
-        rest = F.substr(text, F.length(F.call_function("substring_index", text, F.lit("["), bracket)) + 1)
-        return F.struct(F.translate(_string_in(member["key"]), "\ufffe", "[").alias("key"), rest.alias("rest"))
-
-    lists = F.filter(_latest_members(members), lambda member: member["value"].startswith("["))
-    return F.get(F.transform(F.slice(lists, 1, 1), located), 0)
+    plain = F.replace(F.replace(text, F.lit(r"\u005b"), F.lit(r"\ufffe")), F.lit(r"\u005B"), F.lit(r"\ufffe"))
+    return let(parse_whole(_marked(plain), "map<string,string>"), first_list)

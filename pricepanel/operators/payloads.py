@@ -6,14 +6,7 @@ Each step adds columns to a table with one row per file, so no step shuffles, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.json_documents import (
-    first_list_member,
-    list_elements,
-    parse_list,
-    parse_member,
-    parse_object,
-    parse_whole,
-)
+from pricepanel.functions.json_documents import list_elements, parse_list, parse_member, parse_object, parse_whole
 from pricepanel.functions.paths import file_name, is_download, ticker_from_filename
 from pricepanel.functions.text import decode_payload
 from pricepanel.operators.evaluation import with_columns_once
@@ -42,17 +35,17 @@ def read_payload_text(files: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each whole text as JSON.
 
-    Adds ``top_kind`` (array, object or scalar; null if the text is not JSON), an array's ``elements`` and an
-    object's ``members``.
+    Adds ``top_kind`` (array, object or scalar; null if the text is not JSON), an array's ``elements``, and where
+    an object has ``wrapped`` a list.
     """
     text = F.col("text")
     opening = F.substring(text, 1, 1)
     parsed = payloads.withColumns(
-        {"elements": F.when(opening == "[", parse_list(text)), "members": F.when(opening == "{", parse_object(text))}
+        {"elements": F.when(opening == "[", parse_list(text)), "wrapped": F.when(opening == "{", parse_object(text))}
     )
     top_kind = (
         F.when(F.isnotnull("elements"), "array")
-        .when(F.isnotnull("members"), "object")
+        .when(F.isnotnull("wrapped"), "object")
         .when(~opening.isin("[", "{") & (parse_whole(text, "string").isNotNull() | (text == "null")), "scalar")
     )
     return parsed.withColumn("top_kind", top_kind)
@@ -82,12 +75,9 @@ def salvage_embedded_arrays(documents: DataFrame) -> DataFrame:
 
 def unwrap_record_lists(documents: DataFrame) -> DataFrame:
     """Add ``records``: the parsed array, or an object's first direct array value, whose key is ``list_key``."""
-    parsed = F.coalesce("elements", parse_list(F.col("wrapped.rest"), parse_member))
-    return (
-        documents.withColumn("wrapped", first_list_member(F.col("text"), F.col("members")))
-        .withColumns({"list_key": F.col("wrapped.key"), "records": list_elements(parsed)})
-        .drop("elements", "members", "wrapped")
-    )
+    rest = F.substr("text", "wrapped.start")
+    records = list_elements(F.coalesce("elements", parse_list(rest, parse_member)))
+    return documents.withColumns({"list_key": F.col("wrapped.key"), "records": records}).drop("elements", "wrapped")
 
 
 def classify_payloads(documents: DataFrame) -> DataFrame:

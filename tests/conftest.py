@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.crossJoin.enabled": "false",
         # Most queries run on several data sets, and compiling their code takes longer than running it.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.memory": "4g",
+        # One test parses a download of 140 MB, and the plans of finished queries should not stand in its way.
+        "spark.driver.memory": "10g",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
