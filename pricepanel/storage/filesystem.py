@@ -54,13 +54,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new random name, which Hadoop removes again when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name. It is removed when it is closed, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder and all that has been put into it."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def _locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

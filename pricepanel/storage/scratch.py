@@ -3,18 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.storage import filesystem
+from pricepanel.storage.filesystem import TemporaryFolder
 from pricepanel.storage.output import store_table
 
 _working_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -41,13 +43,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _working_folder(spark: SparkSession) -> str:
-    """This application's own folder for intermediate tables, which goes away with it."""
+    """The folder for intermediate tables: that of the innermost :func:`scratch_scope`, or else the application's."""
+    if scope := _scope.get():
+        return scope
     key = spark.sparkContext.applicationId, shared_folder(spark)
     if key not in _working_folders:
-        _working_folders[key] = filesystem.create_temporary_folder(spark, shared_folder(spark), "pricepanel-work")
+        _working_folders[key] = TemporaryFolder(spark, shared_folder(spark), "pricepanel-work").path
     return _working_folders[key]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes within a block at its end, not at the application's.
+
+    Whatever depends on them has to be written or collected within the block.
+    """
+    with closing(TemporaryFolder(spark, _working_folder(spark), "scope")) as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into an intermediate table in the shared folder, and read that back.
 
@@ -63,6 +81,23 @@ def materialize_counting(rows: DataFrame, purpose: str, **tallies: Column) -> tu
     return materialize(rows.observe(observed, *totals), purpose), observed.get
 
 
+def materialize_steps(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply each named step to the stored result of the one before, and give the stored result of the last.
+
+    Once a step's result is stored, its own intermediate tables and the previous result are removed. So a chain of any
+    length needs room for two results.
+    """
+    spark, previous = rows.sparkSession, None
+    for name, step in steps:
+        folder = TemporaryFolder(spark, _working_folder(spark), "step")
+        with scratch_scope(spark):
+            rows = store_table(step(rows), f"{folder.path}/{name}")
+        if previous:
+            previous.close()
+        previous = folder
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block of several actions. Lost partitions are simply recomputed."""

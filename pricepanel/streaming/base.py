@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.session import session_defaults
+from pricepanel.storage.scratch import scratch_scope
 
 # Keep the ids that have been seen on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
@@ -42,7 +43,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, with a micro-batch ``every`` so often, such as "1 minute"; or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        sink = self.prepare(source).writeStream.foreachBatch(self.store_batch)
+        sink = self.prepare(source).writeStream.foreachBatch(self._store_and_tidy)
         with session_defaults(self.spark, _STATE_ON_DISK):
             return sink.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
@@ -51,6 +52,11 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.result()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        """A stream may run for months, so no intermediate table outlives its micro-batch."""
+        with scratch_scope(self.spark):
+            self.store_batch(batch, batch_id)
+
 
 class CountingFeedJob(StreamJob, ABC):
     """A job over the bar feed that would be wrong if it saw a record twice.
