@@ -1,11 +1,13 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Each task cuts its documents into shards and builds a suffix array over each shard's words. Every suffix of every
-benchmark item is then looked up by binary search, word by word, until no suffix of the shard continues it. That gives
-the longest verbatim matches and where they lie. Words are compared exactly, and no document is shuffled.
+benchmark item is then looked up by binary search, its first few words at once and the others one by one, until no
+suffix of the shard continues it. That gives the longest verbatim matches and where they lie. Words are compared
+exactly, and the search moves no document.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import batches
 from pricepanel.llm.batches import Shard, Words, offsets_of, owner_of
-from pricepanel.llm.documents import whole_text
+from pricepanel.llm.documents import document_key, whole_text
 from pricepanel.llm.expressions import merge_spans
 from pricepanel.session import broadcast_value
 from pricepanel.storage.scratch import materialize
@@ -27,8 +29,10 @@ WORD_BYTES = batches.byte_classes(rb"[0-9a-z\x80-\xff]")
 
 _BARRIER = 0
 _ITEM_END = -1
+_HEAD_BITS = 62
 _FINDINGS = """struct<n_words: long, spans: array<struct<start: long, end: long>>,
     matches: array<struct<item_id: string, words: long, doc_start: long, item_start: long>>>"""
+_LISTS = "spans", "matches"
 
 
 class Tokens(NamedTuple):
@@ -38,12 +42,23 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+class Probes(NamedTuple):
+    """The test suffixes that can fill a window, in the order of their ``heads``, which pack ``words`` words each."""
+
+    starts: np.ndarray
+    heads: np.ndarray
+    words: np.ndarray
+    word_bits: int
+
+
 class Benchmark(NamedTuple):
-    """A block of benchmark items, ready for searching."""
+    """A block of benchmark items, ready for searching. A match with item ``i`` needs ``windows[i]`` words."""
 
     item_ids: pa.Array
     vocabulary: pa.Array
     tokens: Tokens
+    windows: np.ndarray
+    probes: Probes
 
 
 def _numbered(words: Words, vocabulary: pa.Array, end_mark: int) -> Tokens:
@@ -72,42 +87,68 @@ def suffix_array(ids: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _lower_bounds(ids: np.ndarray, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray):
-    """Binary search in many ranges of the suffix array at once, for the first word that is not below ``wanted``."""
-    low, high = low.copy(), high.copy()
-    while len(open_ := np.flatnonzero(low < high)):
+def _heads(ids: np.ndarray, starts: np.ndarray, word_bits: int, limit: np.ndarray | int = _HEAD_BITS) -> np.ndarray:
+    """The first words of each suffix, up to a barrier or a ``limit``, packed into a number that sorts as they do."""
+    heads, going_on = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+    for depth in range(_HEAD_BITS // word_bits):
+        word = ids.take(starts + depth, mode="clip")
+        going_on &= (word != _BARRIER) & (depth < limit)
+        heads = heads << word_bits | word * going_on
+    return heads
+
+
+def _head_ranges(training: np.ndarray, suffixes: np.ndarray, probes: Probes) -> np.ndarray:
+    """Four rows for the probes whose head occurs: their starts, its words, and its range in the suffix array."""
+    heads = np.append(_heads(training, suffixes, probes.word_bits), 1 << _HEAD_BITS)
+    words = probes.words.astype(np.int64)
+    ends = probes.heads + (1 << probes.word_bits * (_HEAD_BITS // probes.word_bits - words))
+    low = np.searchsorted(heads, probes.heads)
+    found = np.flatnonzero(heads[low] < ends)
+    return np.stack([probes.starts[found], words[found], low[found], np.searchsorted(heads, ends[found])])
+
+
+def _lower_bounds(
+    ids: np.ndarray, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, depth: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Binary search in many ranges at once, for the first suffix whose word at ``depth`` is not below ``wanted``."""
+    low, high, open_ = low.copy(), high.copy(), np.arange(len(low))
+    while len(open_ := open_[low[open_] < high[open_]]):
         middle = (low[open_] + high[open_]) // 2
-        below = ids[suffixes[middle]] < wanted[open_]
+        below = ids[suffixes[middle] + depth[open_]] < wanted[open_]
         low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
     return low
 
 
-def _maximal_matches(training: np.ndarray, test: Tokens, window: int) -> Iterator[np.ndarray]:
-    """Arrays of three rows: where matches that fill a window start in ``training`` and ``test``, and their lengths."""
-    suffixes = suffix_array(training)
-    starts = np.flatnonzero(test.ids != _ITEM_END)
-    needed = np.minimum(window, np.diff(test.offsets) - 1)[owner_of(test.offsets, starts)]
-    low, high, depth = np.zeros_like(starts), np.full_like(starts, len(suffixes)), 0
+def _maximal_matches(training: np.ndarray, benchmark: Benchmark) -> Iterator[np.ndarray]:
+    """Arrays of three rows: where matches that fill a window start in ``training`` and the items, and their lengths."""
+    suffixes, test = suffix_array(training), benchmark.tokens
+    preceding = training[suffixes - 1]
+    stretch = np.cumsum(np.diff(preceding, prepend=0) != 0)
+    starts, depth, low, high = _head_ranges(training, suffixes, benchmark.probes)
+    needed = benchmark.windows[owner_of(test.offsets, starts)]
     while len(starts):
         word = test.ids[starts + depth]
-        inner_low = _lower_bounds(training[depth:], suffixes, low, high, word)
-        inner_high = _lower_bounds(training[depth:], suffixes, inner_low, high, word + 1)
+        inner_low = _lower_bounds(training, suffixes, low, high, depth, word)
+        inner_high = _lower_bounds(training, suffixes, inner_low, high, depth, word + 1)
         for first, end in (low, inner_low), (inner_high, high):
             ended = np.flatnonzero((depth >= needed) & (first < end))
             for part in batches.bounded_slices((end - first)[ended], 2**20):
-                sizes = (end - first)[ended[part]]
-                slots = np.arange(sizes.sum()) + np.repeat(first[ended[part]] - offsets_of(sizes)[:-1], sizes)
-                here, there = suffixes[slots], np.repeat(starts[ended[part]], sizes)
-                begins = training[here - 1] != test.ids[there - 1]
-                yield np.stack([here[begins], there[begins], np.full(begins.sum(), depth)])
-        alive = inner_low < inner_high
-        starts, needed, low, high, depth = starts[alive], needed[alive], inner_low[alive], inner_high[alive], depth + 1
-
-
-def _search_shard(shard: Shard, benchmark: Benchmark, window: int) -> pa.StructArray:
+                some = ended[part]
+                sizes = end[some] - first[some]
+                slots = np.arange(sizes.sum()) + np.repeat(first[some] - offsets_of(sizes)[:-1], sizes)
+                matches = np.stack([suffixes[slots], np.repeat(starts[some], sizes), np.repeat(depth[some], sizes)])
+                yield matches[:, preceding[slots] != test.ids[matches[1] - 1]]
+        alive = np.flatnonzero(inner_low < inner_high)
+        first, last = inner_low[alive], inner_high[alive] - 1
+        # Where every occurrence follows the item's previous word, the search of that word's suffix finds them all.
+        alive = alive[(stretch[first] != stretch[last]) | (preceding[first] != test.ids[starts[alive] - 1])]
+        starts, needed, depth, low, high = (row[alive] for row in (starts, needed, depth + 1, inner_low, inner_high))
+
+
+def _search_shard(shard: Shard, benchmark: Benchmark) -> pa.StructArray:
     words = shard.lower_ascii().words(WORD_BYTES)
     training, texts = _numbered(words, benchmark.vocabulary, _BARRIER), len(words.offsets) - 1
-    found = [np.empty((3, 0), np.int64), *_maximal_matches(training.ids, benchmark.tokens, window)]
+    found = [np.empty((3, 0), np.int64), *_maximal_matches(training.ids, benchmark)]
     here, there, length = np.concatenate(found, axis=1)
 
     starts, ends = batches.merged_spans(here, here + length)
@@ -129,45 +170,69 @@ def _search_shard(shard: Shard, benchmark: Benchmark, window: int) -> pa.StructA
     return pa.StructArray.from_arrays([np.diff(words.offsets), spans, matches], ["n_words", "spans", "matches"])
 
 
-def _findings(text: Column, block: Broadcast, window: int) -> Column:
+def _findings(text: Column, block: Broadcast) -> Column:
     @F.arrow_udf(_FINDINGS)
     def search_suffix_arrays(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_search_shard(shard, block.value, window) for _, shard in batches.shards(texts)])
+        return pa.concat_arrays([_search_shard(shard, block.value) for _, shard in batches.shards(texts)])
+
+    return search_suffix_arrays(text).alias("found")
 
-    return search_suffix_arrays(text)
+
+def _probes(test: Tokens, windows: np.ndarray, word_bits: int) -> Probes:
+    starts = np.flatnonzero(test.ids != _ITEM_END)
+    item = owner_of(test.offsets, starts)
+    fills = starts + windows[item] < test.offsets[item + 1]
+    starts, words = starts[fills], np.minimum(windows[item[fills]], _HEAD_BITS // word_bits)
+    heads = _heads(test.ids, starts, word_bits, limit=words)
+    order = np.argsort(heads)
+    return Probes(starts[order].astype(np.int32), heads[order], words[order].astype(np.int8), word_bits)
 
 
-def _prepared(items: list[Row]) -> Benchmark:
+def _prepared(items: list[Row], window: int) -> Benchmark:
     words = batches.as_shard(pa.array([item.text for item in items], pa.binary())).lower_ascii().words(WORD_BYTES)
     vocabulary = words.values.unique()
+    tokens, windows = _numbered(words, vocabulary, _ITEM_END), np.minimum(window, np.diff(words.offsets))
     item_ids = pa.array([item.item_id for item in items], pa.string())
-    return Benchmark(item_ids, vocabulary, _numbered(words, vocabulary, _ITEM_END))
+    probes = _probes(tokens, windows, word_bits=max(1, len(vocabulary).bit_length()))
+    return Benchmark(item_ids, vocabulary, tokens, windows, probes)
 
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[Benchmark]:
+def _blocks(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[Broadcast]:
     """The items in at least one block, each of at most ``max_bytes`` or of a single item."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text"))
     block, used = [], 0
     for item in items.toLocalIterator():
         size = len(item.text) + len(item.item_id or "") + 1
         if block and used + size > max_bytes:
-            yield _prepared(block)
+            yield broadcast_value(benchmark.sparkSession, _prepared(block, window))
             block, used = [], 0
         block.append(item)
         used += size
-    yield _prepared(block)
+    yield broadcast_value(benchmark.sparkSession, _prepared(block, window))
+
+
+def _stored_hits(docs: DataFrame, block: Broadcast) -> DataFrame:
+    """The ``key`` and the findings of the documents that match a block, which is then released."""
+    found = docs.select(document_key().alias("key"), _findings(F.col("text"), block))
+    hits = materialize(found.filter(F.size("found.spans") > 0).dropDuplicates(["key"]), "benchmark-hits")
+    block.destroy()
+    return hits
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each whole ``row`` beside its findings, after one pass over the documents per block of the benchmark."""
-    rows = docs.select(F.struct("*").alias("row"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = _findings(F.col("row.text"), broadcast_value(docs.sparkSession, block), window).alias("found")
-        if number == 0:
-            rows = rows.select("row", found).select("row", "found.*")
-        else:
-            lists = (F.concat(name, f"found.{name}").alias(name) for name in ("spans", "matches"))
-            rows = materialize(rows, "searched").select("*", found).select("row", "n_words", *lists)
+    """Each whole ``row`` beside its findings, after one pass over the documents per block of the benchmark.
+
+    The passes for all blocks but the first store only what they find, and never a text.
+    """
+    if window < 1:
+        raise ValueError("A window has at least one word")
+    blocks = _blocks(benchmark, window, block_bytes)
+    found = _findings(F.col("text"), next(blocks))
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), found).select("key", "row", "found.*")
+    if hits := [_stored_hits(docs, block) for block in blocks]:
+        more = reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_list("found").alias("more"))
+        lists = {name: F.coalesce(F.flatten(F.array_prepend(f"more.{name}", F.col(name))), name) for name in _LISTS}
+        rows = rows.join(materialize(more, "benchmark-hits"), "key", "left").withColumns(lists)
     return rows
 
 
@@ -185,8 +250,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Null and empty texts have no words and match nothing, on either side. Null ids are passed on, repeated rows are
     searched each for itself, and other columns are ignored. An empty benchmark matches nothing.
     """
-    if window < 1:
-        raise ValueError("A window has at least one word")
     return _searched(docs.select("doc_id", "text"), benchmark, window, block_bytes).select(
         "row.doc_id", "n_words", merge_spans(F.col("spans")).alias("spans"), F.sort_array("matches").alias("matches")
     )

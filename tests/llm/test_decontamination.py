@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from pricepanel.llm import queries, queries_sql
 from pricepanel.llm.decontamination import drop_contaminated, find_contamination, suffix_array
+from pricepanel.storage import scratch
 from tests.llm.corpora import assert_equals_sql, documents, frame, in_any_order, prose, with_clashing_columns
 
 
@@ -54,7 +55,7 @@ def odd_corpus():
     return [*enumerate(texts), (1, texts[1]), (None, texts[2])], items
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(10, 2**20), (10, 300), (3, 2**20)])
+@pytest.mark.parametrize(("window", "block_bytes"), [(10, 2**20), (10, 300), (3, 2**20), (1, 2**20), (20, 2**20)])
 def test_spans_and_longest_matches_are_exact(spark, window, block_bytes):
     rows, items = odd_corpus()
     result = find_contamination(documents(spark, rows), benchmark(spark, items), window, block_bytes)
@@ -65,10 +66,11 @@ def test_spans_and_longest_matches_are_exact(spark, window, block_bytes):
     assert in_any_order(found) == in_any_order((doc_id, *plain_search(text, items, window)) for doc_id, text in rows)
 
 
-def test_only_affected_rows_go(spark):
+@pytest.mark.parametrize("block_bytes", [2**20, 300])
+def test_only_affected_rows_go(spark, block_bytes):
     rows, items = odd_corpus()
     docs = documents(spark, rows)
-    kept = drop_contaminated(docs, benchmark(spark, items))
+    kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=block_bytes)
     assert kept.dtypes == docs.dtypes
     clean = [(doc_id, text, "spans") for doc_id, text in rows if not plain_search(text, items, 10)[1]]
     assert in_any_order(kept.select("doc_id", "text", "spans").collect()) == in_any_order(clean)
@@ -82,6 +84,27 @@ def test_a_leak_at_the_end_of_a_very_long_text(spark):
     assert [row.matches for row in found] == [[("9", 12, 500_000, 0)], []]
 
 
+def test_overlapping_repeats_beside_a_large_vocabulary(spark):
+    rng = random.Random(5)
+    items = [(number, " ".join(rng.choices("xy", k=number))) for number in range(30)]
+    rows = [(number, " ".join(rng.choices("xxxxyyyyz", k=number))) for number in range(80)]
+    unrelated = 99, " ".join(f"w{number}" for number in range(70_000))
+    result = find_contamination(documents(spark, rows), benchmark(spark, [*items, unrelated]), window=6)
+    for (_, text), (_, size, spans, matches) in zip(rows, result.orderBy("doc_id").collect(), strict=True):
+        found = size, [word for span in spans for word in range(*span)], in_any_order(matches)
+        assert found == plain_search(text, items, 6)
+
+
+def test_further_blocks_store_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+    rng = random.Random(6)
+    items = [(number, prose(rng, 30)) for number in range(3)]
+    rows = [(number, f"{prose(rng, 50_000)} {text}") for number, text in items]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=1).collect()
+    assert sorted(row.matches for row in found) == [[(str(number), 30, 50_000, 0)] for number in range(3)]
+    assert 0 < sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")) < len(rows[0][1]) / 10
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, [], [])]
