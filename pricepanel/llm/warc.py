@@ -6,10 +6,10 @@ no partial archive behind. :mod:`pricepanel.llm.captures` joins the records into
 
 import gzip
 import hashlib
-import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import BinaryIO
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pricepanel.llm.byte_streams import as_stream, files_in, scan_pieces
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import writer
 from pricepanel.storage.scratch import materialize_counting
@@ -45,6 +46,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _MAX_BROADCAST_DIGESTS = 200_000
 _BATCH_BYTES = 2**23
+_RENAMING_THREADS = 16
+# Where archives are cut into pieces: plain ones at least once per record, gzipped ones by chance about every 64 KiB.
+_SEPARATORS = {".warc": "\r\n\r\n", ".warc.gz": "\r\n"}
 
 
 def _text(*parts: Column | str) -> Column:
@@ -94,6 +98,16 @@ def _transaction(captured_at: datetime) -> list[Column]:
     ]
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of the text writer their true extension, several at a time, as each takes a call to the store."""
+
+    def rename(name: str) -> None:
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, (name for name in filesystem.child_names(spark, folder) if name.endswith(".txt"))))
+
+
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 100) -> None:
     """Write ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new ``folder``, with a gzip member per record.
 
@@ -129,9 +143,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
 
     rows = prepared.join(originals, "digest", "left").select(gzip_members(*_transaction(captured_at)).cast("string"))
     writer(rows).option("maxRecordsPerFile", 20_000).text(folder, lineSep="\0")
-    for name in filesystem.child_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            filesystem.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
@@ -173,10 +185,10 @@ def _read_record(stream: BinaryIO) -> dict:
     }
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
+def parse_archive(pieces: Iterable[bytes]) -> Iterator[dict]:
     """The records of a plain or gzipped archive, one at a time. At any damage, a last one of the type ``damaged``."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+    stream = as_stream(pieces)
+    if stream.peek(1).startswith(b"\x1f"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
@@ -193,23 +205,22 @@ def read_records(spark: SparkSession, folder: str, with_content: bool = True) ->
 
     ``payload`` is the block after any HTTP head, and ``payload_bytes`` and ``payload_digest`` (SHA-256) are measured on
     it. Without ``with_content``, the payloads of responses and resources are measured but not kept. A record without an
-    id gets one from its place. A task holds one archive at a time as it is stored, and unpacks it record by record.
+    id gets one from its place. Archives are streamed, so they may have any size; a record must stay under 2 GiB.
     """
 
-    def parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in files:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for number, record in enumerate(parse_archive(content.as_py())):
-                    record.update(archive=path, record_id=record["record_id"] or f"<{path}#{number}>")
-                    if not with_content and record["record_type"] in CONTENT_TYPES:
-                        record["payload"] = None
-                    rows.append(record)
-                    size += 1024 + len(record["payload"] or b"")
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD)
-                        rows, size = [], 0
+        for path, pieces in files_in(batches):
+            for number, record in enumerate(parse_archive(pieces)):
+                record.update(archive=path, record_id=record["record_id"] or f"<{path}#{number}>")
+                if not with_content and record["record_type"] in CONTENT_TYPES:
+                    record["payload"] = None
+                rows.append(record)
+                size += 1024 + len(record["payload"] or b"")
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, RECORD)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORD))
+    plain, gzipped = (scan_pieces(spark, folder, extension, separator) for extension, separator in _SEPARATORS.items())
+    return plain.union(gzipped).mapInArrow(parse, from_arrow_schema(RECORD))

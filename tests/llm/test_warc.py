@@ -2,11 +2,14 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pricepanel.llm import queries, queries_sql
+from pricepanel.llm.byte_streams import as_stream, files_in, scan_pieces
 from pricepanel.llm.captures import assemble_captures, metadata_field, resolve_revisits
 from pricepanel.llm.warc import parse_archive, read_records, write_archives
 from tests.llm.corpora import assert_equals_sql, frame, in_any_order, with_clashing_columns
@@ -99,7 +102,31 @@ def test_damage_is_reported_after_the_sound_records():
     # These archives are corrupted on purpose.
     sound = record("response", "r")
     for content in sound + sound[:-9], sound + b"junk", gzip.compress(sound) + gzip.compress(sound)[:30]:
-        assert [one["record_type"] for one in parse_archive(content)] == ["response", "damaged"]
+        assert [one["record_type"] for one in parse_archive([content])] == ["response", "damaged"]
+
+
+def test_a_damaged_archive_harms_no_other_of_its_task(spark, session_settings, tmp_path):
+    session_settings({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1"})
+    # Every other archive is corrupted on purpose, and goes on for long after the damage.
+    for number in range(12):
+        junk = b"junk\r\n" * 5000 * (number % 2)
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(record("response", number)) + junk)
+    counts = read_records(spark, str(tmp_path)).groupBy("record_type").count()
+    assert dict(counts.collect()) == {"response": 12, "damaged": 6}
+
+
+def test_files_arrive_unchanged_in_small_pieces_and_are_never_split(spark, session_settings, tmp_path):
+    session_settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    noise = random.Random(1).randbytes(3_000_000)
+    contents = noise, gzip.compress(noise), b"\r\n", b"a\r\r\n\r\n", b"\r\n\xff\r"
+    for extension in ".warc", ".warc.gz":
+        for number, content in enumerate(contents):
+            (tmp_path / f"{number}{extension}").write_bytes(content)
+        pieces = scan_pieces(spark, str(tmp_path), extension, "\r\n")
+        assert pieces.select("file_path", F.spark_partition_id()).distinct().count() == len(contents)
+        assert pieces.agg(F.max(F.length("piece"))).first()[0] < len(noise) / 5
+        found = {path: as_stream(some).read() for path, some in files_in(pieces.toArrow().to_batches())}
+        assert tuple(found[path] for path in sorted(found)) == contents
 
 
 def test_no_pages_give_no_captures(spark, tmp_path):
