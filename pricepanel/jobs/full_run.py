@@ -17,7 +17,7 @@ from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage import filesystem
-from pricepanel.storage.scratch import materialize
+from pricepanel.storage.scratch import materialize, scratch_scope
 
 STAGES = ("ingest", "select", "assemble", "returns")
 
@@ -71,7 +71,8 @@ class FullRun:
         """
         *leading, last = STAGES[self._reusable_stages() if resume else 0 :]
         for stage in leading:
-            self.run_stage(stage, files)
+            with scratch_scope(self.spark):
+                self.run_stage(stage, files)
         return StageResult(self.run_stage(last).table, self.counts())
 
     def run_stage(self, stage: str, files: DataFrame | None = None) -> StageResult:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.storage.scratch import materialize, materialize_counting
+from pricepanel.storage.scratch import materialize, materialize_counting, materialize_steps
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -40,12 +40,7 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return rows.join(names, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give ``node`` and ``component``, its component's smallest node, for undirected edges between ``a`` and ``b``.
-
-    The smallest nodes themselves are left out. In each pass every node hooks onto its smallest neighbour, and the
-    resulting trees shrink to their roots. The number of nodes at least halves every two passes.
-    """
+def _contracted(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     while True:
         downhill = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -59,6 +54,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _renamed(_renamed(edges, "a", roots), "b", roots)
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give ``node`` and ``component``, its component's smallest node, for undirected edges between ``a`` and ``b``.
+
+    The smallest nodes themselves are left out. In each pass every node hooks onto its smallest neighbour, and the
+    resulting trees shrink to their roots. The number of nodes at least halves every two passes. The tables of the
+    passes are removed once the result is stored.
+    """
+    return materialize_steps(edges, [("components", _contracted)])
+
+
 def smallest_connected(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The same for a graph that is already in one task's memory: each numbered node's smallest connected node."""
     labels = np.arange(nodes)

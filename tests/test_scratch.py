@@ -5,6 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel.jobs.full_run import FullRun
+from pricepanel.operators.graphs import connected_components
+from pricepanel.operators.selection import HistoryRules
+from pricepanel.sources.folders import scan_raw_files
 from pricepanel.storage import scratch
 from pricepanel.storage.scratch import materialize, materialize_steps, scratch_scope
 from pricepanel.streaming.ingest import FolderIngest, polls
@@ -19,6 +23,15 @@ def stored_tables(tmp_path, monkeypatch):
     return lambda: sorted(mark.parent.name.partition("-")[0] for mark in shared.rglob("_SUCCESS"))
 
 
+@pytest.fixture
+def downloads(tmp_path):
+    """A folder with one download of one bar."""
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    (folder / "A.json").write_text('[{"d": 86400000, "v": 1.5}]')
+    return str(folder)
+
+
 def test_a_scope_removes_only_its_own_tables_even_after_a_stop(spark, stored_tables):
     before = materialize(spark.range(3), "before")
     with pytest.raises(SimulatedStop), scratch_scope(spark), ThreadPoolExecutor() as pool:
@@ -44,9 +57,18 @@ def test_a_chain_keeps_its_input_and_its_last_result(spark, stored_tables):
     assert [*seen, stored_tables()] == [["input"], ["a", "input"], ["b", "input"], ["c", "input"]]
 
 
-def test_a_stream_leaves_no_tables_behind(spark, stored_tables, tmp_path):
-    (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads" / "A.json").write_text('[{"d": 86400000, "v": 1.5}]')
-    job = FolderIngest(spark, str(tmp_path / "job"), str(tmp_path / "downloads"))
-    assert job.catch_up(polls(spark)).count() == 1
+def test_a_stream_leaves_no_tables_behind(spark, stored_tables, downloads, tmp_path):
+    assert FolderIngest(spark, str(tmp_path / "job"), downloads).catch_up(polls(spark)).count() == 1
     assert stored_tables() == []
+
+
+def test_a_full_run_frees_the_parsed_records(spark, stored_tables, downloads, tmp_path):
+    run = FullRun(spark, str(tmp_path / "run"), HistoryRules(min_rows=1))
+    assert run.run(scan_raw_files(spark, downloads)).table.count() == 1
+    assert stored_tables() == ["listing"]
+
+
+def test_components_outlive_their_passes(spark, stored_tables):
+    chain = spark.range(4).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert sorted(connected_components(chain).collect()) == [(node, 0) for node in range(1, 5)]
+    assert stored_tables() == ["components"]
