@@ -5,6 +5,7 @@ return the columns that they were given. The operators' docstrings say what beco
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from pricepanel.llm import decontamination, mixing, pii, simhash, toxicity
 from pricepanel.llm.queries import SOURCE_WEIGHTS, load, training_labels
 from pricepanel.session import build_session
 from pricepanel.storage.output import store_table
-from pricepanel.storage.scratch import materialize
+from pricepanel.storage.scratch import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the ``STAGES`` to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read back, and is removed once the next one is stored.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return materialize_steps(load(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
