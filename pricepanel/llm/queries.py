@@ -63,7 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the verdict at one half."""
     docs = load(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
-    return _predictions(docs, model.score(F.col("text")), threshold=0.5)
+    scored = model.scored(docs.select("doc_id", "text")).select("row.doc_id", "score")
+    return _predictions(scored, F.col("score"), threshold=0.5)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

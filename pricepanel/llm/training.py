@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, and logistic regression on a few features."""
+"""What the classifiers share: labelled texts, and logistic regression on a few features."""
 
 from functools import reduce
 
@@ -8,7 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import whole_text
-from pricepanel.storage.scratch import materialize
+from pricepanel.storage.scratch import materialize, materialize_counting
+
+_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have a join broadcast ``count`` narrow rows if memory allows, which spares its far larger side a shuffle."""
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+
+
+def _known_labels(labels: DataFrame) -> DataFrame:
+    return labels.select("doc_id", F.col("label").cast("int")).filter(F.col("label").isin(0, 1)).dropna().distinct()
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The whole ``text`` and the ``label`` of every document whose ``doc_id`` is labelled 0 or 1."""
+    known, counts = materialize_counting(_known_labels(labels), "labels", labels=F.lit(True))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(broadcast_if_few(known, counts["labels"]), "doc_id").drop("doc_id")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
@@ -18,7 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     Gives ``text``, ``label`` and a ``weight`` that restores the labels' proportions. Ids are drawn by their hash, so
     reruns agree. Only the drawn ids are broadcast, and no text is shuffled.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).filter(F.col("label").isin(0, 1)).dropna().distinct()
+    known = _known_labels(labels)
     draw = F.xxhash64("doc_id"), F.col("doc_id")
     drawn = reduce(
         DataFrame.union, (known.filter(F.col("label") == label).orderBy(*draw).limit(max_documents) for label in (0, 1))
@@ -43,10 +61,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def softened(labels: np.ndarray) -> np.ndarray:
-    """Platt's targets for calibration: n examples of a class justify no more certainty than (n + 1) / (n + 2)."""
-    positives = labels.sum()
-    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+def softened(labels: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """Platt's targets for calibration: n examples of a class justify no more certainty than (n + 1) / (n + 2).
+
+    Each label stands for ``counts`` examples.
+    """
+    positives, negatives = np.sum(counts * labels), np.sum(counts * (1 - labels))
+    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 
 
 def fit_logistic(

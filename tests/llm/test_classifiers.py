@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.llm import batches, queries
+from pricepanel.llm import batches, queries, toxicity
 from pricepanel.llm.quality import fit_quality, fit_temperature, train_network, word_vectors
 from pricepanel.llm.toxicity import (
     TEXT_START,
@@ -22,6 +22,7 @@ from pricepanel.llm.toxicity import (
 )
 from pricepanel.llm.training import labelled_sample, sigmoid
 from tests.llm.corpora import documents, frame, labels, prose, read_rows
+from tests.support import assert_same_rows
 
 INSULTS = "blorp", "snarkle", "ZÜNK", "zünk", "grumbo"
 
@@ -66,6 +67,24 @@ def test_toxic_documents_go_and_all_others_stay(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i in truth if not truth[i]} | {400, 401, None}
 
 
+def test_every_labelled_text_is_counted(spark):
+    rows = [(i, f"w{i // 2}") for i in range(24_000)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(i, 0) for i, _ in rows]))
+    assert len(model.models.value.bigrams.keys) == 12_000
+    assert scores_of(documents(spark, [(1, "a")]), model)[1] == pytest.approx(1 / 24_003)
+
+
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 2**17)
+    docs, known, _ = labelled_corpus(spark, toxic_text, usual_label=0)
+    in_memory, stored = fit_toxicity(docs, known), fit_toxicity(docs, known, max_broadcast_entries=10)
+    expected = docs.select("doc_id", in_memory.score(F.col("text")))
+    assert_same_rows(stored.scored(docs).select("row.doc_id", "score"), expected)
+    assert stored.scored(documents(spark, [(1, None)])).first().score == scores_of(docs, in_memory)[400]
+    with pytest.raises(ValueError, match="too large"):
+        stored.score(F.col("text"))
+
+
 def test_junk_is_told_from_prose(spark):
     docs, known, truth = labelled_corpus(spark, junk_text, usual_label=1)
     scores = scores_of(docs, fit_quality(docs, known))
