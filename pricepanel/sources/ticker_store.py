@@ -2,31 +2,80 @@
 
 Ticker ``ABC`` lies in ``series/shard=<two hex digits>/symbol=ABC``. The shards keep every listing short, and a long
 series is simply written by more tasks into more parts. A ticker without bars has one part with only the header.
-"""
 
-from functools import reduce
+On a local or mounted disk, Hadoop may start a process for every file and folder, and then commits the folders one by
+one on a single machine. There the tasks themselves write the series that are a single part, each in one atomic step.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import math
+import os
+import uuid
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import format_price
 from pricepanel.functions.paths import PRICE_FILE_SUFFIX, portable_name
-from pricepanel.operators.panel import keep_selected_prices, sort_within_ticker, union_price_sets
+from pricepanel.operators.ordered_groups import MAX_UNSLICED_ROWS
+from pricepanel.operators.panel import keep_selected_prices, series_order, sort_within_ticker, union_price_sets
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, PRICE_COLUMNS, STRING, schema
+from pricepanel.session import shuffle_partitions, tasks_for
 from pricepanel.sources.csv_tables import CSV_DIALECT
 from pricepanel.sources.folders import Folder
 from pricepanel.storage import filesystem
 from pricepanel.storage.output import batched_listing, writer
-from pricepanel.storage.scratch import materialize
+from pricepanel.storage.scratch import materialize, materialize_counting
 
 _FOLDER_KEY = ["shard", "symbol"]
+_HEADER = f"{','.join(BAR_COLUMNS)}\n".encode()
+# Readers skip names that start with an underscore.
+_UNFINISHED = "_unfinished-"
+# A series of up to so many bars is not worth sharing between tasks, however small the other series are.
+_ALWAYS_SHORT = 1000
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"shard": F.substring(F.md5("ticker"), 1, 2), "symbol": portable_name(F.col("ticker"))})
 
 
+def _folder_name() -> Column:
+    return F.concat(F.lit("shard="), "shard", F.lit("/symbol="), "symbol")
+
+
+def _csv_fields() -> list[Column | str]:
+    return [format_price(F.col(name)).alias(name) if name in PRICE_COLUMNS else name for name in BAR_COLUMNS]
+
+
+def _texts_by_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """The ``ticker`` and ``folder`` of each run of rows that share them, and the joined ``line`` of that run."""
+    for batch in batches:
+        names, lines = batch.select(["ticker", "folder"]), batch["line"].to_numpy(zero_copy_only=False)
+        for first, end in pairwise([0, *pc.run_end_encode(batch["folder"]).run_ends.to_pylist()]):
+            yield names.slice(first, 1), b"".join(lines[first:end])
+
+
+def _write_single_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make each ticker's lines its only part, and give back the tickers whose folders hold more than such a part."""
+    for series, texts in groupby(_texts_by_series(batches), itemgetter(0)):
+        folder = f"{root}/{series['folder'][0].as_py()}"
+        os.makedirs(folder, exist_ok=True)
+        part, *others = [part for part in os.listdir(folder) if not part.startswith(_UNFINISHED)] or ["part-00000.csv"]
+        if others or not (part.startswith("part-") and part.endswith(".csv")):
+            yield series.select(["ticker"])
+            continue
+        with open(f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}", "xb") as draft:
+            draft.write(_HEADER)
+            draft.writelines(text for _, text in texts)
+        os.replace(draft.name, f"{folder}/{part}")
+
+
 class TickerStore(PriceFiles):
     """The series that Spark has written below ``store_dir``. Replacing some tickers leaves all others alone."""
 
@@ -51,16 +100,54 @@ class TickerStore(PriceFiles):
         return stored.select(*BAR_COLUMNS).fillna({"ticker": ""})
 
     def replace(self, bars: DataFrame) -> None:
-        """Make ``bars`` the whole series of their tickers. They are read twice, so they should be cheap to scan."""
-        fields = (format_price(F.col(name)).alias(name) if name in PRICE_COLUMNS else name for name in BAR_COLUMNS)
-        ordered = sort_within_ticker(_with_folder(bars.select(*BAR_COLUMNS)), _FOLDER_KEY)
-        self._writer(ordered.select(*fields, *_FOLDER_KEY)).csv(self._path)
+        """Make ``bars`` the whole series of their tickers. They are read repeatedly, so should be cheap to scan."""
+        bars = bars.select(*BAR_COLUMNS)
+        if self._disk_path():
+            remaining = self._write_short_series(bars)
+            if remaining.isEmpty():
+                return
+            bars = bars.join(remaining, F.col("ticker").eqNullSafe(F.col("name")), "left_semi")
+        ordered = sort_within_ticker(_with_folder(bars), _FOLDER_KEY)
+        self._writer(ordered.select(*_csv_fields(), *_FOLDER_KEY)).csv(self._path)
 
     def clear(self, tickers: DataFrame) -> None:
         """Leave distinct ``tickers`` with a series of no bars."""
+        if self._disk_path():
+            spread = tickers.dropna(subset="ticker").repartition(self._spark.sparkContext.defaultParallelism, "ticker")
+            tickers = self._write_lines(spread, F.lit("")).union(tickers.select("ticker").filter(F.isnull("ticker")))
+            if tickers.isEmpty():
+                return
         headers = _with_folder(tickers).select(*(F.lit(name).alias(name) for name in BAR_COLUMNS), *_FOLDER_KEY)
         self._writer(headers).option("header", False).csv(self._path)
 
+    def _disk_path(self) -> str | None:
+        """Where the series lie, if that is on a local or mounted disk."""
+        scheme, _, path = filesystem.qualified(self._spark, self._path).partition(":")
+        return path if scheme == "file" else None
+
+    def _write_short_series(self, bars: DataFrame) -> DataFrame:
+        """Write the series that are at most one task's share, and give the ``name`` of each ticker that remains."""
+        sizes = bars.groupBy(F.col("ticker").alias("name")).count()
+        sizes, total = materialize_counting(sizes, "series-sizes", bars=F.col("count"))
+        longest = min(MAX_UNSLICED_ROWS, math.ceil(total["bars"] / shuffle_partitions(self._spark)))
+        others = sizes.filter((F.col("count") > max(longest, _ALWAYS_SHORT)) | F.isnull("name")).select("name")
+        others = materialize(others, "long-series")
+        ordered = (
+            bars.join(others, F.col("ticker").eqNullSafe(F.col("name")), "left_anti")
+            .repartition(tasks_for(self._spark, total["bars"]), "ticker")
+            .sortWithinPartitions("ticker", *series_order())
+        )
+        line = F.concat(F.to_csv(F.struct(*_csv_fields()), CSV_DIALECT), F.lit("\n"))
+        return others.union(self._write_lines(ordered, line))
+
+    def _write_lines(self, rows: DataFrame, line: Column) -> DataFrame:
+        """Write one part for each run of a ticker's ``rows``, and give the tickers whose folders need replacing."""
+        lines = _with_folder(rows).select("ticker", _folder_name().alias("folder"), line.cast("binary").alias("line"))
+        write = partial(_write_single_parts, self._disk_path())
+        unwritten = materialize(lines.mapInArrow(write, "ticker string"), "unwritten-series")
+        self._spark.catalog.refreshByPath(self._path)
+        return unwritten
+
     def _load(self, reader: DataFrameReader) -> DataFrame:
         with batched_listing(self._spark):
             return reader.load(self._path)
