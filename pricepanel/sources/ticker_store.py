@@ -88,13 +88,16 @@ class TickerStore(PriceFiles):
         return any(name.startswith("shard=") for name in filesystem.iter_child_names(self._spark, self._path))
 
     def having_file(self, tickers: DataFrame) -> DataFrame:
-        listing = self._spark.read.format("binaryFile").schema(f"{BINARY_FILE_COLUMNS}, shard string, symbol string")
-        return _with_folder(tickers).join(self._load(listing), _FOLDER_KEY, "left_semi").drop(*_FOLDER_KEY)
+        listing = self._load_files(self._spark.read.format("binaryFile").schema(BINARY_FILE_COLUMNS))
+        folders = listing.select(F.substring_index(F.substring_index("path", "/", -3), "/", 2).alias("folder"))
+        return _with_folder(tickers).join(folders, _folder_name() == folders["folder"], "left_semi").drop(*_FOLDER_KEY)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.format("csv").schema(schema(BARS, **dict.fromkeys(_FOLDER_KEY, STRING)))
-        stored = self._load(reader.options(**CSV_DIALECT, enforceSchema=False))
-        if tickers is not None:
+        reader = self._spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False)
+        if tickers is None:
+            stored = self._load_files(reader.schema(BARS))
+        else:
+            stored = self._load(reader.schema(schema(BARS, **dict.fromkeys(_FOLDER_KEY, STRING))))
             # Spark skips the other folders only if the list has a filter, so missing tickers are dropped by one.
             stored = stored.join(_with_folder(tickers.filter(F.col("ticker") >= "")), _FOLDER_KEY, "left_semi")
         return stored.select(*BAR_COLUMNS).fillna({"ticker": ""})
@@ -148,6 +151,11 @@ class TickerStore(PriceFiles):
         self._spark.catalog.refreshByPath(self._path)
         return unwritten
 
+    def _load_files(self, reader: DataFrameReader) -> DataFrame:
+        """All parts, without the columns that their folders stand for."""
+        with batched_listing(self._spark):
+            return reader.option("recursiveFileLookup", True).load(self._path)
+
     def _load(self, reader: DataFrameReader) -> DataFrame:
         with batched_listing(self._spark):
             return reader.load(self._path)

@@ -49,6 +49,11 @@ def test_a_half_written_part_leaves_the_earlier_series_whole(spark, tmp_path):
     assert_same_rows(stored_closes(spark, tmp_path), [("A", 2.0)])
 
 
+def test_a_whole_store_is_read_without_making_partitions_of_its_folders(spark, tmp_path):
+    store(spark, tmp_path, A=[1.0], B=[2.0])
+    assert "symbol#" not in scan_price_csvs(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
+
+
 def test_tasks_write_the_same_bytes_as_the_writer_for_other_file_systems(spark, tmp_path, monkeypatch):
     def contents(name):
         store(spark, tmp_path / name, **dict.fromkeys(tickers, [0.1 + 0.2, None, float("inf"), 1e-7]))
