@@ -26,7 +26,7 @@ from pricepanel.operators.ordered_groups import MAX_UNSLICED_ROWS
 from pricepanel.operators.panel import keep_selected_prices, series_order, sort_within_ticker, union_price_sets
 from pricepanel.operators.price_files import PriceFiles, parse_price_files, stamp_ticker
 from pricepanel.schemas import BAR_COLUMNS, BARS, BINARY_FILE_COLUMNS, PRICE_COLUMNS, STRING, schema
-from pricepanel.session import shuffle_partitions, tasks_for
+from pricepanel.session import session_defaults, shuffle_partitions, tasks_for
 from pricepanel.sources.csv_tables import CSV_DIALECT
 from pricepanel.sources.folders import Folder
 from pricepanel.storage import filesystem
@@ -37,6 +37,8 @@ _FOLDER_KEY = ["shard", "symbol"]
 _HEADER = f"{','.join(BAR_COLUMNS)}\n".encode()
 # Readers skip names that start with an underscore.
 _UNFINISHED = "_unfinished-"
+# Spark's time to make partitions of folders grows with the square of their number.
+_FOLDERS_PER_SCAN = 10_000
 # A series of up to so many bars is not worth sharing between tasks, however small the other series are.
 _ALWAYS_SHORT = 1000
 
@@ -97,7 +99,7 @@ class TickerStore(PriceFiles):
         if tickers is None:
             stored = self._load_files(reader.schema(BARS))
         else:
-            stored = self._load(reader.schema(schema(BARS, **dict.fromkeys(_FOLDER_KEY, STRING))))
+            stored = self._load_folders(reader.schema(schema(BARS, **dict.fromkeys(_FOLDER_KEY, STRING))))
             # Spark skips the other folders only if the list has a filter, so missing tickers are dropped by one.
             stored = stored.join(_with_folder(tickers.filter(F.col("ticker") >= "")), _FOLDER_KEY, "left_semi")
         return stored.select(*BAR_COLUMNS).fillna({"ticker": ""})
@@ -156,9 +158,19 @@ class TickerStore(PriceFiles):
         with batched_listing(self._spark):
             return reader.option("recursiveFileLookup", True).load(self._path)
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
+    def _load_folders(self, reader: DataFrameReader) -> DataFrame:
+        """All parts, with their ``shard`` and ``symbol``. A large store is opened a few shards at a time."""
+        names = filesystem.child_names(self._spark, self._path)
+        shards = [f"{self._path}/{name}" for name in names if name.startswith("shard=")]
+        # Tickers are dealt by a hash, so one shard tells the size of all.
+        shard_size = len(filesystem.child_names(self._spark, shards[0])) if shards else 0
+        step = math.ceil(_FOLDERS_PER_SCAN / max(1, shard_size))
         with batched_listing(self._spark):
-            return reader.load(self._path)
+            if len(shards) <= step:
+                return reader.load(self._path)
+            reader = reader.option("basePath", self._path)
+            with session_defaults(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}):
+                return reduce(DataFrame.union, (reader.load(shards[n : n + step]) for n in range(0, len(shards), step)))
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -5,6 +5,7 @@ import pytest
 
 from pricepanel.sources import ticker_store
 from pricepanel.sources.ticker_store import TickerStore, scan_price_csvs, write_prices_by_ticker
+from pricepanel.storage.scratch import materialize
 from tests.support import SimulatedStop, assert_same_rows, closes, series_folder, stop, table
 
 
@@ -54,6 +55,17 @@ def test_a_whole_store_is_read_without_making_partitions_of_its_folders(spark, t
     assert "symbol#" not in scan_price_csvs(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
 
 
+def test_selected_tickers_of_a_large_store_are_found_a_few_shards_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ticker_store, "_FOLDERS_PER_SCAN", 2, raising=False)
+    bars = store(spark, tmp_path, **dict.fromkeys("ABCDEF", [1.0, 2.0]))
+    # A made-up wrong header, which would stop the job if the file were opened.
+    next(series_folder(tmp_path, "B").iterdir()).write_text("not,a,header\n1,2,3\n")
+    picked = materialize(spark.createDataFrame(zip("ADFZ"), ["ticker"]), "picked")
+    found = TickerStore(spark, str(tmp_path)).bars(picked)
+    assert found._jdf.queryExecution().analyzed().toString().count("] csv") == 3
+    assert_same_rows(found, bars.filter("ticker IN ('A', 'D', 'F')"))
+
+
 def test_tasks_write_the_same_bytes_as_the_writer_for_other_file_systems(spark, tmp_path, monkeypatch):
     def contents(name):
         store(spark, tmp_path / name, **dict.fromkeys(tickers, [0.1 + 0.2, None, float("inf"), 1e-7]))
