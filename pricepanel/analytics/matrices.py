@@ -1,6 +1,6 @@
 """Return series as matrices, with a row per ticker and a column per date, for linear algebra inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -15,8 +15,10 @@ from pricepanel.operators.series import return_vectors
 from pricepanel.storage.scratch import materialize_counting
 
 RowsOf = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+TaskMatrix = Callable[[Iterator[pa.RecordBatch]], np.ndarray | int]
 
-_GRAM_ROWS = "place bigint, products array<double>"
+_MATRIX_ROWS = "place bigint, entries array<double>"
+_DENSE_ENTRIES = 2**19
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,6 +36,12 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a dense matrix with ``width`` numbers for each row takes only a few megabytes."""
+    step = max(1, _DENSE_ENTRIES // max(1, width))
+    return (batch.slice(first, step) for batch in batches for first in range(0, batch.num_rows, step))
+
+
 def return_matrix(series: pa.Table | pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
     """Rows of ``return_vectors`` on the sorted day numbers of ``calendar``, with NaN where there is no return."""
     rows = np.repeat(np.arange(series.num_rows), pc.list_value_length(series["days"]).to_numpy())
@@ -61,29 +69,40 @@ def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _unit_vectors(calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, len(calendar)):
         vectors = as_lists(unit_matrix(batch, calendar).ravel(), np.full(batch.num_rows, len(calendar)))
         yield pa.record_batch({"ticker": batch["ticker"], "vector": vectors})
 
 
-def _as_gram_rows(places: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
-    lengths = np.full(len(places), products.shape[1])
-    return pa.record_batch({"place": places, "products": as_lists(products.ravel(), lengths)})
+def _as_matrix_rows(places: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+    lengths = np.full(len(places), matrix.shape[1])
+    return pa.record_batch({"place": places, "entries": as_lists(matrix.ravel(), lengths)})
 
 
-def _task_gram(rows_of: RowsOf, calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = sum(rows.T @ rows for rows in (rows_of(batch, calendar) for batch in batches))
-    if isinstance(gram, np.ndarray):
-        yield _as_gram_rows(np.arange(len(gram)), gram)
+def _task_matrix(matrix_of: TaskMatrix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    matrix = matrix_of(batches)
+    if isinstance(matrix, np.ndarray):
+        yield _as_matrix_rows(np.arange(len(matrix)), matrix)
 
 
-def _add_gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for place, products in zip(batch["place"].to_pylist(), stacked(batch["products"])):
-            totals[place] = totals.get(place, 0) + products
+        for place, entries in zip(batch["place"].to_pylist(), batch["entries"]):
+            totals[place] = totals.get(place, 0) + entries.values.to_numpy()
     if totals:
-        yield _as_gram_rows(np.array(list(totals)), np.array(list(totals.values())))
+        yield _as_matrix_rows(np.array(list(totals)), np.array(list(totals.values())))
+
+
+def summed_matrix(rows: DataFrame, matrix_of: TaskMatrix) -> np.ndarray:
+    """Have the executors add up the matrices that ``matrix_of`` makes of each task's batches. A task may give 0."""
+    partial_sums = rows.mapInArrow(partial(_task_matrix, matrix_of), _MATRIX_ROWS)
+    total = partial_sums.repartition("place").mapInArrow(_add_matrix_rows, _MATRIX_ROWS).toArrow()
+    return stacked(total.sort_by("place")["entries"])
+
+
+def _task_gram(rows_of: RowsOf, calendar: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray | int:
+    return sum(rows.T @ rows for rows in (rows_of(batch, calendar) for batch in small_batches(batches, len(calendar))))
 
 
 @dataclass(frozen=True)
@@ -111,6 +130,4 @@ class MarketSeries:
 
         It has a row and a column per date, so its size does not depend on the tickers.
         """
-        partial_sums = self.series.mapInArrow(partial(_task_gram, rows_of, self.calendar), _GRAM_ROWS)
-        gram = partial_sums.repartition("place").mapInArrow(_add_gram_rows, _GRAM_ROWS).toArrow()
-        return stacked(gram.sort_by("place")["products"])
+        return summed_matrix(self.series, partial(_task_gram, rows_of, self.calendar))

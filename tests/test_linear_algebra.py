@@ -1,11 +1,13 @@
 """Regressions, factors, indices and peers, against dense NumPy solutions."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from pricepanel.analytics import factors, nearest, peers, repeat_trades
+from pricepanel.analytics import factors, matrices, nearest, peers, repeat_trades
 from pricepanel.analytics.cross_section import grouped_regression
 from pricepanel.plans import estimates, market, market_sql
 from pricepanel.plans.shared_sql import DAY_SERIES
@@ -56,6 +58,20 @@ def test_principal_factors_equal_a_dense_decomposition(spark, data_dir):
     assert_same_rows(result, expected, tolerance=1e-7)
 
 
+def test_a_task_never_makes_its_whole_batch_dense():
+    tickers, calendar = 10_000, np.arange(500)
+    days, lengths = np.tile(calendar, tickers // 100), np.full(tickers, 5)
+    returns = np.random.default_rng(0).normal(size=len(days))
+    batch = pa.record_batch({"days": matrices.as_lists(days, lengths), "returns": matrices.as_lists(returns, lengths)})
+    tracemalloc.start()
+    gram = matrices._task_gram(matrices.unit_matrix, calendar, iter([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    dense = matrices.unit_matrix(batch, calendar)
+    np.testing.assert_allclose(gram, dense.T @ dense, atol=1e-9)
+    assert peak < dense.nbytes
+
+
 def test_identical_tickers_have_a_single_factor(spark):
     bars = [bar for ticker in "AB" for bar in closes(ticker, [1.0, 2.0, 1.5, 4.0, 4.0])]
     result = factors.principal_factors(table(spark, "price_bars", bars), min_returns=2)
