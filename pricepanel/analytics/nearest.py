@@ -1,179 +1,263 @@
-"""The most similar return series across the whole market, by neighbour descent (Dong, Charikar and Li, 2011).
+"""The most similar return series across the whole market, from an inverted file (Sivic and Zisserman, 2003).
 
-Tickers first meet in small groups: by chance, and by a date on which they all moved most. From then on, each meets the
-neighbours of its neighbours, until a pass improves almost nothing. A ticker's list grows with the logarithm of the
-market, so the share of all pairs that is compared falls as the market grows.
+Spherical k-means sorts all tickers into cells, and a ticker is compared only with the members of the cells that are
+nearest to it. How many cells that takes is measured: a bounded sample of tickers is compared with the whole market,
+which shows where their true peers lie. So a market without structure keeps its recall, though it saves little.
 
-Descent can stall, above all in a market without structure. So it ends with more chance meetings, whose finds tell how
-many better peers are still out there. If those are too many, the lists are lengthened and the descent goes on.
-
-The search runs on sketches of one byte per date. Only the final candidates get exact cosines.
+The cells are packed into shards that fit in memory. A ticker travels once to each shard in which it probes a cell, and
+all comparisons are matrix products.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.analytics.matrices import MarketSeries, as_lists, stacked
+from pricepanel.analytics.matrices import (
+    MarketSeries,
+    as_lists,
+    best_columns,
+    flat_values,
+    small_batches,
+    summed_matrix,
+)
 from pricepanel.operators.series import whole_series
-from pricepanel.storage.scratch import materialize, materialize_counting
+from pricepanel.session import broadcast_value
+from pricepanel.storage.scratch import materialize_counting
 
-_DRAWN_GROUP_SIZE = 32
-# The descent has settled when a pass replaces no more than this share of the peers.
-_SETTLED = 0.05
-_PEAK_DRAWS, _CHANCE_DRAWS, _AUDIT_DRAWS = 4, 2, 4
-_GROUP = ["host", "table"]
-_LINKS = "ticker string, peer string, similarity double, is_new boolean, rank int"
+# A smaller market is a single cell.
+_MIN_INDEXED_TICKERS = 256
+_CENTRE_UPDATES = 5
+_AUDITED_TICKERS = 1000
+_SHARD_BYTES, _SEEKER_BLOCK_BYTES = 2**28, 2**29
+_PRODUCT_ROWS = 1024
+_PEERS = "ticker string, rank int, peer string, similarity double"
+_ROUTES = "ticker string, vector binary, cell bigint, shard bigint, probes array<int>, shards array<bigint>"
+_MATCHES = "ticker string, compared bigint, matches array<struct<peer: string, similarity: double>>"
 
 
 class PeerSearch(NamedTuple):
-    """The peers that were found, and how many comparisons that took, repeated ones included."""
+    """The ``peers``, all ``comparisons`` with tickers and centres, and the ``recall`` among the audited tickers."""
 
     peers: DataFrame
     comparisons: int
+    recall: float
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add a ``sketch`` of signed bytes, and ``peaks``: signed dates, drawn so that like vectors get like ones."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each vector into bytes, which Spark moves far faster than an array."""
     for batch in batches:
-        vectors = stacked(batch["vector"])
-        sketches = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
-        luck = np.random.default_rng(0).exponential(size=(_PEAK_DRAWS, vectors.shape[1])) ** -0.25
-        dates = np.column_stack([(np.abs(vectors) * draw).argmax(axis=1) for draw in luck])
-        peaks = 2 * dates + (np.take_along_axis(vectors, dates, axis=1) > 0)
-        batch = batch.append_column("sketch", pa.array(map(bytes, sketches), pa.binary()))
-        yield batch.append_column("peaks", as_lists(peaks.ravel(), np.full(len(peaks), _PEAK_DRAWS)))
+        vectors = flat_values(batch["vector"]).reshape(batch.num_rows, -1)
+        yield pa.record_batch({"ticker": batch["ticker"], "vector": pa.array(map(bytes, vectors), pa.binary())})
 
 
-def _compare(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each group of ``guests``, compare the new ones with all, and give each one's best above its ``floor``."""
-    for batch in batches:
-        tickers, sketches, floors, is_new = batch["guests"].flatten().flatten()
-        sketches, floors, is_new = (column.to_numpy(zero_copy_only=False) for column in (sketches, floors, is_new))
-        found = []
-        for first, end in pairwise([0, *np.cumsum(batch["guests"].value_lengths())]):
-            vectors = np.frombuffer(b"".join(sketches[first:end]), np.int8).reshape(end - first, -1).astype(float)
-            lengths, new = np.linalg.norm(vectors, axis=1), is_new[first:end]
-            similarity = np.full((end - first, end - first), -np.inf)
-            similarity[new] = vectors[new] @ vectors.T / np.outer(lengths[new], lengths)
-            similarity = np.maximum(similarity, similarity.T)
-            np.fill_diagonal(similarity, -np.inf)
-            best = np.argsort(-similarity, axis=1, kind="stable")[:, :size]
-            rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > floors[first:end, None])
-            found.append((first + rows, first + best[rows, places], similarity[rows, best[rows, places]]))
-        seekers, peers, similarities = map(np.concatenate, zip(*found))
-        yield pa.record_batch(
-            {"ticker": tickers.take(seekers), "peer": tickers.take(peers), "similarity": similarities}
-        )
+def _unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
 
 
-def _by_chance(draws: int, salt: int) -> Column:
-    """Peaks that all tickers share, so that only chance decides who meets."""
-    return F.array_repeat(F.lit(-1 - salt), draws)
+def _drawn(vectors: DataFrame, count: int, purpose: str) -> pa.Table:
+    """So many tickers, chosen by their hash so that reruns agree."""
+    names = vectors.select("ticker").orderBy(F.xxhash64("ticker", F.lit(purpose)), "ticker").limit(count)
+    return vectors.join(F.broadcast(names), "ticker", "left_semi").toArrow().sort_by("ticker")
 
 
-def _drawn_groups(vectors: DataFrame, peaks: Column) -> DataFrame:
-    """Seat the tickers by each of their ``peaks``. A crowded peak gets several tables."""
-    drawn = vectors.select("ticker", F.posexplode(peaks).alias("draw", "peak"))
-    # At most two rows per date and draw.
-    crowds = F.broadcast(drawn.groupBy("draw", "peak").count())
-    tables = F.greatest(F.floor(F.col("count") / _DRAWN_GROUP_SIZE), F.lit(1))
-    table = F.pmod(F.xxhash64("draw", "peak", "ticker"), tables)
-    return drawn.join(crowds, ["draw", "peak"]).select(
-        F.concat_ws(" ", "draw", "peak").alias("host"), table.alias("table"), "ticker", F.lit(True).alias("is_new")
-    )
+def _cell_sums(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """For each centre, the sum of the vectors that are nearest to it, followed by their number."""
+    cells, dates = centres.value.shape
+    sums = np.zeros((cells, dates + 1))
+    for batch in small_batches(batches, dates):
+        vectors = _unpack(batch["vector"])
+        for cell, vector in zip((vectors @ centres.value.T).argmax(axis=1), vectors):
+            sums[cell, :-1] += vector
+            sums[cell, -1] += 1
+    return sums
 
 
-def _neighbour_groups(links: DataFrame, size: int) -> DataFrame:
-    """Seat each ticker's neighbours with those who have it as theirs. A popular ticker gets several tables."""
-    admirers = links.select(F.col("peer").alias("host"), "ticker", "is_new")
-    tables = materialize(admirers.groupBy("host").agg(F.ceil(F.count("*") / size).alias("tables")), "popularity")
-    neighbours = links.select(F.col("ticker").alias("host"), F.col("peer").alias("ticker"), "is_new")
-    at_one = admirers.join(tables, "host").withColumn("table", F.pmod(F.xxhash64("ticker"), "tables"))
-    at_all = neighbours.join(tables, "host").withColumn("table", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)))
-    seats = at_one.unionByName(at_all).repartition(*_GROUP)
-    return seats.groupBy(*_GROUP, "ticker").agg(F.bool_or("is_new").alias("is_new"))
+def _fit_cells(vectors: DataFrame, cells: int, updates: int) -> tuple[Broadcast, np.ndarray]:
+    """The unit centres of the cells, and the number of tickers in each."""
+    centres = _unpack(_drawn(vectors, cells, "centres")["vector"])
+    for _ in range(updates + 1):
+        shared = broadcast_value(vectors.sparkSession, centres)
+        sums = summed_matrix(vectors.select("vector"), partial(_cell_sums, shared))
+        lengths = np.linalg.norm(sums[:, :-1], axis=1, keepdims=True)
+        centres = np.divide(sums[:, :-1], lengths, out=centres.copy(), where=lengths > 0)
+    return shared, sums[:, -1].astype(int)
+
+
+def _audit(
+    centres: Broadcast, audited: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The audited tickers' best matches in each batch, and how many ``probes`` it takes to reach each of them."""
+    seekers = _unpack(audited.value["vector"])
+    probes = np.argsort(-(seekers @ centres.value.T), axis=1, kind="stable").argsort(axis=1) + 1
+    for batch in small_batches(batches, seekers.shape[1]):
+        vectors = _unpack(batch["vector"])
+        cells, scores = (vectors @ centres.value.T).argmax(axis=1), seekers @ vectors.T
+        rows, columns = best_columns(scores, count + 1)
+        names = {"ticker": audited.value["ticker"].combine_chunks().take(rows), "peer": batch["ticker"].take(columns)}
+        yield pa.record_batch(names | {"similarity": scores[rows, columns], "probes": probes[rows, cells[columns]]})
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(whole_series().orderBy(F.desc("similarity"), "peer"))
-    return matches.withColumn("rank", rank).filter(F.col("rank") <= count)
-
-
-def _meet(seats: DataFrame, vectors: DataFrame, links: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Each ticker's ``size`` best links after the groups with a new guest have met, and the number of comparisons."""
-    seats = seats.withColumn("newcomers", F.count_if("is_new").over(Window.partitionBy(*_GROUP)))
-    seats, counts = materialize_counting(seats.filter(F.col("newcomers") > 0), "seats", pairs=F.col("newcomers"))
-    floors = links.filter(F.col("rank") == size).select("ticker", F.col("similarity").alias("floor"))
-    guests = vectors.select("ticker", "sketch").join(floors, "ticker", "left").fillna({"floor": -2.0})
-    matches = (
-        seats.join(materialize(guests, "guests"), "ticker")
-        .groupBy(*_GROUP)
-        .agg(F.sort_array(F.collect_list(F.struct("ticker", "sketch", "floor", "is_new"))).alias("guests"))
-        .select("guests")
-        .mapInArrow(partial(_compare, size), "ticker string, peer string, similarity double")
-    )
-    merged = (
-        matches.unionByName(links.drop("is_new"), allowMissingColumns=True)
-        .groupBy("ticker", "peer")
-        .agg(F.max("similarity").alias("similarity"), (F.count("rank") == 0).alias("is_new"))
+    return matches.filter(F.col("ticker") != F.col("peer")).withColumn("rank", rank).filter(F.col("rank") <= count)
+
+
+def _choose_probes(vectors: DataFrame, centres: Broadcast, count: int, recall: float) -> tuple[int, float]:
+    """The fewest probes with which the audit beats ``recall`` by three standard errors, and the recall that it has."""
+    audited = broadcast_value(vectors.sparkSession, _drawn(vectors, _AUDITED_TICKERS, "audit"))
+    matches = vectors.mapInArrow(
+        partial(_audit, centres, audited, count), "ticker string, peer string, similarity float, probes bigint"
     )
-    return _top(merged, size), counts["pairs"]
+    needed = _top(matches, count).select("probes").toArrow()["probes"].to_numpy()
+    wanted = min(1, recall + 3 * math.sqrt(recall * (1 - recall) / _AUDITED_TICKERS))
+    probes = int(np.quantile(needed, wanted, method="higher"))
+    return probes, float(np.mean(needed <= probes))
+
 
+def _route(
+    centres: Broadcast, sizes: np.ndarray, probes: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add each ticker's own ``cell`` and ``shard``, the cells that it ``probes``, and the ``shards`` that hold those.
+
+    The cells lie end to end and are cut into equal shards, so a crowded cell spans several.
+    """
+    seats = np.maximum(sizes, 1)
+    starts, shard_seats, numbers = np.cumsum(seats) - seats, math.ceil(seats.sum() / shards), np.arange(shards)
+    spans = (starts[:, None] // shard_seats <= numbers) & (numbers <= (starts + seats - 1)[:, None] // shard_seats)
+    for batch in small_batches(batches, centres.value.shape[1]):
+        nearest = np.argsort(-(_unpack(batch["vector"]) @ centres.value.T), axis=1, kind="stable")[:, :probes]
+        cell, visits = nearest[:, 0], spans[nearest].any(axis=1)
+        yield pa.record_batch(
+            {
+                "ticker": batch["ticker"],
+                "vector": batch["vector"],
+                "cell": cell,
+                "shard": (starts[cell] + batch["draw"].to_numpy() % seats[cell]) // shard_seats,
+                "probes": as_lists(nearest.ravel().astype(np.int32), np.full(len(cell), probes)),
+                "shards": as_lists(np.nonzero(visits)[1], visits.sum(axis=1)),
+            }
+        )
 
-def _with_exact_similarity(links: DataFrame, vectors: DataFrame) -> DataFrame:
-    @F.arrow_udf("double")
-    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", stacked(own), stacked(other)))
 
-    others = vectors.select(F.col("ticker").alias("peer"), F.col("vector").alias("other"))
-    pairs = links.select("ticker", "peer").join(others, "peer").join(vectors, "ticker")
-    return pairs.select("ticker", "peer", cosine("vector", "other").alias("similarity"))
+def _keep_best(best: np.ndarray, places: np.ndarray, rows: np.ndarray, scores: np.ndarray, first: int) -> None:
+    """Update the ``best`` scores of some ``rows``, and their ``places``, with the members from ``first`` on."""
+    improves, count = scores.max(axis=1) > best[rows].min(axis=1), best.shape[1]
+    rows = rows[improves]
+    merged = np.hstack([best[rows], scores[improves]])
+    top = np.argpartition(merged, -count, axis=1)[:, -count:]
+    earlier = np.take_along_axis(places[rows], np.minimum(top, count - 1), axis=1)
+    best[rows] = np.take_along_axis(merged, top, axis=1)
+    places[rows] = np.where(top < count, earlier, first + top - count)
+
+
+class _Shard:
+    """The members of some cells, in the batches in which they came. A member's place counts through all batches."""
+
+    def __init__(self) -> None:
+        self.tickers: list[str] = []
+        self._batches: list[tuple[int, np.ndarray]] = []
+        self._runs: list[tuple[int, int, np.ndarray]] = []
+
+    def add(self, members: pa.RecordBatch) -> None:
+        """Take in members that are sorted by their cell."""
+        first, vectors = len(self.tickers), _unpack(members["vector"])
+        self.tickers += members["ticker"].to_pylist()
+        self._batches.append((first, vectors))
+        for cell, start, size in zip(*np.unique(members["cell"].to_numpy(), return_index=True, return_counts=True)):
+            for cut in range(start, start + size, _PRODUCT_ROWS):
+                self._runs.append((cell, first + cut, vectors[cut : min(cut + _PRODUCT_ROWS, start + size)]))
+
+    def matches(self, seekers: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """Each seeker's ``count`` best members in the cells that it probes, and with how many it was ``compared``."""
+        vectors, probes = _unpack(seekers["vector"]), flat_values(seekers["probes"])
+        order = np.argsort(probes, kind="stable")
+        probed, probing = probes[order].astype(int), order // (len(probes) // len(vectors))
+        best, places = np.full((len(vectors), count), -np.inf, np.float32), np.full((len(vectors), count), -1)
+        compared = np.zeros(len(vectors), int)
+        for cell, first, members in self._runs:
+            start, end = np.searchsorted(probed, [cell, cell + 1])
+            for cut in range(start, end, _PRODUCT_ROWS):
+                rows = probing[cut : min(cut + _PRODUCT_ROWS, end)]
+                _keep_best(best, places, rows, vectors[rows] @ members.T, first)
+                compared[rows] += len(members)
+        found = places >= 0
+        columns = pa.array(self.tickers).take(places[found]), self._cosines(vectors, places)[found]
+        matches = as_lists(pa.StructArray.from_arrays(columns, ["peer", "similarity"]), found.sum(axis=1))
+        return pa.record_batch({"ticker": seekers["ticker"], "compared": compared, "matches": matches})
+
+    def _cosines(self, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The product of each vector with the members at its ``places``, summed in double precision."""
+        cosines = np.zeros(places.shape)
+        for first, members in self._batches:
+            for rank, chosen in enumerate(places.T - first):
+                rows = np.flatnonzero((chosen >= 0) & (chosen < len(members)))
+                cosines[rows, rank] = np.einsum("ij,ij->i", vectors[rows], members[chosen[rows]], dtype=np.float64)
+        return cosines
+
+
+def _search_shard(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the members of one shard, which come first, and stream its seekers past them."""
+    shard = _Shard()
+    for batch in batches:
+        members = batch["seeks"].false_count
+        if members:
+            shard.add(batch[:members])
+        if members < batch.num_rows and shard.tickers:
+            yield shard.matches(batch[members:], count)
+
+
+def _search_cells(vectors: DataFrame, centres: Broadcast, sizes: np.ndarray, probes: int, count: int) -> DataFrame:
+    """Each ticker's ``count`` best matches in each shard that it visits. A task has a shard and a block of seekers."""
+    tickers, cores = int(sizes.sum()), vectors.sparkSession.sparkContext.defaultParallelism
+    side = min(math.ceil(tickers / _PRODUCT_ROWS), math.ceil(math.sqrt(cores)))
+    market_bytes = tickers * centres.value[0].nbytes
+    shards, blocks = (max(side, math.ceil(market_bytes / limit)) for limit in (_SHARD_BYTES, _SEEKER_BLOCK_BYTES))
+    route = partial(_route, centres, sizes, probes, shards)
+    routes = vectors.withColumn("draw", F.xxhash64("ticker")).mapInArrow(route, _ROUTES)
+    as_member = F.sequence(F.col("shard") * blocks, (F.col("shard") + 1) * blocks - 1)
+    as_seeker = F.transform("shards", lambda shard: shard * blocks + F.pmod(F.hash("ticker"), F.lit(blocks)))
+    tasks = F.posexplode(F.concat(as_member, as_seeker).cast("array<int>")).alias("place", "task")
+    return (
+        routes.select("ticker", "vector", "cell", "probes", tasks)
+        .withColumn("seeks", F.col("place") >= blocks)
+        .repartitionById(shards * blocks, "task")
+        .sortWithinPartitions("seeks", "cell", "ticker")
+        .mapInArrow(partial(_search_shard, count), _MATCHES)
+    )
 
 
-def search_peers(vectors: DataFrame, count: int, recall: float = 0.8) -> PeerSearch:
+def search_peers(vectors: DataFrame, count: int, recall: float = 0.9) -> PeerSearch:
     """The ``count`` nearest peers of each ``ticker`` by its unit ``vector``, or at least the share ``recall`` of them.
 
-    Every missed peer is a stranger who beats the ticker's last one. The search ends once chance meetings show that
-    there are too few such strangers to miss the ``recall``, which is therefore usually exceeded.
+    Every ticker is indexed and searched for. Only the number of probes comes from a sample, of 1,000 tickers.
     """
-    spark = vectors.sparkSession
     singles = vectors.select("ticker", F.col("vector").cast("array<float>"))
-    sketched = singles.mapInArrow(_sketch, "ticker string, vector array<float>, sketch binary, peaks array<bigint>")
-    vectors, market = materialize_counting(sketched, "vectors", tickers=F.lit(True))
+    packed = singles.mapInArrow(_pack, "ticker string, vector binary")
+    vectors, market = materialize_counting(packed, "vectors", tickers=F.lit(True))
     tickers = market["tickers"]
-    size = count + max(3, tickers.bit_length() - 4)
-    audited_share = 1 - (1 - 1 / max(1, tickers // _DRAWN_GROUP_SIZE)) ** _AUDIT_DRAWS
-    links, comparisons = spark.createDataFrame([], _LINKS).limit(0), 0
-
-    def share_replaced(seats: DataFrame) -> float:
-        nonlocal links, comparisons
-        improved, pairs = _meet(seats, vectors, links, size)
-        links, counts = materialize_counting(improved, "links", replaced=F.col("is_new") & (F.col("rank") <= count))
-        comparisons += pairs
-        return counts["replaced"] / max(1, count * tickers)
-
-    share_replaced(_drawn_groups(vectors, F.concat("peaks", _by_chance(_CHANCE_DRAWS, salt=0))))
-    while audited_share < 1:
-        while share_replaced(_neighbour_groups(links, size)) > _SETTLED:
-            pass
-        if share_replaced(_drawn_groups(vectors, _by_chance(_AUDIT_DRAWS, salt=size))) <= (1 - recall) * audited_share:
-            break
-        links, size = links.withColumn("is_new", F.lit(True)), math.ceil(1.5 * size)
-    peers = _top(_with_exact_similarity(links.filter(F.col("rank") <= count + 3), vectors), count)
-    return PeerSearch(peers.select("ticker", "rank", "peer", "similarity"), comparisons)
+    if tickers < 2:
+        return PeerSearch(vectors.sparkSession.createDataFrame([], _PEERS), 0, 1.0)
+    cells, updates = (4 * math.isqrt(tickers), _CENTRE_UPDATES) if tickers >= _MIN_INDEXED_TICKERS else (1, 0)
+    centres, sizes = _fit_cells(vectors, cells, updates)
+    probes, reached = _choose_probes(vectors, centres, count, recall)
+    # A ticker also finds itself.
+    matches = _search_cells(vectors, centres, sizes, probes, count + 1)
+    matches, searched = materialize_counting(matches, "matches", pairs=F.col("compared"))
+    peers = _top(matches.select("ticker", F.inline("matches")), count).select("ticker", "rank", "peer", "similarity")
+    preparation = tickers * (cells * (updates + 3) + min(tickers, _AUDITED_TICKERS))
+    return PeerSearch(peers, preparation + searched["pairs"], reached)
 
 
 def nearest_peers(panel: DataFrame, count: int = 5, min_returns: int = 100) -> DataFrame:
     """Each ticker's ``count`` most similar tickers by the cosine of their centred log returns.
 
-    Similarities are exact to single precision, and at least four in five of the true nearest peers are found.
+    Similarities are exact to single precision, and at least nine in ten of the true nearest peers are found.
     """
     return search_peers(MarketSeries.of(panel, min_returns).unit_vectors(), count).peers

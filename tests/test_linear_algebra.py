@@ -153,6 +153,18 @@ def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark):
     assert shares[1] < shares[0] / 2.5
 
 
+def test_the_search_reports_its_recall_and_spreads_a_crowded_cell_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_SHARD_BYTES", 2**15, raising=False)
+    series = np.random.default_rng(1).normal(size=(900, 60))
+    series[:400] = series[0]
+    vectors = series / np.linalg.norm(series, axis=1, keepdims=True)
+    named = pa.table({"ticker": map(str, range(len(vectors))), "vector": list(vectors)})
+    search = nearest.search_peers(spark.createDataFrame(named), count=5)
+    found, fifth_best = search.peers.toPandas(), np.sort(vectors @ vectors.T)[:, -6]
+    assert len(found.drop_duplicates(["ticker", "peer"])) == len(found) == 5 * len(vectors)
+    assert (found["similarity"] >= fifth_best[found["ticker"].astype(int)] - 1e-6).mean() >= search.recall >= 0.9
+
+
 def test_a_market_without_structure_is_searched_further(spark):
     series = np.random.default_rng(0).normal(size=(1200, 250))
     vectors = series / np.linalg.norm(series, axis=1, keepdims=True)
