@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pricepanel.analytics.market import with_market_return
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.operators.graphs import follow_links
-from pricepanel.operators.series import as_sorted_array, day_closes, day_returns, in_date_order, so_far, whole_series
+from pricepanel.operators.series import (
+    as_sorted_array,
+    day_closes,
+    day_returns,
+    in_date_order,
+    so_far,
+    spread_by_ticker,
+    whole_series,
+)
 from pricepanel.session import shuffle_partitions
 
 
@@ -32,12 +40,8 @@ def _closes_with_actions(panel: DataFrame, actions: DataFrame) -> DataFrame:
     newest_first = whole_series().orderBy(F.desc("trade_date"), F.isnull("close"))
     backwards = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close_date = F.when(F.isnotnull("close"), F.col("trade_date"))
-    timeline = (
-        day_closes(panel)
-        .unionByName(events, allowMissingColumns=True)
-        .withColumns(
-            {"effective": F.min(close_date).over(backwards), "later_splits": F.product("split").over(backwards)}
-        )
+    timeline = spread_by_ticker(day_closes(panel).unionByName(events, allowMissingColumns=True), panel).withColumns(
+        {"effective": F.min(close_date).over(backwards), "later_splits": F.product("split").over(backwards)}
     )
     return (
         timeline.filter(F.isnotnull("effective"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.dates import month_start
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.schemas import schema
+from pricepanel.session import tasks_for
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -60,6 +61,15 @@ def day_closes(panel: DataFrame, **more: Column) -> DataFrame:
     return priced_bars(panel).groupBy("ticker", "trade_date").agg(*aggregates)
 
 
+def spread_by_ticker(series: DataFrame, panel: DataFrame) -> DataFrame:
+    """Deal the ``series`` of a ``panel`` to tasks of bounded size, for a chain of windows and aggregates per ticker.
+
+    Each link of such a chain holds all of its task's rows, and Spark would size that task by compressed bytes. The
+    panel's rows are counted at once, so it should be cheap to scan.
+    """
+    return series.repartition(tasks_for(panel.sparkSession, panel.count()), "ticker")
+
+
 def per_ticker(series: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
     """Add the window expressions that ``columns`` builds over each ticker's date-ordered series."""
     return series.withColumns(dict(columns(in_date_order())))
