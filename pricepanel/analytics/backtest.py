@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.dates import month_start
 from pricepanel.operators.series import in_date_order, whole_series
-from pricepanel.storage.scratch import materialize
+from pricepanel.session import small_tasks
+from pricepanel.storage.scratch import materialize, materialize_counting
 
 
 def _positions(days: DataFrame, members: DataFrame) -> DataFrame:
@@ -49,6 +50,17 @@ def _month_summaries(positions: DataFrame) -> DataFrame:
     )
 
 
+def _daily_gains(days: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per date: the ``gain`` of all holdings relative to their base prices, and the summary of its month."""
+    return (
+        days.join(positions, ["ticker", "month"], "left")
+        .groupBy("month", "trade_date")
+        .agg(F.sum(F.try_divide("step", "base")).alias("gain"))
+        .join(F.broadcast(_month_summaries(positions)), "month", "left")
+        .fillna(0)
+    )
+
+
 def backtest(prices: DataFrame, members: DataFrame, cost_rate: float) -> DataFrame:
     """The portfolio's ``value`` from 1 in cash, its ``holdings``, and what is ``traded`` at what ``cost``, by date.
 
@@ -58,15 +70,11 @@ def backtest(prices: DataFrame, members: DataFrame, cost_rate: float) -> DataFra
         cost_rate: the share of every amount traded that is lost.
     """
     step = F.col("price") - F.lag("price").over(in_date_order())
-    days = materialize(prices.withColumns({"month": month_start("trade_date"), "step": step}), "prices")
-    positions = materialize(_positions(days, members.select("ticker", "month")), "positions")
-    dates = (
-        days.join(positions, ["ticker", "month"], "left")
-        .groupBy("month", "trade_date")
-        .agg(F.sum(F.try_divide("step", "base")).alias("gain"))
-        .join(F.broadcast(_month_summaries(positions)), "month", "left")
-        .fillna(0)
-    )
+    days = prices.withColumns({"month": month_start("trade_date"), "step": step})
+    days, counts = materialize_counting(days, "prices", days=F.lit(True))
+    with small_tasks(prices.sparkSession, counts["days"]):
+        positions = materialize(_positions(days, members.select("ticker", "month")), "positions")
+        dates = materialize(_daily_gains(days, positions), "daily-gains")
 
     in_month, in_order = Window.partitionBy("month").orderBy("trade_date"), Window.orderBy("trade_date")
     is_last, growth, turnover = F.col("is_last"), F.col("growth"), F.col("turnover")

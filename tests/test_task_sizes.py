@@ -1,10 +1,14 @@
 """More rows must give more tasks rather than larger ones, whatever the session's number of shuffle partitions."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
 from pricepanel import session
 from pricepanel.plans.catalog import catalog
 from pricepanel.sources.tables import load_panel
+from pricepanel.storage import output
 
 
 @pytest.fixture(autouse=True)
@@ -15,3 +19,22 @@ def twenty_tasks_of_bars(spark, sample_dir, monkeypatch):
 @pytest.mark.parametrize("name", ["adjusted_returns"])
 def test_chains_of_windows_get_a_bounded_share_of_the_panel(spark, sample_dir, name):
     assert catalog()[name](spark, sample_dir).rdd.getNumPartitions() == 20
+
+
+def ticker_shuffle_widths(rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by ticker in a plan."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [int(width) for width in re.findall(r"Exchange \w+partitioning\(ticker#.*, (\d+)\), [A-Z_]+,", plan)]
+
+
+@pytest.mark.parametrize("name", ["portfolio_backtest"])
+def test_every_shuffle_of_a_job_widens_with_its_rows(spark, sample_dir, monkeypatch, name):
+    def noting_the_widths(rows):
+        widths.extend(ticker_shuffle_widths(rows))
+        return writer(rows)
+
+    widths, writer, settings = [], output.writer, spark.conf.getAll
+    monkeypatch.setattr(output, "writer", noting_the_widths)
+    widths.extend(ticker_shuffle_widths(catalog()[name](spark, sample_dir)))
+    assert min(widths) > 10 > session.shuffle_partitions(spark)
+    assert spark.conf.getAll == settings
