@@ -11,6 +11,7 @@ from pricepanel.operators.feed import latest_records, merge_winners, usable_reco
 from pricepanel.operators.quality import one_bar_per_day, repaired_close
 from pricepanel.operators.series import whole_series
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
+from pricepanel.session import small_tasks
 from pricepanel.storage.output import replace_output
 from pricepanel.storage.scratch import materialize
 
@@ -53,15 +54,16 @@ def publish_curated_panel(
     published or quarantined, as far as it was repaired, with one of the reasons ``no_close``, ``no_session``,
     ``session_taken`` and ``same_day``.
     """
-    merged = merge_winners(without_source(panel), latest_records(usable_records(feed)))
-    bars = materialize(_repaired(merged, trading_days), "repaired-bars")
-    usable = bars.filter(F.isnull("reason")).drop("reason")
-    day_bars = materialize(one_bar_per_day(usable).select(*BAR_COLUMNS), "day-bars")
+    with small_tasks(panel.sparkSession, panel.count() + feed.count()):
+        merged = merge_winners(without_source(panel), latest_records(usable_records(feed)))
+        bars = materialize(_repaired(merged, trading_days), "repaired-bars")
+        usable = bars.filter(F.isnull("reason")).drop("reason")
+        day_bars = materialize(one_bar_per_day(usable).select(*BAR_COLUMNS), "day-bars")
 
-    dropped = bars.dropna(subset="reason").union(usable.exceptAll(day_bars).withColumn("reason", F.lit("same_day")))
-    curated = _adjusted(day_bars, actions)
-    counts = {
-        "quarantined": replace_output(dropped, quarantine_path),
-        "published": replace_output(curated.orderBy(*BAR_KEY), path),
-    }
+        outvoted = usable.exceptAll(day_bars).withColumn("reason", F.lit("same_day"))
+        curated = _adjusted(day_bars, actions)
+        counts = {
+            "quarantined": replace_output(bars.dropna(subset="reason").union(outvoted), quarantine_path),
+            "published": replace_output(curated.orderBy(*BAR_KEY), path),
+        }
     return StageResult(panel.sparkSession.read.schema(curated.schema).parquet(path), counts)
