@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.numbers import positive_or_null
 from pricepanel.operators.panel import tie_order
-from pricepanel.operators.series import day_closes, day_returns, in_date_order, so_far, whole_series
+from pricepanel.operators.series import day_closes, day_returns, in_date_order, so_far, spread_by_ticker, whole_series
 from pricepanel.schemas import BAR_COLUMNS, BAR_KEY, VALUE_COLUMNS
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -59,7 +59,7 @@ def quality_rollup(panel: DataFrame) -> DataFrame:
 
 def stale_price_runs(panel: DataFrame, min_days: int = 5) -> DataFrame:
     """The stretches of at least ``min_days`` equal day closes, and whether each lasts to the ticker's final day."""
-    days = day_closes(panel).withColumns(
+    days = spread_by_ticker(day_closes(panel), panel).withColumns(
         {
             "moved": F.col("close") != F.lag("close").over(in_date_order()),
             "is_last": F.lead("trade_date").over(in_date_order()).isNull(),

@@ -16,7 +16,7 @@ def twenty_tasks_of_bars(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", load_panel(spark, sample_dir).count() // 20 + 1, raising=False)
 
 
-@pytest.mark.parametrize("name", ["adjusted_returns", "split_check"])
+@pytest.mark.parametrize("name", ["adjusted_returns", "split_check", "stale_price_runs"])
 def test_chains_of_windows_get_a_bounded_share_of_the_panel(spark, sample_dir, name):
     assert catalog()[name](spark, sample_dir).rdd.getNumPartitions() == 20
 
