@@ -27,7 +27,7 @@ def ticker_shuffle_widths(rows: DataFrame) -> list[int]:
     return [int(width) for width in re.findall(r"Exchange \w+partitioning\(ticker#.*, (\d+)\), [A-Z_]+,", plan)]
 
 
-@pytest.mark.parametrize("name", ["portfolio_backtest", "curated_panel"])
+@pytest.mark.parametrize("name", ["portfolio_backtest", "curated_panel", "reconcile_raw_with_panel"])
 def test_every_shuffle_of_a_job_widens_with_its_rows(spark, sample_dir, monkeypatch, name):
     def noting_the_widths(rows):
         widths.extend(ticker_shuffle_widths(rows))
