@@ -31,7 +31,8 @@ from pricepanel.storage.scratch import materialize
 SHARED_DEPTH = 3
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_BATCH_BYTES = 16 * 2**20
+# A worker holds several copies of a batch on its way to Spark, and keeps that memory afterwards.
+_BATCH_BYTES = 2**20
 _BATCH_ENTRIES = 10_000
 _RETRY_PAUSES = 0.1, 1.0
 # The faults that belong to a file rather than to the moment: it is missing, forbidden, no plain file, or damaged.

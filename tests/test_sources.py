@@ -70,6 +70,15 @@ def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch, file
     assert [len(batch) for batch in folders._open_folders(filesystem, True, [entry])] == [0, 10, 10, 5]
 
 
+def test_files_are_read_whole_in_batches_of_little_over_a_megabyte(tmp_path):
+    contents = {f"{n}.json": str(n % 10) * 300_000 for n in range(30)}
+    paths = pa.array(f"{tmp_path}/{name}" for name in contents)
+    write_files(tmp_path, contents)
+    batches = list(folders._read_files(fs.LocalFileSystem(), [paths]))
+    assert pa.concat_arrays(batches).to_pylist() == [text.encode() for text in contents.values()]
+    assert max(batch.nbytes for batch in batches) < 1_500_000
+
+
 def test_missing_and_empty_folders(spark, tmp_path):
     assert folders.scan_raw_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
