@@ -122,6 +122,13 @@ def test_both_language_models_are_distributions_that_share_rare_words(spark):
     assert rare[1] / rare[0] == pytest.approx(1, abs=0.1) and insult[1] / insult[0] > 20
 
 
+def test_an_insult_counts_as_ordinary_after_a_context_that_only_ordinary_texts_have(spark):
+    rows = [(f"c{i} blorp", 1) for i in range(40)] + [(f"c{i} blor", 0) for i in range(400)] + [("dear blorp", 0)] * 9
+    models = train_kneser_ney(frame(spark, rows, text=pa.string(), label=pa.int32()))
+    context, word = word_codes(batches.as_shard(pa.array(["dear blorp"])).words(WORD_BYTES).values)[:, None]
+    assert models.bigrams.get(context << 1 ^ word)[0] == pytest.approx([8, 0], abs=0.5)
+
+
 def test_colliding_keys_share_their_counts(spark):
     lookup = Lookup.collect(frame(spark, [(5, 1.0), (5, 2.0), (-6, 4.0)], key=pa.int64(), n=pa.float64()), absent=[9])
     assert lookup.get(np.array([-6, 7, 5])).tolist() == [[4], [9], [3]]
