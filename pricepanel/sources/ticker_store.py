@@ -148,8 +148,9 @@ class TickerStore(PriceFiles):
     def _write_lines(self, rows: DataFrame, line: Column) -> DataFrame:
         """Write one part for each run of a ticker's ``rows``, and give the tickers whose folders need replacing."""
         lines = _with_folder(rows).select("ticker", _folder_name().alias("folder"), line.cast("binary").alias("line"))
-        write = partial(_write_single_parts, self._disk_path())
-        unwritten = materialize(lines.mapInArrow(write, "ticker string"), "unwritten-series")
+        root = self._disk_path()
+        os.makedirs(root, exist_ok=True)
+        unwritten = materialize(lines.mapInArrow(partial(_write_single_parts, root), "ticker string"), "unwritten")
         self._spark.catalog.refreshByPath(self._path)
         return unwritten
 
