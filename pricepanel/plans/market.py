@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.analytics import backtest, corporate, cross_section, factors, market, min_variance, peers, repeat_trades
 from pricepanel.operators.selection import point_in_time_universe
 from pricepanel.plans.settings import COST_RATE, HOUSE_RULES
+from pricepanel.session import small_tasks
 from pricepanel.sources.tables import load_panel, load_table
 
 
@@ -74,7 +75,8 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     adjusted = corporate.adjusted_returns(panel, load_table(spark, data_dir, "corporate_actions"))
     prices = adjusted.select("ticker", "trade_date", adjusted["wealth"].alias("price"))
     universe = point_in_time_universe(panel, HOUSE_RULES.min_rows)
-    return backtest.backtest(prices, universe.filter(universe["include"] == "yes"), COST_RATE)
+    with small_tasks(spark, panel.count()):
+        return backtest.backtest(prices, universe.filter(universe["include"] == "yes"), COST_RATE)
 
 
 def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
