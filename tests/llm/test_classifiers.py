@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers by held-out accuracy. The insults are made-up words."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,6 +22,7 @@ from pricepanel.llm.toxicity import (
     word_codes,
 )
 from pricepanel.llm.training import labelled_sample, sigmoid
+from pricepanel.session import broadcast_value
 from tests.llm.corpora import documents, frame, labels, prose, read_rows
 from tests.support import assert_same_rows
 
@@ -85,6 +87,43 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch):
         stored.score(F.col("text"))
 
 
+def test_training_gathers_neither_the_vocabulary_nor_a_model_table_at_once(spark, monkeypatch):
+    def noting_the_broadcast(rows):
+        gathered.append(rows.count())
+        return broadcast(rows)
+
+    def noting_the_fetch(entries, absent):
+        gathered.append(len(entries))
+        return lookup_of(entries, absent)
+
+    rows = [(i, " ".join(f"the w{i // 2}x{n}" for n in range(150)) + " blorp" * (i < 10)) for i in range(40)]
+    docs, known = documents(spark, rows), labels(spark, [(i, int(i < 10)) for i, _ in rows])
+    expected = fit_toxicity(docs, known)
+    gathered, broadcast, lookup_of, settings = [], F.broadcast, Lookup.of, spark.conf.getAll
+    with monkeypatch.context() as patch:
+        patch.setattr(toxicity, "_BROADCAST_WORDS", 100, raising=False)
+        # Reading a broadcast in this process gives the methods of its classes their own copy of the module's names.
+        patch.setitem(Lookup.collect.__globals__, "_ENTRIES_PER_FETCH", 1000)
+        patch.setattr(F, "broadcast", noting_the_broadcast)
+        patch.setattr(Lookup, "of", noting_the_fetch)
+        model = fit_toxicity(docs, known)
+    assert max(gathered) < 2000 < len(model.models.value.contexts.keys)
+    for found, whole in zip(model.models.value, expected.models.value):
+        assert np.array_equal(found.keys, whole.keys) and np.array_equal(found.rows, whole.rows)
+    assert scores_of(docs, model) == scores_of(docs, expected)
+    assert spark.conf.getAll == settings
+
+
+def test_a_model_is_broadcast_without_copying_its_arrays(spark):
+    lookup = Lookup(np.arange(1_000_000), np.ones((1_000_001, 2), np.float32))
+    tracemalloc.start()
+    shared = broadcast_value(spark, lookup)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < lookup.keys.nbytes / 4
+    assert all(map(np.array_equal, shared.value, lookup))
+
+
 def test_junk_is_told_from_prose(spark):
     docs, known, truth = labelled_corpus(spark, junk_text, usual_label=1)
     scores = scores_of(docs, fit_quality(docs, known))
