@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.dates import month_start
 from pricepanel.functions.numbers import is_positive_finite
 from pricepanel.schemas import schema
-from pricepanel.session import tasks_for
+from pricepanel.session import shuffle_partitions, small_tasks, tasks_for
+from pricepanel.storage.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -66,8 +67,16 @@ def spread_by_ticker(series: DataFrame, panel: DataFrame) -> DataFrame:
 
     Each link of such a chain holds all of its task's rows, and Spark would size that task by compressed bytes. The
     panel's rows are counted at once, so it should be cheap to scan.
+
+    The aggregates that make the series hold their tasks' rows too, and only session settings size them. So if the panel
+    needs more tasks than the session would give them, its series are first made by small tasks and stored.
     """
-    return series.repartition(tasks_for(panel.sparkSession, panel.count()), "ticker")
+    spark, rows = panel.sparkSession, panel.count()
+    tasks = tasks_for(spark, rows)
+    if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        with small_tasks(spark, rows):
+            series = materialize(series, "series")
+    return series.repartition(tasks, "ticker")
 
 
 def per_ticker(series: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:

@@ -9,6 +9,7 @@ from pricepanel import session
 from pricepanel.plans.catalog import catalog
 from pricepanel.sources.tables import load_panel
 from pricepanel.storage import output
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -38,3 +39,18 @@ def test_every_shuffle_of_a_job_widens_with_its_rows(spark, sample_dir, monkeypa
     widths.extend(ticker_shuffle_widths(catalog()[name](spark, sample_dir)))
     assert min(widths) > 10 > session.shuffle_partitions(spark)
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", ["adjusted_returns", "split_check", "stale_price_runs"])
+def test_the_reduction_to_day_closes_widens_with_the_panel_too(spark, sample_dir, monkeypatch, name):
+    def noting_the_widths(rows):
+        widths.extend(ticker_shuffle_widths(rows))
+        return writer(rows)
+
+    widths, writer, settings = [], output.writer, spark.conf.getAll
+    monkeypatch.setattr(output, "writer", noting_the_widths)
+    result = catalog()[name](spark, sample_dir)
+    assert {*widths, *ticker_shuffle_widths(result)} == {20}
+    assert spark.conf.getAll == settings
+    monkeypatch.undo()
+    assert_same_rows(result, catalog()[name](spark, sample_dir))
