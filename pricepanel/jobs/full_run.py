@@ -17,6 +17,7 @@ from pricepanel.sources.csv_tables import scan_manifest, scan_selection
 from pricepanel.sources.panels import scan_panel
 from pricepanel.sources.ticker_store import PriceFolder
 from pricepanel.storage import filesystem
+from pricepanel.storage.output import packed_small_files
 from pricepanel.storage.scratch import materialize, scratch_scope
 
 STAGES = ("ingest", "select", "assemble", "returns")
@@ -101,7 +102,8 @@ class FullRun:
         panel = scan_panel(spark, paths.panel) if "assemble" in finished else bars.limit(0)
         returns = scan_panel(spark, paths.returns) if "returns" in finished else bars.limit(0)
         manifest, selection = scan_manifest(spark, paths.manifest), scan_selection(spark, paths.selection)
-        return stage_counts(manifest, bars, selection, panel, returns)
+        with packed_small_files(spark):
+            return stage_counts(manifest, bars, selection, panel, returns)
 
     def _execute(self, stage: str, files: DataFrame | None) -> StageResult:
         spark, paths = self.spark, self.paths

@@ -11,6 +11,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -41,6 +42,8 @@ _UNFINISHED = "_unfinished-"
 _FOLDERS_PER_SCAN = 10_000
 # A series of up to so many bars is not worth sharing between tasks, however small the other series are.
 _ALWAYS_SHORT = 1000
+# Every part gets a parser of its own, whose usual buffer of a million characters dwarfs most parts.
+_PARSER_BUFFER = 2**14
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
@@ -78,6 +81,22 @@ def _write_single_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         os.replace(draft.name, f"{folder}/{part}")
 
 
+def _holds_a_part(root: str, folder: Column) -> Column:
+    """Whether a folder below ``root`` has a file that Spark would read: one that is neither hidden nor empty."""
+
+    def has_part(path: str) -> bool:
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            visible = (entry for entry in entries if not entry.name.startswith(("_", ".")))
+            return any(entry.is_file() and entry.stat().st_size for entry in visible)
+        return False
+
+    @F.arrow_udf("boolean")
+    def holds_a_part(folders: pa.Array) -> pa.Array:
+        return pa.array((name is not None and has_part(f"{root}/{name}") for name in folders.to_pylist()), pa.bool_())
+
+    return holds_a_part(folder)
+
+
 class TickerStore(PriceFiles):
     """The series that Spark has written below ``store_dir``. Replacing some tickers leaves all others alone."""
 
@@ -90,12 +109,15 @@ class TickerStore(PriceFiles):
         return any(name.startswith("shard=") for name in filesystem.iter_child_names(self._spark, self._path))
 
     def having_file(self, tickers: DataFrame) -> DataFrame:
+        if root := self._disk_path():
+            return _with_folder(tickers).filter(_holds_a_part(root, _folder_name())).drop(*_FOLDER_KEY)
         listing = self._load_files(self._spark.read.format("binaryFile").schema(BINARY_FILE_COLUMNS))
         folders = listing.select(F.substring_index(F.substring_index("path", "/", -3), "/", 2).alias("folder"))
         return _with_folder(tickers).join(folders, _folder_name() == folders["folder"], "left_semi").drop(*_FOLDER_KEY)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
         reader = self._spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False)
+        reader = reader.option("inputBufferSize", _PARSER_BUFFER)
         if tickers is None:
             stored = self._load_files(reader.schema(BARS))
         else:

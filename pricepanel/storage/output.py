@@ -46,3 +46,9 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """While active, Spark lists a table's folders with one task per core rather than one task per folder."""
     cores = str(spark.sparkContext.defaultParallelism)
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def packed_small_files(spark: SparkSession) -> AbstractContextManager:
+    """While active, a scan gives each task hundreds of small files. Spark would start a task for every 32."""
+    settings = {"spark.sql.files.openCostInBytes": "32k", "spark.sql.files.maxPartitionBytes": "32m"}
+    return session_defaults(spark, settings)

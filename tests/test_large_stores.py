@@ -1,12 +1,17 @@
 """What keeps a per-ticker store cheap to write and to open when it has very many tickers."""
 
+import random
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from pricepanel.jobs import full_run, stages
+from pricepanel.operators.selection import HistoryRules
 from pricepanel.sources import ticker_store
 from pricepanel.sources.ticker_store import TickerStore, scan_price_csvs, write_prices_by_ticker
 from pricepanel.storage.scratch import materialize
-from tests.support import SimulatedStop, assert_same_rows, closes, series_folder, stop, table
+from tests.support import SimulatedStop, assert_same_rows, closes, download, series_folder, stop, table
 
 
 def store(spark, folder, **prices):
@@ -77,3 +82,44 @@ def test_tasks_write_the_same_bytes_as_the_writer_for_other_file_systems(spark,
         by_tasks = contents("on disk")
     monkeypatch.setattr(TickerStore, "_disk_path", lambda self: None)
     assert by_tasks == contents("elsewhere") and len(by_tasks) == len(tickers)
+
+
+def test_tickers_are_looked_up_without_listing_the_whole_store(spark, tmp_path, monkeypatch):
+    store(spark, tmp_path, A=[1.0], EMPTY=[2.0], UNASKED=[3.0])
+    next(series_folder(tmp_path, "EMPTY").iterdir()).write_text("")
+    (series_folder(tmp_path, "EMPTY") / "_unfinished-1").write_text("ticker")
+    asked_for = spark.createDataFrame(zip(["A", "A", "EMPTY", "ABSENT", None]), "ticker string")
+    with monkeypatch.context() as patch:
+        patch.setattr(TickerStore, "_load_files", stop)
+        assert_same_rows(TickerStore(spark, str(tmp_path)).having_file(asked_for), zip("AA"))
+    monkeypatch.setattr(TickerStore, "_disk_path", lambda self: None)
+    assert_same_rows(TickerStore(spark, str(tmp_path)).having_file(asked_for), zip("AA"))
+
+
+def test_a_run_and_its_audit_read_many_short_series_per_task(spark, tmp_path, monkeypatch):
+    def noting_the_tasks(step, place):
+        def noted(*arguments):
+            tasks.append(arguments[place].rdd.getNumPartitions())
+            return step(*arguments)
+
+        return noted
+
+    tasks = []
+    monkeypatch.setattr(stages, "write_panel", noting_the_tasks(stages.write_panel, 0))
+    monkeypatch.setattr(full_run, "stage_counts", noting_the_tasks(full_run.stage_counts, 1))
+    run = full_run.FullRun(spark, str(tmp_path), HistoryRules(min_rows=1))
+    run.run(table(spark, "raw_files", (download(f"T{n}.json", '[{"d":1,"v":2}]') for n in range(400))))
+    assert [row.n for row in run.audit().filter("ticker = ''").collect()] == [400] * 6
+    assert len(tasks) == 2 and max(tasks) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_a_large_table_of_downloads_is_parsed_by_more_tasks_than_cores(spark, tmp_path):
+    # Made-up noise stands for the downloads, since it does not compress.
+    rng, names = random.Random(1), [f"T{n}.json" for n in range(64)]
+    files = {"relative_path": names, "filesize_bytes": [2**19] * 64, "content": [rng.randbytes(2**19) for _ in names]}
+    pq.write_table(pa.table(files), tmp_path / "files.parquet", row_group_size=1)
+    settings = spark.conf.getAll
+    records = stages.parse_downloads(spark.read.parquet(str(tmp_path / "files.parquet")))
+    assert_same_rows(records.select("relative_path"), zip(names))
+    assert len(records.inputFiles()) >= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
