@@ -49,13 +49,17 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def session_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes session settings until the end of the test."""
-    originals: dict[str, str] = {}
+    originals: dict[str, str | None] = {}
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            originals.setdefault(key, spark.conf.get(key))
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in originals.items():
-        spark.conf.set(key, value)
+        # The library's own defaults yield to any setting that is set, even to Spark's default value.
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
