@@ -74,13 +74,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeats of 400 bytes takes from each document, and a digest of what is left."""
-    return repeats.remove_repeats(load(spark, data_dir, "documents"), min_bytes=400).select(
+    """What removing all repeats of 400 bytes takes from each document, and a digest of what is left.
+
+    It also counts the words in passages of over 50 words that another document has too, whatever their bytes.
+    """
+    return repeats.remove_repeats(load(spark, data_dir, "documents"), min_bytes=400, shared_words=51).select(
         "doc_id",
         "n_bytes",
         _covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("shared").alias("n_shared_words"),
+        (F.size("shared") > 0).alias("shares_passage"),
     )
 
 

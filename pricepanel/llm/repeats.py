@@ -25,7 +25,8 @@ from pricepanel.llm import batches
 from pricepanel.llm.batches import Shard, owner_of
 from pricepanel.llm.documents import document_key, keyed_rows, whole_text
 from pricepanel.llm.expressions import merge_spans, pieces_between
-from pricepanel.llm.suffix_sort import Runs, SuffixOrder
+from pricepanel.llm.passages import shared_spans
+from pricepanel.llm.suffix_sort import Runs, SuffixOrder, runs_of
 from pricepanel.session import broadcast_value, shuffle_partitions
 from pricepanel.storage.scratch import materialize, materialize_counting
 
@@ -54,16 +55,6 @@ def _unpacked(rows: pa.Table) -> tuple[Shard, Runs]:
     return shard, Runs(shard.offsets[:-1], rows["count"].to_numpy(), rows["lead"].to_numpy())
 
 
-def _runs_of(shard: Shard, order: SuffixOrder) -> Runs:
-    """The runs of all suffixes that have ``order.length`` bytes before the end of their text."""
-    changes, anchors = order.anchors(shard.data)
-    limits = np.maximum(shard.offsets[:-1], shard.offsets[1:] - order.length + 1)
-    cuts = np.unique(np.concatenate([changes, shard.offsets, limits]))
-    start = cuts[:-1]
-    runs = Runs(start, np.diff(cuts), anchors[owner_of(changes, start)] - start)
-    return runs.take(start < limits[owner_of(shard.offsets, start)])
-
-
 def _echoes(shard: Shard, runs: Runs, hashes: np.ndarray, length: int) -> tuple[np.ndarray, Runs]:
     """The indices of runs that repeat the bytes one anchor back, and the stretches of suffixes that this settles.
 
@@ -85,7 +76,7 @@ def _hashed_runs(texts: DataFrame, order: SuffixOrder, schema: str) -> DataFrame
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for part, shard in batches.shards(batch["text"]):
-                runs, keys = _runs_of(shard, order), batch["key"][part]
+                runs, keys = runs_of(shard, order), batch["key"][part]
                 heads = (shard.data[anchor : anchor + leading] for anchor in (runs.start + runs.lead).tolist())
                 hashes = np.fromiter(map(xxh3_64_intdigest, heads), np.uint64).view(np.int64)
                 echoes, settled = _echoes(shard, runs, hashes, order.length)
@@ -197,7 +188,9 @@ def _sorted_out(runs: DataFrame, splitters: _Splitters, order: SuffixOrder, sche
     return routed.repartitionById(len(splitters.keys) + 1, "bucket").groupBy("bucket").applyInArrow(sort_bucket, schema)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_000, shared_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts anywhere else. No copy stays.
 
     Texts are compared as UTF-8 bytes. A repeat may lie in the same document and overlap itself, but never spans two
@@ -205,6 +198,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_
     document this gives ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, exclusive ``end``) and the ``kept``
     bytes, which need not end on whole characters.
 
+    A passage of many short words can have fewer than ``min_bytes``, and then stays. With ``shared_words`` (16 at
+    least), the column ``shared`` follows: the spans, counted in words of the input, of all passages of that many words
+    or more that another document has too, removed or not. Words lie between ASCII white space of any kind and amount.
+
     Null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows with the same id and text are one
     document with one result; other rows are separate documents, even if their ids are equal or null. Other columns
     are ignored, and an empty table gives no rows.
@@ -213,6 +210,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_
     docs = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     texts = docs.select(document_key().alias("key"), "text")
     schema = f"key {texts.schema['key'].dataType.simpleString()}, start long, count long, lead long"
+    documents = keyed_rows(docs).select("key", "row.text")
+    shared = None if shared_words is None else shared_spans(texts, documents, shared_words)
 
     hashed = materialize(_hashed_runs(texts, order, schema), "suffix-runs")
     frequent = materialize(hashed.groupBy("hash").count().filter(F.col("count") > 1).select("hash"), "shared-hashes")
@@ -223,8 +222,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_
     share = _OVERSAMPLING * min(buckets, _MAX_BUCKETS) / max(counts["runs"], 1)
     splitters = _sample_splitters(texts, candidates, share, order)
 
-    # Both joins read the same shuffle of the texts. The sort makes a retried task route exactly as its first attempt.
-    documents = keyed_rows(docs).select("key", "row.text")
+    # All joins read the same shuffle of the texts. The sort makes a retried task route exactly as its first attempt.
     suspects = documents.join(_by_document(candidates), "key").sortWithinPartitions("key")
     repeated = _sorted_out(_with_bytes(suspects, min_bytes), splitters, order, schema)
     repeated = repeated.union(hashed.filter(F.col("hash").isNull()).drop("hash"))
@@ -233,6 +231,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 30_
 
     spans = F.coalesce("spans", F.array())
     kept = F.array_join(pieces_between(F.col("text"), spans).cast("array<string>"), "").cast("binary")
-    return documents.join(removals, "key", "left").select(
-        "key.doc_id", F.length("text").cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept")
-    )
+    result = documents.join(removals, "key", "left")
+    columns = ["key.doc_id", F.length("text").cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept")]
+    if shared is None:
+        return result.select(*columns)
+    return result.join(shared, "key", "left").select(*columns, F.coalesce("shared", F.array()).alias("shared"))

@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pricepanel.llm.batches import Shard, owner_of
+
 _GRAM_BYTES = 8
 _TOKEN_BYTES = 64
 _HASH_BLOCK = 2**15
@@ -150,3 +152,13 @@ class SuffixOrder:
             tied = distinct[np.bincount(rank[distinct])[rank[distinct]] > 1]
             runs, rank = runs.take(tied), rank[tied]
         return joined(found)
+
+
+def runs_of(shard: Shard, order: SuffixOrder) -> Runs:
+    """The runs of all suffixes that have ``order.length`` bytes before the end of their text."""
+    changes, anchors = order.anchors(shard.data)
+    limits = np.maximum(shard.offsets[:-1], shard.offsets[1:] - order.length + 1)
+    cuts = np.unique(np.concatenate([changes, shard.offsets, limits]))
+    start = cuts[:-1]
+    runs = Runs(start, np.diff(cuts), anchors[owner_of(changes, start)] - start)
+    return runs.take(start < limits[owner_of(shard.offsets, start)])

@@ -12,12 +12,16 @@ def mixed(docs):
     return mixing.plan_mix(docs, F.lit(1)).texts(docs)
 
 
+def shared_passages(docs):
+    return repeats.remove_repeats(docs, shared_words=51)
+
+
 def final_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, repeats.remove_repeats, mixed])
+@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, repeats.remove_repeats, mixed, shared_passages])
 def test_texts_are_scanned_and_shuffled_once_for_all_joins(spark, sample_dir, session_settings, operator):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(operator(queries.load(spark, sample_dir, "documents")))

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -28,6 +28,19 @@ def plain_removal(rows, length):
         yield doc_id, len(text), spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def plain_sharing(rows, length):
+    """The places of each document's words that lie in ``length`` consecutive words of another document."""
+    windows, holders = {}, defaultdict(set)
+    for document in {(doc_id, (text or "").encode()) for doc_id, text in rows}:
+        words = document[1].split()
+        windows[document] = [b" ".join(words[i : i + length]) for i in range(len(words) - length + 1)]
+        for window in windows[document]:
+            holders[window].add(document)
+    for (doc_id, _), own in windows.items():
+        starts = [start for start, window in enumerate(own) if len(holders[window]) > 1]
+        yield doc_id, sorted({start + i for start in starts for i in range(length)})
+
+
 def tricky_texts(rng, length):
     def letters(size):
         return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
@@ -85,9 +98,48 @@ def test_too_short_repeats_are_refused():
         SuffixOrder(15)
 
 
+@pytest.mark.parametrize("length", [51, 16])
+def test_shared_passages_are_exact(spark, length):
+    rng = random.Random(length)
+
+    def as_words(letters):
+        return letters and "".join(word + rng.choice([" ", "\n", "\t\r\n"]) for word in letters.replace(" ", "é"))
+
+    periodic = ["p" * 5 * length, "P" + "p" * length, "qrs" * 3 * length, ("rsq" * length)[:length], "u" * 4 * length]
+    texts, single = [*map(as_words, tricky_texts(rng, length) + periodic)], prose(rng, 200)
+    rows = [*enumerate(texts), (-1, single), (-1, single), (0, texts[0] + "end"), (None, texts[0][: 5 * length])]
+    result = remove_repeats(documents(spark, rows), shared_words=length).collect()
+    found = [(row.doc_id, [place for span in row.shared for place in range(*span)]) for row in result]
+    assert in_any_order(found) == in_any_order(plain_sharing(rows, length))
+
+
+def test_very_long_shared_passages(spark):
+    words = prose(random.Random(3), 200_000).split()
+    rows = [(1, " ".join(words)), (2, "\n".join(["<", *words[50_000:], ">"])), (3, "ha " * 300_000), (4, "ha\t" * 51)]
+    shared = dict(remove_repeats(documents(spark, rows), shared_words=51).select("doc_id", "shared").collect())
+    assert shared == {1: [(50_000, 200_000)], 2: [(1, 150_001)], 3: [(0, 300_000)], 4: [(0, 51)]}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_no_words_to_share(spark, rows):
+    result = remove_repeats(documents(spark, rows), shared_words=51).select("doc_id", "shared")
+    assert in_any_order(result.collect()) == [(i, []) for i, _ in rows]
+
+
+def test_report_shows_shared_passages_too_short_to_remove(spark, tmp_path):
+    over, under, inner = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in zip("abc", (51, 50, 51)))
+    texts = [f"one {over} two", f"three {over}", f"four {under} five", f"six {under} seven", f"{inner} and {inner}"]
+    documents(spark, [*enumerate(texts)]).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    found = report.select("n_removed", "n_shared_words", "shares_passage").collect()
+    assert found == [(0, 51, True)] * 2 + [(0, 0, False)] * 3
+
+
 def test_report_on_the_sample(spark, sample_dir):
+    rows = read_rows(sample_dir, "documents", "doc_id", "text")
+    shared = {doc_id: (len(places), bool(places)) for doc_id, places in plain_sharing(rows, 51)}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_removal(read_rows(sample_dir, "documents", "doc_id", "text"), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *shared[doc_id])
+        for doc_id, size, spans, kept in plain_removal(rows, 400)
     ]
     assert in_any_order(queries.repeated_passages(spark, sample_dir).collect()) == in_any_order(expected)
